@@ -3,7 +3,7 @@
 import math
 import os
 from collections import Counter
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +12,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.scratch import scratch_location
 from tillhouse.sources.shop import EXPORT_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -49,6 +51,19 @@ def records(columns: str, *rows: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def stored(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows of integers as a Parquet table, so that it has a real size for the operators to check."""
+    schema = pa.schema([(name, pa.int64()) for name in columns.split()])
+    path = Path(scratch_location(spark, "rows"))
+    pq.write_table(pa.Table.from_pylist(records(columns, *rows), schema), path)
+    return spark.read.parquet(str(path))
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    sizes = rows_of(frame.select(F.spark_partition_id()))
+    return max(sizes.values()) / sizes.total()
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with an export's tables as views."""
     connection = duckdb.connect()
@@ -84,15 +99,3 @@ def _is_close(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-12, abs_tol=1e-10)
     return value == other
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]):
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)

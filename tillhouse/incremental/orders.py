@@ -1,8 +1,8 @@
 """Applying the order change log to stored tables.
 
 A log row holds the whole order after a change, and of an order's rows the greatest ``change_id``
-decides. Each merged layer remembers the last change applied to every order, so a log may repeat rows,
-overlap an earlier log or bring an old change late without undoing a newer one.
+decides. Each merged table has a journal of the changes applied to it, so a log may repeat rows, overlap
+an earlier log or bring an old change late without undoing a newer one.
 """
 
 from collections.abc import Callable
@@ -11,21 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.upsert import replace_rows
-from tillhouse.operators.ordering import SlicedWindow
-from tillhouse.operators.tables import latest_by, project
-from tillhouse.plans import star
+from tillhouse.operators.joins import keep_existing
+from tillhouse.operators.tables import latest_by
+from tillhouse.plans import staging, star
 from tillhouse.plans.extraction import extract, raw_layer
-from tillhouse.plans.staging import shipping_addresses
+from tillhouse.plans.refresh import Warehouse
 from tillhouse.schema import RAW_TABLES
 from tillhouse.scratch import materialize
-from tillhouse.sources.layer import Layer
-from tillhouse.sources.shop import Export, open_export
+from tillhouse.settings import ShopSettings
+from tillhouse.sources.layer import JOURNAL, Draft, Layer
+from tillhouse.sources.shop import Export, Shop, ShopTables, open_export
 
 # The operations of the change log.
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-APPLIED_CHANGES = "applied_order_changes"
-
 
 def is_deletion() -> Column:
     return F.col("operation") == DELETE
@@ -36,31 +35,74 @@ def surviving_orders(changes: DataFrame) -> DataFrame:
     return changes.where(~is_deletion()).select(*RAW_TABLES["sales_order"].columns)
 
 
-def _apply_changes(
-    layer: Layer, table: str, order_id: str, changes: DataFrame, to_rows: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    with layer.amend() as draft:
-        news = latest_by(changes, "entity_id", "change_id")
-        if APPLIED_CHANGES in draft:
-            applied = draft[APPLIED_CHANGES].toDF("applied_order", "applied_change")
-            news = news.join(applied, F.expr("applied_order = entity_id and applied_change >= change_id"), "left_anti")
-        news = materialize(news, "changes")
-        if not news.isEmpty():
-            replace_rows(draft, table, order_id, news.select("entity_id"), to_rows(surviving_orders(news)))
-            draft.append(APPLIED_CHANGES, news.select("entity_id", "change_id"))
-    return draft[table]
-
-
-def merge_into_raw_orders(raw: Layer, changes: DataFrame) -> DataFrame:
-    """Insert, update and delete stored raw orders in one step, and read the table back."""
-    return _apply_changes(raw, "sales_order", "entity_id", changes, lambda orders: orders)
-
-
-def merge_into_order_fact(facts: Layer, changes: DataFrame, customers: DataFrame, shipping: DataFrame) -> DataFrame:
-    """Replace the stored fact rows of changed orders only, using the keys that ``customers`` already has."""
-    return _apply_changes(
-        facts, "fact_orders", "source_order_id", changes, lambda orders: star.order_facts(orders, customers, shipping)
-    )
+def _merge(draft: Draft, table: str, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], object]) -> None:
+    """Call ``apply`` with the ids and the surviving rows of the orders that have changes new to ``table``."""
+    news, journal = latest_by(changes, "entity_id", "change_id"), table + JOURNAL
+    if journal in draft:
+        applied = draft[journal].toDF("applied_order", "applied_change")
+        news = news.join(applied, F.expr("applied_order = entity_id and applied_change >= change_id"), "left_anti")
+    news = materialize(news, "changes")
+    if not news.isEmpty():
+        apply(news.select("entity_id"), surviving_orders(news))
+        draft.append(journal, news.select("entity_id", "change_id"))
+
+
+def _staged(orders: DataFrame, customers: DataFrame, shop: Shop) -> DataFrame:
+    """Stage a few orders. Their addresses are picked out first, so that the rest are not shuffled."""
+    shipping = keep_existing(staging.shipping_addresses(shop), orders.select("entity_id"), "parent_id", spread_by="entity_id")
+    return staging.enrich_orders(orders, customers, shipping)
+
+
+def merge_raw_orders(raw: Draft, changes: DataFrame) -> None:
+    """Insert, update and delete rows of the raw ``sales_order``."""
+    _merge(raw, "sales_order", changes, lambda ids, orders: replace_rows(raw, "sales_order", "entity_id", ids, orders))
+
+
+def merge_staged_orders(staged: Draft, changes: DataFrame, shop: Shop) -> None:
+    """Replace the rows of changed orders in ``stg_orders``."""
+
+    def apply(ids: DataFrame, orders: DataFrame) -> None:
+        replace_rows(staged, "stg_orders", "source_order_id", ids, _staged(orders, staged["stg_customers"], shop))
+
+    _merge(staged, "stg_orders", changes, apply)
+
+
+def merge_order_facts(facts: Draft, changes: DataFrame, shop: Shop) -> None:
+    """Replace the rows of changed orders in ``fact_orders``, with the keys of the stored ``dim_customers``."""
+
+    def apply(ids: DataFrame, orders: DataFrame) -> None:
+        customers = facts["dim_customers"]
+        replace_rows(facts, "fact_orders", "source_order_id", ids, star.key_orders(_staged(orders, customers, shop), customers))
+
+    _merge(facts, "fact_orders", changes, apply)
+
+
+def merge_line_facts(facts: Draft, changes: DataFrame, shop: Shop) -> None:
+    """Replace the lines of changed orders in ``fact_order_items``: they can gain or lose their order."""
+
+    def apply(ids: DataFrame, orders: DataFrame) -> None:
+        line_id = "source_order_item_id"
+        lines = keep_existing(staging.stg_order_items(shop.spark, shop), ids, "source_order_id", spread_by=line_id)
+        lines = materialize(lines, "changed-lines")
+        rows = star.key_order_items(lines, facts["dim_products"], _staged(orders, facts["dim_customers"], shop))
+        replace_rows(facts, "fact_order_items", line_id, lines.select(line_id), rows)
+
+    _merge(facts, "fact_order_items", changes, apply)
+
+
+def merge_into_warehouse(warehouse: Warehouse, changes: DataFrame, settings: ShopSettings | None = None) -> None:
+    """Bring all three layers to where a full refresh from the changed orders would, keeping all keys.
+
+    Each layer changes in one step, and a merge that stopped between two layers can be started again.
+    """
+    shop = ShopTables(warehouse.spark, warehouse.raw.current(), settings)
+    with warehouse.raw.amend() as raw:
+        merge_raw_orders(raw, changes)
+    with warehouse.staging.amend() as staged:
+        merge_staged_orders(staged, changes, shop)
+    with warehouse.star.amend() as facts:
+        merge_order_facts(facts, changes, shop)
+        merge_line_facts(facts, changes, shop)
 
 
 def merge_order_changes(spark: SparkSession, source: Export, target: str | None = None, prefix: str = "") -> DataFrame:
@@ -68,57 +110,42 @@ def merge_order_changes(spark: SparkSession, source: Export, target: str | None
     export, raw = open_export(spark, source), raw_layer(spark, target, prefix)
     if "sales_order" not in raw.current():
         extract(export, raw, "skip", ["sales_order"])
-    return merge_into_raw_orders(raw, export.order_changes())
+    with raw.amend() as draft:
+        merge_raw_orders(draft, export.order_changes())
+    return raw.current()["sales_order"]
+
+
+def _store_if_absent(layer: Layer, **tables: Callable[[Draft], DataFrame]) -> None:
+    with layer.amend() as draft:
+        for name, build in tables.items():
+            if name not in draft:
+                draft.write(name, build(draft))
 
 
 def merge_fact_orders(spark: SparkSession, source: Export, target: str | None = None, prefix: str = "") -> DataFrame:
     """Merge an export's change log into the order fact at ``target``, first building the fact if absent."""
     export, facts = open_export(spark, source), star.star_layer(spark, target, prefix)
-    shipping = shipping_addresses(export)
-    if "fact_orders" not in facts.current():
-        with facts.amend() as draft:
-            customers = draft.write("dim_customers", star.dim_customers(spark, export))
-            draft.write("fact_orders", star.order_facts(export.raw("sales_order"), customers, shipping))
-    return merge_into_order_fact(facts, export.order_changes(), facts.current()["dim_customers"], shipping)
-
-
-def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row for each stretch of time in which an order kept its status.
-
-    An order starts in its exported state. A change that keeps the status continues the period, and a
-    deletion ends it without starting another.
-    """
-    exported = project(
-        orders,
-        source_order_id="entity_id",
-        is_change=F.lit(False),
-        change_id=F.lit(0),
-        order_status="status",
-        is_absent=F.lit(False),
-        valid_from="updated_at",
-    )
-    changed = changes.select("entity_id", F.lit(True), "change_id", "status", is_deletion(), "changed_at")
-    changed = changed.toDF(*exported.columns)
-
-    window = SlicedWindow(["source_order_id"], ["is_change", "change_id"])
-    states = window.slice(exported.unionByName(changed.distinct()), keys_like=changed)
-    state = ["order_status", "is_absent"]
-    turns = window.previous(states, state, "before").where(~F.col("before").eqNullSafe(F.struct(*state)))
-    turns = window.following(turns.drop("before"), ["valid_from"], "after")
-    periods = window.running_totals(turns.where(~F.col("is_absent")), {"version": F.lit(1)})
-    return project(
-        periods,
-        source_order_id="source_order_id",
-        version_number=F.col("version").cast("int"),
-        order_status="order_status",
-        valid_from="valid_from",
-        valid_to="after.valid_from",
-        is_current=F.isnull("after"),
+    orders, shipping = export.raw("sales_order"), staging.shipping_addresses(export)
+    _store_if_absent(
+        facts,
+        dim_customers=lambda draft: star.dim_customers(spark, export),
+        fact_orders=lambda draft: star.order_facts(orders, draft["dim_customers"], shipping),
     )
+    with facts.amend() as draft:
+        merge_order_facts(draft, export.order_changes(), export)
+    return facts.current()["fact_orders"]
 
 
-def order_status_history(spark: SparkSession, source: Export, target: str | None = None) -> DataFrame:
-    """Replace the stored history of order statuses, made by :func:`status_periods`, and read it back."""
-    export = open_export(spark, source)
-    with Layer(spark, target, "history").rebuild() as draft:
-        return draft.write("order_status_history", status_periods(export.raw("sales_order"), export.order_changes()))
+def merge_fact_order_items(spark: SparkSession, source: Export, target: str | None = None, prefix: str = "") -> DataFrame:
+    """Merge an export's change log into the line fact at ``target``, first building the fact if absent."""
+    export, facts = open_export(spark, source), star.star_layer(spark, target, prefix)
+    lines = staging.stg_order_items(spark, export)
+    _store_if_absent(
+        facts,
+        dim_customers=lambda draft: star.dim_customers(spark, export),
+        dim_products=lambda draft: star.dim_products(spark, export),
+        fact_order_items=lambda draft: star.key_order_items(lines, draft["dim_products"], staging.stg_orders(spark, export)),
+    )
+    with facts.amend() as draft:
+        merge_line_facts(draft, export.order_changes(), export)
+    return facts.current()["fact_order_items"]

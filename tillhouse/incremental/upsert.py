@@ -8,14 +8,16 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import in_ranges
 from tillhouse.sources.layer import Draft
 
+MANY_FILES = 64
+
 
 def rewrite_files(
     draft: Draft, name: str, key: str, keys: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Pass the rows of the files that hold any of the distinct ``keys`` through ``rewrite``.
 
-    Other files are kept as they are. The rewritten rows are stored in ranges of the key, so that later
-    changes, which mostly concern recent ids, again touch few files.
+    Other files are kept as they are. When the keys turn out to be scattered over many files, the rows are
+    stored back in ranges of the key, so that later changes, which mostly concern recent ids, touch few.
     """
     located = draft[name].select(key, "_metadata.file_name")
     hits = lookup(located, keys.toDF(key), key, "left_semi", spread_by="file_name", unique=True)
@@ -24,7 +26,8 @@ def rewrite_files(
     touched, untouched = [], []
     for file in draft.files(name):
         (touched if file.rpartition("/")[2] in touched_names else untouched).append(file)
-    return draft.write(name, in_ranges(rewrite(draft.read(name, touched)), [key]), keep=untouched)
+    rows = rewrite(draft.read(name, touched))
+    return draft.revise(name, untouched, in_ranges(rows, [key]) if len(touched) > MANY_FILES else rows)
 
 
 def replace_rows(draft: Draft, name: str, key: str, keys: DataFrame, rows: DataFrame) -> DataFrame:

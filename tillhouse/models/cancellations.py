@@ -11,7 +11,7 @@ from tillhouse.functions.text import normalized
 from tillhouse.functions.times import is_before
 from tillhouse.models import TRAINING_ENDS
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.tables import project
+from tillhouse.operators.tables import count_by, project
 from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Source, open_shop
 
@@ -20,19 +20,21 @@ CANCELED = "canceled"
 PLAUSIBLE_AMOUNT = 1e6
 GROUP_BUCKETS = 16
 
-# Sizes enter the model as logarithms, with missing and negative ones as zero. Traits enter as 0 or 1.
-_SIZES = ("subtotal", "total_qty_ordered", "-discount_amount")
-_TRAITS = (
-    "customer_id is null",
-    "trim(coupon_code) != ''",
-    "shipping_amount > 0",
-    *(f"hour(created_at) between {hour} and {hour + 2}" for hour in range(0, 24, 3)),
-    *(f"pmod(group_id, {GROUP_BUCKETS}) = {bucket}" for bucket in range(GROUP_BUCKETS)),
-)
-FEATURES = (
-    *(f"log1p(least(greatest(double({size}), 0), {PLAUSIBLE_AMOUNT}))" for size in _SIZES),
-    *(f"if({trait}, 1d, 0d)" for trait in _TRAITS),
-)
+# What the model knows of an order. Sizes are logarithms in steps of a half, with missing and negative
+# ones as zero. Traits are small whole numbers, listed with how many values they take.
+_SIZES = {
+    name: f"floor(2 * log1p(least(greatest(double({amount}), 0), {PLAUSIBLE_AMOUNT}))) / 2"
+    for name, amount in {"value": "subtotal", "quantity": "total_qty_ordered", "discount": "-discount_amount"}.items()
+}
+_TRAITS = {
+    "is_guest": ("int(customer_id is null)", 2),
+    "has_coupon": ("int((trim(coupon_code) != '') is true)", 2),
+    "pays_shipping": ("int(shipping_amount > 0)", 2),
+    "time_of_day": ("hour(created_at) div 6", 4),
+    "buyer_group": (f"pmod(group_id, {GROUP_BUCKETS})", GROUP_BUCKETS),
+}
+PROFILE = {**_SIZES, **{name: trait for name, (trait, _) in _TRAITS.items()}}
+_INPUTS = [*_SIZES, *(f"if({name} = {value}, 1d, 0d)" for name, (_, count) in _TRAITS.items() for value in range(count))]
 
 
 def order_cancellation_risk(spark: SparkSession, source: Source, training_ends: date = TRAINING_ENDS) -> DataFrame:
@@ -44,21 +46,28 @@ def order_cancellation_risk(spark: SparkSession, source: Source, training_ends:
     orders = shop.live("sales_order").withColumn("is_canceled", normalized(F.col("status")).eqNullSafe(CANCELED))
     groups = project(shop.live("customer_entity"), customer_id="entity_id", group_id="group_id")
     is_early = is_before("created_at", training_ends)
+    profile = {name: F.expr(expression) for name, expression in PROFILE.items()}
     early, late = (
-        lookup(orders.where(period), groups, "customer_id", spread_by="entity_id", unique=True)
+        lookup(orders.where(period), groups, "customer_id", spread_by="entity_id", unique=True).withColumns(profile)
         for period in (is_early, ~is_early)
     )
     return project(late, source_order_id="entity_id", is_canceled="is_canceled", risk=F.expr(learn_risk(early)))
 
 
 def learn_risk(orders: DataFrame) -> str:
-    """The fitted model as an SQL expression over an order and its ``group_id``, usable without Spark ML."""
-    examples = materialize(orders.selectExpr("double(is_canceled) as label", f"array({', '.join(FEATURES)}) as inputs"), "examples")
-    canceled_share = examples.agg(F.avg("label")).first()[0] or 0.0
-    if canceled_share in (0.0, 1.0):
+    """Fit the model, and return it as an SQL expression over the columns of :data:`PROFILE`.
+
+    Orders with the same profile and outcome become one weighted example, so the orders are read once
+    and the cost of the iterations does not grow with them.
+    """
+    examples = count_by(orders, *PROFILE, F.col("is_canceled").cast("double").alias("label"))
+    examples = materialize(examples, "examples")
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
         # With only one outcome, or no orders at all, there is nothing to tell apart.
-        return f"{canceled_share}d"
-    regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
-    model = regression.fit(examples.withColumn("features", array_to_vector("inputs")))
-    terms = [f"{weight}d * {feature}" for weight, feature in zip(model.coefficients.toArray(), FEATURES)]
+        return f"{highest or 0}d"
+    features = array_to_vector(F.expr(f"array({', '.join(_INPUTS)})"))
+    regression = LogisticRegression(weightCol="row_count", regParam=1e-3, maxIter=50, tol=1e-4)
+    model = regression.fit(examples.withColumn("features", features))
+    terms = [f"{weight}d * {value}" for weight, value in zip(model.coefficients.toArray(), _INPUTS)]
     return f"1 / (1 + exp(-({model.intercept}d + {' + '.join(terms)})))"

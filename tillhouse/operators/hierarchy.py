@@ -5,46 +5,51 @@ covered or shrinks the graph by a constant factor, so a chain of a million links
 passes, and each pass is written to shared storage, so a lost executor repeats one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators import skew
 from tillhouse.operators.joins import attach, flag_existing, keep_existing, lookup
 from tillhouse.operators.tables import project, stack
 from tillhouse.scratch import materialize
 
+BROADCAST_JUMPS = 3
 
-def find_roots(links: DataFrame, with_path: bool = False) -> DataFrame:
+
+def find_roots(links: DataFrame, step: Column | None = None) -> DataFrame:
     """Climb single-parent links to the first id that has no link: ``node``, ``root``, ``hops``, ``path``.
 
-    A node whose walk never ends gets no row. ``path`` joins the ids from the root down with ``/``, and
-    is null unless asked for.
+    A node whose walk never ends gets no row. ``path`` strings together the non-null text ``step`` of each
+    link from the root down, and is null without one.
     """
-    walks = project(
-        links,
-        node="node",
-        above="parent",
-        hops=F.lit(1),
-        path=F.concat(F.lit("/"), "node") if with_path else F.lit(None).cast("string"),
-        arrived=F.lit(False),
-    )
-    walks, climbing_before = materialize(walks, "walks"), None
+    path = F.lit(None).cast("string") if step is None else step
+    walks = project(links, node="node", above="parent", hops=F.lit(1), path=path, arrived=F.lit(False))
+    walks, reach = materialize(walks, "walks"), 1
     while True:
-        onward = walks.toDF("above", "next_above", "next_hops", "next_path", "next_arrived")
-        extended = project(
-            lookup(walks.where("not arrived"), onward, "above", spread_by="node", unique=True),
-            node="node",
-            above=F.coalesce("next_above", "above"),
-            hops=F.col("hops") + F.coalesce("next_hops", F.lit(0)),
-            path=F.concat(F.coalesce("next_path", F.lit("")), "path"),
-            arrived=F.coalesce("next_arrived", F.lit(True)),
-        )
-        walks = materialize(walks.where("arrived").unionByName(extended), "walks")
-        # A longer walk passes nodes of every smaller depth, so once none arrives the rest are in cycles.
-        climbing = walks.where("not arrived").count()
-        if climbing in (0, climbing_before):
-            arrived = walks.where("arrived")
-            return project(arrived, node="node", root="above", hops="hops", path=F.concat("above", "path"))
-        climbing_before = climbing
+        # Jumps through a broadcast table need no shuffle, so a pass can then afford several.
+        jumps = BROADCAST_JUMPS if skew.fits_broadcast(walks) else 1
+        climbing = walks.where("not arrived")
+        for _ in range(jumps):
+            climbing = _jump(climbing, walks)
+        walks, reach = materialize(walks.where("arrived").unionByName(climbing), "walks"), reach * (1 + jumps)
+
+        # All walks shorter than the reach have arrived. A longer one would pass a node of every smaller
+        # depth, so if the greatest of those depths is absent, whatever still climbs is in a cycle.
+        arrived = walks.where("arrived")
+        if arrived.where(F.col("hops") == reach - 1).isEmpty():
+            return project(arrived, node="node", root="above", hops="hops", path="path")
+
+
+def _jump(climbing: DataFrame, walks: DataFrame) -> DataFrame:
+    """Extend each walk by the walk of the node that it has got to."""
+    onward = walks.toDF("above", "next_above", "next_hops", "next_path", "next_arrived")
+    return lookup(climbing, onward, "above", spread_by="node", unique=True).selectExpr(
+        "node",
+        "coalesce(next_above, above) as above",
+        "hops + coalesce(next_hops, 0) as hops",
+        "coalesce(next_path, '') || path as path",
+        "coalesce(next_arrived, true) as arrived",
+    )
 
 
 def find_ancestors(links: DataFrame) -> DataFrame:

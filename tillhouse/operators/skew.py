@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.01
+# A sample covers about this many stored bytes, but never less than this fraction of a table.
+SAMPLE_BYTES = 2 << 20
+MIN_SAMPLE_FRACTION = 0.001
 MIN_WAYS = 64
 
 
@@ -22,25 +24,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= _broadcast_limit(rows.sparkSession)
 
 
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` together are no larger than a broadcast table may be."""
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of all files behind ``rows``. Unlike Spark's estimate, it is not multiplied by joins."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    stored = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
-    return stored <= _broadcast_limit(rows.sparkSession)
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
 def hot_keys(rows: DataFrame, key: Column) -> list:
     """The values of ``key``, null included, that hold more than their share of ``rows``.
 
     There are fewer than :func:`ways` of them. They are estimated from a sample, which is safe because
-    they only steer where rows are processed and never which rows come out.
+    they only steer where rows are processed and never which rows come out. A table small enough to
+    be broadcast is no burden for any task and is not sampled.
     """
-    if _reads_little(rows):
+    stored = _stored_bytes(rows)
+    if stored <= max(_broadcast_limit(rows.sparkSession), 0):
         return []
     parts = ways(rows.sparkSession)
     counts = (
         rows.select(key.alias("key"))
-        .sample(SAMPLE_FRACTION, seed=0)
+        .sample(min(max(SAMPLE_BYTES / stored, MIN_SAMPLE_FRACTION), 1.0), seed=0)
         .rollup("key")
         .agg(F.grouping("key").alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))

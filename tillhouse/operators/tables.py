@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:middle]).unionByName(stack(frames[middle:]))
 
 
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A handful of summary rows that are already at hand, as a DataFrame that needs no Python worker."""
+    listed = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.tvf.inline(listed.cast(f"array<struct<{schema}>>"))
+
+
 def count_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """``row_count`` per group. With no columns there is exactly one row, even for an empty input."""
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))

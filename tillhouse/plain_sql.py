@@ -14,6 +14,10 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def statement_names() -> set[str]:
+    return set(_texts())
+
+
 def _with_inputs(name: str) -> list[str]:
     inputs = [table for table in re.findall(r"\b(?:from|join)\s+(\w+)", _texts()[name]) if table in _texts()]
     return list(dict.fromkeys([*(needed for table in inputs for needed in _with_inputs(table)), name]))

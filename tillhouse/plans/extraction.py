@@ -7,7 +7,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.tables import count_by, stack, table_counts
+from tillhouse.operators.tables import count_by, literal_table, stack, table_counts
 from tillhouse.quality import constraints
 from tillhouse.quality.constraints import Violation
 from tillhouse.schema import ERROR, RAW_TABLES, VALUE_TABLES
@@ -115,6 +115,12 @@ def run_extraction(
     return table_counts(extract(open_shop(spark, source), raw_layer(spark, target, prefix), on_violation))
 
 
+def extraction_violations(spark: SparkSession, source: Source, target: str | None = None, prefix: str = "") -> DataFrame:
+    """Rebuild the raw tables in warn mode, and list how many rows break each constraint."""
+    found = violations(extract(open_shop(spark, source), raw_layer(spark, target, prefix), "warn"))
+    return literal_table(spark, found, "table_name string, column_name string, rule string, severity string, row_count bigint")
+
+
 def copy_orders_from_database(
     spark: SparkSession, database: Database, table: str = "sales_order", target: str | None = None
 ) -> DataFrame:

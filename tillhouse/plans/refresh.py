@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.tables import table_counts
+from tillhouse.operators.tables import literal_table, table_counts
 from tillhouse.plans.extraction import OnViolation, extract, raw_layer
 from tillhouse.plans.staging import rebuild_staging, staging_layer
 from tillhouse.plans.star import STAR_TABLES, rebuild_star, star_layer
@@ -80,7 +80,7 @@ class Warehouse:
 
     def inventory(self) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of every stored table."""
-        listing = self.spark.sql("select '' as layer, '' as table_name, 0L as row_count where false")
+        listing = literal_table(self.spark, [], "layer string, table_name string, row_count bigint")
         for layer in self.layers:
             if tables := layer.current():
                 listing = listing.unionByName(table_counts(tables).withColumn("layer", F.lit(layer.name)))

@@ -1,9 +1,10 @@
-"""Audits of the products' attribute values."""
+"""Audits of the products and their attribute values."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, ratio
+from tillhouse.functions.text import normalized
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import count_by, repeat_for_each, stack
 from tillhouse.schema import PRODUCT_VALUE_TABLES
@@ -52,3 +53,12 @@ def attribute_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
         .select("attribute_id", "attribute_code", "product_type", "product_count", or_zero("filled_count"))
         .withColumn("fill_rate", ratio("filled_count", "product_count"))
     )
+
+
+def duplicate_skus(spark: SparkSession, source: Source) -> DataFrame:
+    """The products that share a SKU, ignoring case and padding, which a report by SKU would merge."""
+    products = open_shop(spark, source).raw("catalog_product_entity").withColumn("code", normalized(F.col("sku")))
+    products = products.where(F.isnotnull("code"))
+    codes = products.groupBy("code").agg(F.min("entity_id").alias("first_product_id"), F.count("*").alias("product_count"))
+    shared = lookup(products, codes.where("product_count > 1"), "code", "inner", spread_by="entity_id", unique=True)
+    return shared.selectExpr("entity_id as source_product_id", "sku", "first_product_id", "product_count")

@@ -4,16 +4,16 @@ Parquet enforces no constraint, so required columns, keys and value limits are c
 ``check_`` jobs list what is wrong in a source; an extraction only counts it, see :class:`Violation`.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.tables import count_by, project, stack
+from tillhouse.operators.id_sets import null_or_repeated_ids, without_parent
+from tillhouse.operators.tables import project, stack
 from tillhouse.schema import ERROR, RAW_TABLES, Field, Table
+from tillhouse.session import side_by_side
 from tillhouse.sources.shop import Shop, Source, open_shop
 
 MISSING_VALUE = "missing_value"
@@ -68,35 +68,29 @@ def limit_rules(table: Table) -> list[RowRule]:
 def bad_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
     """The null and repeated values of one-column frames: ``table_name``, ``key_value``, ``row_count``."""
     named = stack(key.toDF("key_value").withColumn("table_name", F.lit(name)) for name, key in keys.items())
-    return count_by(named, "table_name", "key_value").where("key_value is null or row_count > 1")
+    return null_or_repeated_ids(named, "key_value", "table_name")
 
 
 def foreign_keys(tables: Iterable[str] = RAW_TABLES) -> list[tuple[Table, Field]]:
     return [(RAW_TABLES[name], field) for name in tables for field in RAW_TABLES[name].fields if field.parent]
 
 
-def orphans(shop: Shop, keys: Iterable[tuple[Table, Field]]) -> DataFrame:
-    """The non-null ids that their parent table lacks. Each parent is joined once, for all its children."""
-    children = defaultdict(list)
-    for table, field in keys:
-        children[field.parent].append(
-            project(
-                shop.live(table.name),
-                missing_id=field.name,
-                table_name=F.lit(table.name),
-                column_name=F.lit(field.name),
-                row_id=table.key,
-            )
+def orphans(shop: Shop, keys: Sequence[tuple[Table, Field]]) -> DataFrame:
+    """The non-null ids that their parent table lacks. Each parent is read once, for all its children."""
+
+    def named_ids(table: Table, field: Field) -> DataFrame:
+        return shop.live(table.name).selectExpr(
+            f"'{table.name}' as table_name",
+            f"'{field.name}' as column_name",
+            f"{table.key} as row_id",
+            f"{field.name} as missing_id",
         )
-    found = stack(
-        _without_parent(stack(ids), "missing_id", shop.ids(parent), "row_id") for parent, ids in children.items()
-    )
-    return found.select("table_name", "column_name", "row_id", "missing_id")
 
+    def orphans_of(parent: str) -> DataFrame:
+        children = stack(named_ids(table, field) for table, field in keys if field.parent == parent)
+        return without_parent(children, "missing_id", shop.ids(parent), spread_by="row_id")
 
-def _without_parent(rows: DataFrame, column: str, parent_ids: DataFrame, row_id: str) -> DataFrame:
-    filled = rows.where(F.isnotnull(column))
-    return lookup(filled, parent_ids.toDF(column), column, "left_anti", spread_by=row_id, unique=True)
+    return stack(side_by_side(shop.spark, orphans_of, sorted({field.parent for _, field in keys})).values())
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
@@ -135,7 +129,7 @@ def check_logical_foreign_key(spark: SparkSession, source: Source) -> DataFrame:
     """List the order lines whose product has since been deleted. They are history, not errors."""
     shop = open_shop(spark, source)
     lines = shop.live("sales_order_item").select("item_id", "order_id", "product_id", "sku", "name")
-    return _without_parent(lines, "product_id", shop.ids("catalog_product_entity"), "item_id").select(*lines.columns)
+    return without_parent(lines, "product_id", shop.ids("catalog_product_entity"), spread_by="item_id")
 
 
 def check_column_domain(spark: SparkSession, source: Source) -> DataFrame:

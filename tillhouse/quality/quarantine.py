@@ -1,21 +1,20 @@
 """A load of the order tables that sets bad rows aside instead of failing or keeping them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_existing, lookup
+from tillhouse.operators.id_sets import missing_ids
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import project, stack
 from tillhouse.quality.constraints import ORPHAN, limit_rules
-from tillhouse.schema import ORDER_TABLES, RAW_TABLES
+from tillhouse.schema import ERROR, ORDER_TABLES, RAW_TABLES, Field
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
 from tillhouse.sources.layer import Build, Draft, Layer
 from tillhouse.sources.shop import Shop, Source, open_shop
 
 PARENT_REJECTED = "parent_rejected"
 
-# The tables that belong to an order, each with the column that names it.
-_ORDER_PARTS = {"sales_order_address": "parent_id", "sales_order_item": "order_id"}
-
 
 def quarantine_of(table: str) -> str:
     return f"quarantine_{table}"
@@ -27,14 +26,12 @@ def load_screened_orders(shop: Shop, target: Layer) -> Build:
     A rejected order takes its addresses and lines with it. All six tables are replaced together.
     """
     with target.rebuild() as draft:
-        orders = flag_existing(
-            shop.live("sales_order"), shop.ids("customer_entity"), "customer_id", "known", spread_by="entity_id", unique=True
-        )
-        _set_aside(draft, "sales_order", orders, F.when(F.isnotnull("customer_id") & ~F.col("known"), ORPHAN))
+        _set_aside(shop, draft, "sales_order", _missing_parents(shop, "sales_order"))
+        rejected_orders = draft[quarantine_of("sales_order")].select("entity_id", F.lit(PARENT_REJECTED))
 
         def screen(name: str) -> None:
-            if name in _ORDER_PARTS:
-                _set_aside_parts(shop, draft, name)
+            if name != "sales_order":
+                _set_aside(shop, draft, name, _missing_parents(shop, name).union(rejected_orders))
             key = RAW_TABLES[name].key
             draft.write(name, shop.raw(name).join(draft[quarantine_of(name)].select(key), key, "left_anti"))
 
@@ -42,21 +39,26 @@ def load_screened_orders(shop: Shop, target: Layer) -> Build:
     return draft
 
 
-def _set_aside_parts(shop: Shop, draft: Draft, name: str) -> None:
-    order_id = _ORDER_PARTS[name]
-    rejected = draft[quarantine_of("sales_order")].select("entity_id", "reason")
-    verdicts = shop.ids("sales_order").join(rejected, "entity_id", "left")
-    verdicts = verdicts.select("entity_id", F.isnull("reason")).toDF(order_id, "order_accepted")
-    parts = lookup(shop.live(name), verdicts, order_id, spread_by=RAW_TABLES[name].key, unique=True)
-    accepted = F.col("order_accepted")
-    _set_aside(draft, name, parts, F.when(accepted.isNull(), ORPHAN).when(~accepted, PARENT_REJECTED))
+def _parent_field(name: str) -> Field:
+    """A table's one enforced foreign key: an order's customer, or the order of an address or a line."""
+    return next(field for field in RAW_TABLES[name].fields if field.parent and field.orphans == ERROR)
+
+
+def _missing_parents(shop: Shop, name: str) -> DataFrame:
+    field = _parent_field(name)
+    missing = materialize(missing_ids(shop.live(name), field.name, shop.ids(field.parent)), "missing-ids")
+    return missing.withColumn("parent_fault", F.lit(ORPHAN))
 
 
-def _set_aside(draft: Draft, name: str, rows: DataFrame, link_reason: Column) -> None:
-    """Write the rows that break a limit, or else have a ``link_reason``, with the first reason found."""
-    table = RAW_TABLES[name]
-    reason = F.coalesce(*(F.when(rule.is_broken, rule.rule) for rule in limit_rules(table)), link_reason)
-    draft.write(quarantine_of(name), rows.select(*table.columns, reason.alias("reason")).where("reason is not null"))
+def _set_aside(shop: Shop, draft: Draft, name: str, bad_parents: DataFrame) -> None:
+    """Write the rows that break a limit or have no sound parent, each with the first reason found."""
+    table, parent = RAW_TABLES[name], _parent_field(name)
+    reasons = [F.when(rule.is_broken, rule.rule) for rule in limit_rules(table)]
+    if parent.required:
+        reasons.append(F.when(F.isnull(parent.name), ORPHAN))
+    rows = lookup(shop.live(name), bad_parents, parent.name, spread_by=table.key, unique=True)
+    rows = rows.select(*table.columns, F.coalesce(*reasons, "parent_fault").alias("reason"))
+    draft.write(quarantine_of(name), rows.where("reason is not null"))
 
 
 def load_orders_with_quarantine(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from tillhouse.functions.times import month_of
 from tillhouse.operators.hierarchy import find_ancestors, find_roots
 from tillhouse.operators.joins import keep_existing, lookup
 from tillhouse.operators.tables import count_by, project
+from tillhouse.plans.staging import stg_categories
 from tillhouse.reports.measures import category_members, product_sales, sales_totals, sold_lines, with_order
 from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
@@ -88,28 +89,44 @@ def category_subtree_sales(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _rooted(shop: Shop, labels: DataFrame, separator: str) -> DataFrame:
+    """Each category outside cycles with its ``root``, its ``hops`` and the ``path`` of labels below the root."""
+    links = _parent_links(shop)
+    roots = project(labels.join(links, "node", "left_anti"), node="node", root="node", hops=F.lit(0), path=F.lit(""))
+    return find_roots(links.join(labels, "node"), F.concat(F.lit(separator), "label")).unionByName(roots)
+
+
 def category_tree_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Recompute each category's root, level, path and children, and flag cycles and stale stored values."""
     shop = open_shop(spark, source)
     categories = shop.raw("catalog_category_entity").withColumnsRenamed({"entity_id": "node", "path": "stored_path"})
-    links = _parent_links(shop)
-    roots = categories.join(links, "node", "left_anti")
-    roots = project(roots, node="node", root="node", hops=F.lit(0), path=F.col("node").cast("string"))
+    labels = project(categories, node="node", label=F.col("node").cast("string"))
     children = count_by(categories, "parent_id").toDF("node", "true_children")
-    audited = (
-        categories.join(find_roots(links, with_path=True).unionByName(roots), "node", "left")
+    return (
+        categories.join(_rooted(shop, labels, "/"), "node", "left")
         .join(children, "node", "left")
-        .withColumn("true_children", or_zero("true_children"))
-    )
-    return project(
-        audited,
-        source_category_id="node",
-        root_id="root",
-        true_level="hops",
-        true_path="path",
-        reaches_cycle=F.isnull("root"),
-        true_children="true_children",
-        level_ok=F.expr("(level = hops) is true"),
-        path_ok=F.expr("(stored_path = path) is true"),
-        children_ok=F.expr("(children_count = true_children) is true"),
+        .withColumns({"true_path": F.expr("string(root) || path"), "true_children": or_zero("true_children")})
+        .selectExpr(
+            "node as source_category_id",
+            "root as root_id",
+            "hops as true_level",
+            "true_path",
+            "root is null as reaches_cycle",
+            "true_children",
+            "(level = hops) is true as level_ok",
+            "(stored_path = true_path) is true as path_ok",
+            "(children_count = true_children) is true as children_ok",
+        )
     )
+
+
+def category_breadcrumbs(spark: SparkSession, source: Source, separator: str = " > ") -> DataFrame:
+    """Each category's names from the root down, to tell like-named categories apart in a report.
+
+    An unnamed category appears as its id. Categories in or below a cycle have no root and no row.
+    """
+    shop = open_shop(spark, source)
+    name = F.coalesce("category_name", F.col("source_category_id").cast("string"))
+    labels = materialize(project(stg_categories(spark, shop), node="source_category_id", label=name), "labels")
+    rooted = lookup(_rooted(shop, labels, separator), labels.toDF("root", "label"), "root", spread_by="node", unique=True)
+    return project(rooted, source_category_id="node", depth="hops", breadcrumb=F.concat("label", "path"))

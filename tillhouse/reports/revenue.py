@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio
 from tillhouse.functions.text import normalized
 from tillhouse.functions.times import day_of, month_of
+from tillhouse.operators.tables import literal_table
 from tillhouse.plans.staging import shipping_addresses, with_account_type
 from tillhouse.reports.measures import order_totals, summed_order_totals, valid_orders
 from tillhouse.scratch import materialize
@@ -66,7 +67,7 @@ def revenue_by_shipping_location(spark: SparkSession, source: Source) -> DataFra
     per_place = as_typed.groupBy(*_PLACE).agg(*order_totals())
     per_place = per_place.withColumns({part: normalized(F.col(part)) for part in _PLACE})
     # One empty row makes the grand total appear even when there are no orders.
-    no_orders = spark.sql(f"select 0L as order_count, cast(0 as {MONEY_TOTAL}) as revenue")
+    no_orders = literal_table(spark, [(0, 0)], f"order_count bigint, revenue {MONEY_TOTAL}")
     depth = (len(_PLACE) - F.bit_count(F.grouping_id())).alias("depth")
     return (
         per_place.unionByName(no_orders, allowMissingColumns=True)

@@ -21,6 +21,10 @@ from pyspark.sql.types import StructType
 from tillhouse.files import Folder, OwnFolder
 from tillhouse.scratch import scratch_location
 
+# A table's journal is a side table in which merges note what they have done to it. It is not listed among
+# the tables of a build, and it ends when its table is written afresh.
+JOURNAL = ".journal"
+
 
 def check_prefix(prefix: str) -> None:
     """A table prefix ends up in paths and in SQL, so it must be a plain word."""
@@ -36,10 +40,10 @@ class Build(Mapping[str, DataFrame]):
         self._tables = tables
 
     def __iter__(self) -> Iterator[str]:
-        return iter(sorted(self._tables))
+        return (name for name in sorted(self._tables) if not name.endswith(JOURNAL))
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return sum(1 for _ in self)
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -49,6 +53,10 @@ class Build(Mapping[str, DataFrame]):
             raise KeyError(f"{self.layer.folder.location} holds no table {name}")
         return self.read(name, self._tables[name]["paths"])
 
+    def locations(self, name: str) -> list[str]:
+        """Where a table lies: one folder, or after merges and appends several folders and files."""
+        return [self.layer.folder / path for path in self._tables[name]["paths"]]
+
     def files(self, name: str) -> list[str]:
         """A table's data files, relative to the layer."""
         return sorted("/".join(uri.split("/")[-3:]) for uri in self[name].inputFiles())
@@ -70,16 +78,21 @@ class Draft(Build):
         super().__init__(layer, number, tables, notes)
         self.folder = layer.folder.fresh("build")
 
-    def write(self, name: str, rows: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
-        """Make ``rows``, plus the earlier files in ``keep``, the table's content, and read it back."""
-        path = f"{self.folder.name}/{self.layer.prefix}{name}"
-        rows.write.parquet(self.layer.folder / path)
-        self._tables[name] = {"paths": [*keep, path], "schema": rows.schema.jsonValue()}
-        return self[name]
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and read it back."""
+        self._tables.pop(name + JOURNAL, None)
+        return self.revise(name, [], rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which need not exist yet, and read all of it back."""
-        return self.write(name, rows, keep=self._tables[name]["paths"] if name in self else ())
+        return self.revise(name, self._tables[name]["paths"] if name in self else [], rows)
+
+    def revise(self, name: str, kept_files: Iterable[str], rows: DataFrame) -> DataFrame:
+        """Make some of a table's earlier files plus ``rows`` its content, and read all of it back."""
+        path = f"{self.folder.name}/{self.layer.prefix}{name}"
+        rows.write.parquet(self.layer.folder / path)
+        self._tables[name] = {"paths": [*kept_files, path], "schema": rows.schema.jsonValue()}
+        return self[name]
 
     def _commit(self) -> None:
         listing = json.dumps({"tables": self._tables, "notes": self.notes})

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import day_of
+from tillhouse.operators.id_sets import without_parent
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import project
 from tillhouse.plans.staging import shipping_addresses
@@ -91,7 +92,7 @@ def match_lines_with_orders(lines: DataFrame, orders: DataFrame, target: Layer)
             unmatched = unmatched.unionByName(draft["waiting_lines"])
         matched = lookup(unmatched, known, order_id, "inner", spread_by=line_id, unique=True)
         draft.append("matched_lines", matched.select(line_id, order_id, product_id, *headers.columns[1:], *measures))
-        draft.write("waiting_lines", lookup(unmatched, known, order_id, "left_anti", spread_by=line_id, unique=True))
+        draft.write("waiting_lines", without_parent(unmatched, order_id, known.select(order_id), spread_by=line_id))
 
     both = lines.withColumn("is_line", F.lit(True)).unionByName(
         headers.withColumn("is_line", F.lit(False)), allowMissingColumns=True
