@@ -8,12 +8,16 @@ import random
 from datetime import datetime, timedelta
 
 from tests.small_shop import CATEGORY_TEXT, MEMBERSHIP, PRODUCT_DECIMAL, PRODUCT_INT, PRODUCT_TEXT, VARIANT
+from tests.support import records
 
 EXTREME_IDS = [-(2**63), -65, -1, 0, 63, 64, 2**31, 2**53 + 1, 2**63 - 1]
-NAMES = ["amber", "Amber", "Zinc", "zinc ", " zinc", "", " ", "\tx", "Ébène", "ébène", "木", "￮", "😀" * 256, "y" * 255]
+NAMES = [
+    *("amber", "Amber", "Zinc", "zinc ", " zinc", "", " ", "\tx", "Ébène", "ébène", "木", "\uffee"),
+    *("\U0001f600" * 255, "y" * 256),
+]
 TOTALS = [
     *("12.5000", "0.0000", "-0.00", "-.5", "-5abc", " -1.5 back", "\t\n\v7 \r", "5.", "+.5e1x", "1e", "1,200.00"),
-    *("", "-", ".", "n/a", "$9.50", "--4", "NaN", "-Infinity", "5d", "٣", " -3", "7\n", "7 "),
+    *("", "-", ".", "n/a", "$9.50", "--4", "NaN", "-Infinity", "5d", "٣", "\u00a0-3", "7\n", "7\u2028"),
     *("1e400", "-1e400", "0e99", "1e-400", "0.00005", "-0.00004", "9999999999999999.99994", "9999999999999999.99995"),
 ]
 AMOUNTS = ["0", "0.495", "-0.004", "-0.005", "19.99", "19.9901", "250", "9999999999.9949", "9999999999.995", "-7"]
@@ -68,16 +72,18 @@ def _customer_tables(dice: _Dice, customers: list[int]) -> dict:
     def address() -> dict:
         return {"entity_id": dice.maybe([*EXTREME_IDS, *range(150)]), **dice.place(), **dice.times()}
 
+    def customer(customer_id: int) -> dict:
+        group = dice.maybe(range(16))
+        return {"entity_id": customer_id, "group_id": group, "addresses": dice.list_of(address), **dice.times()}
+
+    def link(link_id: int) -> dict:
+        subaccount = dice.choice([*customers, 90])
+        return {"entity_id": link_id, "customer_id": subaccount, "parent_customer_id": dice.pointer(customers)}
+
     return {
-        "customer_group": [{"customer_group_id": group, "customer_group_code": code} for group, code in enumerate(NAMES)],
-        "customer_entity": [
-            {"entity_id": customer, "group_id": dice.maybe(range(16)), "addresses": dice.list_of(address), **dice.times()}
-            for customer in customers
-        ],
-        "customer_subaccount": [
-            {"entity_id": link, "customer_id": dice.choice([*customers, 90]), "parent_customer_id": dice.pointer(customers)}
-            for link in dice.ids(45)
-        ],
+        "customer_group": records("customer_group_id customer_group_code", *enumerate(NAMES)),
+        "customer_entity": list(map(customer, customers)),
+        "customer_subaccount": list(map(link, dice.ids(45))),
     }
 
 

@@ -89,6 +89,7 @@ def assert_matches_sql(result: DataFrame, query: str, folder: str) -> None:
     expected = duck(folder).sql(query)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
+    assert not any(field.metadata for field in result.schema)
     found, wanted = _in_order(result.collect()), _in_order(expected.fetchall())
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted):

@@ -10,6 +10,7 @@ from tillhouse.operators import skew
 from tillhouse.operators.id_sets import missing_ids, null_or_repeated_ids, without_parent
 from tillhouse.operators.joins import attach, confirm_id, flag_existing, lookup
 from tillhouse.operators.keys import swap_id_for_key, with_parent_key
+from tillhouse.operators.tables import repeat_for_each
 
 ANY_ID = st.none() | st.integers(-70, 70) | st.sampled_from([-(2**63), 2**63 - 1])
 
@@ -84,3 +85,10 @@ def test_bitmaps_find_exactly_the_missing_ids(spread_spark, ids, known):
 def test_bitmaps_find_exactly_the_null_and_repeated_ids(spark, rows):
     expected = [(*row, count) for row, count in Counter(rows).items() if count > 1 or row[1] is None]
     assert rows_of(null_or_repeated_ids(stored(spark, "kind id", rows), "id", "kind")) == Counter(expected)
+
+
+@pytest.mark.parametrize("short_list", [2, 3])
+def test_rows_are_repeated_for_short_and_long_lists_alike(spread_spark, short_list):
+    rows, stores = stored(spread_spark, "id", [(1,), (2,)]), stored(spread_spark, "store", zip([None, 5, 5, 2**40]))
+    expected = [(row, store) for row in (1, 2) for store in (None, 5, 2**40)]
+    assert rows_of(repeat_for_each(rows, stores, short_list)) == Counter(expected)

@@ -48,12 +48,12 @@ def merge_customers(target: Layer, customers: DataFrame, links: DataFrame) -> Da
 
 def _describe(keys: DataFrame, links: DataFrame) -> DataFrame:
     """The dimension's rows for the customers in ``keys``, a frame of key and customer id."""
-    masters = keys.toDF("master_key", "parent_customer_id")
+    masters = project(keys, parent_customer_id="source_customer_id", master_key="customer_key")
     parents = (
         lookup(links, masters, "parent_customer_id", "inner", spread_by="entity_id", unique=True)
-        .groupBy("customer_id")
-        .agg(F.min_by("master_key", "parent_customer_id"))
-        .toDF("entity_id", "parent_customer_key")
+        .groupBy(F.col("customer_id").alias("entity_id"))
+        .agg(F.min_by("master_key", "parent_customer_id").alias("parent_customer_key"))
     )
-    described = with_account_type(keys.toDF("customer_key", "entity_id"), links).join(parents, "entity_id", "left")
+    typed = with_account_type(keys.withColumnRenamed("source_customer_id", "entity_id"), links)
+    described = typed.join(parents, "entity_id", "left")
     return described.withColumnRenamed("entity_id", "source_customer_id").select(*COLUMNS)

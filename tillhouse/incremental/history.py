@@ -41,8 +41,15 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
         is_absent=F.lit(False),
         valid_from="updated_at",
     )
-    changed = changes.select("entity_id", F.lit(True), "change_id", "status", is_deletion(), "changed_at")
-    changed = changed.toDF(*exported.columns)
+    changed = project(
+        changes,
+        source_order_id="entity_id",
+        is_change=F.lit(True),
+        change_id="change_id",
+        order_status="status",
+        is_absent=is_deletion(),
+        valid_from="changed_at",
+    )
     window = SlicedWindow(["source_order_id"], ["is_change", "change_id"])
     return periods(exported.unionByName(changed.distinct()), window, "order_status", keys_like=changed)
 
@@ -55,7 +62,8 @@ def _store(spark: SparkSession, target: str | None, name: str, history: DataFram
 def order_status_history(spark: SparkSession, source: Export, target: str | None = None) -> DataFrame:
     """Replace the stored periods of every order's status, and read them back."""
     export = open_export(spark, source)
-    return _store(spark, target, "order_status_history", status_periods(export.raw("sales_order"), export.order_changes()))
+    history = status_periods(export.raw("sales_order"), export.order_changes())
+    return _store(spark, target, "order_status_history", history)
 
 
 def customer_group_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

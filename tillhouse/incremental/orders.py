@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.upsert import replace_rows
 from tillhouse.operators.joins import keep_existing
-from tillhouse.operators.tables import latest_by
+from tillhouse.operators.tables import latest_by, project
 from tillhouse.plans import staging, star
 from tillhouse.plans.extraction import extract, raw_layer
 from tillhouse.plans.refresh import Warehouse
@@ -25,6 +25,9 @@ from tillhouse.sources.shop import Export, Shop, ShopTables, open_export
 # The operations of the change log.
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
+# Maps the ids of changed orders and their surviving raw rows to the keys to remove and the rows to add.
+Replacements = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def is_deletion() -> Column:
     return F.col("operation") == DELETE
@@ -35,59 +38,52 @@ def surviving_orders(changes: DataFrame) -> DataFrame:
     return changes.where(~is_deletion()).select(*RAW_TABLES["sales_order"].columns)
 
 
-def _merge(draft: Draft, table: str, changes: DataFrame, apply: Callable[[DataFrame, DataFrame], object]) -> None:
-    """Call ``apply`` with the ids and the surviving rows of the orders that have changes new to ``table``."""
+def _merge(draft: Draft, table: str, key: str, changes: DataFrame, replacements: Replacements) -> None:
+    """Apply those of the changes that are new to ``table``."""
     news, journal = latest_by(changes, "entity_id", "change_id"), table + JOURNAL
     if journal in draft:
-        applied = draft[journal].toDF("applied_order", "applied_change")
-        news = news.join(applied, F.expr("applied_order = entity_id and applied_change >= change_id"), "left_anti")
+        is_applied = F.expr("applied_order = entity_id and applied_change >= change_id")
+        news = news.join(draft[journal], is_applied, "left_anti")
     news = materialize(news, "changes")
     if not news.isEmpty():
-        apply(news.select("entity_id"), surviving_orders(news))
-        draft.append(journal, news.select("entity_id", "change_id"))
-
-
-def _staged(orders: DataFrame, customers: DataFrame, shop: Shop) -> DataFrame:
-    """Stage a few orders. Their addresses are picked out first, so that the rest are not shuffled."""
-    shipping = keep_existing(staging.shipping_addresses(shop), orders.select("entity_id"), "parent_id", spread_by="entity_id")
-    return staging.enrich_orders(orders, customers, shipping)
+        replace_rows(draft, table, key, *replacements(news.select("entity_id"), surviving_orders(news)))
+        draft.append(journal, project(news, applied_order="entity_id", applied_change="change_id"))
 
 
 def merge_raw_orders(raw: Draft, changes: DataFrame) -> None:
     """Insert, update and delete rows of the raw ``sales_order``."""
-    _merge(raw, "sales_order", changes, lambda ids, orders: replace_rows(raw, "sales_order", "entity_id", ids, orders))
+    _merge(raw, "sales_order", "entity_id", changes, lambda ids, orders: (ids, orders))
 
 
 def merge_staged_orders(staged: Draft, changes: DataFrame, shop: Shop) -> None:
     """Replace the rows of changed orders in ``stg_orders``."""
 
-    def apply(ids: DataFrame, orders: DataFrame) -> None:
-        replace_rows(staged, "stg_orders", "source_order_id", ids, _staged(orders, staged["stg_customers"], shop))
+    def replacements(ids: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return ids, staging.enrich_some_orders(orders, staged["stg_customers"], staging.shipping_addresses(shop))
 
-    _merge(staged, "stg_orders", changes, apply)
+    _merge(staged, "stg_orders", "source_order_id", changes, replacements)
 
 
 def merge_order_facts(facts: Draft, changes: DataFrame, shop: Shop) -> None:
     """Replace the rows of changed orders in ``fact_orders``, with the keys of the stored ``dim_customers``."""
 
-    def apply(ids: DataFrame, orders: DataFrame) -> None:
-        customers = facts["dim_customers"]
-        replace_rows(facts, "fact_orders", "source_order_id", ids, star.key_orders(_staged(orders, customers, shop), customers))
+    def replacements(ids: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return ids, star.order_facts(orders, facts["dim_customers"], staging.shipping_addresses(shop))
 
-    _merge(facts, "fact_orders", changes, apply)
+    _merge(facts, "fact_orders", "source_order_id", changes, replacements)
 
 
 def merge_line_facts(facts: Draft, changes: DataFrame, shop: Shop) -> None:
     """Replace the lines of changed orders in ``fact_order_items``: they can gain or lose their order."""
+    line_id = "source_order_item_id"
 
-    def apply(ids: DataFrame, orders: DataFrame) -> None:
-        line_id = "source_order_item_id"
+    def replacements(ids: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         lines = keep_existing(staging.stg_order_items(shop.spark, shop), ids, "source_order_id", spread_by=line_id)
         lines = materialize(lines, "changed-lines")
-        rows = star.key_order_items(lines, facts["dim_products"], _staged(orders, facts["dim_customers"], shop))
-        replace_rows(facts, "fact_order_items", line_id, lines.select(line_id), rows)
+        staged = staging.enrich_some_orders(orders, facts["dim_customers"], staging.shipping_addresses(shop))
+        return lines.select(line_id), star.key_order_items(lines, facts["dim_products"], staged)
 
-    _merge(facts, "fact_order_items", changes, apply)
+    _merge(facts, "fact_order_items", line_id, changes, replacements)
 
 
 def merge_into_warehouse(warehouse: Warehouse, changes: DataFrame, settings: ShopSettings | None = None) -> None:
@@ -136,15 +132,16 @@ def merge_fact_orders(spark: SparkSession, source: Export, target: str | None =
     return facts.current()["fact_orders"]
 
 
-def merge_fact_order_items(spark: SparkSession, source: Export, target: str | None = None, prefix: str = "") -> DataFrame:
+def merge_fact_order_items(
+    spark: SparkSession, source: Export, target: str | None = None, prefix: str = ""
+) -> DataFrame:
     """Merge an export's change log into the line fact at ``target``, first building the fact if absent."""
     export, facts = open_export(spark, source), star.star_layer(spark, target, prefix)
-    lines = staging.stg_order_items(spark, export)
     _store_if_absent(
         facts,
         dim_customers=lambda draft: star.dim_customers(spark, export),
         dim_products=lambda draft: star.dim_products(spark, export),
-        fact_order_items=lambda draft: star.key_order_items(lines, draft["dim_products"], staging.stg_orders(spark, export)),
+        fact_order_items=lambda draft: star.line_facts(export, draft["dim_products"]),
     )
     with facts.amend() as draft:
         merge_line_facts(draft, export.order_changes(), export)

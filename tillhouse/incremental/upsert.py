@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import in_ranges
-from tillhouse.sources.layer import Draft
+from tillhouse.sources.layer import Draft, Layer
 
 MANY_FILES = 64
 
@@ -38,3 +38,9 @@ def replace_rows(draft: Draft, name: str, key: str, keys: DataFrame, rows: DataF
         return kept.select(*earlier.columns).unionByName(rows)
 
     return rewrite_files(draft, name, key, keys, replaced)
+
+
+def compact(layer: Layer, name: str, key: str) -> None:
+    """Rewrite a table that many merges or appends have left in small files, in ranges of ``key``."""
+    with layer.amend() as draft:
+        draft.revise(name, [], in_ranges(draft[name], [key]))

@@ -34,7 +34,8 @@ _TRAITS = {
     "buyer_group": (f"pmod(group_id, {GROUP_BUCKETS})", GROUP_BUCKETS),
 }
 PROFILE = {**_SIZES, **{name: trait for name, (trait, _) in _TRAITS.items()}}
-_INPUTS = [*_SIZES, *(f"if({name} = {value}, 1d, 0d)" for name, (_, count) in _TRAITS.items() for value in range(count))]
+_INDICATORS = [f"if({name} = {value}, 1d, 0d)" for name, (_, count) in _TRAITS.items() for value in range(count)]
+_INPUTS = [*_SIZES, *_INDICATORS]
 
 
 def order_cancellation_risk(spark: SparkSession, source: Source, training_ends: date = TRAINING_ENDS) -> DataFrame:

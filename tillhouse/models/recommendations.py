@@ -16,7 +16,7 @@ from tillhouse.functions.times import is_before
 from tillhouse.models import TRAINING_ENDS
 from tillhouse.operators.joins import keep_existing, lookup
 from tillhouse.operators.ordering import SlicedWindow, number_rows
-from tillhouse.operators.tables import count_by, project, stack
+from tillhouse.operators.tables import count_by, project
 from tillhouse.reports.measures import with_order
 from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
@@ -33,7 +33,8 @@ def first_purchases(shop: Shop, training_ends: date) -> DataFrame:
     orders = keep_existing(orders, shop.ids("customer_entity"), "customer_id", spread_by="entity_id")
     lines = shop.raw("sales_order_item").where("parent_item_id is null and product_id is not null")
     bought = with_order(lines, orders, "inner", customer_id="customer_id", created_at="created_at")
-    listed = keep_existing(bought, shop.ids("catalog_product_entity"), "product_id", spread_by="item_id", keys_like=lines)
+    products = shop.ids("catalog_product_entity")
+    listed = keep_existing(bought, products, "product_id", spread_by="item_id", keys_like=lines)
     return listed.groupBy("customer_id", "product_id").agg(
         F.min("created_at").alias("bought_at"), F.min("item_id").alias("line_id")
     )
@@ -41,60 +42,64 @@ def first_purchases(shop: Shop, training_ends: date) -> DataFrame:
 
 def recommend(purchases: DataFrame, offers: int) -> DataFrame:
     """The best ``offers`` products that each customer in :func:`first_purchases` has not bought yet."""
-    window = SlicedWindow(["customer_id"], ["bought_at", "line_id"])
-    history = window.previous(window.slice(materialize(purchases, "purchases")), ["product_id"], "before")
-    history = window.running_totals(history, {"place": F.lit(1)})
-    history = materialize(
-        history.select("customer_id", "product_id", "place", F.col("before.product_id").alias("previous_id")), "history"
-    )
-    popularity = count_by(history, "product_id").toDF("product_id", "buyers")
-    popularity = number_rows(popularity, [F.desc("buyers"), "product_id"], "popular_rank")
+    history = materialize(_in_sequence(materialize(purchases, "purchases")), "history")
+    buyers = count_by(history, "product_id", name="buyers")
+    popularity = number_rows(buyers, [F.desc("buyers"), "product_id"], "popular_rank")
     popularity = popularity.withColumn("share", ratio("buyers", F.lit(history.count())))
-
     rules = materialize(_learn_rules(history, popularity), "rules")
+
     by_rule = lookup(history, rules, "product_id", "inner", spread_by="customer_id")
-    evidence = stack(
-        frame.toDF("source_customer_id", "source_product_id", "share", "confidence", "is_owned")
-        for frame in (
-            by_rule.select("customer_id", "suggested_id", "share", "confidence", F.lit(False)),
-            _popular(history, popularity, offers).select("customer_id", "product_id", "share", F.lit(0.0), F.lit(False)),
-            history.select("customer_id", "product_id", F.lit(0.0), F.lit(0.0), F.lit(True)),
-        )
+    evidence = (
+        by_rule.selectExpr("customer_id", "suggested_id as product_id", "share", "confidence")
+        .unionByName(_popular(history, popularity, offers), allowMissingColumns=True)
+        .unionByName(history.selectExpr("customer_id", "product_id", "true as is_owned"), allowMissingColumns=True)
     )
     # Rounding hides the order in which doubles were added, so equal scores tie the same way on every run.
-    scored = evidence.groupBy("source_customer_id", "source_product_id").agg(
-        F.round(F.max("share") + F.sum("confidence"), 12).alias("score"), F.bool_or("is_owned").alias("is_owned")
+    score = F.rint((F.max("share") + F.coalesce(F.sum("confidence"), F.lit(0.0))) * 1e12) / 1e12
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        evidence.groupBy("customer_id", "product_id")
+        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
+        .where("owned = 0")
+        .withColumn("offer_rank", F.row_number().over(best_first))
+        .where(F.col("offer_rank") <= offers)
+        .selectExpr("customer_id as source_customer_id", "offer_rank", "product_id as source_product_id", "score")
     )
-    best_first = Window.partitionBy("source_customer_id").orderBy(F.desc("score"), "source_product_id")
-    ranked = scored.where("not is_owned").withColumn("offer_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("offer_rank") <= offers).select("source_customer_id", "offer_rank", "source_product_id", "score")
+
+
+def _in_sequence(purchases: DataFrame) -> DataFrame:
+    """Each purchase with its ``place`` in the customer's history and the product bought just before."""
+    window = SlicedWindow(["customer_id"], ["bought_at", "line_id"])
+    history = window.previous(window.slice(purchases), ["product_id"], "before")
+    history = window.running_totals(history, {"place": F.lit(1)})
+    return history.selectExpr("customer_id", "product_id", "place", "before.product_id as previous_id")
 
 
 def _learn_rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     """How often a product's neighbour in a history, before or after it, is ``suggested_id``."""
     steps = history.where("previous_id is not null")
-    neighbours = steps.select("product_id", "previous_id").union(steps.select("previous_id", "product_id"))
-    neighbours = neighbours.toDF("product_id", "suggested_id")
-    pairs = lookup(
-        count_by(neighbours, *neighbours.columns),
-        popularity.select("product_id", "buyers"),
-        "product_id",
-        spread_by="suggested_id",
-        unique=True,
-        keys_like=neighbours,
+    neighbours = project(steps, product_id="previous_id", suggested_id="product_id").unionByName(
+        project(steps, product_id="product_id", suggested_id="previous_id")
+    )
+    pairs = count_by(neighbours, "product_id", "suggested_id", name="meetings")
+    buyers = popularity.select("product_id", "buyers")
+    rules = (
+        lookup(pairs, buyers, "product_id", spread_by="suggested_id", unique=True, keys_like=neighbours)
+        .selectExpr("product_id", "suggested_id", f"meetings / (2 * buyers + {SMOOTHING}) as confidence")
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    rules = pairs.withColumn("confidence", F.col("row_count") / (2 * F.col("buyers") + SMOOTHING))
-    rules = rules.where(F.col("confidence") >= MIN_CONFIDENCE).select(*neighbours.columns, "confidence")
     shares = project(popularity, suggested_id="product_id", share="share")
     return lookup(rules, shares, "suggested_id", spread_by="product_id", unique=True, keys_like=neighbours)
 
 
 def _popular(history: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
     """For a customer who owns ``n`` products the ``offers + n`` most popular, of which enough must be new."""
+    # The first purchase brings the ranks up to offers + 1, and every further purchase one more.
     last = F.col("place") + offers
     ranks = F.sequence(F.when(F.col("place") == 1, 1).otherwise(last), last)
     wanted = history.select("customer_id", F.explode(ranks).alias("popular_rank"))
-    return lookup(wanted, popularity, "popular_rank", "inner", spread_by="customer_id", unique=True)
+    popular = lookup(wanted, popularity, "popular_rank", "inner", spread_by="customer_id", unique=True)
+    return popular.select("customer_id", "product_id", "share")
 
 
 def product_recommendations(

@@ -28,5 +28,6 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
 
     points = buyers.withColumn("logarithms", array_to_vector(F.array(*map(F.log1p, MEASURES))))
     points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(points).transform(points)
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+    # The block solver fails where there are fewer distinct buyers than segments.
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return clustering.transform(points).select(*buyers.columns, "segment")

@@ -12,7 +12,7 @@ def with_parent_key(dimension: DataFrame, natural_id: str, parent_id: str, key:
     A parent with several rows is represented by its smallest key, so no row is repeated.
     """
     parent_key = f"parent_{key}"
-    parents = dimension.groupBy(natural_id).agg(F.min(key)).toDF(parent_id, parent_key)
+    parents = dimension.groupBy(F.col(natural_id).alias(parent_id)).agg(F.min(key).alias(parent_key))
     linked = lookup(dimension, parents, parent_id, spread_by=key, unique=True)
     return linked.select(*dimension.columns, parent_key)
 

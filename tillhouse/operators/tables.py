@@ -5,10 +5,16 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import number_rows
+
+SHORT_LIST = 500
+
 
 def project(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Select, order and rename in one step: ``project(rows, new_name="old_name")``."""
-    return rows.select(*columns.values()).toDF(*columns)
+    renamed = (value.alias(name) if isinstance(value, Column) else value for name, value in columns.items())
+    return rows.select(*renamed).toDF(*columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,15 +26,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:middle]).unionByName(stack(frames[middle:]))
 
 
+def _literal_rows(rows: Iterable[Sequence], row_type: str) -> Column:
+    return F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(f"array<{row_type}>")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of summary rows that are already at hand, as a DataFrame that needs no Python worker."""
-    listed = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.tvf.inline(listed.cast(f"array<struct<{schema}>>"))
+    return spark.tvf.inline(_literal_rows(rows, f"struct<{schema}>"))
 
 
-def count_by(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """``row_count`` per group. With no columns there is exactly one row, even for an empty input."""
-    return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+def count_by(rows: DataFrame, *columns: Column | str, name: str = "row_count") -> DataFrame:
+    """The number of rows per group. With no columns there is exactly one row, even for an empty input."""
+    return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
 def table_counts(
@@ -51,7 +60,15 @@ def latest_by(rows: DataFrame, key: str, version: str) -> DataFrame:
     return latest.select(key, "_latest.*").select(*rows.columns)
 
 
-def repeat_for_each(rows: DataFrame, choices: DataFrame) -> DataFrame:
-    """Repeat every row for each entry of a list from the shop's set-up, such as its stores."""
-    listed = choices.agg(F.collect_set(F.struct(*choices.columns))).scalar()
-    return rows.withColumn("_choices", listed).select(*rows.columns, F.inline("_choices"))
+def repeat_for_each(rows: DataFrame, choices: DataFrame, short_list: int = SHORT_LIST) -> DataFrame:
+    """Repeat every row for each distinct row of ``choices``, for results that must have no gaps.
+
+    A short list, such as a shop's stores, becomes a literal. A longer one is numbered and looked up.
+    """
+    listed = choices.distinct().take(short_list + 1)
+    if len(listed) <= short_list:
+        return rows.select("*", F.inline(_literal_rows(listed, choices.schema.simpleString())))
+    numbered = number_rows(choices.distinct(), choices.columns, "_choice")
+    repeated = rows.withColumn("_choice", F.explode(F.sequence(F.lit(1), F.lit(numbered.count()))))
+    chosen = lookup(repeated, numbered, "_choice", "inner", spread_by=rows.columns[0], unique=True)
+    return chosen.select(*rows.columns, *choices.columns)

@@ -115,10 +115,11 @@ def run_extraction(
     return table_counts(extract(open_shop(spark, source), raw_layer(spark, target, prefix), on_violation))
 
 
-def extraction_violations(spark: SparkSession, source: Source, target: str | None = None, prefix: str = "") -> DataFrame:
+def extraction_violations(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Rebuild the raw tables in warn mode, and list how many rows break each constraint."""
-    found = violations(extract(open_shop(spark, source), raw_layer(spark, target, prefix), "warn"))
-    return literal_table(spark, found, "table_name string, column_name string, rule string, severity string, row_count bigint")
+    found = violations(extract(open_shop(spark, source), raw_layer(spark, target), "warn"))
+    schema = "table_name string, column_name string, rule string, severity string, row_count bigint"
+    return literal_table(spark, found, schema)
 
 
 def copy_orders_from_database(

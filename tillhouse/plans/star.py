@@ -16,9 +16,10 @@ from tillhouse.operators.keys import swap_id_for_key, with_parent_key
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.tables import table_counts
 from tillhouse.plans import staging
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
 from tillhouse.sources.layer import Build, Layer
-from tillhouse.sources.shop import Source, open_shop
+from tillhouse.sources.shop import Shop, Source, open_shop
 
 
 class Dimension(NamedTuple):
@@ -98,7 +99,13 @@ STAR_TABLES = (*DIMENSIONS, *_KEYED_TABLES)
 
 def order_facts(orders: DataFrame, customers: DataFrame, shipping: DataFrame) -> DataFrame:
     """The fact rows of any raw orders, given the keyed customers and the shipping addresses."""
-    return key_orders(staging.enrich_orders(orders, customers, shipping), customers)
+    return key_orders(staging.enrich_some_orders(orders, customers, shipping), customers)
+
+
+def line_facts(shop: Shop, products: DataFrame) -> DataFrame:
+    """The fact rows of all of a shop's order lines, given the keyed products."""
+    order_ids = materialize(staging.stg_orders(shop.spark, shop).select("source_order_id"), "order-ids")
+    return key_order_items(staging.stg_order_items(shop.spark, shop), products, order_ids)
 
 
 def keyed_buyers(spark: SparkSession, source: Source) -> DataFrame:
@@ -129,8 +136,7 @@ def fact_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def fact_order_items(spark: SparkSession, source: Source) -> DataFrame:
     """The order line fact, lines of deleted products included."""
-    products = PRODUCTS.numbered(staging.stg_products(spark, source))
-    return key_order_items(staging.stg_order_items(spark, source), products, staging.stg_orders(spark, source))
+    return line_facts(open_shop(spark, source), PRODUCTS.numbered(staging.stg_products(spark, source)))
 
 
 def bridge_product_category(spark: SparkSession, source: Source) -> DataFrame:

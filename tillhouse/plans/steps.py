@@ -52,7 +52,8 @@ def rounded_order_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's quantity and amounts before and after extraction narrows them."""
     narrowed = [field for field in RAW_TABLES["sales_order"].fields if field.narrowed]
     live = [F.col(field.name).alias(f"live_{field.name}") for field in narrowed]
-    return open_shop(spark, source).live("sales_order").select("entity_id", *live, *(field.stored() for field in narrowed))
+    stored = [field.stored() for field in narrowed]
+    return open_shop(spark, source).live("sales_order").select("entity_id", *live, *stored)
 
 
 def grand_total_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,7 +80,8 @@ def address_type_spellings(spark: SparkSession, source: Source) -> DataFrame:
     shop, spelling = open_shop(spark, source), F.col("address_type")
     types = shop.raw("sales_order_address").groupBy(F.lower(spelling).alias("folded"))
     types = types.agg(max_ignoring_case(spelling).alias("address_type"), F.count("*").alias("row_count"))
-    return types.drop("folded").withColumn("is_shipping", equals_ignoring_case(spelling, shop.settings.shipping_address_type))
+    is_shipping = equals_ignoring_case(spelling, shop.settings.shipping_address_type)
+    return types.drop("folded").withColumn("is_shipping", is_shipping)
 
 
 def account_types(spark: SparkSession, source: Source) -> DataFrame:
@@ -118,8 +120,9 @@ def groups_at_order_time(spark: SparkSession, source: Source) -> DataFrame:
 def order_shipping_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with each of its shipping addresses, or once with nulls if it has none."""
     shop = open_shop(spark, source)
-    shipping = project(staging.shipping_addresses(shop), order_id="parent_id", address_id="entity_id", postcode="postcode")
-    return attach(shop.ids("sales_order").toDF("order_id"), shipping, "order_id")
+    shipping = staging.shipping_addresses(shop)
+    shipping = project(shipping, order_id="parent_id", address_id="entity_id", postcode="postcode")
+    return attach(shop.ids("sales_order", "order_id"), shipping, "order_id")
 
 
 def product_decimal_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -157,7 +160,7 @@ def confirmed_line_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every line with the order id that the fact will show: null where that order is missing."""
     shop = open_shop(spark, source)
     lines = shop.raw("sales_order_item").select("item_id", "order_id")
-    return confirm_id(lines, shop.ids("sales_order").toDF("order_id"), "order_id", spread_by="item_id")
+    return confirm_id(lines, shop.ids("sales_order", "order_id"), "order_id", spread_by="item_id")
 
 
 def validated_order_lines(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

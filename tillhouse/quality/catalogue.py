@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.functions.text import normalized
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.tables import count_by, repeat_for_each, stack
+from tillhouse.operators.tables import count_by, project, repeat_for_each, stack
 from tillhouse.schema import PRODUCT_VALUE_TABLES
 from tillhouse.sources.shop import Export, Source, open_export, open_shop
 
@@ -40,16 +40,17 @@ def attribute_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     products = shop.live("catalog_product_entity").select("entity_id", "type_id")
     values = stack(
-        shop.live(table).where(F.isnotnull("value")).select("entity_id", "attribute_id") for table in PRODUCT_VALUE_TABLES
+        project(shop.live(table).where("value is not null"), entity_id="entity_id", filled_attribute="attribute_id")
+        for table in PRODUCT_VALUE_TABLES
     )
-    typed = lookup(values.distinct(), products, "entity_id", "inner", spread_by="attribute_id", unique=True, keys_like=values)
-    filled = count_by(typed, "attribute_id", "type_id").toDF("filled_attribute", "filled_type", "filled_count")
+    # After the distinct, a product has no more rows than there are attributes.
+    filled = count_by(values.distinct().join(products, "entity_id"), "filled_attribute", "type_id", name="filled_count")
 
     defined = shop.live("eav_attribute").where(F.col("entity_type_id") == shop.settings.product_entity_type)
-    types = count_by(products, "type_id").toDF("product_type", "product_count")
-    grid = repeat_for_each(types, defined.select("attribute_id", "attribute_code"))
+    types = count_by(products, F.col("type_id").alias("product_type"), name="product_count")
     return (
-        grid.join(filled, F.expr("attribute_id = filled_attribute and product_type <=> filled_type"), "left")
+        repeat_for_each(types, defined.select("attribute_id", "attribute_code"))
+        .join(filled, F.expr("attribute_id = filled_attribute and product_type <=> type_id"), "left")
         .select("attribute_id", "attribute_code", "product_type", "product_count", or_zero("filled_count"))
         .withColumn("fill_rate", ratio("filled_count", "product_count"))
     )
@@ -57,8 +58,12 @@ def attribute_fill_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 def duplicate_skus(spark: SparkSession, source: Source) -> DataFrame:
     """The products that share a SKU, ignoring case and padding, which a report by SKU would merge."""
-    products = open_shop(spark, source).raw("catalog_product_entity").withColumn("code", normalized(F.col("sku")))
-    products = products.where(F.isnotnull("code"))
-    codes = products.groupBy("code").agg(F.min("entity_id").alias("first_product_id"), F.count("*").alias("product_count"))
-    shared = lookup(products, codes.where("product_count > 1"), "code", "inner", spread_by="entity_id", unique=True)
-    return shared.selectExpr("entity_id as source_product_id", "sku", "first_product_id", "product_count")
+    products = open_shop(spark, source).raw("catalog_product_entity")
+    products = products.withColumn("code", normalized(F.col("sku"))).where(F.isnotnull("code"))
+    shared_codes = (
+        products.groupBy("code")
+        .agg(F.min("entity_id").alias("first_product_id"), F.count("*").alias("product_count"))
+        .where("product_count > 1")
+    )
+    sharing = lookup(products, shared_codes, "code", "inner", spread_by="entity_id", unique=True)
+    return sharing.selectExpr("entity_id as source_product_id", "sku", "first_product_id", "product_count")

@@ -13,14 +13,14 @@ from tillhouse.functions.times import month_of
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import count_by, project, stack
 from tillhouse.plans.staging import shipping_addresses
+from tillhouse.reports.measures import of_known_customers, of_known_products
 from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 
 
-def _repeated(children: DataFrame, parent_id: str, parents: DataFrame, *names: str) -> DataFrame:
-    """The existing parents with several children, and how many: a small table that is cheap to look up."""
-    several = count_by(children, parent_id).where("row_count > 1")
-    return several.join(parents.toDF(parent_id), parent_id, "left_semi").toDF(*names)
+def _several(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """The keys that have more than one row, and how many: a small table that is cheap to look up."""
+    return count_by(rows, key, name=name).where(F.col(name) > 1)
 
 
 def _at_least_one(count: str) -> Column:
@@ -28,39 +28,45 @@ def _at_least_one(count: str) -> Column:
 
 
 def _customer_rows(shop: Shop) -> DataFrame:
-    links = shop.raw("customer_subaccount")
-    return _repeated(links, "customer_id", shop.ids("customer_entity"), "customer_id", "customer_rows")
+    return of_known_customers(_several(shop.raw("customer_subaccount"), "customer_id", "customer_rows"), shop)
+
+
+def _product_rows(shop: Shop) -> DataFrame:
+    parents = shop.raw("catalog_product_super_link").select("product_id", "parent_id").distinct()
+    return of_known_products(_several(parents, "product_id", "product_rows"), shop)
 
 
 def _order_rows(shop: Shop) -> DataFrame:
-    """Raw orders with their number of ``staged_rows`` and of ``fact_rows``."""
-    addresses = count_by(shipping_addresses(shop), "parent_id").where("row_count > 1").toDF("entity_id", "addresses")
-    orders = lookup(shop.raw("sales_order"), _customer_rows(shop), "customer_id", spread_by="entity_id", unique=True)
+    """Raw orders by ``order_id``, with their number of ``staged_rows`` and of ``fact_rows``."""
+    orders = shop.raw("sales_order").withColumnRenamed("entity_id", "order_id")
+    addresses = _several(project(shipping_addresses(shop), order_id="parent_id"), "order_id", "addresses")
     staged_rows = _at_least_one("customer_rows") * _at_least_one("addresses")
-    return orders.join(addresses, "entity_id", "left").withColumns(
-        {"staged_rows": staged_rows, "fact_rows": staged_rows * _at_least_one("customer_rows")}
+    return (
+        lookup(orders, _customer_rows(shop), "customer_id", spread_by="order_id", unique=True)
+        .join(addresses, "order_id", "left")
+        .withColumns({"staged_rows": staged_rows, "fact_rows": staged_rows * _at_least_one("customer_rows")})
     )
 
 
 def check_star_grain(spark: SparkSession, source: Source) -> DataFrame:
     """The customers, products, orders and lines that have more than one row in their reporting table."""
     shop = open_shop(spark, source)
-    parents = shop.raw("catalog_product_super_link").select("product_id", "parent_id").distinct()
-    products = _repeated(parents, "product_id", shop.ids("catalog_product_entity"), "product_id", "product_rows")
-    orders = project(_order_rows(shop), order_id="entity_id", staged_rows="staged_rows", fact_rows="fact_rows")
-    products, orders = materialize(products, "products"), materialize(orders.where("staged_rows > 1"), "orders")
+    orders = _order_rows(shop).where("staged_rows > 1").select("order_id", "staged_rows", "fact_rows")
+    products, orders = materialize(_product_rows(shop), "products"), materialize(orders, "orders")
 
     lines = shop.raw("sales_order_item")
     counted = lookup(lines, products, "product_id", spread_by="item_id", unique=True)
     counted = lookup(counted, orders, "order_id", spread_by="item_id", unique=True, keys_like=lines)
-    repeats = {
-        "dim_customers": _customer_rows(shop),
-        "dim_products": products,
-        "fact_orders": orders.select("order_id", "fact_rows"),
-        "fact_order_items": counted.select("item_id", _at_least_one("product_rows") * _at_least_one("staged_rows")),
-    }
-    named = (rows.select(F.lit(name), "*").toDF("table_name", "source_id", "row_count") for name, rows in repeats.items())
-    return stack(named).where("row_count > 1")
+    repeats = [
+        ("dim_customers", _customer_rows(shop), "customer_id", "customer_rows"),
+        ("dim_products", products, "product_id", "product_rows"),
+        ("fact_orders", orders, "order_id", "fact_rows"),
+        ("fact_order_items", counted, "item_id", _at_least_one("product_rows") * _at_least_one("staged_rows")),
+    ]
+    return stack(
+        project(rows, table_name=F.lit(name), source_id=source_id, row_count=row_count)
+        for name, rows, source_id, row_count in repeats
+    ).where("row_count > 1")
 
 
 def fact_source_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

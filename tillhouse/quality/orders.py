@@ -78,7 +78,9 @@ def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     def profile(name: str) -> DataFrame:
         table = shop.live(name)
         columns = [
-            F.struct(F.lit(column).alias("name"), F.count(column).alias("filled"), distinct_estimate(column).alias("values"))
+            F.struct(
+                F.lit(column).alias("name"), F.count(column).alias("filled"), distinct_estimate(column).alias("values")
+            )
             for column in table.columns
         ]
         counted = table.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))

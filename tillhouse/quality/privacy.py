@@ -17,8 +17,9 @@ def rare_shipping_places(spark: SparkSession, source: Source, min_buyers: int =
     """
     shop = open_shop(spark, source)
     places = shipping_addresses(shop).withColumns({part: normalized(F.col(part)) for part in ("city", "postcode")})
+    places = places.where(F.isnotnull("postcode"))
     buyers = project(shop.raw("sales_order"), parent_id="entity_id", customer_id="customer_id")
-    deliveries = lookup(places.where(F.isnotnull("postcode")), buyers, "parent_id", "inner", spread_by="entity_id", unique=True)
+    deliveries = lookup(places, buyers, "parent_id", "inner", spread_by="entity_id", unique=True)
     per_buyer = deliveries.groupBy("city", "postcode", "customer_id").agg(F.count("*").alias("deliveries"))
     per_place = per_buyer.groupBy("city", "postcode").agg(
         F.count("*").alias("buyer_count"), F.sum("deliveries").alias("address_count")

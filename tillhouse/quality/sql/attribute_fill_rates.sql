@@ -15,8 +15,10 @@ grid as (
 counted as (
     select
         *,
-        (select count(*) from filled f where f.attribute_id = g.attribute_id and type_id is not distinct from product_type)
-            as filled_count
+        (
+            select count(*) from filled f
+            where f.attribute_id = g.attribute_id and type_id is not distinct from product_type
+        ) as filled_count
     from grid g
 )
 select *, filled_count / product_count as fill_rate from counted

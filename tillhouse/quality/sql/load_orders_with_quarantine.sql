@@ -1,5 +1,6 @@
 with findings as (
-    select table_name, row_id, violation as reason, if(violation = 'too_long', 1, 2) as priority from check_column_domain
+    select table_name, row_id, violation as reason, if(violation = 'too_long', 1, 2) as priority
+    from check_column_domain
     union all select table_name, row_id, 'orphan', 3 from check_foreign_key
     union all select 'sales_order_address', entity_id, 'orphan', 3 from sales_order_address where parent_id is null
 ),

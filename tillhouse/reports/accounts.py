@@ -26,15 +26,18 @@ def master_account_rollup(spark: SparkSession, source: Source) -> DataFrame:
     of_subaccount = totals.withColumnRenamed("customer_id", "node")
     managed = (
         lookup(account_links(shop), of_subaccount, "node", spread_by="parent", unique=True)
-        .groupBy("parent")
-        .agg(F.count("*"), *summed_order_totals())
-        .toDF("master_customer_id", "subaccount_count", "subaccount_orders", "subaccount_revenue")
+        .groupBy(F.col("parent").alias("customer_id"))
+        .agg(F.count("*").alias("subaccount_count"), *summed_order_totals())
+        .withColumnsRenamed({"order_count": "subaccount_orders", "revenue": "subaccount_revenue"})
     )
-    own = totals.toDF("master_customer_id", "own_orders", "own_revenue")
-    return managed.join(own, "master_customer_id", "left").select(
-        "master_customer_id",
-        "subaccount_count",
-        *map(or_zero, ["own_orders", "own_revenue", "subaccount_orders", "subaccount_revenue"]),
+    return project(
+        managed.join(totals, "customer_id", "left"),
+        master_customer_id="customer_id",
+        subaccount_count="subaccount_count",
+        own_orders=or_zero("order_count"),
+        own_revenue=or_zero("revenue"),
+        subaccount_orders=or_zero("subaccount_orders"),
+        subaccount_revenue="subaccount_revenue",
     )
 
 
@@ -44,10 +47,9 @@ def account_families(spark: SparkSession, source: Source) -> DataFrame:
     A family is named after its lowest customer id, and ``family_orders`` counts all orders, valid or not.
     """
     shop = open_shop(spark, source)
-    order_counts = count_by(shop.raw("sales_order"), "customer_id").toDF("node", "orders")
+    order_counts = count_by(shop.raw("sales_order"), F.col("customer_id").alias("node"), name="orders")
     members = (
-        shop.ids("customer_entity")
-        .toDF("node")
+        shop.ids("customer_entity", "node")
         .join(find_components(account_links(shop)), "node", "left")
         .join(order_counts, "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"), or_zero("orders"))

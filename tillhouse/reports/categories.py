@@ -13,7 +13,14 @@ from tillhouse.operators.hierarchy import find_ancestors, find_roots
 from tillhouse.operators.joins import keep_existing, lookup
 from tillhouse.operators.tables import count_by, project
 from tillhouse.plans.staging import stg_categories
-from tillhouse.reports.measures import category_members, product_sales, sales_totals, sold_lines, with_order
+from tillhouse.reports.measures import (
+    category_members,
+    category_members_with,
+    product_sales,
+    sales_totals,
+    sold_lines,
+    with_order,
+)
 from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 
@@ -24,11 +31,6 @@ def _parent_links(shop: Shop) -> DataFrame:
     return keep_existing(links, links.select("node"), "parent", spread_by="node")
 
 
-def _member_sales(shop: Shop, sales: DataFrame, how: str) -> DataFrame:
-    links = shop.raw("catalog_category_product")
-    return lookup(category_members(shop), sales, "product_id", how, spread_by="category_id", unique=True, keys_like=links)
-
-
 def category_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly orders, products, units and cost of goods for the products directly in each category."""
     shop = open_shop(spark, source)
@@ -50,7 +52,7 @@ def top_products_per_category(spark: SparkSession, source: Source, count: int =
     sold = product_sales(shop).where(F.col("units") > 0).join(skus, "product_id")
     # Spark applies a limit on a row number in every task before the shuffle, so a huge category is safe.
     best_first = Window.partitionBy("category_id").orderBy(F.desc("units"), "product_id")
-    ranked = _member_sales(shop, sold, "inner").withColumn("sales_rank", F.row_number().over(best_first))
+    ranked = category_members_with(shop, sold, "inner").withColumn("sales_rank", F.row_number().over(best_first))
     return project(
         ranked.where(F.col("sales_rank") <= count),
         source_category_id="category_id",
@@ -65,14 +67,15 @@ def category_ancestors(spark: SparkSession, source: Source) -> DataFrame:
     """Every category with itself and each of its ancestors, for drilling down from any level."""
     shop = open_shop(spark, source)
     selves = project(shop.ids("catalog_category_entity"), node="entity_id", ancestor="entity_id", hops=F.lit(0))
-    return selves.unionByName(find_ancestors(_parent_links(shop))).toDF("source_category_id", "ancestor_id", "distance")
+    ancestors = selves.unionByName(find_ancestors(_parent_links(shop)))
+    return project(ancestors, source_category_id="node", ancestor_id="ancestor", distance="hops")
 
 
 def category_subtree_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Products, units and cost of goods in each category and all below it, counting a product once."""
     shop = open_shop(spark, source)
-    subtrees = category_ancestors(spark, shop).select("source_category_id", "ancestor_id").toDF("category_id", "top")
-    members = _member_sales(shop, product_sales(shop), "left")
+    subtrees = project(category_ancestors(spark, shop), category_id="source_category_id", top="ancestor_id")
+    members = category_members_with(shop, product_sales(shop), "left")
     links = shop.raw("catalog_category_product")
     sales = (
         lookup(members, subtrees, "category_id", "inner", spread_by="product_id", keys_like=links)
@@ -82,10 +85,10 @@ def category_subtree_sales(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("product_count"), *sales_totals())
     )
     return (
-        count_by(subtrees, "top")
+        count_by(subtrees, "top", name="category_count")
         .join(sales, "top", "left")
-        .select("top", "row_count", *map(or_zero, sales.columns[1:]))
-        .withColumnsRenamed({"top": "source_category_id", "row_count": "category_count"})
+        .withColumnRenamed("top", "source_category_id")
+        .select("source_category_id", "category_count", *map(or_zero, ["product_count", "units", "cost_total"]))
     )
 
 
@@ -101,7 +104,7 @@ def category_tree_audit(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     categories = shop.raw("catalog_category_entity").withColumnsRenamed({"entity_id": "node", "path": "stored_path"})
     labels = project(categories, node="node", label=F.col("node").cast("string"))
-    children = count_by(categories, "parent_id").toDF("node", "true_children")
+    children = count_by(categories, F.col("parent_id").alias("node"), name="true_children")
     return (
         categories.join(_rooted(shop, labels, "/"), "node", "left")
         .join(children, "node", "left")
@@ -128,5 +131,6 @@ def category_breadcrumbs(spark: SparkSession, source: Source, separator: str = "
     shop = open_shop(spark, source)
     name = F.coalesce("category_name", F.col("source_category_id").cast("string"))
     labels = materialize(project(stg_categories(spark, shop), node="source_category_id", label=name), "labels")
-    rooted = lookup(_rooted(shop, labels, separator), labels.toDF("root", "label"), "root", spread_by="node", unique=True)
+    root_labels = labels.withColumnRenamed("node", "root")
+    rooted = lookup(_rooted(shop, labels, separator), root_labels, "root", spread_by="node", unique=True)
     return project(rooted, source_category_id="node", depth="hops", breadcrumb=F.concat("label", "path"))

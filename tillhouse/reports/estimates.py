@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.sketches import distinct_sketch, merged_estimate
 from tillhouse.functions.times import day_of, month_of
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import count_by
-from tillhouse.reports.measures import category_members, valid_orders, with_order
+from tillhouse.reports.measures import category_members_with, valid_orders, with_order
 from tillhouse.sources.shop import Source, open_shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -48,10 +47,7 @@ def approx_buyers_per_category(spark: SparkSession, source: Source) -> DataFrame
         .groupBy("product_id")
         .agg(F.count("*").alias("lines"), distinct_sketch("customer_id").alias("customers"))
     )
-    links = shop.raw("catalog_category_product")
-    in_categories = lookup(
-        category_members(shop), per_product, "product_id", "inner", spread_by="category_id", unique=True, keys_like=links
-    )
+    in_categories = category_members_with(shop, per_product, "inner")
     return in_categories.groupBy(F.col("category_id").alias("source_category_id")).agg(
         F.sum("lines").alias("line_count"), merged_estimate("customers").alias("buyers")
     )
@@ -72,8 +68,12 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
 
 
 def approx_best_sellers(spark: SparkSession, source: Source, min_share: float = 0.0003) -> DataFrame:
-    """The products that are on at least ``min_share`` of all order lines that name a product."""
+    """The products that are on at least ``min_share`` of all order lines that name a product.
+
+    Counting one integer column inside each task is cheaper than feeding it to a sketch, so the estimates
+    here have no error.
+    """
     lines = open_shop(spark, source).raw("sales_order_item").where(F.isnotnull("product_id"))
-    counted = count_by(lines, "product_id").toDF("source_product_id", "line_count")
+    counted = count_by(lines, F.col("product_id").alias("source_product_id"), name="line_count")
     counted = counted.withColumn("total_lines", count_by(lines).scalar())
     return counted.where(F.col("line_count") >= F.col("total_lines") * min_share)

@@ -35,7 +35,7 @@ def summed_order_totals() -> list[Column]:
 
 def of_known_customers(per_customer: DataFrame, shop: Shop) -> DataFrame:
     """Drop guests and deleted customers from a frame that has only a few rows per ``customer_id``."""
-    return per_customer.join(shop.ids("customer_entity").toDF("customer_id"), "customer_id", "left_semi")
+    return per_customer.join(shop.ids("customer_entity", "customer_id"), "customer_id", "left_semi")
 
 
 def buyer_totals(shop: Shop) -> DataFrame:
@@ -63,7 +63,7 @@ def product_sales(shop: Shop) -> DataFrame:
 
 def of_known_products(per_product: DataFrame, shop: Shop) -> DataFrame:
     """Drop deleted products from a frame that has only a few rows per ``product_id``."""
-    return per_product.join(shop.ids("catalog_product_entity").toDF("product_id"), "product_id", "left_semi")
+    return per_product.join(shop.ids("catalog_product_entity", "product_id"), "product_id", "left_semi")
 
 
 def with_order(lines: DataFrame, orders: DataFrame, how: str, **columns: Column | str) -> DataFrame:
@@ -83,3 +83,9 @@ def category_members(shop: Shop) -> DataFrame:
     """Each existing ``product_id`` with each existing ``category_id`` that directly holds it, once."""
     links = shop.raw("catalog_category_product").select("product_id", "category_id")
     return links_between(links, shop.ids("catalog_product_entity"), shop.ids("catalog_category_entity"))
+
+
+def category_members_with(shop: Shop, per_product: DataFrame, how: str) -> DataFrame:
+    """The rows of :func:`category_members` joined with a frame that has one row per ``product_id``."""
+    members, links = category_members(shop), shop.raw("catalog_category_product")
+    return lookup(members, per_product, "product_id", how, spread_by="category_id", unique=True, keys_like=links)

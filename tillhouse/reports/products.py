@@ -10,7 +10,7 @@ from tillhouse.operators.attributes import pivot_attributes, with_attributes
 from tillhouse.operators.baskets import frequent_pairs
 from tillhouse.operators.joins import flag_existing, lookup
 from tillhouse.operators.ordering import SlicedWindow
-from tillhouse.operators.tables import project, repeat_for_each
+from tillhouse.operators.tables import literal_table, project, repeat_for_each
 from tillhouse.plans.staging import products_with_attributes
 from tillhouse.reports.measures import (
     links_between,
@@ -59,8 +59,12 @@ def configurable_product_rollup(spark: SparkSession, source: Source) -> DataFram
 def supplier_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Products, units and cost per supplier, named by the default store's label of the supplier option."""
     shop = open_shop(spark, source)
-    labels = shop.option_labels(shop.settings.supplier_attribute).where(F.col("store_id") == shop.settings.default_store)
-    names = labels.groupBy("option_id").agg(max_ignoring_case(F.col("value")).alias("supplier_name"))
+    names = (
+        shop.option_labels(shop.settings.supplier_attribute)
+        .where(F.col("store_id") == shop.settings.default_store)
+        .groupBy("option_id")
+        .agg(max_ignoring_case(F.col("value")).alias("supplier_name"))
+    )
     products = project(products_with_attributes(spark, shop), product_id="entity_id", supplier_id="supplier_id")
     per_supplier = (
         products.join(product_sales(shop), "product_id", "left")
@@ -120,13 +124,13 @@ def product_attributes_by_store(spark: SparkSession, source: Export) -> DataFram
         (export.store_values("catalog_product_entity_varchar"), {"product_name": settings.product_name_attribute}),
         (export.store_values("catalog_product_entity_decimal"), {"price": settings.price_attribute}),
     ]
-    stores = export.read("catalog_entity_value").select("store_id").distinct()
-    stores = stores.union(spark.range(settings.default_store, settings.default_store + 1, numPartitions=1))
+    stores = export.read("catalog_entity_value").select("store_id")
+    stores = stores.union(literal_table(spark, [(settings.default_store,)], "store_id bigint"))
 
-    defaults = with_attributes(
-        export.ids("catalog_product_entity"), *((values.where(in_default), wanted) for values, wanted in sources)
-    )
-    grid = repeat_for_each(defaults.toDF("entity_id", "default_name", "default_price"), stores)
+    default_sources = [(values.where(in_default), wanted) for values, wanted in sources]
+    defaults = with_attributes(export.ids("catalog_product_entity"), *default_sources)
+    defaults = defaults.withColumnsRenamed({"product_name": "default_name", "price": "default_price"})
+    grid = repeat_for_each(defaults, stores)
     for values, wanted in sources:
         grid = grid.join(pivot_attributes(values.where(~in_default), wanted, per_store), per_store, "left")
     return project(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio
 from tillhouse.functions.text import normalized
 from tillhouse.functions.times import day_of, month_of
-from tillhouse.operators.tables import literal_table
+from tillhouse.operators.tables import literal_table, project
 from tillhouse.plans.staging import shipping_addresses, with_account_type
 from tillhouse.reports.measures import order_totals, summed_order_totals, valid_orders
 from tillhouse.scratch import materialize
@@ -33,7 +33,7 @@ def revenue_by_month_and_account_type(spark: SparkSession, source: Source) -> Da
 def revenue_by_customer_group(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue of known customers by their present group, with the group's share of that year."""
     shop = open_shop(spark, source)
-    members = shop.raw("customer_entity").select("entity_id", "group_id").toDF("customer_id", "customer_group_id")
+    members = project(shop.raw("customer_entity"), customer_id="entity_id", customer_group_id="group_id")
     year = F.year(day_of("created_at")).alias("order_year")
     per_group = (
         valid_orders(shop)
@@ -61,10 +61,10 @@ def revenue_by_shipping_location(spark: SparkSession, source: Source) -> DataFra
     their case and surrounding spaces are ignored.
     """
     shop = open_shop(spark, source)
-    first_address = F.min_by(F.struct(*_PLACE), "entity_id")
-    places = shipping_addresses(shop).groupBy("parent_id").agg(first_address).toDF("entity_id", "place")
-    as_typed = valid_orders(shop).join(places, "entity_id", "left").select("place.*", "subtotal")
-    per_place = as_typed.groupBy(*_PLACE).agg(*order_totals())
+    first_address = F.min_by(F.struct(*_PLACE), "entity_id").alias("place")
+    places = shipping_addresses(shop).groupBy("parent_id").agg(first_address)
+    placed = valid_orders(shop).join(places, F.col("entity_id") == F.col("parent_id"), "left")
+    per_place = placed.select("place.*", "subtotal").groupBy(*_PLACE).agg(*order_totals())
     per_place = per_place.withColumns({part: normalized(F.col(part)) for part in _PLACE})
     # One empty row makes the grand total appear even when there are no orders.
     no_orders = literal_table(spark, [(0, 0)], f"order_count bigint, revenue {MONEY_TOTAL}")

@@ -1,5 +1,7 @@
 with held as (
-    select distinct ancestor_id, product_id from category_ancestors join category_members on category_id = source_category_id
+    select distinct ancestor_id, product_id
+    from category_ancestors
+    join category_members on category_id = source_category_id
 )
 select
     entity_id as source_category_id,

@@ -6,7 +6,9 @@ with costs as (
     having cost_total > 0
 ),
 ranked as (
-    select *, row_number() over dearest as cost_rank, sum(cost_total) over dearest as so_far, sum(cost_total) over () as total
+    select
+        *, row_number() over dearest as cost_rank,
+        sum(cost_total) over dearest as so_far, sum(cost_total) over () as total
     from costs
     window dearest as (order by cost_total desc, product_id)
 )

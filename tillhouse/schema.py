@@ -52,6 +52,8 @@ class Table:
     def conform(self, live: DataFrame, *carried: str) -> DataFrame:
         """Keep the ``carried`` and the declared columns, narrowing numbers to their declared types."""
         types = dict(live.dtypes)
+        if not carried and live.dtypes == [(field.name, field.type) for field in self.fields]:
+            return live
         values = [field.name if types[field.name] == field.type else field.stored() for field in self.fields]
         return live.select(*carried, *values)
 

@@ -85,9 +85,10 @@ class Shop(ABC):
         """A table's allowed columns in their declared types."""
         return RAW_TABLES[table].conform(self.live(table))
 
-    def ids(self, table: str) -> DataFrame:
-        """A table's primary key column."""
-        return self.live(table).select(RAW_TABLES[table].key)
+    def ids(self, table: str, name: str | None = None) -> DataFrame:
+        """A table's primary key column, under another ``name`` if one is given."""
+        key = RAW_TABLES[table].key
+        return self.live(table).selectExpr(f"{key} as {name or key}")
 
     def option_labels(self, attribute_id: int) -> DataFrame:
         """The rows of ``eav_attribute_option_value`` that label the options of one attribute."""
@@ -114,7 +115,7 @@ class ParquetExport(Shop):
         return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(self.location(name))
 
     def live(self, table: str) -> DataFrame:
-        return self._unpacked(table).select(*RAW_TABLES[table].columns)
+        return self._unpacked(table).selectExpr(*RAW_TABLES[table].columns)
 
     def store_values(self, value_table: str) -> DataFrame:
         """A raw value table with each value's ``store_id``, which the raw layer keeps only for names."""
@@ -162,7 +163,7 @@ class ShopTables(Shop):
         self.tables = tables
 
     def live(self, table: str) -> DataFrame:
-        return self.tables[table].select(*RAW_TABLES[table].columns)
+        return self.tables[table].selectExpr(*RAW_TABLES[table].columns)
 
 
 Source = str | Shop

@@ -58,7 +58,8 @@ def keep_hourly_counts(changes: DataFrame, target: Layer) -> DataStreamWriter:
     RocksDB state store, as :func:`tillhouse.session.start_session` does, to keep those off the heap.
     """
     per_operation = [
-        F.count_if(F.col("operation") == operation).alias(f"{operation}_count") for operation in (INSERT, UPDATE, DELETE)
+        F.count_if(F.col("operation") == operation).alias(f"{operation}_count")
+        for operation in (INSERT, UPDATE, DELETE)
     ]
     counts = (
         changes.select("change_id", "operation", hour_of("changed_at").alias("hour_start"))

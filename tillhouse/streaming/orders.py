@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import day_of
-from tillhouse.operators.id_sets import without_parent
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.id_sets import missing_ids
+from tillhouse.operators.joins import keep_existing, lookup
 from tillhouse.operators.tables import project
 from tillhouse.plans.staging import shipping_addresses
 from tillhouse.plans.star import keyed_buyers, order_facts
@@ -81,7 +81,11 @@ def match_lines_with_orders(lines: DataFrame, orders: DataFrame, target: Layer)
         base_cost="base_cost",
     )
     headers = project(
-        orders, source_order_id="entity_id", source_customer_id="customer_id", order_status="status", created_at="created_at"
+        orders,
+        source_order_id="entity_id",
+        source_customer_id="customer_id",
+        order_status="status",
+        created_at="created_at",
     )
     line_id, order_id, product_id, *measures = lines.columns
 
@@ -92,7 +96,8 @@ def match_lines_with_orders(lines: DataFrame, orders: DataFrame, target: Layer)
             unmatched = unmatched.unionByName(draft["waiting_lines"])
         matched = lookup(unmatched, known, order_id, "inner", spread_by=line_id, unique=True)
         draft.append("matched_lines", matched.select(line_id, order_id, product_id, *headers.columns[1:], *measures))
-        draft.write("waiting_lines", without_parent(unmatched, order_id, known.select(order_id), spread_by=line_id))
+        awaited = draft.write("awaited_orders", missing_ids(unmatched, order_id, known.select(order_id)))
+        draft.write("waiting_lines", keep_existing(unmatched, awaited, order_id, spread_by=line_id))
 
     both = lines.withColumn("is_line", F.lit(True)).unionByName(
         headers.withColumn("is_line", F.lit(False)), allowMissingColumns=True
