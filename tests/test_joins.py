@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import largest_partition_share, rows_of, stored
 from tillhouse.operators import skew
-from tillhouse.operators.id_sets import missing_ids, null_or_repeated_ids, without_parent
+from tillhouse.operators.id_sets import count_repeats, missing_ids, without_parent
 from tillhouse.operators.joins import attach, confirm_id, flag_existing, lookup
 from tillhouse.operators.keys import swap_id_for_key, with_parent_key
 from tillhouse.operators.tables import repeat_for_each
@@ -82,9 +82,11 @@ def test_bitmaps_find_exactly_the_missing_ids(spread_spark, ids, known):
 
 
 @given(rows=st.lists(st.tuples(st.integers(0, 1), ANY_ID), min_size=30))
-def test_bitmaps_find_exactly_the_null_and_repeated_ids(spark, rows):
-    expected = [(*row, count) for row, count in Counter(rows).items() if count > 1 or row[1] is None]
-    assert rows_of(null_or_repeated_ids(stored(spark, "kind id", rows), "id", "kind")) == Counter(expected)
+def test_bitmaps_count_exactly_the_null_and_repeated_ids(spark, rows):
+    nulls = Counter(kind for kind, key in rows if key is None)
+    repeats = Counter(row[0] for place, row in enumerate(rows) if row[1] is not None and row in rows[:place])
+    expected = {(kind, nulls[kind], repeats[kind]) for kind, _ in rows}
+    assert rows_of(count_repeats(stored(spark, "kind id", rows), "id", "kind")) == Counter(expected)
 
 
 @pytest.mark.parametrize("short_list", [2, 3])

@@ -127,7 +127,7 @@ def test_fail_mode_reports_every_error_and_replaces_nothing(spark, refreshed, tm
     assert [(found.column, found.rule, found.rows) for found in failure.value.violations] == [
         ("customer_id", "orphan", 1),
         ("entity_id", "missing_value", 1),
-        ("entity_id", "repeated_key", 2),
+        ("entity_id", "repeated_key", 1),
         ("status", "too_long", 1),
         ("subtotal", "out_of_range", 1),
     ]

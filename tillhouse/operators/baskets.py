@@ -9,11 +9,11 @@ Two things keep a huge basket from turning into all of its pairs:
 * What remains of a large basket is cut into tiles of bounded size, which spread over the cluster.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import flag_existing, lookup
-from tillhouse.operators.tables import project
+from tillhouse.operators.tables import count_by
 from tillhouse.scratch import materialize
 
 LARGE_BASKET = 500
@@ -27,25 +27,57 @@ def frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int = LAR
     :return: ``item_a`` below ``item_b``, ``shared``, ``baskets_a``, ``baskets_b`` and ``all_baskets``.
     """
     members = materialize(members.select("basket", "item").distinct(), "members")
-    sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")), "sizes")
-    large = sizes.where(F.col("size") > large_basket)
-    in_large = lookup(members, materialize(large, "large"), "basket", "inner", spread_by="item", unique=True)
-    in_large = materialize(in_large, "large-members")
-    items = materialize(_frequent_items(members, in_large, min_baskets), "items")
-
-    chunk_count = F.ceil(F.count("*") / large_basket).cast("int").alias("chunks")
-    chunks = _not_set_aside(in_large, items).groupBy("basket").agg(chunk_count)
-    chunks = materialize(chunks.where("chunks > 1"), "chunks")
-    listed = _not_set_aside(members, items)
-    listed = lookup(listed, chunks, "basket", spread_by="item", unique=True, keys_like=members)
+    sizes = count_by(members, "basket", name="size")
+    all_baskets, large_baskets = sizes.agg(F.count("*"), F.count_if(F.col("size") > large_basket)).first()
+    items = count_by(members, "item", name="baskets").where(F.col("baskets") >= min_baskets)
+    if large_baskets:
+        large = materialize(sizes.where(F.col("size") > large_basket), "large-baskets")
+        pairs = _pairs_despite_large(members, items, large, min_baskets, large_basket)
+    else:
+        items = materialize(items, "items")
+        listed = lookup(members, items, "item", "inner", spread_by="basket", unique=True)
+        counted = _count_in_tiles(listed.withColumn("unchecked", F.lit(0)), chunks=F.lit(1))
+        pairs = _with_items(counted.where(F.col("shared") >= min_baskets), items, members)
+    pairs = pairs.select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
+    return pairs.withColumn("all_baskets", F.lit(all_baskets))
+
+
+def _count_in_tiles(listed: DataFrame, chunks: Column) -> DataFrame:
+    """Count how often two items meet. A tile holds two chunks of one basket, or all of a small basket."""
+    placed = listed.withColumn("chunk", F.pmod(F.hash("item"), chunks))
+    placed = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), chunks - 1))).selectExpr(
+        "basket",
+        "least(chunk, partner) as low",
+        "greatest(chunk, partner) as high",
+        "struct(item, chunk, unchecked) as member",
+    )
+    # A fixed partition count, because a tile's work is far larger than its bytes suggest.
+    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    meetings = (
+        placed.repartition(partitions, "basket", "low", "high")
+        .groupBy("basket", "low", "high")
+        .agg(F.collect_list("member").alias("members"))
+        .withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode("members"))
+        .where("a.item < b.item and (low = high or a.chunk != b.chunk)")
+        .selectExpr("a.item as item_a", "b.item as item_b", "a.unchecked + b.unchecked as unchecked")
+    )
+    return count_by(meetings, "item_a", "item_b", "unchecked", name="shared")
 
-    candidates = _count_in_tiles(listed).where(F.col("shared") + F.col("unchecked") >= min_baskets)
-    pairs = _add_set_aside(materialize(candidates, "candidates"), items, in_large)
-    return pairs.where(F.col("shared") >= min_baskets).withColumn("all_baskets", F.lit(sizes.count()))
 
+def _with_items(pairs: DataFrame, items: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the columns of ``items`` for both items of a pair, suffixed ``_a`` and ``_b``."""
+    for side, other in (("a", "b"), ("b", "a")):
+        suffixed = {column: f"{column}_{side}" for column in items.columns}
+        about, spread = items.withColumnsRenamed(suffixed), members.withColumnsRenamed(suffixed)
+        pairs = lookup(pairs, about, f"item_{side}", spread_by=f"item_{other}", unique=True, keys_like=spread)
+    return pairs
 
-def _frequent_items(members: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
-    """The items that are in enough baskets, each with the large baskets that it sets aside."""
+
+def _pairs_despite_large(
+    members: DataFrame, items: DataFrame, large: DataFrame, min_baskets: int, chunk_size: int
+) -> DataFrame:
+    in_large = materialize(lookup(members, large, "basket", "inner", spread_by="item", unique=True), "in-large")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = (
         in_large.withColumn("place", F.row_number().over(largest_first))
@@ -53,56 +85,33 @@ def _frequent_items(members: DataFrame, in_large: DataFrame, min_baskets: int) -
         .groupBy("item")
         .agg(F.collect_list("basket").alias("set_aside"))
     )
-    counted = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    return counted.join(set_aside, "item", "left").withColumn("set_aside", F.coalesce("set_aside", F.array()))
+    items = items.join(set_aside, "item", "left").withColumn("set_aside", F.coalesce("set_aside", F.array()))
+    items = materialize(items, "items")
+
+    remaining = count_by(_not_set_aside(in_large, items), "basket", name="remaining")
+    remaining = materialize(remaining, "remaining")
+    listed = _not_set_aside(members, items)
+    listed = lookup(listed, remaining, "basket", spread_by="item", unique=True, keys_like=members)
+    chunks = F.coalesce(F.ceil(F.col("remaining") / chunk_size).cast("int"), F.lit(1))
+    candidates = _count_in_tiles(listed, chunks).where(F.col("shared") + F.col("unchecked") >= min_baskets)
+    return _add_set_aside(_with_items(candidates, items, members), in_large).where(F.col("shared") >= min_baskets)
 
 
 def _not_set_aside(members: DataFrame, items: DataFrame) -> DataFrame:
     joined = lookup(members, items.drop("baskets"), "item", "inner", spread_by="basket", unique=True)
-    remaining = joined.where(~F.array_contains("set_aside", F.col("basket")))
-    return remaining.select("basket", "item", F.size("set_aside").alias("unchecked"))
-
-
-def _count_in_tiles(listed: DataFrame) -> DataFrame:
-    """Count how often two items meet. A tile holds two chunks of one basket, or all of a small basket."""
-    chunks = F.coalesce("chunks", F.lit(1))
-    placed = listed.withColumn("chunk", F.pmod(F.hash("item"), chunks)).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), chunks - 1))
-    )
-    placed = project(
-        placed,
-        basket="basket",
-        low=F.least("chunk", "partner"),
-        high=F.greatest("chunk", "partner"),
-        member=F.struct("item", "chunk", "unchecked"),
-    )
-    # A fixed partition count, because a tile's work is far larger than its bytes suggest.
-    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = ["basket", "low", "high"]
-    tiles = placed.repartition(partitions, *tile).groupBy(*tile).agg(F.collect_list("member").alias("members"))
-    meetings = (
-        tiles.withColumn("a", F.explode("members"))
-        .withColumn("b", F.explode("members"))
-        .where("a.item < b.item and (low = high or a.chunk != b.chunk)")
+    remaining = joined.where("not array_contains(set_aside, basket)")
+    return remaining.selectExpr("basket", "item", "size(set_aside) as unchecked")
+
+
+def _add_set_aside(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Add to ``shared`` the baskets that one item of a pair set aside and that also hold the other."""
+    pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
+    probes = candidates.withColumn("basket", F.explode_outer(F.array_union("set_aside_a", "set_aside_b"))).selectExpr(
+        *pair,
+        "shared",
+        "hash(item_a, item_b) as pair_hash",
+        "basket || ':' || if(array_contains(set_aside_a, basket), item_b, item_a) as membership",
     )
-    meetings = project(meetings, item_a="a.item", item_b="b.item", unchecked=F.expr("a.unchecked + b.unchecked"))
-    return meetings.groupBy("item_a", "item_b", "unchecked").agg(F.count("*").alias("shared"))
-
-
-def _add_set_aside(candidates: DataFrame, items: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Add to each candidate the baskets that one of its items set aside and that hold the other."""
-    pairs = candidates
-    for side, other in ("ab", "ba"):
-        about = items.toDF(*(f"{column}_{side}" for column in items.columns))
-        pairs = lookup(pairs, about, f"item_{side}", spread_by=f"item_{other}", unique=True, keys_like=candidates)
-    counts = ["item_a", "item_b", "shared", "baskets_a", "baskets_b"]
-    complete = pairs.where("unchecked = 0").select(*counts)
-
-    probes = pairs.where("unchecked > 0").withColumn("basket", F.explode(F.array_union("set_aside_a", "set_aside_b")))
-    sought = F.when(F.array_contains("set_aside_a", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
-    probes = probes.select(*counts, F.concat_ws(":", "basket", sought).alias("membership"))
-    memberships = in_large.select(F.concat_ws(":", "basket", "item"))
-    probes = probes.withColumn("pair", F.hash("item_a", "item_b"))
-    probes = flag_existing(probes, memberships, "membership", "holds_both", spread_by="pair", unique=True)
-    checked = probes.groupBy(*counts).agg(F.count_if("holds_both").alias("more"))
-    return complete.unionByName(checked.withColumn("shared", F.col("shared") + F.col("more")).drop("more"))
+    probes, memberships = materialize(probes, "probes"), in_large.selectExpr("basket || ':' || item")
+    probes = flag_existing(probes, memberships, "membership", "holds_both", spread_by="pair_hash", unique=True)
+    return probes.groupBy(*pair).agg((F.max("shared") + F.count_if("holds_both")).alias("shared"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import skew
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.tables import count_by
 from tillhouse.scratch import materialize
 
 
@@ -45,10 +44,9 @@ def without_parent(rows: DataFrame, column: str, parent_ids: DataFrame, *, sprea
     return found.select(*rows.columns)
 
 
-def null_or_repeated_ids(rows: DataFrame, column: str, *within: str) -> DataFrame:
-    """The values of ``column`` that are null or occur twice ``within`` a group, with their ``row_count``."""
-    suspect = _bitmaps(rows, column, *within).where("block is null or rows > bit_count(bits)")
-    suspect = materialize(suspect, "suspect-blocks")
-    in_blocks = rows.withColumn("block", F.shiftright(column, 6)).join(suspect, [*within, "block"], "left_semi")
-    nulls = suspect.where("block is null").select(*within, "block", "rows")
-    return count_by(in_blocks, *within, column).where("row_count > 1").union(nulls)
+def count_repeats(rows: DataFrame, column: str, *within: str) -> DataFrame:
+    """Per group, the number of ``null_ids`` and of ``repeats``: rows whose id an earlier row already has."""
+    return _bitmaps(rows, column, *within).groupBy(*within).agg(
+        F.expr("sum(if(block is null, rows, 0)) as null_ids"),
+        F.expr("sum(if(block is null, 0, rows - bit_count(bits))) as repeats"),
+    )

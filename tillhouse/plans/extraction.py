@@ -7,7 +7,7 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.tables import count_by, literal_table, stack, table_counts
+from tillhouse.operators.tables import literal_table, stack, table_counts
 from tillhouse.quality import constraints
 from tillhouse.quality.constraints import Violation
 from tillhouse.schema import ERROR, RAW_TABLES, VALUE_TABLES
@@ -57,7 +57,8 @@ def extract(
             found = []
         else:
             by_table = side_by_side(shop.spark, lambda name: _copy_and_count(shop, draft, name), names)
-            found = sorted(sum(by_table.values(), _key_violations(draft, names)))
+            by_key = constraints.key_violations(ShopTables(shop.spark, dict(draft)), names, parents=list(draft))
+            found = sorted(sum(by_table.values(), by_key))
         for violation in found:
             log.warning("%s", violation)
         errors = [violation for violation in found if violation.severity == ERROR]
@@ -86,24 +87,6 @@ def _copy_and_count(shop: Shop, draft: Draft, name: str) -> list[Violation]:
     ]
 
 
-def _key_violations(draft: Draft, names: Sequence[str]) -> list[Violation]:
-    copies = ShopTables(draft.layer.spark, dict(draft))
-    repeated = constraints.bad_keys({name: copies.ids(name) for name in names}).where("key_value is not null")
-    found = [
-        Violation(name, RAW_TABLES[name].key, constraints.REPEATED_KEY, ERROR, rows)
-        for name, rows in repeated.groupBy("table_name").sum("row_count").collect()
-    ]
-    keys = [(table, field) for table, field in constraints.foreign_keys(names) if field.parent in draft]
-    if keys:
-        severity = {(table.name, field.name): field.orphans for table, field in keys}
-        orphans = count_by(constraints.orphans(copies, keys), "table_name", "column_name")
-        found += [
-            Violation(name, column, constraints.ORPHAN, severity[name, column], rows)
-            for name, column, rows in orphans.collect()
-        ]
-    return found
-
-
 def run_extraction(
     spark: SparkSession,
     source: Source,

@@ -15,7 +15,7 @@ select
         when table_name = 'eav_attribute_option_value' then 'value_id'
         when table_name = 'customer_address_entity' then 'entity_id'
     end,
-    'repeated_key', 'error', sum(row_count)::bigint
+    'repeated_key', 'error', sum(row_count - 1)::bigint
 from check_primary_key
 where key_value is not null
 group by table_name

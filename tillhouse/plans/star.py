@@ -17,7 +17,7 @@ from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.tables import table_counts
 from tillhouse.plans import staging
 from tillhouse.scratch import materialize
-from tillhouse.session import side_by_side
+from tillhouse.session import side_by_side, together
 from tillhouse.sources.layer import Build, Layer
 from tillhouse.sources.shop import Shop, Source, open_shop
 
@@ -141,8 +141,11 @@ def fact_order_items(spark: SparkSession, source: Source) -> DataFrame:
 
 def bridge_product_category(spark: SparkSession, source: Source) -> DataFrame:
     """The many-to-many link between the product and the category dimension."""
-    products = PRODUCTS.numbered(staging.stg_products(spark, source))
-    categories = CATEGORIES.numbered(staging.stg_categories(spark, source))
+    products, categories = together(
+        spark,
+        lambda: PRODUCTS.numbered(staging.stg_products(spark, source)),
+        lambda: CATEGORIES.numbered(staging.stg_categories(spark, source)),
+    )
     return key_memberships(staging.stg_product_category(spark, source), products, categories)
 
 

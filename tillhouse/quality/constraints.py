@@ -4,16 +4,16 @@ Parquet enforces no constraint, so required columns, keys and value limits are c
 ``check_`` jobs list what is wrong in a source; an extraction only counts it, see :class:`Violation`.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.id_sets import null_or_repeated_ids, without_parent
-from tillhouse.operators.tables import project, stack
+from tillhouse.operators.id_sets import count_repeats, without_parent
+from tillhouse.operators.tables import count_by, project, stack
 from tillhouse.schema import ERROR, RAW_TABLES, Field, Table
-from tillhouse.session import side_by_side
+from tillhouse.session import side_by_side, together
 from tillhouse.sources.shop import Shop, Source, open_shop
 
 MISSING_VALUE = "missing_value"
@@ -24,7 +24,7 @@ ORPHAN = "orphan"
 
 
 class Violation(NamedTuple):
-    """How many rows of a table break one rule in one column."""
+    """How many rows of a table break one rule in one column. Of rows with the same key, the first is fine."""
 
     table: str
     column: str
@@ -65,10 +65,27 @@ def limit_rules(table: Table) -> list[RowRule]:
     return lengths + ranges
 
 
-def bad_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
-    """The null and repeated values of one-column frames: ``table_name``, ``key_value``, ``row_count``."""
-    named = stack(key.toDF("key_value").withColumn("table_name", F.lit(name)) for name, key in keys.items())
-    return null_or_repeated_ids(named, "key_value", "table_name")
+def _primary_keys(shop: Shop, tables: Iterable[str]) -> DataFrame:
+    return stack(
+        shop.live(name).selectExpr(f"'{name}' as table_name", f"bigint({RAW_TABLES[name].key}) as key_value")
+        for name in tables
+    )
+
+
+def key_violations(shop: Shop, tables: Collection[str], parents: Collection[str]) -> list[Violation]:
+    """Count the repeated primary keys of ``tables``, and their ids that are missing from ``parents``."""
+    keys = [(table, field) for table, field in foreign_keys(tables) if field.parent in parents]
+    severity = {(table.name, field.name): field.orphans for table, field in keys}
+
+    def count_repeated() -> list[Violation]:
+        counts = count_repeats(_primary_keys(shop, tables), "key_value", "table_name").where("repeats > 0")
+        return [Violation(name, RAW_TABLES[name].key, REPEATED_KEY, ERROR, rows) for name, _, rows in counts.collect()]
+
+    def count_orphans() -> list[Violation]:
+        counts = count_by(orphans(shop, keys), "table_name", "column_name").collect() if keys else []
+        return [Violation(name, column, ORPHAN, severity[name, column], rows) for name, column, rows in counts]
+
+    return sum(together(shop.spark, count_repeated, count_orphans), [])
 
 
 def foreign_keys(tables: Iterable[str] = RAW_TABLES) -> list[tuple[Table, Field]]:
@@ -115,8 +132,11 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """List the primary keys that are null or occur more than once, with their number of rows."""
-    shop = open_shop(spark, source)
-    return bad_keys({name: shop.ids(name) for name in RAW_TABLES})
+    keys = _primary_keys(open_shop(spark, source), RAW_TABLES)
+    # Bitmaps tell cheaply which tables have any fault; only those have their keys shuffled one by one.
+    faults = count_repeats(keys, "key_value", "table_name").where("null_ids + repeats > 0").collect()
+    suspects = keys.where(F.col("table_name").isin([fault.table_name for fault in faults]))
+    return count_by(suspects, "table_name", "key_value").where("key_value is null or row_count > 1")
 
 
 def check_foreign_key(spark: SparkSession, source: Source) -> DataFrame:

@@ -42,5 +42,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     table's real size in place of an estimate.
     """
     location = scratch_location(rows.sparkSession, label)
-    rows.write.parquet(location)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -1,7 +1,8 @@
 """The Spark session for the command line, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,17 +33,20 @@ def start_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
-) -> dict[str, Result]:
-    """Run ``job`` for every name concurrently, so that small tables do not leave the cluster idle.
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs concurrently, so that small ones do not leave the cluster idle.
 
     If one fails, its error is raised only after the jobs already running have ended, so nothing is
     still writing when the caller cleans up.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         try:
-            return {name: future.result() for name, future in running.items()}
+            return [future.result() for future in running]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, job: Callable[[str], Result], names: Collection[str]) -> dict[str, Result]:
+    """Run one job for every name, :func:`together`, and return the results by name."""
+    return dict(zip(names, together(spark, *(partial(job, name) for name in names))))

@@ -17,6 +17,7 @@ from tillhouse.plans.staging import shipping_addresses
 from tillhouse.plans.star import keyed_buyers, order_facts
 from tillhouse.reports.measures import is_valid_order
 from tillhouse.schema import RAW_TABLES
+from tillhouse.session import together
 from tillhouse.sources.layer import Draft, Layer
 from tillhouse.sources.shop import Export, open_export
 from tillhouse.streaming.feeds import replay
@@ -34,10 +35,8 @@ def append_order_facts(orders: DataFrame, customers: DataFrame, shipping: DataFr
 def stream_fact_orders(spark: SparkSession, source: Export) -> DataFrame:
     """The order fact built batch by batch; it equals the one that a full refresh builds."""
     export, target = open_export(spark, source), Layer(spark, None, "order_facts")
-    writer = append_order_facts(
-        replay(export, "sales_order"), keyed_buyers(spark, export), shipping_addresses(export), target
-    )
-    return drain(writer, target)["fact_orders"]
+    orders, customers = together(spark, lambda: replay(export, "sales_order"), lambda: keyed_buyers(spark, export))
+    return drain(append_order_facts(orders, customers, shipping_addresses(export), target), target)["fact_orders"]
 
 
 def keep_daily_totals(orders: DataFrame, target: Layer) -> DataStreamWriter:
@@ -66,47 +65,53 @@ def stream_daily_order_totals(spark: SparkSession, source: Export) -> DataFrame:
     return drain(keep_daily_totals(replay(export, "sales_order"), target), target)["daily_order_totals"]
 
 
+# The columns that a matched line takes from the raw line and from its order.
+_LINE = {
+    "source_order_item_id": "item_id",
+    "source_order_id": "order_id",
+    "source_product_id": "product_id",
+    "qty_ordered": "qty_ordered",
+    "base_cost": "base_cost",
+}
+_HEADER = {
+    "source_order_id": "entity_id",
+    "source_customer_id": "customer_id",
+    "order_status": "status",
+    "created_at": "created_at",
+}
+
+
 def match_lines_with_orders(lines: DataFrame, orders: DataFrame, target: Layer) -> DataStreamWriter:
     """Append each line to ``matched_lines`` as soon as both it and its order have arrived.
 
     The delay between the two has no limit, so a stream-stream join could never drop a row from its state.
     This job keeps the ``order_headers`` as a table, and of the lines only the ``waiting_lines``.
     """
-    lines = project(
-        RAW_TABLES["sales_order_item"].conform(lines),
-        source_order_item_id="item_id",
-        source_order_id="order_id",
-        source_product_id="product_id",
-        qty_ordered="qty_ordered",
-        base_cost="base_cost",
-    )
-    headers = project(
-        orders,
-        source_order_id="entity_id",
-        source_customer_id="customer_id",
-        order_status="status",
-        created_at="created_at",
-    )
-    line_id, order_id, product_id, *measures = lines.columns
-
-    def match(draft: Draft, batch: DataFrame) -> None:
-        known = draft.append("order_headers", batch.where("not is_line").select(*headers.columns))
-        unmatched = batch.where("is_line").select(*lines.columns)
-        if "waiting_lines" in draft:
-            unmatched = unmatched.unionByName(draft["waiting_lines"])
-        matched = lookup(unmatched, known, order_id, "inner", spread_by=line_id, unique=True)
+    lines = project(RAW_TABLES["sales_order_item"].conform(lines), **_LINE, is_line=F.lit(True))
+    headers = project(orders, **_HEADER, is_line=F.lit(False))
+    return write_batches(lines.unionByName(headers, allowMissingColumns=True), target, _match_batch)
+
+
+def _match_batch(draft: Draft, batch: DataFrame) -> None:
+    line_id, order_id, product_id, *measures = _LINE
+    headers = draft.append("order_headers", batch.where("not is_line").select(*_HEADER))
+    lines = batch.where("is_line").select(*_LINE)
+    if "waiting_lines" in draft:
+        lines = lines.unionByName(draft["waiting_lines"])
+
+    def store_matched() -> None:
+        matched = lookup(lines, headers, order_id, "inner", spread_by=line_id, unique=True)
         draft.append("matched_lines", matched.select(line_id, order_id, product_id, *headers.columns[1:], *measures))
-        awaited = draft.write("awaited_orders", missing_ids(unmatched, order_id, known.select(order_id)))
-        draft.write("waiting_lines", keep_existing(unmatched, awaited, order_id, spread_by=line_id))
 
-    both = lines.withColumn("is_line", F.lit(True)).unionByName(
-        headers.withColumn("is_line", F.lit(False)), allowMissingColumns=True
-    )
-    return write_batches(both, target, match)
+    def store_waiting() -> None:
+        awaited = draft.write("awaited_orders", missing_ids(lines, order_id, headers.select(order_id)))
+        draft.write("waiting_lines", keep_existing(lines, awaited, order_id, spread_by=line_id))
+
+    together(draft.layer.spark, store_matched, store_waiting)
 
 
 def stream_lines_with_orders(spark: SparkSession, source: Export) -> DataFrame:
     """Order lines with their order's customer, status and time, matched across two streams."""
     export, target = open_export(spark, source), Layer(spark, None, "order_lines")
-    writer = match_lines_with_orders(replay(export, "sales_order_item"), replay(export, "sales_order"), target)
-    return drain(writer, target)["matched_lines"]
+    lines, orders = together(spark, lambda: replay(export, "sales_order_item"), lambda: replay(export, "sales_order"))
+    return drain(match_lines_with_orders(lines, orders, target), target)["matched_lines"]
