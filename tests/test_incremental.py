@@ -7,7 +7,8 @@ from tests.support import assert_matches_sql, records, rows_of, stored, write_ex
 from tillhouse.incremental import upsert
 from tillhouse.incremental.customers import merge_customers, stable_layer
 from tillhouse.incremental.orders import merge_into_warehouse, merge_order_changes
-from tillhouse.plain_sql import after_order_changes, statement
+from tillhouse.incremental.statements import after_order_changes
+from tillhouse.plain_sql import statement
 from tillhouse.plans.extraction import extract_sales_order
 from tillhouse.plans.refresh import Warehouse
 from tillhouse.sources.layer import Layer

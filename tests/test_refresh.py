@@ -135,6 +135,13 @@ def test_fail_mode_reports_every_error_and_replaces_nothing(spark, refreshed, tm
     assert refreshed.raw.superseded() == []
 
 
+def test_an_export_that_lost_a_column_is_not_loaded_as_nulls(spark, refreshed, tmp_path):
+    export, orders = write_export(tmp_path, **SMALL_SHOP), tmp_path / "sales_order.parquet"
+    pq.write_table(pq.read_table(orders).drop_columns("coupon_code"), orders)
+    with pytest.raises(ValueError, match=r"lacks sales_order\.coupon_code\.$"):
+        refreshed.refresh(export)
+
+
 def test_an_unknown_violation_mode_is_refused(spark, refreshed, small):
     with pytest.raises(ValueError, match="on_violation"):
         extract(ParquetExport(spark, small), refreshed.raw, "ignore")

@@ -62,7 +62,8 @@ def test_no_row_is_lost_or_repeated_across_crashes(spark, awkward, tmp_path, mon
 
 def batch_sizes(export: ParquetExport, table: str) -> list[int]:
     sizes, target = [], Layer(export.spark, None, "sizes")
-    drain(write_batches(replay(export, table), target, lambda draft, batch: sizes.append(batch.count())), target)
+    stream = replay(export, table, target)
+    drain(write_batches(stream, target, lambda draft, batch: sizes.append(batch.count())), target)
     return sizes
 
 
@@ -74,3 +75,19 @@ def test_a_replay_streams_a_table_of_many_files_in_place(spark, small, tmp_path)
     for delivery in range(DELIVERIES):
         deliver(small, "sales_order_address", tmp_path / "sales_order_address.parquet", delivery)
     assert sorted(batch_sizes(ParquetExport(spark, str(tmp_path)), "sales_order_address")) == [2, 2, 3]
+
+
+def test_a_stopped_replay_continues_with_its_next_batch(spark, small, tmp_path, monkeypatch):
+    batches, order_facts = [], orders.order_facts
+
+    def crash_in_second_batch(batch, *fixed):
+        batches.append(sorted(order.entity_id for order in batch.collect()))
+        if len(batches) == 2:
+            raise OSError("crashed")
+        return order_facts(batch, *fixed)
+
+    monkeypatch.setattr(orders, "order_facts", crash_in_second_batch)
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        orders.stream_fact_orders(spark, small, str(tmp_path))
+    assert_matches_sql(orders.stream_fact_orders(spark, small, str(tmp_path)), statement("fact_orders"), small)
+    assert len(batches) == 4 and batches[1] == batches[2]

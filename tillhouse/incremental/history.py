@@ -51,7 +51,8 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
         valid_from="changed_at",
     )
     window = SlicedWindow(["source_order_id"], ["is_change", "change_id"])
-    return periods(exported.unionByName(changed.distinct()), window, "order_status", keys_like=changed)
+    # A repeated log row directly follows its twin and so changes nothing; it need not be removed.
+    return periods(exported.unionByName(changed), window, "order_status", keys_like=changed)
 
 
 def _store(spark: SparkSession, target: str | None, name: str, history: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ class SlicedWindow:
     """A window over groups of any size. Call :meth:`slice` once, then any of the other methods.
 
     :param within: the non-null columns that form the groups; none for one order over all rows.
-    :param order_by: ascending columns that together are unique within a group.
+    :param order_by: ascending columns. Rows of a group that tie on all of them must be copies.
     """
 
     within: Sequence[str]

@@ -27,9 +27,3 @@ def statement(name: str) -> str:
     """The named statement as one query that includes the statements it selects from."""
     parts = ",\n".join(f"{part} as (\n{_texts()[part]})" for part in _with_inputs(name))
     return f"with {parts}\nselect * from {name}"
-
-
-def after_order_changes(query: str) -> str:
-    """A query whose ``sales_order`` is the table as it stands once the change log has been applied."""
-    later = statement("orders_after_changes")
-    return f"with later as ({later})\nselect * from (with sales_order as (select * from later) select * from ({query}))"

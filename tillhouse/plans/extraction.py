@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
+from itertools import chain
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,14 +53,10 @@ def extract(
     if on_violation not in get_args(OnViolation):
         raise ValueError(f"on_violation must be one of {get_args(OnViolation)}, not {on_violation!r}.")
     names = list(RAW_TABLES if tables is None else tables)
+    if tables is None:
+        shop.require_declared_columns()
     with raw.rebuild() if tables is None else raw.amend() as draft:
-        if on_violation == "skip":
-            side_by_side(shop.spark, lambda name: draft.write(name, shop.raw(name)), names)
-            found = []
-        else:
-            by_table = side_by_side(shop.spark, lambda name: _copy_and_count(shop, draft, name), names)
-            by_key = constraints.key_violations(ShopTables(shop.spark, dict(draft)), names, parents=list(draft))
-            found = sorted(sum(by_table.values(), by_key))
+        found = _copy(shop, draft, names) if on_violation == "skip" else _copy_and_validate(shop, draft, names)
         for violation in found:
             log.warning("%s", violation)
         errors = [violation for violation in found if violation.severity == ERROR]
@@ -74,6 +72,17 @@ def violations(raw: Build) -> list[Violation]:
     return [Violation(*entry) for entry in raw.notes.get("violations", [])]
 
 
+def _copy(shop: Shop, draft: Draft, names: Sequence[str]) -> list[Violation]:
+    side_by_side(shop.spark, lambda name: draft.write(name, shop.raw(name)), names)
+    return []
+
+
+def _copy_and_validate(shop: Shop, draft: Draft, names: Sequence[str]) -> list[Violation]:
+    in_rows = side_by_side(shop.spark, lambda name: _copy_and_count(shop, draft, name), names)
+    in_keys = constraints.key_violations(ShopTables(shop.spark, dict(draft)), names, parents=list(draft))
+    return sorted(chain(in_keys, *in_rows.values()))
+
+
 def _copy_and_count(shop: Shop, draft: Draft, name: str) -> list[Violation]:
     table, observation = RAW_TABLES[name], Observation()
     rules = constraints.required_rules(table) + constraints.limit_rules(table)
@@ -106,9 +115,14 @@ def extraction_violations(spark: SparkSession, source: Source, target: str | Non
 
 
 def copy_orders_from_database(
-    spark: SparkSession, database: Database, table: str = "sales_order", target: str | None = None
+    spark: SparkSession,
+    database: Database,
+    table: str = "sales_order",
+    connections: int | None = None,
+    target: str | None = None,
 ) -> DataFrame:
-    """Replace the raw orders with a live database table, read over ``database.connections`` at once."""
+    """Replace the raw orders with a table of the live database, read over ``connections`` at once."""
+    database = replace(database, connections=connections or database.connections)
     return extract_sales_order(spark, DatabaseShop(spark, database, {"sales_order": table}), target)
 
 

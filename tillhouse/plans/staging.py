@@ -80,10 +80,22 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, shipping: DataFrame)
     )
     bought = lookup(orders, buyers, "source_customer_id", spread_by="source_order_id")
     return attach(bought, places, "source_order_id").select(
-        *("source_order_id", "source_customer_id", "placed_by_account_type", "order_status"),
-        *("created_at", "updated_at", "total_qty_ordered"),
-        *("subtotal", "shipping_amount", "shipping_tax_amount", "discount_amount", "coupon_code", "grand_total"),
-        *("shipping_region", "shipping_city", "shipping_postcode"),
+        "source_order_id",
+        "source_customer_id",
+        "placed_by_account_type",
+        "order_status",
+        "created_at",
+        "updated_at",
+        "total_qty_ordered",
+        "subtotal",
+        "shipping_amount",
+        "shipping_tax_amount",
+        "discount_amount",
+        "coupon_code",
+        "grand_total",
+        "shipping_region",
+        "shipping_city",
+        "shipping_postcode",
         flags.financials_check(F.col("subtotal"), F.col("grand_total")).alias("financials_check"),
     )
 
@@ -155,7 +167,10 @@ def stg_products(spark: SparkSession, source: Source) -> DataFrame:
     parents = project(links, entity_id="product_id", source_parent_product_id="parent_id").distinct()
     return attach(products_with_attributes(spark, shop), parents, "entity_id").select(
         F.col("entity_id").alias("source_product_id"),
-        *("sku", "product_type", "source_parent_product_id", "product_name"),
+        "sku",
+        "product_type",
+        "source_parent_product_id",
+        "product_name",
         *shop.settings.decimal_attributes,
         "supplier_id",
     )

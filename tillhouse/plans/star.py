@@ -29,7 +29,7 @@ class Dimension(NamedTuple):
     key: str
     natural_id: str
     parent_id: str
-    columns: str
+    columns: tuple[str, ...]
 
     def numbered(self, staged: DataFrame, *carried: str) -> DataFrame:
         """Only the keys, the ids and the ``carried`` columns: all that a fact needs."""
@@ -38,7 +38,7 @@ class Dimension(NamedTuple):
 
     def build(self, staged: DataFrame) -> DataFrame:
         """Number the rows from 1 by id, then by parent id, and add each row's parent key."""
-        keyed = number_rows(staged.select(*self.columns.split()), [self.natural_id, self.parent_id], self.key)
+        keyed = number_rows(staged.select(*self.columns), [self.natural_id, self.parent_id], self.key)
         return with_parent_key(keyed, self.natural_id, self.parent_id, self.key)
 
 
@@ -47,23 +47,32 @@ CUSTOMERS = Dimension(
     key="customer_key",
     natural_id="source_customer_id",
     parent_id="parent_source_customer_id",
-    columns="source_customer_id customer_group_name customer_group_id account_type "
-    "parent_source_customer_id created_at updated_at",
+    columns=("*",),
 )
 PRODUCTS = Dimension(
     staged="stg_products",
     key="product_key",
     natural_id="source_product_id",
     parent_id="source_parent_product_id",
-    columns="source_product_id sku product_type product_name price cost weight shipping_cost supplier_id "
-    "source_parent_product_id",
+    columns=(
+        "source_product_id",
+        "sku",
+        "product_type",
+        "product_name",
+        "price",
+        "cost",
+        "weight",
+        "shipping_cost",
+        "supplier_id",
+        "source_parent_product_id",
+    ),
 )
 CATEGORIES = Dimension(
     staged="stg_categories",
     key="category_key",
     natural_id="source_category_id",
     parent_id="source_parent_category_id",
-    columns="source_category_id category_name source_parent_category_id level path",
+    columns=("source_category_id", "category_name", "source_parent_category_id", "level", "path"),
 )
 DIMENSIONS = {"dim_customers": CUSTOMERS, "dim_products": PRODUCTS, "dim_categories": CATEGORIES}
 

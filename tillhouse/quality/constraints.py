@@ -85,7 +85,8 @@ def key_violations(shop: Shop, tables: Collection[str], parents: Collection[str]
         counts = count_by(orphans(shop, keys), "table_name", "column_name").collect() if keys else []
         return [Violation(name, column, ORPHAN, severity[name, column], rows) for name, column, rows in counts]
 
-    return sum(together(shop.spark, count_repeated, count_orphans), [])
+    repeated, orphaned = together(shop.spark, count_repeated, count_orphans)
+    return repeated + orphaned
 
 
 def foreign_keys(tables: Iterable[str] = RAW_TABLES) -> list[tuple[Table, Field]]:

@@ -27,7 +27,10 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     # Everyone in a cohort is active in its first month, so no later month can be larger.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return cells.withColumn("cohort_size", cohort_size).select(
-        *("cohort_month", "months_later", "cohort_size", "active_customers"),
+        "cohort_month",
+        "months_later",
+        "cohort_size",
+        "active_customers",
         ratio("active_customers", "cohort_size").alias("retention"),
         "revenue",
     )

@@ -13,7 +13,7 @@ is overwritten in place. A layer expects one writer at a time.
 import json
 import re
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -78,19 +78,19 @@ class Draft(Build):
         super().__init__(layer, number, tables, notes)
         self.folder = layer.folder.fresh("build")
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and read it back."""
+    def write(self, name: str, rows: DataFrame, **options) -> DataFrame:
+        """Make ``rows`` the table's whole content, and read it back. ``options`` go to the Parquet writer."""
         self._tables.pop(name + JOURNAL, None)
-        return self.revise(name, [], rows)
+        return self.revise(name, [], rows, **options)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which need not exist yet, and read all of it back."""
         return self.revise(name, self._tables[name]["paths"] if name in self else [], rows)
 
-    def revise(self, name: str, kept_files: Iterable[str], rows: DataFrame) -> DataFrame:
+    def revise(self, name: str, kept_files: Iterable[str], rows: DataFrame, **options) -> DataFrame:
         """Make some of a table's earlier files plus ``rows`` its content, and read all of it back."""
         path = f"{self.folder.name}/{self.layer.prefix}{name}"
-        rows.write.parquet(self.layer.folder / path)
+        rows.write.options(**options).parquet(self.layer.folder / path)
         self._tables[name] = {"paths": [*kept_files, path], "schema": rows.schema.jsonValue()}
         return self[name]
 
@@ -109,7 +109,8 @@ class Layer:
     def __init__(self, spark: SparkSession, location: str | None, name: str, prefix: str = ""):
         check_prefix(prefix)
         self.spark, self.name, self.prefix = spark, name, prefix
-        self.folder = Folder(spark, f"{location or scratch_location(spark, name)}/{prefix}{name}")
+        location = scratch_location(spark, name) if location is None else location
+        self.folder = Folder(spark, Folder(spark, location) / f"{prefix}{name}")
         self._own_folders: list[OwnFolder] = []
 
     def current(self) -> Build:
@@ -120,11 +121,11 @@ class Layer:
         listing = json.loads(self.folder.read_text(f"commits/{latest}"))
         return Build(self, int(latest.removesuffix(".json")), listing["tables"], listing["notes"])
 
-    def rebuild(self):
+    def rebuild(self) -> AbstractContextManager[Draft]:
         """Open a draft that replaces all tables when its ``with`` block ends without an error."""
         return self._drafting(Draft(self, self.current().number + 1, {}, {}))
 
-    def amend(self):
+    def amend(self) -> AbstractContextManager[Draft]:
         """Like :meth:`rebuild`, but tables that the draft does not write stay as they are."""
         current = self.current()
         return self._drafting(Draft(self, current.number + 1, current._tables, current.notes))

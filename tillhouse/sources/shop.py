@@ -1,12 +1,14 @@
 """The shop's 18 tables, wherever they are read from."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillhouse.schema import RAW_TABLES, VALUE_TABLES
+from tillhouse.session import side_by_side
 from tillhouse.settings import ShopSettings
 
 _TIMES = "created_at timestamp_ntz, updated_at timestamp_ntz"
@@ -90,6 +92,9 @@ class Shop(ABC):
         key = RAW_TABLES[table].key
         return self.live(table).selectExpr(f"{key} as {name or key}")
 
+    def require_declared_columns(self) -> None:
+        """Fail if a declared column is absent. Most sources already fail when such a column is read."""
+
     def option_labels(self, attribute_id: int) -> DataFrame:
         """The rows of ``eav_attribute_option_value`` that label the options of one attribute."""
         options = self.live("eav_attribute_option").where(F.col("attribute_id") == attribute_id)
@@ -117,6 +122,16 @@ class ParquetExport(Shop):
     def live(self, table: str) -> DataFrame:
         return self._unpacked(table).selectExpr(*RAW_TABLES[table].columns)
 
+    def require_declared_columns(self) -> None:
+        # Parquet reads a declared column that the files lack as nulls, which would pass for data.
+        def absent(name: str) -> set[str]:
+            held = self.spark.read.parquet(self.location(name)).schema
+            return set(_column_paths(self.read(name).schema, name)) - set(_column_paths(held, name))
+
+        tables = [name for name in EXPORT_SCHEMAS if name != "sales_order_change"]
+        if missing := sorted(set().union(*side_by_side(self.spark, absent, tables).values())):
+            raise ValueError(f"The export in {self.folder} lacks {', '.join(missing)}.")
+
     def store_values(self, value_table: str) -> DataFrame:
         """A raw value table with each value's ``store_id``, which the raw layer keeps only for names."""
         declared = RAW_TABLES[value_table]
@@ -148,6 +163,16 @@ class ParquetExport(Shop):
         return self.read(table)
 
 
+def _column_paths(kind: DataType, path: str) -> Iterator[str]:
+    if isinstance(kind, ArrayType):
+        yield from _column_paths(kind.elementType, path)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _column_paths(field.dataType, f"{path}.{field.name.lower()}")
+    else:
+        yield path
+
+
 def _elements(parents: DataFrame, parent_key: str, list_column: str) -> DataFrame:
     elements = parents.select(parent_key, F.explode(list_column).alias("element"))
     return elements.where(F.col("element").isNotNull()).select(parent_key, "element.*")

@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current as files arrive."""
+"""Structured Streaming jobs that keep stored tables current as files arrive.
+
+Each job comes as a function that returns a writer for any stream, and as a ``stream_`` function that
+replays an export through it. Started again with the same location, either continues where it stopped.
+"""

@@ -45,10 +45,11 @@ def keep_latest_states(changes: DataFrame, target: Layer) -> DataStreamWriter:
     return write_batches(states, target, upsert)
 
 
-def stream_latest_order_state(spark: SparkSession, source: Export) -> DataFrame:
+def stream_latest_order_state(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:
     """The latest state of every order in the change log, built up batch by batch."""
-    export, target = open_export(spark, source), Layer(spark, None, "order_states")
-    return drain(keep_latest_states(replay(export, "sales_order_change"), target), target)["latest_order_state"]
+    export, target = open_export(spark, source), Layer(spark, location, "order_states")
+    writer = keep_latest_states(replay(export, "sales_order_change", target), target)
+    return drain(writer, target)["latest_order_state"]
 
 
 def keep_hourly_counts(changes: DataFrame, target: Layer) -> DataStreamWriter:
@@ -70,7 +71,8 @@ def keep_hourly_counts(changes: DataFrame, target: Layer) -> DataStreamWriter:
     return write_batches(counts, target, lambda draft, hours: draft.write("hourly_order_changes", hours), "complete")
 
 
-def stream_hourly_order_changes(spark: SparkSession, source: Export) -> DataFrame:
+def stream_hourly_order_changes(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:
     """The inserts, updates and deletions in each clock hour of the change log, built up batch by batch."""
-    export, target = open_export(spark, source), Layer(spark, None, "hourly_changes")
-    return drain(keep_hourly_counts(replay(export, "sales_order_change"), target), target)["hourly_order_changes"]
+    export, target = open_export(spark, source), Layer(spark, location, "hourly_changes")
+    writer = keep_hourly_counts(replay(export, "sales_order_change", target), target)
+    return drain(writer, target)["hourly_order_changes"]

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.scratch import scratch_location
+from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import EXPORT_SCHEMAS, ParquetExport
 
 REPLAY_BATCHES = 3
@@ -16,14 +16,17 @@ def arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int
     return spark.readStream.schema(EXPORT_SCHEMAS[table]).options(**options).parquet(folder)
 
 
-def replay(export: ParquetExport, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(export: ParquetExport, table: str, target: Layer, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of an exported table as a stream of about ``batches`` batches.
 
-    A table of many files is streamed from where it lies. One with too few is first cut into pieces.
+    A table of many files is streamed from where it lies. One with too few is cut into pieces, once, inside
+    the ``target`` of the stream, so that a restart finds the files that its checkpoint names.
     """
     rows, folder = export.read(table), export.location(table)
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = scratch_location(export.spark, table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = export.spark.read.schema(rows.schema).parquet(folder)
+    pieces = Layer(export.spark, target.folder.location, f"replayed_{table}")
+    if not pieces.current() and len(rows.inputFiles()) < max(batches, 2):
+        with pieces.rebuild() as draft:
+            draft.write(table, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
+    if cut := pieces.current():
+        rows, (folder,) = cut[table], cut.locations(table)
     return arriving(export.spark, table, folder, math.ceil(len(rows.inputFiles()) / batches))

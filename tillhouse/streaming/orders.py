@@ -1,8 +1,4 @@
-"""Streaming jobs over arriving orders and order lines.
-
-Each job comes as a function that returns a writer for any stream, and as a ``stream_`` function that
-replays an export through it in scratch space.
-"""
+"""Streaming jobs over arriving orders and order lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +28,12 @@ def append_order_facts(orders: DataFrame, customers: DataFrame, shipping: DataFr
     )
 
 
-def stream_fact_orders(spark: SparkSession, source: Export) -> DataFrame:
+def stream_fact_orders(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:
     """The order fact built batch by batch; it equals the one that a full refresh builds."""
-    export, target = open_export(spark, source), Layer(spark, None, "order_facts")
-    orders, customers = together(spark, lambda: replay(export, "sales_order"), lambda: keyed_buyers(spark, export))
+    export, target = open_export(spark, source), Layer(spark, location, "order_facts")
+    orders, customers = together(
+        spark, lambda: replay(export, "sales_order", target), lambda: keyed_buyers(spark, export)
+    )
     return drain(append_order_facts(orders, customers, shipping_addresses(export), target), target)["fact_orders"]
 
 
@@ -59,10 +57,11 @@ def keep_daily_totals(orders: DataFrame, target: Layer) -> DataStreamWriter:
     return write_batches(totals, target, lambda draft, days: draft.write("daily_order_totals", days), "complete")
 
 
-def stream_daily_order_totals(spark: SparkSession, source: Export) -> DataFrame:
+def stream_daily_order_totals(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:
     """Each day's orders, guest orders, invalid orders and revenue, built up batch by batch."""
-    export, target = open_export(spark, source), Layer(spark, None, "daily_totals")
-    return drain(keep_daily_totals(replay(export, "sales_order"), target), target)["daily_order_totals"]
+    export, target = open_export(spark, source), Layer(spark, location, "daily_totals")
+    writer = keep_daily_totals(replay(export, "sales_order", target), target)
+    return drain(writer, target)["daily_order_totals"]
 
 
 # The columns that a matched line takes from the raw line and from its order.
@@ -110,8 +109,10 @@ def _match_batch(draft: Draft, batch: DataFrame) -> None:
     together(draft.layer.spark, store_matched, store_waiting)
 
 
-def stream_lines_with_orders(spark: SparkSession, source: Export) -> DataFrame:
+def stream_lines_with_orders(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:
     """Order lines with their order's customer, status and time, matched across two streams."""
-    export, target = open_export(spark, source), Layer(spark, None, "order_lines")
-    lines, orders = together(spark, lambda: replay(export, "sales_order_item"), lambda: replay(export, "sales_order"))
+    export, target = open_export(spark, source), Layer(spark, location, "order_lines")
+    lines, orders = together(
+        spark, lambda: replay(export, "sales_order_item", target), lambda: replay(export, "sales_order", target)
+    )
     return drain(match_lines_with_orders(lines, orders, target), target)["matched_lines"]
