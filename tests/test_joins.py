@@ -46,8 +46,8 @@ def test_attach_spreads_the_children_of_one_parent(spread_spark):
 
 
 def test_only_tables_beyond_the_broadcast_limit_are_sampled(spark, spread_spark):
-    assert skew.hot_keys(stored(spark, "id key", mostly(5)), F.col("key")) == []
-    assert skew.hot_keys(stored(spread_spark, "id key", mostly(5)), F.col("key")) == [5]
+    assert skew.hot_keys(stored(spark, "id key", mostly(5)), F.col("key")).values == ()
+    assert skew.hot_keys(stored(spread_spark, "id key", mostly(5)), F.col("key")).values == (5,)
 
 
 def test_flag_existing_never_repeats_or_drops_a_row(spread_spark):

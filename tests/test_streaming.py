@@ -91,3 +91,10 @@ def test_a_stopped_replay_continues_with_its_next_batch(spark, small, tmp_path,
         orders.stream_fact_orders(spark, small, str(tmp_path))
     assert_matches_sql(orders.stream_fact_orders(spark, small, str(tmp_path)), statement("fact_orders"), small)
     assert len(batches) == 4 and batches[1] == batches[2]
+
+
+def test_state_settings_reach_the_stream_but_do_not_stay_in_the_session(spark, small, tmp_path):
+    before = spark.conf.getAll
+    orders.stream_daily_order_totals(spark, small, str(tmp_path))
+    assert spark.conf.getAll == before
+    assert len({file.parent for file in tmp_path.rglob("*.changelog")}) == orders.DAILY_STATE_PARTITIONS

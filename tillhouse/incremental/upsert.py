@@ -20,7 +20,7 @@ def rewrite_files(
     stored back in ranges of the key, so that later changes, which mostly concern recent ids, touch few.
     """
     located = draft[name].select(key, "_metadata.file_name")
-    hits = lookup(located, keys.toDF(key), key, "left_semi", spread_by="file_name", unique=True)
+    hits = lookup(located, keys.toDF(key), key, "left_semi", unique=True)
     # One row per touched file: no more than the listing that Spark keeps for any scan of the table.
     touched_names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
     touched, untouched = [], []
@@ -34,7 +34,7 @@ def replace_rows(draft: Draft, name: str, key: str, keys: DataFrame, rows: DataF
     """Remove all rows of the distinct ``keys`` from a stored table and add ``rows``."""
 
     def replaced(earlier: DataFrame) -> DataFrame:
-        kept = lookup(earlier, keys.toDF(key), key, "left_anti", spread_by=earlier.columns[-1], unique=True)
+        kept = lookup(earlier, keys.toDF(key), key, "left_anti", unique=True)
         return kept.select(*earlier.columns).unionByName(rows)
 
     return rewrite_files(draft, name, key, keys, replaced)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import flag_existing, lookup
+from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.operators.tables import count_by
 from tillhouse.scratch import materialize
 
@@ -52,9 +53,8 @@ def _count_in_tiles(listed: DataFrame, chunks: Column) -> DataFrame:
         "struct(item, chunk, unchecked) as member",
     )
     # A fixed partition count, because a tile's work is far larger than its bytes suggest.
-    partitions = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     meetings = (
-        placed.repartition(partitions, "basket", "low", "high")
+        placed.repartition(shuffle_partitions(listed.sparkSession), "basket", "low", "high")
         .groupBy("basket", "low", "high")
         .agg(F.collect_list("member").alias("members"))
         .withColumn("a", F.explode("members"))

@@ -72,8 +72,8 @@ def find_tops(links: DataFrame) -> DataFrame:
     """Every parentless id reached over distinct links: ``node``, ``top`` and the fewest ``hops``.
 
     Nodes may have several parents, and one that reaches no top gets a single row of nulls. Runs of
-    single-parent nodes are first collapsed into one step, so only the forks are searched step by step
-    and no pair of nodes is ever formed unless one of them is a top.
+    single-parent nodes are first collapsed into one step. Only the forks are then searched, with one
+    pass for each fork along a way: doubling there could pair every node of a mesh with every other.
     """
     links = materialize(links, "links")
     nodes = links.groupBy("node").agg(F.min("parent").alias("parent"), (F.count("*") > 1).alias("forks"))

@@ -6,10 +6,10 @@ Adaptive execution alone is not enough: it cannot split the right side of a left
 whose other side comes straight out of an aggregation.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import skew
+from tillhouse.operators.skew import HotKeys, fits_broadcast, hot_keys
 
 _SALT = "_salt"
 _MATCHED = "_matched"
@@ -21,59 +21,69 @@ def lookup(
     on: str,
     how: str = "left",
     *,
-    spread_by: str,
+    spread_by: str | None = None,
     unique: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``rows.join(table, on, how)``, where many ``rows`` may share a key.
 
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-    :param spread_by: a column that varies among the rows of one key, usually their own id.
+    :param spread_by: a column that varies among the rows of one key, usually their own id. Without one,
+        a hot key is only split as finely as ``rows`` is partitioned.
     :param unique: ``table`` is known to hold each key once, which saves sampling it.
     :param keys_like: a cheaper frame with the same spread of keys, sampled in place of ``rows``.
     """
-    if skew.fits_broadcast(table):
+    if fits_broadcast(table):
         return rows.join(table, on, how)
     if how in ("left_semi", "left_anti") and not unique:
         table, unique = table.select(on).distinct(), True
-    hot_in_rows = skew.hot_keys(rows if keys_like is None else keys_like, F.col(on))
-    hot_in_table = [] if unique else _hot_matches(table, on)
-    hot_in_table = [key for key in hot_in_table if key not in hot_in_rows]
-    return _salted_join(rows, table, on, how, hot_in_rows, hot_in_table, [spread_by])
+    hot_in_rows = hot_keys(rows if keys_like is None else keys_like, F.col(on))
+    hot_in_table = HotKeys() if unique else _hot_matches(table, on).without(hot_in_rows)
+    return _salted_join(rows, table, on, how, hot_in_rows, hot_in_table, [spread_by] if spread_by else [])
 
 
 def attach(parents: DataFrame, children: DataFrame, on: str) -> DataFrame:
     """The rows of a left join from ``parents``, whose keys are evenly spread, to any number of children."""
-    hot = [] if skew.fits_broadcast(children) else _hot_matches(children, on)
-    return _salted_join(parents, children, on, "left", [], hot, [])
+    hot = HotKeys() if fits_broadcast(children) else _hot_matches(children, on)
+    return _salted_join(parents, children, on, "left", HotKeys(), hot, [])
 
 
-def _hot_matches(table: DataFrame, on: str) -> list:
-    return skew.hot_keys(table.where(F.col(on).isNotNull()), F.col(on))
+def _hot_matches(table: DataFrame, on: str) -> HotKeys:
+    return hot_keys(table.where(F.isnotnull(on)), F.col(on))
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: str, how: str, hot_in_rows: list, hot_in_table: list, spread_by: list
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    how: str,
+    hot_in_rows: HotKeys,
+    hot_in_table: HotKeys,
+    spread_by: list[str],
 ) -> DataFrame:
     if not hot_in_rows and not hot_in_table:
         return rows.join(table, on, how)
-    split_rows, split_table = skew.is_among(F.col(on), hot_in_rows), skew.is_among(F.col(on), hot_in_table)
-    left = _salted(rows, split_rows, split_table, spread_by)
-    right = _salted(table, split_table, split_rows, table.columns if hot_in_table else [])
+    left = _salted(rows, on, hot_in_rows, hot_in_table, spread_by)
+    right = _salted(table, on, hot_in_table, hot_in_rows, table.columns)
     if not hot_in_table:
         return left.join(right, [on, _SALT], how).drop(_SALT)
     # A key that is hot in the table has matches, so a copy of its row that found none is surplus.
     joined = left.join(right.withColumn(_MATCHED, F.lit(True)), [on, _SALT], how)
-    return joined.where(F.col(_MATCHED) | ~split_table).drop(_SALT, _MATCHED)
-
-
-def _salted(rows: DataFrame, split: Column, copied: Column, spread_by: list[str]) -> DataFrame:
-    """Give ``split`` rows one of many salts, ``copied`` rows all of them, and other rows salt 0."""
-    parts = skew.ways(rows.sparkSession)
-    # The partition id tells identical rows apart and, unlike a random number, is the same on a retry.
-    own = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(parts))
-    salts = F.when(copied, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(_SALT))
-    return rows.withColumn(_SALT, F.when(split, own).otherwise(0)).withColumn(_SALT, F.explode(salts))
+    return joined.where(F.col(_MATCHED) | ~hot_in_table.include(F.col(on))).drop(_SALT, _MATCHED)
+
+
+def _salted(rows: DataFrame, on: str, split: HotKeys, copied: HotKeys, spread_by: list[str]) -> DataFrame:
+    """Give the rows of ``split`` keys one of many salts, those of ``copied`` keys all, and the rest salt 0."""
+    salt = F.lit(0)
+    if split:
+        # The partition id tells identical rows apart and, unlike a random number, is the same on a retry.
+        one_of_many = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.lit(split.parts))
+        salt = F.when(split.include(F.col(on)), one_of_many).otherwise(0)
+    rows = rows.withColumn(_SALT, salt)
+    if copied:
+        every = F.sequence(F.lit(0), F.lit(copied.parts - 1))
+        rows = rows.withColumn(_SALT, F.explode(F.when(copied.include(F.col(on)), every).otherwise(F.array(_SALT))))
+    return rows
 
 
 def flag_existing(

@@ -61,7 +61,7 @@ class SlicedWindow:
         whole = rows.withColumn(_SLICE, F.lit(_UNCUT))
         if not hot:
             return whole
-        return whole.where(~group.isin(hot)).unionByName(self.slice_all(rows.where(group.isin(hot))))
+        return whole.where(~hot.include(group)).unionByName(self.slice_all(rows.where(hot.include(group))))
 
     def slice_all(self, rows: DataFrame) -> DataFrame:
         """Cut every group into slices; for a fixed, small number of large groups."""

@@ -1,17 +1,38 @@
 """Size checks and hot-key detection, which decide whether a join or a window has to be split up."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A sample covers about this many stored bytes, but never less than this fraction of a table.
-SAMPLE_BYTES = 2 << 20
-MIN_SAMPLE_FRACTION = 0.001
-MIN_WAYS = 64
+# A table is thought of as parts of about this size, but as at least this many.
+PART_BYTES = 32 << 20
+MIN_PARTS = 64
+# About a thousand rows of each part are sampled.
+SAMPLE_BYTES_PER_PART = 32 << 10
+MIN_SAMPLE_FRACTION = 1e-4
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys, null possibly among them, that each outweigh one of a table's ``parts``."""
+
+    values: tuple = ()
+    parts: int = 1
+
+    def __bool__(self) -> bool:
+        return bool(self.values)
 
+    def include(self, key: Column) -> Column:
+        listed = key.isin([value for value in self.values if value is not None])
+        return F.when(key.isNull(), None in self.values).otherwise(listed)
 
-def ways(spark: SparkSession) -> int:
-    """Into how many parts a hot key is split. A key is hot when it outweighs one such part of the table."""
-    return max(MIN_WAYS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    def without(self, other: "HotKeys") -> "HotKeys":
+        return HotKeys(tuple(value for value in self.values if value not in other.values), self.parts)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -30,29 +51,23 @@ def _stored_bytes(rows: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
-def hot_keys(rows: DataFrame, key: Column) -> list:
-    """The values of ``key``, null included, that hold more than their share of ``rows``.
+def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
+    """Find the values of ``key`` that would overload a task. There are fewer of them than parts.
 
-    There are fewer than :func:`ways` of them. They are estimated from a sample, which is safe because
-    they only steer where rows are processed and never which rows come out. A table small enough to
-    be broadcast is no burden for any task and is not sampled.
+    They are estimated from a sample, which is safe because they only steer where rows are processed and
+    never which rows come out. A table small enough to be broadcast burdens no task and is not sampled.
     """
     stored = _stored_bytes(rows)
     if stored <= max(_broadcast_limit(rows.sparkSession), 0):
-        return []
-    parts = ways(rows.sparkSession)
+        return HotKeys()
+    parts = max(MIN_PARTS, min(stored // PART_BYTES, shuffle_partitions(rows.sparkSession)))
+    fraction = min(max(parts * SAMPLE_BYTES_PER_PART / stored, MIN_SAMPLE_FRACTION), 1.0)
     counts = (
         rows.select(key.alias("key"))
-        .sample(min(max(SAMPLE_BYTES / stored, MIN_SAMPLE_FRACTION), 1.0), seed=0)
+        .sample(fraction, seed=0)
         .rollup("key")
         .agg(F.grouping("key").alias("is_total"), F.count("*").alias("rows"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
         .take(parts)
     )
-    return [count.key for count in counts[1:] if count.rows * parts > counts[0].rows]
-
-
-def is_among(key: Column, values: list) -> Column:
-    """Membership in the result of :func:`hot_keys`, in which null is a value like any other."""
-    listed = key.isin([value for value in values if value is not None])
-    return F.when(key.isNull(), None in values).otherwise(listed)
+    return HotKeys(tuple(count.key for count in counts[1:] if count.rows * parts > counts[0].rows), parts)

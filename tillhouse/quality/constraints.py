@@ -33,7 +33,7 @@ class Violation(NamedTuple):
     rows: int
 
     def __str__(self) -> str:
-        return f"{self.severity}: {self.table}.{self.column} {self.rule} in {self.rows} rows"
+        return f"{self.table}.{self.column} {self.rule}: {self.rows} ({self.severity})"
 
 
 class RowRule(NamedTuple):

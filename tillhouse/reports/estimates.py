@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import MONEY
 from tillhouse.functions.sketches import distinct_sketch, merged_estimate
 from tillhouse.functions.times import day_of, month_of
-from tillhouse.operators.tables import count_by
+from tillhouse.operators.tables import count_by, project
 from tillhouse.reports.measures import category_members_with, valid_orders, with_order
+from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Source, open_shop
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 QUANTILE_ACCURACY = 10_000
+BUCKET_BITS = 15
 
 
 def approx_active_customers(spark: SparkSession, source: Source, days: int = 30) -> DataFrame:
@@ -70,10 +72,18 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
 def approx_best_sellers(spark: SparkSession, source: Source, min_share: float = 0.0003) -> DataFrame:
     """The products that are on at least ``min_share`` of all order lines that name a product.
 
-    Counting one integer column inside each task is cheaper than feeding it to a sketch, so the estimates
-    here have no error.
+    A first pass counts lines per hash bucket, a sketch of fixed size. A best seller can only be in a
+    bucket that reaches the share, and there are at most ``1 / min_share`` of those. Only their products
+    are counted in the second pass, so most of the long tail is never shuffled and the counts are exact.
     """
     lines = open_shop(spark, source).raw("sales_order_item").where(F.isnotnull("product_id"))
-    counted = count_by(lines, F.col("product_id").alias("source_product_id"), name="line_count")
-    counted = counted.withColumn("total_lines", count_by(lines).scalar())
-    return counted.where(F.col("line_count") >= F.col("total_lines") * min_share)
+    lines = project(lines, source_product_id="product_id", bucket=F.shiftright(F.hash("product_id"), 32 - BUCKET_BITS))
+    buckets = materialize(count_by(lines, "bucket"), "buckets")
+    total_lines = buckets.agg(F.sum("row_count")).first()[0] or 0
+    full_buckets = buckets.where(F.col("row_count") >= total_lines * min_share)
+    candidates = lines.join(F.broadcast(full_buckets), "bucket", "left_semi")
+    return (
+        count_by(candidates, "source_product_id", name="line_count")
+        .where(F.col("line_count") >= total_lines * min_share)
+        .withColumn("total_lines", F.lit(total_lines).cast("bigint"))
+    )

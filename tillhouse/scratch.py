@@ -6,10 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.files import Folder
+from tillhouse.files import Folder, OwnFolder
 
 _lock = threading.Lock()
-_folder_by_application: dict[str, str] = {}
+_own_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,13 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """An unused location on shared storage that lasts until the application ends."""
-    application = spark.sparkContext.applicationId
     with _lock:
-        if application not in _folder_by_application:
-            folder = Folder(spark, shared_folder(spark)).fresh("tillhouse")
-            folder.remove_at_exit()
-            _folder_by_application[application] = folder.location
-    return f"{_folder_by_application[application]}/{label}-{uuid.uuid4().hex}"
+        shared = shared_folder(spark)
+        if shared not in _own_folders:
+            _own_folders[shared] = Folder(spark, shared).fresh("tillhouse")
+            _own_folders[shared].remove_at_exit()
+    return f"{_own_folders[shared].location}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

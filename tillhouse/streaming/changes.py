@@ -13,6 +13,8 @@ from tillhouse.sources.shop import Export, open_export, typed_changes
 from tillhouse.streaming.feeds import replay
 from tillhouse.streaming.sink import drain, write_batches
 
+MIN_STATE_PARTITIONS = 8
+
 
 def keep_latest_states(changes: DataFrame, target: Layer) -> DataStreamWriter:
     """Keep ``latest_order_state`` at each order's greatest change.
@@ -55,8 +57,7 @@ def stream_latest_order_state(spark: SparkSession, source: Export, location: str
 def keep_hourly_counts(changes: DataFrame, target: Layer) -> DataStreamWriter:
     """Keep ``hourly_order_changes`` current, counting every change once however late it comes again.
 
-    That takes the id of every change in the state, spread evenly over the partitions. Run it with the
-    RocksDB state store, as :func:`tillhouse.session.start_session` does, to keep those off the heap.
+    A watermark would drop late changes, so the id of every change stays in the state, evenly spread.
     """
     per_operation = [
         F.count_if(F.col("operation") == operation).alias(f"{operation}_count")
@@ -75,4 +76,6 @@ def stream_hourly_order_changes(spark: SparkSession, source: Export, location: s
     """The inserts, updates and deletions in each clock hour of the change log, built up batch by batch."""
     export, target = open_export(spark, source), Layer(spark, location, "hourly_changes")
     writer = keep_hourly_counts(replay(export, "sales_order_change", target), target)
-    return drain(writer, target)["hourly_order_changes"]
+    # The state grows with the log, so it gets as many stores as reading the log takes tasks.
+    state_partitions = max(export.read("sales_order_change").rdd.getNumPartitions(), MIN_STATE_PARTITIONS)
+    return drain(writer, target, state_partitions)["hourly_order_changes"]

@@ -19,6 +19,9 @@ from tillhouse.sources.shop import Export, open_export
 from tillhouse.streaming.feeds import replay
 from tillhouse.streaming.sink import drain, write_batches
 
+# One row per day needs few state stores, however large the cluster is.
+DAILY_STATE_PARTITIONS = 4
+
 
 def append_order_facts(orders: DataFrame, customers: DataFrame, shipping: DataFrame, target: Layer) -> DataStreamWriter:
     """Append the fact rows of arriving orders to ``fact_orders``, given fixed keyed customers and addresses."""
@@ -61,7 +64,7 @@ def stream_daily_order_totals(spark: SparkSession, source: Export, location: str
     """Each day's orders, guest orders, invalid orders and revenue, built up batch by batch."""
     export, target = open_export(spark, source), Layer(spark, location, "daily_totals")
     writer = keep_daily_totals(replay(export, "sales_order", target), target)
-    return drain(writer, target)["daily_order_totals"]
+    return drain(writer, target, DAILY_STATE_PARTITIONS)["daily_order_totals"]
 
 
 # The columns that a matched line takes from the raw line and from its order.

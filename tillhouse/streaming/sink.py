@@ -1,12 +1,21 @@
 """Writing a stream to a layer so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.sources.layer import Build, Draft, Layer
 
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_one_start_at_a_time = threading.Lock()
+
 
 def write_batches(
     stream: DataFrame, target: Layer, apply: Callable[[Draft, DataFrame], object], output_mode: str = "append"
@@ -15,7 +24,7 @@ def write_batches(
 
     After a stop Spark repeats the last unfinished batch. If that batch had already been committed it is
     recognised by its id and skipped. The stream's checkpoint lies inside the layer, so that the two
-    cannot be moved or reset apart. Choose a trigger and call ``start()`` on the result.
+    cannot be moved or reset apart. Choose a trigger and pass the result to :func:`start`.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -31,8 +40,31 @@ def write_batches(
     return writer.outputMode(output_mode).foreachBatch(commit)
 
 
-def drain(writer: DataStreamWriter, target: Layer) -> Build:
+def start(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stream that keeps any state off the heap, in ``state_partitions`` stores.
+
+    Spark takes both from the session at the moment of the start, so they are set for just that moment.
+    """
+    settings = _STATE_STORE | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
+    with _one_start_at_a_time:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _configure(spark, settings)
+            return writer.start()
+        finally:
+            _configure(spark, earlier)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def drain(writer: DataStreamWriter, target: Layer, state_partitions: int | None = None) -> Build:
     """Process everything that has arrived so far, stop, and return the stored tables."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(writer.trigger(availableNow=True), target.spark, state_partitions).awaitTermination()
     target.sweep()
     return target.current()
