@@ -5,7 +5,7 @@ import pytest
 from tests.small_shop import SMALL_SHOP
 from tests.support import assert_matches_sql, records, rows_of, stored, write_export
 from tillhouse.incremental import upsert
-from tillhouse.incremental.customers import merge_customers, stable_layer
+from tillhouse.incremental.customers import merge_customers, merge_stable_customers, stable_layer
 from tillhouse.incremental.orders import merge_into_warehouse, merge_order_changes
 from tillhouse.incremental.statements import after_order_changes
 from tillhouse.plain_sql import statement
@@ -98,3 +98,9 @@ def test_customer_keys_never_shift(spark, tmp_path):
     assert [(*row[:2], row[-1]) for row in merge(*later)] == [
         (key, customer, "unchanged") for key, customer in enumerate([20, 30, 40, 10], 1)
     ]
+
+
+def test_merging_the_same_customers_again_changes_nothing(spread_spark, awkward, tmp_path):
+    first, second = (merge_stable_customers(spread_spark, awkward, str(tmp_path)) for _ in range(2))
+    assert rows_of(second.drop("merge_action")) == rows_of(first.drop("merge_action"))
+    assert set(rows_of(second, "merge_action")) == {("unchanged",)}

@@ -45,6 +45,17 @@ def test_attach_spreads_the_children_of_one_parent(spread_spark):
     assert largest_partition_share(attached) < 0.45
 
 
+def test_a_salted_join_survives_the_loss_of_its_shuffle_half_way(spread_spark):
+    rows = stored(spread_spark, "id key", mostly(5)).repartition("id")
+    table = stored(spread_spark, "key value", [(key, key) for key in range(700)])
+    joined = lookup(rows, table, "key", spread_by="id").toLocalIterator()
+    first = next(joined)
+    # Later partitions now need their input computed again, as after the loss of an executor.
+    runtime = spread_spark._jvm.org.apache.spark.SparkEnv.get()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert Counter(map(tuple, [first, *joined])) == rows_of(rows.join(table, "key", "left"))
+
+
 def test_only_tables_beyond_the_broadcast_limit_are_sampled(spark, spread_spark):
     assert skew.hot_keys(stored(spark, "id key", mostly(5)), F.col("key")).values == ()
     assert skew.hot_keys(stored(spread_spark, "id key", mostly(5)), F.col("key")).values == (5,)

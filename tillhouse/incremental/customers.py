@@ -10,6 +10,7 @@ from tillhouse.operators.tables import project
 from tillhouse.plans.staging import with_account_type
 from tillhouse.scratch import materialize
 from tillhouse.sources.layer import Layer
+from tillhouse.sources.shop import Source, open_shop
 
 TABLE = "dim_customers"
 COLUMNS = ("customer_key", "source_customer_id", "account_type", "parent_customer_key")
@@ -46,6 +47,12 @@ def merge_customers(target: Layer, customers: DataFrame, links: DataFrame) -> Da
     return merged.join(actions, "customer_key", "left").fillna({"merge_action": UNCHANGED})
 
 
+def merge_stable_customers(spark: SparkSession, source: Source, target: str, prefix: str = "") -> DataFrame:
+    """Merge a shop's present customers into the dimension at ``target``, which the first run creates."""
+    shop, layer = open_shop(spark, source), stable_layer(spark, target, prefix)
+    return merge_customers(layer, shop.raw("customer_entity"), shop.raw("customer_subaccount"))
+
+
 def _describe(keys: DataFrame, links: DataFrame) -> DataFrame:
     """The dimension's rows for the customers in ``keys``, a frame of key and customer id."""
     masters = project(keys, parent_customer_id="source_customer_id", master_key="customer_key")

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, within_range
 from tillhouse.operators.ordering import in_ranges
 from tillhouse.sources.layer import Draft, Layer
 
@@ -19,8 +19,9 @@ def rewrite_files(
     Other files are kept as they are. When the keys turn out to be scattered over many files, the rows are
     stored back in ranges of the key, so that later changes, which mostly concern recent ids, touch few.
     """
-    located = draft[name].select(key, "_metadata.file_name")
-    hits = lookup(located, keys.toDF(key), key, "left_semi", unique=True)
+    keys = keys.toDF(key)
+    located = within_range(draft[name].select(key, "_metadata.file_name"), key, keys)
+    hits = lookup(located, keys, key, "left_semi", unique=True)
     # One row per touched file: no more than the listing that Spark keeps for any scan of the table.
     touched_names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
     touched, untouched = [], []

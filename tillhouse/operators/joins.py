@@ -86,6 +86,16 @@ def _salted(rows: DataFrame, on: str, split: HotKeys, copied: HotKeys, spread_by
     return rows
 
 
+def within_range(table: DataFrame, on: str, batch: DataFrame) -> DataFrame:
+    """Narrow a large table to the span of keys in a batch that it is about to be joined with.
+
+    Ids rise over time, so the bounds let the scan skip all but the recent part of the table.
+    """
+    if fits_broadcast(table):
+        return table
+    return table.where(F.col(on).between(*batch.agg(F.min(on), F.max(on)).first()))
+
+
 def flag_existing(
     rows: DataFrame, keys: DataFrame, on: str, flag: str, *, spread_by: str, unique: bool = False
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import flags
 from tillhouse.functions.text import equals_ignoring_case
 from tillhouse.operators.attributes import with_attributes
-from tillhouse.operators.joins import attach, lookup
+from tillhouse.operators.joins import attach, lookup, within_range
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.operators.tables import project, table_counts
 from tillhouse.plans.extraction import extract, raw_layer
@@ -103,6 +103,7 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, shipping: DataFrame)
 def enrich_some_orders(orders: DataFrame, customers: DataFrame, shipping: DataFrame) -> DataFrame:
     """Like :func:`enrich_orders`, but a small batch picks out its addresses so that the rest stay unshuffled."""
     order_ids = project(orders, parent_id="entity_id")
+    shipping = within_range(shipping, "parent_id", order_ids)
     if fits_broadcast(order_ids) and not fits_broadcast(shipping):
         shipping = shipping.join(order_ids, "parent_id", "left_semi")
     return enrich_orders(orders, customers, shipping)

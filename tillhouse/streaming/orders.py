@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import day_of
 from tillhouse.operators.id_sets import missing_ids
-from tillhouse.operators.joins import keep_existing, lookup
+from tillhouse.operators.joins import keep_existing, lookup, within_range
 from tillhouse.operators.tables import project
 from tillhouse.plans.staging import shipping_addresses
 from tillhouse.plans.star import keyed_buyers, order_facts
@@ -96,9 +96,11 @@ def match_lines_with_orders(lines: DataFrame, orders: DataFrame, target: Layer)
 
 def _match_batch(draft: Draft, batch: DataFrame) -> None:
     line_id, order_id, product_id, *measures = _LINE
-    headers = draft.append("order_headers", batch.where("not is_line").select(*_HEADER))
-    lines = batch.where("is_line").select(*_LINE)
-    if "waiting_lines" in draft:
+    new_headers, lines = batch.where("not is_line").select(*_HEADER), batch.where("is_line").select(*_LINE)
+    headers = new_headers
+    if "order_headers" in draft:
+        # Waiting lines can only match new orders, so earlier orders are read for the new lines alone.
+        headers = headers.unionByName(within_range(draft["order_headers"], order_id, lines))
         lines = lines.unionByName(draft["waiting_lines"])
 
     def store_matched() -> None:
@@ -109,7 +111,7 @@ def _match_batch(draft: Draft, batch: DataFrame) -> None:
         awaited = draft.write("awaited_orders", missing_ids(lines, order_id, headers.select(order_id)))
         draft.write("waiting_lines", keep_existing(lines, awaited, order_id, spread_by=line_id))
 
-    together(draft.layer.spark, store_matched, store_waiting)
+    together(draft.layer.spark, store_matched, store_waiting, lambda: draft.append("order_headers", new_headers))
 
 
 def stream_lines_with_orders(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:
