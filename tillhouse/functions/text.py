@@ -1,4 +1,4 @@
-"""Text comparison that ignores case, as the live shop's database does."""
+"""Text comparison and length by the rules of the live shop's database."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +21,8 @@ def max_ignoring_case(text: Column) -> Column:
 def normalized(text: Column) -> Column:
     """A typed-in code or place name, lower-cased and without surrounding spaces; null if blank."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+
+def longer_than(column: str, limit: int) -> Column:
+    """Whether a text has more than ``limit`` code points. They are only counted if it has more bytes."""
+    return F.expr(f"octet_length({column}) > {limit} and length({column}) > {limit}")

@@ -21,9 +21,11 @@ from tillhouse.reports.measures import with_order
 from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 
-# The confidences of a product's rules add up to less than 1, so it has fewer than 1 / MIN_CONFIDENCE rules.
-MIN_CONFIDENCE = 0.02
-# Unseen neighbours added to every product, so that one chance pairing does not make a strong rule.
+# A rule must have been seen more than once. The confidences of a product's rules add up to less than 1,
+# so it has fewer than 1 / MIN_CONFIDENCE of them.
+MIN_SUPPORT = 2
+MIN_CONFIDENCE = 0.01
+# Unseen neighbours added to every product, so that a rare product's few pairings do not make strong rules.
 SMOOTHING = 10
 
 
@@ -81,7 +83,7 @@ def _learn_rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     neighbours = project(steps, product_id="previous_id", suggested_id="product_id").unionByName(
         project(steps, product_id="product_id", suggested_id="previous_id")
     )
-    pairs = count_by(neighbours, "product_id", "suggested_id", name="meetings")
+    pairs = count_by(neighbours, "product_id", "suggested_id", name="meetings").where(F.col("meetings") >= MIN_SUPPORT)
     buyers = popularity.select("product_id", "buyers")
     rules = (
         lookup(pairs, buyers, "product_id", spread_by="suggested_id", unique=True, keys_like=neighbours)

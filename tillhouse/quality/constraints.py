@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import longer_than
 from tillhouse.operators.id_sets import count_repeats, without_parent
 from tillhouse.operators.tables import count_by, project, stack
 from tillhouse.schema import ERROR, RAW_TABLES, Field, Table
@@ -53,7 +54,7 @@ def required_rules(table: Table) -> list[RowRule]:
 def limit_rules(table: Table) -> list[RowRule]:
     """Text lengths first, then number ranges. A null breaks neither."""
     lengths = [
-        RowRule(field.name, TOO_LONG, ERROR, F.length(field.name) > field.max_length)
+        RowRule(field.name, TOO_LONG, ERROR, longer_than(field.name, field.max_length))
         for field in table.fields
         if field.max_length
     ]
