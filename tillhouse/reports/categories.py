@@ -37,7 +37,7 @@ def category_sales(spark: SparkSession, source: Source) -> DataFrame:
     lines = sold_lines(shop).where(F.isnotnull("product_id"))
     dated = with_order(lines, shop.raw("sales_order"), "left", month=month_of("created_at"))
     members = materialize(category_members(shop), "members")
-    in_categories = lookup(dated, members, "product_id", "inner", spread_by="order_id", keys_like=lines)
+    in_categories = lookup(dated, members, "product_id", "inner", spread_by="item_id", keys_like=lines)
     return in_categories.groupBy(F.col("category_id").alias("source_category_id"), "month").agg(
         F.count_distinct("order_id").alias("order_count"),
         F.count_distinct("product_id").alias("products_sold"),

@@ -31,7 +31,7 @@ def product_units_and_cost(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     products = project(shop.raw("catalog_product_entity"), source_product_id="entity_id", sku="sku")
     lines = flag_existing(
-        sold_lines(shop), products.drop("sku"), "product_id", "is_listed", spread_by="order_id", unique=True
+        sold_lines(shop), products.drop("sku"), "product_id", "is_listed", spread_by="item_id", unique=True
     )
     sales = lines.groupBy(F.when(F.col("is_listed"), F.col("product_id")).alias("source_product_id")).agg(
         F.count("*").alias("line_count"),
