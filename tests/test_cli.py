@@ -1,9 +1,10 @@
 import json
 
 from tests.small_shop import SMALL_SHOP
-from tests.support import records, write_export
+from tests.support import records, write_export, write_table
 from tillhouse.cli import main
 from tillhouse.plans.publication import published_layer
+from tillhouse.sources.layer import Layer
 
 
 def run(command: str) -> int:
@@ -40,3 +41,11 @@ def test_a_broken_source_fails_the_refresh(spark, awkward, tmp_path, caplog):
     assert run(f"refresh --source {awkward} --raw {tmp_path} --warehouse {tmp_path}") == 1
     assert "sales_order.status too_long" in caplog.text
     assert not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_stream_picks_up_what_has_landed_since_its_last_run(spark, tmp_path):
+    write_table(tmp_path / "sales_order_item/all.parquet", "sales_order_item", SMALL_SHOP["sales_order_item"])
+    for order, matched_lines in zip(SMALL_SHOP["sales_order"], [2, 3]):
+        write_table(tmp_path / f"sales_order/{order['entity_id']}.parquet", "sales_order", [order])
+        assert run(f"stream order_lines --landing {tmp_path} --warehouse {tmp_path}") == 0
+        assert Layer(spark, str(tmp_path), "order_lines").current()["matched_lines"].count() == matched_lines

@@ -23,7 +23,12 @@ from tillhouse.reports import accounts, categories, customers, estimates, fulfil
 from tillhouse.session import start_session
 from tillhouse.settings import ShopSettings
 from tillhouse.sources.jdbc import DEFAULT_CONNECTIONS, Database, DatabaseShop
+from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import EXPORT_SCHEMAS, ParquetExport, Shop, ShopTables, typed_changes
+from tillhouse.streaming.changes import keep_hourly_counts, keep_latest_states
+from tillhouse.streaming.feeds import arriving
+from tillhouse.streaming.orders import keep_daily_totals, match_lines_with_orders
+from tillhouse.streaming.sink import drain
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +37,13 @@ REPORTS = jobs_in(
     *(catalogue, constraints, grain, orders, privacy, spot_checks, steps),
     *(cancellations, costs, demand, recommendations, segments),
 )
+# The streaming jobs by the name of their layer, each with the tables that it reads.
+STREAMS = {
+    "daily_totals": (keep_daily_totals, "sales_order"),
+    "order_lines": (match_lines_with_orders, "sales_order_item", "sales_order"),
+    "order_states": (keep_latest_states, "sales_order_change"),
+    "hourly_changes": (keep_hourly_counts, "sales_order_change"),
+}
 ROWS_SHOWN = 60
 
 
@@ -70,6 +82,14 @@ class Commands:
         merge_into_warehouse(self.warehouse, typed_changes(changes), self.settings)
         _show(self.warehouse.check())
 
+    def stream(self) -> None:
+        """Run a streaming job over the files that have landed since its last run."""
+        job, *tables = STREAMS[self.options.name]
+        feeds = [arriving(self.spark, table, f"{self.options.landing}/{table}") for table in tables]
+        target = Layer(self.spark, self.options.warehouse, self.options.name, self.options.prefix)
+        if stored := drain(job(*feeds, target), target, self.options.state_partitions):
+            _show(table_counts(stored))
+
     def publish(self) -> None:
         """Hand the six reporting tables to a folder or a database."""
         star, target, prefix = self.warehouse.star.current(), self.options.target, self.options.prefix
@@ -123,6 +143,8 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "location of the staging and star layers"},
     "target": {"required": True, "help": "folder or JDBC address to publish to"},
     "changes": {"required": True, "help": "Parquet file or folder with the change log"},
+    "landing": {"required": True, "help": "folder with a subfolder of arriving Parquet files for each table"},
+    "state-partitions": {"type": int, "help": "number of state stores; fixed by a stream's first run"},
     "on-violation": {"choices": get_args(OnViolation), "default": "fail", "help": "what a broken constraint does"},
     "run-id": {"help": "name of this refresh; started again under it, finished layers are kept"},
     "schema": {"help": "catalog schema in which to point views at the published folder"},
@@ -137,6 +159,7 @@ _COMMAND_OPTIONS = {
     Commands.star: ["warehouse"],
     Commands.check: ["warehouse"],
     Commands.merge: ["changes", "raw", "warehouse"],
+    Commands.stream: ["landing", "warehouse", "state-partitions"],
     Commands.publish: ["warehouse", "target", "schema"],
     Commands.report: ["output"],
     Commands.superseded: ["raw", "warehouse"],
@@ -151,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(method=method, raw=None, warehouse=None)
         for name in [*names, "prefix", "config"]:
             command.add_argument(f"--{name}", **_OPTIONS[name])
+    commands.choices["stream"].add_argument("name", choices=STREAMS)
     report = commands.choices["report"]
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help="one of: %(choices)s")
     either = report.add_mutually_exclusive_group(required=True)

@@ -32,7 +32,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, fi
     numbered = materialize(
         ordered.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}), name
     )
-    # Numbers are consecutive within a slice, so each slice only has to be shifted into place.
+    # Numbers are consecutive within a slice, so each slice only has to be shifted into place. There is
+    # at most one slice per shuffle partition.
     slices = sorted(numbered.groupBy(_SLICE).agg(F.min(name), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for index, lowest, size in slices:
