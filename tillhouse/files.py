@@ -36,11 +36,14 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear complete or not at all. An existing file is never replaced."""
         unfinished, finished = self._path(f"{name}.{uuid.uuid4().hex}.tmp"), self._path(name)
         stream = self._system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(finished) or not self._system.rename(unfinished, finished):

@@ -45,7 +45,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= _broadcast_limit(rows.sparkSession)
 
 
-def _stored_bytes(rows: DataFrame) -> int:
+def stored_bytes(rows: DataFrame) -> int:
     """The size of all files behind ``rows``. Unlike Spark's estimate, it is not multiplied by joins."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
@@ -57,7 +57,7 @@ def hot_keys(rows: DataFrame, key: Column) -> HotKeys:
     They are estimated from a sample, which is safe because they only steer where rows are processed and
     never which rows come out. A table small enough to be broadcast burdens no task and is not sampled.
     """
-    stored = _stored_bytes(rows)
+    stored = stored_bytes(rows)
     if stored <= max(_broadcast_limit(rows.sparkSession), 0):
         return HotKeys()
     parts = max(MIN_PARTS, min(stored // PART_BYTES, shuffle_partitions(rows.sparkSession)))

@@ -1,37 +1,51 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
+import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.files import Folder, OwnFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _own_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine falls back on its disk."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session in one process falls back on its disk."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
 
 
-def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location on shared storage that lasts until the application ends."""
+def _application_folder(spark: SparkSession) -> str:
     with _lock:
         shared = shared_folder(spark)
         if shared not in _own_folders:
             _own_folders[shared] = Folder(spark, shared).fresh("tillhouse")
             _own_folders[shared].remove_at_exit()
-    return f"{_own_folders[shared].location}/{label}-{uuid.uuid4().hex}"
+        return _own_folders[shared].location
+
+
+def scratch_location(spark: SparkSession, label: str) -> str:
+    """An unused location on shared storage that lasts until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -40,6 +54,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives later joins the
     table's real size in place of an estimate.
     """
-    location = scratch_location(rows.sparkSession, label)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _written(rows, scratch_location(rows.sparkSession, label))
+
+
+class Workspace:
+    """Scratch tables that only the steps of one job need. See :func:`workspace`."""
+
+    def __init__(self, spark: SparkSession):
+        self.folder = Folder(spark, _application_folder(spark)).fresh("work")
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like :func:`materialize`, but the table goes with the workspace."""
+        return _written(rows, f"{self.folder.location}/{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Room for a job of several large steps, so that it holds the disk of one step rather than of all.
+
+    Inside the block Spark frees the shuffle files of each action as soon as that action ends, and on
+    leaving it the stored tables are removed. A result that outlives the block has to be materialized.
+    """
+    space, frees_already = Workspace(spark), spark.conf.get(_FREE_SHUFFLES) == "true"
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield space
+    finally:
+        if not frees_already:
+            spark.conf.set(_FREE_SHUFFLES, False)
+        space.folder.remove()
