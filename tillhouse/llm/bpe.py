@@ -140,7 +140,7 @@ class _WorkerCodec:
     @cached_property
     def _merge_unseen(self) -> WordCache:
         rules = self.rules
-        return WordCache(lambda words: id_lists(map(rules.encode, as_strings(words))))
+        return WordCache(lambda words: id_lists(map(rules.encode, words)))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         accepted, ids = self._lexicon.look_up(words)

@@ -2,9 +2,9 @@
 
 import json
 import os
-from collections.abc import Callable, Iterable
-from functools import cached_property
-from itertools import chain
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, partial
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,10 @@ from tillhouse.llm.tasks import bounded
 from tillhouse.llm.texts import WHITE_SPACE, Texts, byte_class
 
 TEXT_BATCH_BYTES = 8 << 20
-CACHE_BYTES = 64 << 20
+WORD_BYTES_AT_ONCE = 128 << 10
+WORDS_PER_TEXT = 100
+CACHE_BYTES = 40 << 20
+CACHE_CHUNKS = 256
 
 # The split pattern of lower-casing tokenizers with word ends, and the normalisation step that goes with it.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -51,7 +54,9 @@ class TokenizerFile:
 
     def __init__(self, path: str):
         self.content = Path(path).read_text("utf-8")
-        self.works_word_by_word = self._works_word_by_word(json.loads(self.content))
+        spec = json.loads(self.content)
+        self.works_word_by_word = self._works_word_by_word(spec)
+        self.drops_white_space = self.works_word_by_word and len(_steps(spec["pre_tokenizer"], "pretokenizers")) > 1
 
     def load(self) -> Tokenizer:
         # Spark already runs one task on each core.
@@ -103,22 +108,30 @@ def as_strings(words: pa.Array) -> list[str]:
 
 
 class WordCache:
-    """Remembers the ids of the words that a function has encoded, up to ``CACHE_BYTES``."""
+    """Remembers the ids of the words that a function has encoded, up to ``CACHE_BYTES``.
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray]):
+    Each call's new words stay a chunk of their own, so that growing the cache never copies it.
+    """
+
+    def __init__(self, encode_words: Callable[[Sequence[str]], pa.ListArray]):
         self._encode_words = encode_words
-        self._words, self._ids = pa.array([], pa.large_binary()), id_lists([])
+        self._chunks: list[tuple[pa.Array, pa.ListArray]] = []
+        self._room = CACHE_BYTES
 
     def __call__(self, words: pa.Array) -> pa.ListArray:
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_words, bounded(new_words, 32 << 10))])
-        if self._words.nbytes + ids.nbytes < CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        known = pa.chunked_array([chunk for chunk, _ in self._chunks], words.type)
+        places = pc.index_in(known, words).fill_null(-1).to_numpy()
+        is_wanted = np.split(places >= 0, np.cumsum([len(chunk) for chunk, _ in self._chunks], dtype=int))
+        found = [ids.filter(wanted) for (_, ids), wanted in zip(self._chunks, is_wanted)]
+        places = places[places >= 0]
+        new_places = np.delete(np.arange(len(words)), places)
+        new_words = words.take(new_places)
+        pieces = map(as_strings, bounded(new_words, WORD_BYTES_AT_ONCE))
+        new_ids = pa.concat_arrays([id_lists([]), *map(self._encode_words, pieces)])
+        if len(new_words) and self._room > 0:
+            self._chunks.append((new_words, new_ids))
+            self._room -= max(new_words.nbytes + new_ids.nbytes, CACHE_BYTES // CACHE_CHUNKS)
+        return pa.concat_arrays([*found, new_ids]).take(np.argsort(np.append(places, new_places)))
 
 
 def encode_by_word(
@@ -128,6 +141,8 @@ def encode_by_word(
     words, first_words = file.split(texts)
     numbered = pc.dictionary_encode(words)
     ids = encode_words(numbered.dictionary).take(numbered.indices)
+    # Arrow would otherwise keep the memory of the hash tables, in every worker of the executor.
+    pa.default_memory_pool().release_unused()
     return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
@@ -144,11 +159,29 @@ class LibraryEncoder:
     def _encode_words(self) -> WordCache:
         tokenizer = self._file.load()
         tokenizer.encode_special_tokens = self._plain_text
-
-        def encode(words: pa.Array) -> pa.ListArray:
-            return id_lists(one.ids for one in tokenizer.encode_batch_fast(as_strings(words), add_special_tokens=False))
-
-        return WordCache(encode)
+        word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not (self._file.drops_white_space and word_end):
+            return WordCache(partial(_encode_each, tokenizer))
+        ends_word = [(tokenizer.id_to_token(one) or "").endswith(word_end) for one in range(tokenizer.get_vocab_size())]
+        return WordCache(partial(_encode_together, tokenizer, np.array(ends_word)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return encode_by_word(texts, self._file, self._encode_words)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
+    return id_lists(one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+
+def _encode_together(tokenizer: Tokenizer, ends_word: np.ndarray, words: Sequence[str]) -> pa.ListArray:
+    """Encode the words that are all letters as running text, which halves the cost, and cut the ids at the word ends."""
+    is_plain = np.array([word.lstrip(" \n").isalpha() for word in words])
+    joined = [" ".join(some) for some in batched(compress(words, is_plain), WORDS_PER_TEXT)]
+    ids = _encode_each(tokenizer, joined).flatten().to_numpy()
+    ends = np.flatnonzero(ends_word[ids]) + 1
+    if len(ends) != is_plain.sum():
+        # Normalisation has split one of them in two.
+        return _encode_each(tokenizer, words)
+    others = _encode_each(tokenizer, list(compress(words, ~is_plain)))
+    both = pa.concat_arrays([others, to_lists(ids, np.diff(ends, prepend=0))])
+    return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
