@@ -1,7 +1,7 @@
 """A small convolutional text classifier in numpy, after Kim, "Convolutional Neural Networks for Sentence
 Classification" (2014): hashed word embeddings, filters of several widths, max pooling and a logistic output.
 
-Max pooling sends a gradient to one place of a document per filter, so from a random start the network would
+Max pooling sends a gradient to very few places of a document, so from a random start the network would
 hardly ever find the few words that matter in a long text. Two channels of the embeddings therefore start as
 each word's and each word beginning's evidence for the label, as counted in the training documents.
 """
@@ -29,6 +29,8 @@ _SEPARATORS = byte_class(bytes(code for code in range(128) if not chr(code).isal
 class Training:
     """The network's shape and how it is trained.
 
+    :param peaks: pooling keeps each filter's maximum and the next greatest responses, so many in all. That tells
+        one stray word from several.
     :param max_embeddings: words are hashed into 2**32 buckets, and only so many of those that several training
         documents use get a vector. This bounds the model; every other word is the zero vector.
     :param steps: the least number of gradient steps, for samples on which ``epochs`` would be too few.
@@ -37,6 +39,7 @@ class Training:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
+    peaks: int = 3
     max_embeddings: int = 1 << 19
     epochs: int = 2
     steps: int = 300
@@ -104,30 +107,45 @@ class ConvNet:
         """The probability of label 1 for each whole text. A null text scores as an empty one."""
         buckets, counts = _hashed_words(texts)
         rows, offsets = self._padded(self._rows(buckets), counts)
-        pooled = np.full((len(self.filters), len(counts)), -np.inf)
+        pooled = np.full((len(counts), *self.weights.shape), -np.inf, np.float32)
         for first in range(0, offsets[-1], WINDOWS_AT_ONCE):
             windows = self._windows(self._vectors(rows[first : first + WINDOWS_AT_ONCE + self._width - 1]))
-            inside = slice(np.searchsorted(offsets, first, "right") - 1, np.searchsorted(offsets, first + len(windows)))
-            peaks = np.maximum.reduceat(self.filters @ windows.T, np.maximum(offsets[inside] - first, 0), axis=1)
-            pooled[:, inside] = np.maximum(pooled[:, inside], peaks)
-        return sigmoid(np.maximum(pooled.T + self.filter_bias, 0) @ self.weights + self.bias)
+            responses, edges = self.filters @ windows.T, np.clip(offsets - first, 0, len(windows))
+            for text in np.flatnonzero(np.diff(edges)):
+                seen = np.concatenate([pooled[text], responses[:, edges[text] : edges[text + 1]]], axis=1)
+                pooled[text] = self._pool(seen)[1]
+        return self._output(pooled)[1]
+
+    def _pool(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of each filter's maximum and runners-up. The responses are used up."""
+        filters = np.arange(len(responses))
+        places, values = np.empty(self.weights.shape, int), np.empty(self.weights.shape)
+        for rank in range(self.weights.shape[1]):
+            places[:, rank] = best = responses.argmax(axis=1)
+            values[:, rank], responses[filters, best] = responses[filters, best], -np.inf
+        return places, values
+
+    def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hidden = np.maximum(pooled + self.filter_bias[:, None], 0)
+        return hidden, sigmoid((hidden * self.weights).sum(axis=(1, 2)) + self.bias)
 
     def gradients(self, vectors: np.ndarray, offsets: np.ndarray, labels: np.ndarray):
         """Of the mean log loss: by dense parameter; and the places of ``vectors`` that matter, with theirs."""
         windows = self._windows(vectors)
-        responses = self.filters @ windows.T
-        peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in zip(offsets, offsets[1:])])
-        hidden = np.maximum(responses[np.arange(len(self.filters)), peaks] + self.filter_bias, 0)
-        errors = (sigmoid(hidden @ self.weights + self.bias) - labels) / len(labels)
-        by_peak = errors[:, None] * self.weights * (hidden > 0)
+        responses = np.split(self.filters @ windows.T, offsets[1:-1], axis=1)
+        peaks, pooled = map(np.array, zip(*map(self._pool, responses)))
+        peaks += offsets[:-1, None, None]
+        hidden, scores = self._output(pooled)
+        errors = (scores - labels) / len(labels)
+        by_peak = errors[:, None, None] * self.weights * (hidden > 0)
         dense = {
-            "filters": np.einsum("df,dfw->fw", by_peak, windows[peaks]),
-            "filter_bias": by_peak.sum(axis=0),
-            "weights": errors @ hidden,
+            "filters": np.einsum("dfp,dfpw->fw", by_peak, windows[peaks]),
+            "filter_bias": by_peak.sum(axis=(0, 2)),
+            "weights": np.tensordot(errors, hidden, 1),
             "bias": errors.sum(keepdims=True),
         }
-        places = (peaks[:, :, None] + np.arange(self._width)).ravel()
-        return dense, places, (by_peak[:, :, None] * self.filters).reshape(len(places), -1)
+        places = (peaks[..., None] + np.arange(self._width)).ravel()
+        return dense, places, (by_peak[..., None] * self.filters[:, None]).reshape(len(places), -1)
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> "ConvNet":
@@ -160,7 +178,8 @@ class ConvNet:
         filters[:, :, :2] = random.uniform(0, 1, filters[:, :, :2].shape)
         taps = np.repeat(np.arange(max(widths)) < widths[:, None], training.dimensions, axis=1)
         filters = (filters.reshape(taps.shape) * taps).astype(np.float32)
-        return cls(buckets, embeddings, filters, np.zeros(len(widths)), np.full(len(widths), 0.1), np.zeros(1)), taps
+        weights = np.full((len(widths), training.peaks), 0.1 / training.peaks)
+        return cls(buckets, embeddings, filters, np.zeros(len(widths)), weights, np.zeros(1)), taps
 
     def _start_from_evidence(self, documents: list[np.ndarray], labels: np.ndarray, base_rate: float) -> np.ndarray:
         """Fill the evidence channels. Returns, by label and row, what one document added to its own evidence.
