@@ -128,8 +128,8 @@ class QualityModel:
         cls,
         measured: DataFrame,
         labels: DataFrame,
-        pooling: float = 0.1,
-        shrinkage: float = 0.05,
+        pooling: float = 0.5,
+        shrinkage: float = 0.01,
         id_column: str = "doc_id",
         label_column: str = "quality",
     ) -> "QualityModel":
