@@ -6,7 +6,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import from_lists, owners_of, runs, sort_lists, sums, to_lists
 from tillhouse.llm.convnet import sigmoid

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, begins_run, offsets_of, owners_of, ranges, runs, scramble, sort_lists, to_lists
+from tillhouse.llm.arrays import GOLDEN, begins_run, offsets_of, owners_of, ranges, scramble, sort_lists, to_lists
 from tillhouse.llm.tasks import Columns, map_batches, map_buckets, parcels
 from tillhouse.llm.texts import Texts
 

@@ -174,7 +174,7 @@ def _encode_each(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
 
 
 def _encode_together(tokenizer: Tokenizer, ends_word: np.ndarray, words: Sequence[str]) -> pa.ListArray:
-    """Encode the words that are all letters as running text, which halves the cost, and cut the ids at the word ends."""
+    """Encode the words that are all letters as running text, which halves the cost, and cut the ids at word ends."""
     is_plain = np.array([word.lstrip(" \n").isalpha() for word in words])
     joined = [" ".join(some) for some in batched(compress(words, is_plain), WORDS_PER_TEXT)]
     ids = _encode_each(tokenizer, joined).flatten().to_numpy()
