@@ -1,9 +1,16 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Every folder that this process has made up and not yet removed, by location.
+_made_in_this_run: dict[str, "OwnFolder"] = {}
+# The names that Parquet writers give to the levels between a list and its elements.
+_LIST_LEVELS = {"list", "element", "item", "array", "bag", "array_element"}
+
 
 class Folder:
     """A folder addressed through the session's Hadoop configuration: HDFS, an object store or a disk."""
@@ -28,6 +35,16 @@ class Folder:
         entries = self._system.globStatus(self._path(pattern))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._path(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry another path inside this folder. An existing entry is never replaced."""
+        target = self._path(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(name), target):
+            raise FileExistsError(self / new_name)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
@@ -55,6 +72,24 @@ class Folder:
         return OwnFolder(self, label)
 
 
+def remove_if_own(location: str) -> bool:
+    """Remove a folder only if this very process made it, and tell whether it did."""
+    if own := _made_in_this_run.get(location):
+        own.remove()
+    return own is not None
+
+
+def parquet_columns(spark: SparkSession, file_uri: str) -> set[str]:
+    """The dotted, lower-case paths of a file's columns, from its footer. Inferring a schema would take a job."""
+    jvm, configuration = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
+    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, configuration)
+    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        columns = reader.getFileMetaData().getSchema().getColumns().toString().lower()
+    paths = (found.split(", ") for found in re.findall(r"\[([^][]+)\]", columns))
+    return {".".join(level for level in levels if level not in _LIST_LEVELS) for levels in paths}
+
+
 class OwnFolder:
     """A folder with a random name made up by this run, and so the only kind that may be removed."""
 
@@ -62,9 +97,11 @@ class OwnFolder:
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.location = parent / self.name
         self._system, self._path = parent._system, parent._path(self.name)
+        _made_in_this_run[self.location] = self
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+        _made_in_this_run.pop(self.location, None)
 
     def remove_at_exit(self) -> None:
         self._system.mkdirs(self._path)

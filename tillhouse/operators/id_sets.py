@@ -44,6 +44,12 @@ def without_parent(rows: DataFrame, column: str, parent_ids: DataFrame, *, sprea
     return found.select(*rows.columns)
 
 
+def count_distinct_ids(rows: DataFrame, column: str, *within: str, name: str) -> DataFrame:
+    """Per group, the exact number of distinct non-null ids."""
+    blocks = _bitmaps(rows, column, *within).groupBy(*within)
+    return blocks.agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias(name))
+
+
 def count_repeats(rows: DataFrame, column: str, *within: str) -> DataFrame:
     """Per group, the number of ``null_ids`` and of ``repeats``: rows whose id an earlier row already has."""
     return _bitmaps(rows, column, *within).groupBy(*within).agg(

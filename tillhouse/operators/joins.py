@@ -6,11 +6,18 @@ Adaptive execution alone is not enough: it cannot split the right side of a left
 whose other side comes straight out of an aggregation.
 """
 
+from heapq import nlargest
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import HotKeys, fits_broadcast, hot_keys
 
+KEY_RANGES = 64
+
+_BLOCK_SHIFTS = (6, 9, 12, 15, 18, 21, 24, 28, 32, 40, 48, 63)
+_BLOCKS_FETCHED = 4096
 _SALT = "_salt"
 _MATCHED = "_matched"
 
@@ -24,6 +31,7 @@ def lookup(
     spread_by: str | None = None,
     unique: bool = False,
     keys_like: DataFrame | None = None,
+    matches_like: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``rows.join(table, on, how)``, where many ``rows`` may share a key.
 
@@ -32,13 +40,15 @@ def lookup(
         a hot key is only split as finely as ``rows`` is partitioned.
     :param unique: ``table`` is known to hold each key once, which saves sampling it.
     :param keys_like: a cheaper frame with the same spread of keys, sampled in place of ``rows``.
+    :param matches_like: the same for ``table``.
     """
     if fits_broadcast(table):
         return rows.join(table, on, how)
     if how in ("left_semi", "left_anti") and not unique:
         table, unique = table.select(on).distinct(), True
     hot_in_rows = hot_keys(rows if keys_like is None else keys_like, F.col(on))
-    hot_in_table = HotKeys() if unique else _hot_matches(table, on).without(hot_in_rows)
+    matches = table if matches_like is None else matches_like
+    hot_in_table = HotKeys() if unique else _hot_matches(matches, on).without(hot_in_rows)
     return _salted_join(rows, table, on, how, hot_in_rows, hot_in_table, [spread_by] if spread_by else [])
 
 
@@ -86,14 +96,30 @@ def _salted(rows: DataFrame, on: str, split: HotKeys, copied: HotKeys, spread_by
     return rows
 
 
-def within_range(table: DataFrame, on: str, batch: DataFrame) -> DataFrame:
-    """Narrow a large table to the span of keys in a batch that it is about to be joined with.
+def key_ranges(batch: DataFrame, on: str) -> list[tuple[int, int]]:
+    """At most ``KEY_RANGES`` ascending, inclusive ranges that cover a batch's integer keys and skip its widest gaps."""
+    edges = [F.min("low").alias("low"), F.max("high").alias("high")]
+    keys = batch.selectExpr(f"bigint({on}) as low", f"bigint({on}) as high").dropna()
+    finest = keys.groupBy(F.shiftright("low", _BLOCK_SHIFTS[0])).agg(*edges)
+    # Blocks of every width, the widest first. The last width that comes back in full is the one to use.
+    widths = finest.withColumn("shift", F.explode(F.expr(f"array{_BLOCK_SHIFTS}")))
+    blocks = widths.groupBy("shift", F.expr("shiftright(low, shift)")).agg(*edges).orderBy(F.desc("shift"))
+    found = blocks.take(_BLOCKS_FETCHED)
+    found = [block for block in found if len(found) < _BLOCKS_FETCHED or block.shift != found[-1].shift]
+    spans = sorted((block.low, block.high) for block in found if block.shift == found[-1].shift)
+    cuts = sorted(nlargest(KEY_RANGES - 1, range(1, len(spans)), lambda at: spans[at][0] - spans[at - 1][1]))
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *cuts, len(spans)]) if spans]
+
 
-    Ids rise over time, so the bounds let the scan skip all but the recent part of the table.
+def near_keys(table: DataFrame, on: str, batch: DataFrame) -> DataFrame:
+    """Narrow a large table to the :func:`key_ranges` of a batch that it is about to be joined with.
+
+    Tables lie roughly in the order of their ids, so the scan skips the files and pages outside those ranges.
     """
     if fits_broadcast(table):
         return table
-    return table.where(F.col(on).between(*batch.agg(F.min(on), F.max(on)).first()))
+    conditions = [f"{on} >= {low} and {on} <= {high}" for low, high in key_ranges(batch, on)]
+    return table.where(" or ".join(conditions) or "false")
 
 
 def flag_existing(
@@ -116,6 +142,12 @@ def keep_existing(
     return kept.select(*rows.columns)
 
 
+def rows_of_keys(table: DataFrame, on: str, keys: DataFrame) -> DataFrame:
+    """Fetch from a stored table the rows of a batch of distinct ``keys``, reading little else."""
+    keys = keys.toDF(on)
+    return lookup(near_keys(table, on, keys), keys, on, "left_semi", unique=True).select(*table.columns)
+
+
 def confirm_id(
     rows: DataFrame, parents: DataFrame, on: str, *, spread_by: str, keys_like: DataFrame | None = None
 ) -> DataFrame:

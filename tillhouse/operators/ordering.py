@@ -19,11 +19,11 @@ _SLICE = "_slice"
 _UNCUT = -1
 
 
-def in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Partition rows into consecutive ranges of similar size."""
+def in_ranges(rows: DataFrame, order_by: Sequence[Column | str], count: int | None = None) -> DataFrame:
+    """Partition rows into consecutive ranges of similar size; without a ``count``, as many as Spark sees fit."""
     # The input partition comes last in the order, so that even identical rows can be cut apart.
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    return tagged.repartitionByRange(*order_by, "_origin").drop("_origin")
+    return tagged.repartitionByRange(*([count] if count else []), *order_by, "_origin").drop("_origin")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
@@ -62,11 +62,13 @@ class SlicedWindow:
         whole = rows.withColumn(_SLICE, F.lit(_UNCUT))
         if not hot:
             return whole
-        return whole.where(~hot.include(group)).unionByName(self.slice_all(rows.where(hot.include(group))))
+        # Slices are dealt to tasks by a hash, which only comes out even if there are several for each task.
+        count = min(hot.parts, 4 * skew.shuffle_partitions(rows.sparkSession))
+        return whole.where(~hot.include(group)).unionByName(self.slice_all(rows.where(hot.include(group)), count))
 
-    def slice_all(self, rows: DataFrame) -> DataFrame:
+    def slice_all(self, rows: DataFrame, count: int | None = None) -> DataFrame:
         """Cut every group into slices; for a fixed, small number of large groups."""
-        ranges = in_ranges(rows, [*self.within, *self.order_by])
+        ranges = in_ranges(rows, [*self.within, *self.order_by], count)
         return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
     def running_totals(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -115,7 +117,7 @@ class SlicedWindow:
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(*keys, *(across(name, slices).alias(name) for name in summaries))
         )
-        # At most one row per shuffle partition plus one per hot group, whatever the table's size.
+        # At most four rows per shuffle partition plus one per hot group, whatever the table's size.
         return rows.join(F.broadcast(carried), keys, "left")
 
 

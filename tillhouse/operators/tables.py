@@ -50,6 +50,12 @@ def table_counts(
     )
 
 
+def id_sum(table: DataFrame) -> list[Column]:
+    """A measure for :func:`table_counts`: the exact sum of the first column, as a control total between copies."""
+    total = F.sum(F.col(table.columns[0]).cast("decimal(28,0)"))
+    return [F.coalesce(total, F.lit(0)).cast("decimal(38,0)").alias("id_sum")]
+
+
 def latest_by(rows: DataFrame, key: str, version: str) -> DataFrame:
     """Each key's row with the greatest ``version``.
 

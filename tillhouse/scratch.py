@@ -1,11 +1,11 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
-import re
 import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +15,16 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _lock = threading.Lock()
 _own_folders: dict[str, OwnFolder] = {}
+_temporary_space: ContextVar["Workspace | None"] = ContextVar("temporary_space", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session in one process falls back on its disk."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine falls back on its disk."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -54,6 +55,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives later joins the
     table's real size in place of an estimate.
     """
+    if space := _temporary_space.get():
+        return space.store(rows, label)
     return _written(rows, scratch_location(rows.sparkSession, label))
 
 
@@ -68,6 +71,18 @@ class Workspace:
         return _written(rows, f"{self.folder.location}/{label}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, whatever was materialized inside it. For jobs that store their own results."""
+    space = Workspace(spark)
+    earlier = _temporary_space.set(space)
+    try:
+        yield
+    finally:
+        _temporary_space.reset(earlier)
+        space.folder.remove()
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """Room for a job of several large steps, so that it holds the disk of one step rather than of all.

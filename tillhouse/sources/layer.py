@@ -32,6 +32,11 @@ def check_prefix(prefix: str) -> None:
         raise ValueError(f"A prefix is a letter followed by letters, digits or underscores, not {prefix!r}.")
 
 
+def file_in_layer(uri: str) -> str:
+    """``<build>/<table>/<file>`` of a data file."""
+    return "/".join(uri.split("/")[-3:])
+
+
 class Build(Mapping[str, DataFrame]):
     """The tables of one build by name, and the ``notes`` that its job left."""
 
@@ -53,13 +58,17 @@ class Build(Mapping[str, DataFrame]):
             raise KeyError(f"{self.layer.folder.location} holds no table {name}")
         return self.read(name, self._tables[name]["paths"])
 
+    def paths(self, name: str) -> list[str]:
+        """Where a table lies in the layer: one folder, or after changes several folders and files, oldest first."""
+        return list(self._tables[name]["paths"]) if name in self else []
+
     def locations(self, name: str) -> list[str]:
-        """Where a table lies: one folder, or after merges and appends several folders and files."""
-        return [self.layer.folder / path for path in self._tables[name]["paths"]]
+        return [self.layer.folder / path for path in self.paths(name)]
 
-    def files(self, name: str) -> list[str]:
-        """A table's data files, relative to the layer."""
-        return sorted("/".join(uri.split("/")[-3:]) for uri in self[name].inputFiles())
+    def files(self, name: str, paths: Iterable[str] | None = None) -> list[str]:
+        """The data files of a table or of some of its paths, relative to the layer."""
+        rows = self[name] if paths is None else self.read(name, paths)
+        return sorted(map(file_in_layer, rows.inputFiles()))
 
     def read(self, name: str, paths: Iterable[str]) -> DataFrame:
         """The part of a table that lies in the given files."""
@@ -85,7 +94,7 @@ class Draft(Build):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which need not exist yet, and read all of it back."""
-        return self.revise(name, self._tables[name]["paths"] if name in self else [], rows)
+        return self.revise(name, self.paths(name), rows)
 
     def revise(self, name: str, kept_files: Iterable[str], rows: DataFrame, **options) -> DataFrame:
         """Make some of a table's earlier files plus ``rows`` its content, and read all of it back."""
@@ -96,7 +105,11 @@ class Draft(Build):
 
     def _commit(self) -> None:
         listing = json.dumps({"tables": self._tables, "notes": self.notes})
-        self.layer.folder.add_text(f"commits/{self.number:010d}.json", listing)
+        self.layer.folder.add_text(_commit_name(self.number), listing)
+
+
+def _commit_name(number: int) -> str:
+    return f"commits/{number:010d}.json"
 
 
 class Layer:
@@ -112,14 +125,19 @@ class Layer:
         location = scratch_location(spark, name) if location is None else location
         self.folder = Folder(spark, Folder(spark, location) / f"{prefix}{name}")
         self._own_folders: list[OwnFolder] = []
+        self._last_seen = 0
 
     def current(self) -> Build:
         """The latest committed build; it has no tables if there is none."""
-        latest = self.folder.last_name("commits/*.json")
-        if latest is None:
+        # The commits are listed once. After that only the next numbers are tried, however many a stream adds.
+        number = self._last_seen or int((self.folder.last_name("commits/*.json") or "0").removesuffix(".json"))
+        if not number:
             return Build(self, 0, {}, {})
-        listing = json.loads(self.folder.read_text(f"commits/{latest}"))
-        return Build(self, int(latest.removesuffix(".json")), listing["tables"], listing["notes"])
+        while self.folder.exists(_commit_name(number + 1)):
+            number += 1
+        self._last_seen = number
+        listing = json.loads(self.folder.read_text(_commit_name(number)))
+        return Build(self, number, listing["tables"], listing["notes"])
 
     def rebuild(self) -> AbstractContextManager[Draft]:
         """Open a draft that replaces all tables when its ``with`` block ends without an error."""
