@@ -4,17 +4,25 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.small_shop import PERSONAL, SMALL_SHOP, VARIANT
 from tests.support import assert_matches_sql, rows_of, write_export
 from tillhouse.plain_sql import statement
 from tillhouse.plans import star
-from tillhouse.plans.extraction import ConstraintError, extract, extract_sales_order, violations
+from tillhouse.plans.extraction import (
+    ConstraintError,
+    checked_tables,
+    extract,
+    extract_sales_order,
+    extract_sales_order_item,
+    violations,
+)
 from tillhouse.plans.refresh import RefreshStopped, Warehouse
 from tillhouse.plans.staging import run_staging, stg_products
 from tillhouse.quality.constraints import Violation
 from tillhouse.settings import ShopSettings
-from tillhouse.sources.shop import ParquetExport
+from tillhouse.sources.shop import FlatFiles, ParquetExport
 
 
 def warehouse_in(spark, folder: Path) -> Warehouse:
@@ -140,6 +148,38 @@ def test_an_export_that_lost_a_column_is_not_loaded_as_nulls(spark, refreshed, t
     pq.write_table(pq.read_table(orders).drop_columns("coupon_code"), orders)
     with pytest.raises(ValueError, match=r"lacks sales_order\.coupon_code\.$"):
         refreshed.refresh(export)
+    for job in (extract_sales_order, star.fact_orders):
+        with pytest.raises(ValueError, match=r"lacks sales_order\.coupon_code\.$"):
+            job(spark, export)
+
+
+def test_flat_files_are_read_under_their_own_names_and_must_be_complete(spark, small, tmp_path):
+    table, raw = "catalog_category_product", warehouse_in(spark, tmp_path).raw
+    links = ParquetExport(spark, small).live(table)
+    links.withColumnRenamed("link_id", "entity_id").write.parquet(f"{tmp_path}/members.parquet")
+    with pytest.raises(AnalysisException, match="link_id"):
+        extract(FlatFiles(spark, str(tmp_path), {table: "members"}), raw, "skip", [table])
+    assert not raw.current()
+    shop = FlatFiles(spark, str(tmp_path), {table: "members"}, {table: {"link_id": "entity_id"}})
+    assert rows_of(extract(shop, raw, "fail", [table])[table]) == rows_of(links)
+
+
+def test_a_single_load_is_validated_and_keeps_the_findings_of_others(spark, small, tmp_path):
+    target, raw = str(tmp_path / "copy"), warehouse_in(spark, tmp_path).raw
+    orphaned = small_shop_with(tmp_path, "sales_order", {"entity_id": 9, "customer_id": 77, "shipping_address_id": 1})
+    extract_sales_order_item(spark, small, target)
+    with pytest.raises(ConstraintError, match="customer_id orphan"):
+        extract_sales_order(spark, orphaned, target, "fail")
+    assert list(raw.current()) == ["sales_order_item"]
+    extract_sales_order(spark, orphaned, target)
+    assert {found.column for found in violations(raw.current())} == {"product_id", "customer_id", "shipping_address_id"}
+    extract_sales_order(spark, orphaned, target, "skip")
+    assert checked_tables(raw.current()) == {"sales_order_item"}
+
+
+def test_staging_never_writes_to_a_raw_layer_that_it_is_given(spark, refreshed, folder, small, tmp_path):
+    run_staging(spark, small, str(folder / "copy"), str(tmp_path))
+    assert (refreshed.raw.current().number, len(violations(refreshed.raw.current()))) == (1, 3)
 
 
 def test_an_unknown_violation_mode_is_refused(spark, refreshed, small):

@@ -45,7 +45,9 @@ def extract(
     """Replace all raw tables, or only the named ones, with fresh copies.
 
     The source is read once. Row constraints are counted while a table is copied, and keys are checked
-    on the copies before they become visible. The findings are logged and kept, see :func:`violations`.
+    on the copies before they become visible. References to a table that is not being copied are checked
+    against the source, if it has that table. The findings are logged and kept, see :func:`violations`. A
+    missing table or column fails the load in every mode.
 
     :param on_violation: ``fail`` raises :class:`ConstraintError` on an error and replaces nothing,
         ``warn`` keeps the offending rows, and ``skip`` does not validate.
@@ -53,8 +55,6 @@ def extract(
     if on_violation not in get_args(OnViolation):
         raise ValueError(f"on_violation must be one of {get_args(OnViolation)}, not {on_violation!r}.")
     names = list(RAW_TABLES if tables is None else tables)
-    if tables is None:
-        shop.require_declared_columns()
     with raw.rebuild() if tables is None else raw.amend() as draft:
         found = _copy(shop, draft, names) if on_violation == "skip" else _copy_and_validate(shop, draft, names)
         for violation in found:
@@ -63,7 +63,8 @@ def extract(
         if errors and on_violation == "fail":
             raise ConstraintError(errors)
         untouched = [violation for violation in violations(draft) if violation.table not in names]
-        draft.notes.update(run_id=run_id, violations=untouched + found)
+        checked = checked_tables(draft) - set(names) if on_violation == "skip" else checked_tables(draft) | set(names)
+        draft.notes.update(run_id=run_id, violations=untouched + found, checked=sorted(checked))
     return draft
 
 
@@ -72,6 +73,11 @@ def violations(raw: Build) -> list[Violation]:
     return [Violation(*entry) for entry in raw.notes.get("violations", [])]
 
 
+def checked_tables(raw: Build) -> set[str]:
+    """The tables that were validated. For any other, having no violations on record says nothing."""
+    return set(raw.notes.get("checked", []))
+
+
 def _copy(shop: Shop, draft: Draft, names: Sequence[str]) -> list[Violation]:
     side_by_side(shop.spark, lambda name: draft.write(name, shop.raw(name)), names)
     return []
@@ -79,7 +85,9 @@ def _copy(shop: Shop, draft: Draft, names: Sequence[str]) -> list[Violation]:
 
 def _copy_and_validate(shop: Shop, draft: Draft, names: Sequence[str]) -> list[Violation]:
     in_rows = side_by_side(shop.spark, lambda name: _copy_and_count(shop, draft, name), names)
-    in_keys = constraints.key_violations(ShopTables(shop.spark, dict(draft)), names, parents=list(draft))
+    parents = {field.parent for _, field in constraints.foreign_keys(names)} - set(names)
+    keyed = {name: draft[name] for name in names} | {name: shop.live(name) for name in parents if shop.has(name)}
+    in_keys = constraints.key_violations(ShopTables(shop.spark, keyed), names)
     return sorted(chain(in_keys, *in_rows.values()))
 
 
@@ -126,108 +134,171 @@ def copy_orders_from_database(
     return extract_sales_order(spark, DatabaseShop(spark, database, {"sales_order": table}), target)
 
 
-def _reload(spark: SparkSession, source: Source, target: str | None, *names: str) -> Build:
-    return extract(open_shop(spark, source), raw_layer(spark, target), "skip", names)
+def _reload(spark: SparkSession, source: Source, target: str | None, on_violation: OnViolation, *names: str) -> Build:
+    return extract(open_shop(spark, source), raw_layer(spark, target), on_violation, names)
 
 
-def reload_table(spark: SparkSession, source: Source, target: str | None, name: str) -> DataFrame:
-    """Replace one raw table, unvalidated and leaving the others alone, and read it back."""
-    return _reload(spark, source, target, name)[name]
+def reload_table(
+    spark: SparkSession, source: Source, target: str | None, name: str, on_violation: OnViolation = "warn"
+) -> DataFrame:
+    """Replace and validate one raw table, leaving the others and their findings alone, and read it back."""
+    return _reload(spark, source, target, on_violation, name)[name]
+
 
+def load_tables_with_constraints(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Load each raw table on its own, and tell which ones a strict load accepts and how many rows are at fault.
 
-def extract_customer_entity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    A table that is refused is loaded again in warn mode, so that in the end all rows are stored.
+    """
+    shop, raw, refused = open_shop(spark, source), raw_layer(spark, target), []
+    for name in RAW_TABLES:
+        try:
+            extract(shop, raw, "fail", [name])
+        except ConstraintError:
+            refused.append(name)
+    for name in refused:
+        extract(shop, raw, "warn", [name])
+    stored = raw.current()
+
+    def outcome(name: str) -> tuple:
+        offending = constraints.count_offending_rows(shop, name, violations(stored)).first()
+        return name, name not in refused, *offending, stored[name].count()
+
+    schema = "table_name string, accepted boolean, error_rows bigint, warning_rows bigint, row_count bigint"
+    return literal_table(spark, side_by_side(spark, outcome, RAW_TABLES).values(), schema)
+
+
+def extract_customer_entity(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the customers: id, group and times only."""
-    return reload_table(spark, source, target, "customer_entity")
+    return reload_table(spark, source, target, "customer_entity", on_violation)
 
 
-def extract_customer_group(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_customer_group(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the codes of the customer groups."""
-    return reload_table(spark, source, target, "customer_group")
+    return reload_table(spark, source, target, "customer_group", on_violation)
 
 
-def extract_customer_address_entity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_customer_address_entity(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the addresses that customers have saved, without the street."""
-    return reload_table(spark, source, target, "customer_address_entity")
+    return reload_table(spark, source, target, "customer_address_entity", on_violation)
 
 
-def extract_subaccount(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_subaccount(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the links from subaccounts to their masters."""
-    return reload_table(spark, source, target, "customer_subaccount")
+    return reload_table(spark, source, target, "customer_subaccount", on_violation)
 
 
-def extract_sales_order(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_sales_order(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the order headers, with quantities rounded to whole numbers and amounts to cents."""
-    return reload_table(spark, source, target, "sales_order")
+    return reload_table(spark, source, target, "sales_order", on_violation)
 
 
-def extract_sales_order_address(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_sales_order_address(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the billing and shipping addresses given at checkout, without the street."""
-    return reload_table(spark, source, target, "sales_order_address")
+    return reload_table(spark, source, target, "sales_order_address", on_violation)
 
 
-def extract_sales_order_item(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_sales_order_item(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the order lines, those of deleted products included."""
-    return reload_table(spark, source, target, "sales_order_item")
+    return reload_table(spark, source, target, "sales_order_item", on_violation)
 
 
-def extract_product_entity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_product_entity(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the products' SKUs and types."""
-    return reload_table(spark, source, target, "catalog_product_entity")
+    return reload_table(spark, source, target, "catalog_product_entity", on_violation)
 
 
-def extract_product_varchar(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_product_varchar(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the products' text values, each with its store."""
-    return reload_table(spark, source, target, "catalog_product_entity_varchar")
+    return reload_table(spark, source, target, "catalog_product_entity_varchar", on_violation)
 
 
-def extract_product_decimal(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_product_decimal(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the products' prices, costs and weights, rounded to two places."""
-    return reload_table(spark, source, target, "catalog_product_entity_decimal")
+    return reload_table(spark, source, target, "catalog_product_entity_decimal", on_violation)
 
 
-def extract_product_int(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_product_int(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the products' integer values, which are mostly dropdown choices."""
-    return reload_table(spark, source, target, "catalog_product_entity_int")
+    return reload_table(spark, source, target, "catalog_product_entity_int", on_violation)
 
 
-def extract_product_super_link(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_product_super_link(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the links from variants to their configurable products."""
-    return reload_table(spark, source, target, "catalog_product_super_link")
+    return reload_table(spark, source, target, "catalog_product_super_link", on_violation)
 
 
-def extract_category_entity(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_category_entity(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the category tree."""
-    return reload_table(spark, source, target, "catalog_category_entity")
+    return reload_table(spark, source, target, "catalog_category_entity", on_violation)
 
 
-def extract_category_varchar(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_category_varchar(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the categories' text values, their names among them."""
-    return reload_table(spark, source, target, "catalog_category_entity_varchar")
+    return reload_table(spark, source, target, "catalog_category_entity_varchar", on_violation)
 
 
-def extract_category_product(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_category_product(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the links that put products into categories."""
-    return reload_table(spark, source, target, "catalog_category_product")
+    return reload_table(spark, source, target, "catalog_category_product", on_violation)
 
 
-def extract_eav_attribute(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_eav_attribute(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the attribute definitions."""
-    return reload_table(spark, source, target, "eav_attribute")
+    return reload_table(spark, source, target, "eav_attribute", on_violation)
 
 
-def extract_eav_attribute_option(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_eav_attribute_option(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the options of the dropdown attributes."""
-    return reload_table(spark, source, target, "eav_attribute_option")
+    return reload_table(spark, source, target, "eav_attribute_option", on_violation)
 
 
-def extract_eav_attribute_option_value(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_eav_attribute_option_value(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the options' labels in every store."""
-    return reload_table(spark, source, target, "eav_attribute_option_value")
+    return reload_table(spark, source, target, "eav_attribute_option_value", on_violation)
 
 
-def extract_attribute_values(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def extract_attribute_values(
+    spark: SparkSession, source: Source, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload the four value tables together and list their stored rows, each type in its own column."""
-    raw = _reload(spark, source, target, *VALUE_TABLES)
+    raw = _reload(spark, source, target, on_violation, *VALUE_TABLES)
     types = {value_column(name): RAW_TABLES[name].fields[-1].type for name in VALUE_TABLES}
 
     def widened(name: str) -> DataFrame:
@@ -243,14 +314,16 @@ def extract_attribute_values(spark: SparkSession, source: Source, target: str |
     return listed.select("table_name", "value_id", "attribute_id", "store_id", "entity_id", *types)
 
 
-def extract_attribute_options(spark: SparkSession, source: Export, target: str | None = None) -> DataFrame:
+def extract_attribute_options(
+    spark: SparkSession, source: Export, target: str | None = None, on_violation: OnViolation = "warn"
+) -> DataFrame:
     """Reload attributes, options and labels together, and list each label beside its option and attribute.
 
     The listing follows the export's nesting, because option ids may be null or repeated and so cannot
     join the three stored tables back together.
     """
     export = open_export(spark, source)
-    _reload(spark, export, target, "eav_attribute", "eav_attribute_option", "eav_attribute_option_value")
+    _reload(spark, export, target, on_violation, "eav_attribute", "eav_attribute_option", "eav_attribute_option_value")
     return (
         export.read("eav_attribute")
         .withColumn("option", F.explode_outer(F.array_compact("options")))

@@ -5,15 +5,19 @@ Parquet enforces no constraint, so required columns, keys and value limits are c
 """
 
 from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import longer_than
-from tillhouse.operators.id_sets import count_repeats, without_parent
+from tillhouse.operators.id_sets import count_repeats, missing_ids, without_parent
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import count_by, project, stack
-from tillhouse.schema import ERROR, RAW_TABLES, Field, Table
+from tillhouse.schema import ERROR, RAW_TABLES, WARNING, Field, Table
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side, together
 from tillhouse.sources.shop import Shop, Source, open_shop
 
@@ -73,9 +77,9 @@ def _primary_keys(shop: Shop, tables: Iterable[str]) -> DataFrame:
     )
 
 
-def key_violations(shop: Shop, tables: Collection[str], parents: Collection[str]) -> list[Violation]:
-    """Count the repeated primary keys of ``tables``, and their ids that are missing from ``parents``."""
-    keys = [(table, field) for table, field in foreign_keys(tables) if field.parent in parents]
+def key_violations(shop: Shop, tables: Collection[str]) -> list[Violation]:
+    """Count the repeated primary keys of ``tables``, and their ids that a parent table in the shop lacks."""
+    keys = [(table, field) for table, field in foreign_keys(tables) if shop.has(field.parent)]
     severity = {(table.name, field.name): field.orphans for table, field in keys}
 
     def count_repeated() -> list[Violation]:
@@ -90,6 +94,32 @@ def key_violations(shop: Shop, tables: Collection[str], parents: Collection[str]
     return repeated + orphaned
 
 
+def count_offending_rows(shop: Shop, name: str, found: Collection[Violation]) -> DataFrame:
+    """A table's ``error_rows`` and ``warning_rows``; unlike in its violations, a row with several counts once.
+
+    Only the keys in which something was ``found`` are looked at again.
+    """
+    table, rows = RAW_TABLES[name], shop.live(name)
+    faults = [(rule.severity, rule.is_broken) for rule in required_rules(table) + limit_rules(table)]
+    parents = {field.name: field.parent for field in table.fields}
+    for _, column, rule, severity, _ in (one for one in found if one.table == name):
+        if rule == REPEATED_KEY:
+            bad_ids = count_by(shop.ids(name), column).where("row_count > 1").select(column)
+        elif rule == ORPHAN:
+            bad_ids = missing_ids(shop.live(name), column, shop.ids(parents[column]))
+        else:
+            continue
+        marked = materialize(bad_ids, "bad-ids").withColumn(f"bad_{column}", F.lit(True))
+        rows = lookup(rows, marked, column, spread_by=table.key, unique=True, keys_like=shop.live(name))
+        faults.append((severity, F.col(f"bad_{column}")))
+
+    def count(severity: str) -> Column:
+        is_broken = reduce(or_, (fault for level, fault in faults if level == severity), F.lit(False))
+        return F.count_if(is_broken).alias(f"{severity}_rows")
+
+    return rows.agg(count(ERROR), count(WARNING))
+
+
 def foreign_keys(tables: Iterable[str] = RAW_TABLES) -> list[tuple[Table, Field]]:
     return [(RAW_TABLES[name], field) for name in tables for field in RAW_TABLES[name].fields if field.parent]
 

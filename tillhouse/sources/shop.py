@@ -1,15 +1,16 @@
 """The shop's 18 tables, wherever they are read from."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tillhouse.files import Folder, parquet_columns
 from tillhouse.schema import RAW_TABLES, VALUE_TABLES
-from tillhouse.session import side_by_side
 from tillhouse.settings import ShopSettings
+from tillhouse.sources.layer import Build
 
 _TIMES = "created_at timestamp_ntz, updated_at timestamp_ntz"
 _ORDER = f"""
@@ -60,6 +61,15 @@ EXPORT_SCHEMAS = {
         >>
     """,
 }
+# The tables that the export holds inside another.
+_PACKED_INTO = {
+    "customer_address_entity": "customer_entity",
+    "eav_attribute_option": "eav_attribute",
+    "eav_attribute_option_value": "eav_attribute",
+    "catalog_product_super_link": "catalog_product_link",
+    "catalog_category_product": "catalog_product_link",
+    **dict.fromkeys(VALUE_TABLES, "catalog_entity_value"),
+}
 
 
 def value_column(value_table: str) -> str:
@@ -75,13 +85,20 @@ def typed_changes(log: DataFrame) -> DataFrame:
 class Shop(ABC):
     """A place that holds the shop's tables. Jobs ask it for tables by their raw name."""
 
+    # The number of the raw build that the tables come from, if they come from one.
+    raw_build = 0
+
     def __init__(self, spark: SparkSession, settings: ShopSettings | None = None):
         self.spark = spark
         self.settings = settings or ShopSettings()
 
     @abstractmethod
     def live(self, table: str) -> DataFrame:
-        """A table's allowed columns, with values exactly as this place holds them."""
+        """A table's allowed columns, with values exactly as this place holds them. Fails if one is absent."""
+
+    @abstractmethod
+    def has(self, table: str) -> bool:
+        """Whether this place holds a table at all."""
 
     def raw(self, table: str) -> DataFrame:
         """A table's allowed columns in their declared types."""
@@ -92,9 +109,6 @@ class Shop(ABC):
         key = RAW_TABLES[table].key
         return self.live(table).selectExpr(f"{key} as {name or key}")
 
-    def require_declared_columns(self) -> None:
-        """Fail if a declared column is absent. Most sources already fail when such a column is read."""
-
     def option_labels(self, attribute_id: int) -> DataFrame:
         """The rows of ``eav_attribute_option_value`` that label the options of one attribute."""
         options = self.live("eav_attribute_option").where(F.col("attribute_id") == attribute_id)
@@ -111,32 +125,33 @@ class ParquetExport(Shop):
     def __init__(self, spark: SparkSession, folder: str, settings: ShopSettings | None = None):
         super().__init__(spark, settings)
         self.folder = str(folder).rstrip("/")
+        self._found_complete: set[str] = set()
 
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """One of the export's own tables, under its declared schema."""
-        return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(self.location(name))
+        rows = self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(self.location(name))
+        # Parquet reads a declared column that the files lack as nulls, which would pass for data.
+        if name not in self._found_complete and (files := rows._jdf.inputFiles()):
+            declared = {path for field in rows.schema for path in _column_paths(field.dataType, field.name)}
+            if missing := sorted(declared - parquet_columns(self.spark, files[0])):
+                raise ValueError(f"The export in {self.folder} lacks {', '.join(f'{name}.{one}' for one in missing)}.")
+            self._found_complete.add(name)
+        return rows
 
     def live(self, table: str) -> DataFrame:
-        return self._unpacked(table).selectExpr(*RAW_TABLES[table].columns)
-
-    def require_declared_columns(self) -> None:
-        # Parquet reads a declared column that the files lack as nulls, which would pass for data.
-        def absent(name: str) -> set[str]:
-            held = self.spark.read.parquet(self.location(name)).schema
-            return set(_column_paths(self.read(name).schema, name)) - set(_column_paths(held, name))
+        return unpacked(self.read, table).selectExpr(*RAW_TABLES[table].columns)
 
-        tables = [name for name in EXPORT_SCHEMAS if name != "sales_order_change"]
-        if missing := sorted(set().union(*side_by_side(self.spark, absent, tables).values())):
-            raise ValueError(f"The export in {self.folder} lacks {', '.join(missing)}.")
+    def has(self, table: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{_PACKED_INTO.get(table, table)}.parquet")
 
     def store_values(self, value_table: str) -> DataFrame:
         """A raw value table with each value's ``store_id``, which the raw layer keeps only for names."""
         declared = RAW_TABLES[value_table]
         store = [] if "store_id" in declared.columns else ["store_id"]
-        return declared.conform(self._unpacked(value_table), *store)
+        return declared.conform(unpacked(self.read, value_table), *store)
 
     def order_changes(self) -> DataFrame:
         """The log of changes made to the orders after the export."""
@@ -144,23 +159,23 @@ class ParquetExport(Shop):
 
     def option_labels(self, attribute_id: int) -> DataFrame:
         # The nesting is exact even where two attributes use the same option id.
-        options = self._unpacked("eav_attribute_option").where(F.col("attribute_id") == attribute_id)
+        options = unpacked(self.read, "eav_attribute_option").where(F.col("attribute_id") == attribute_id)
         return _elements(options, "option_id", "labels")
 
-    def _unpacked(self, table: str) -> DataFrame:
-        if table == "customer_address_entity":
-            customers = self.read("customer_entity").withColumnRenamed("entity_id", "parent_id")
-            return _elements(customers, "parent_id", "addresses")
-        if table == "eav_attribute_option":
-            return _elements(self.read("eav_attribute"), "attribute_id", "options")
-        if table == "eav_attribute_option_value":
-            return _elements(self._unpacked("eav_attribute_option"), "option_id", "labels")
-        if table in VALUE_TABLES:
-            values = self.read("catalog_entity_value").where(F.col("source_table") == table)
-            return values.withColumnRenamed(value_column(table), "value")
-        if table in ("catalog_product_super_link", "catalog_category_product"):
-            return self.read("catalog_product_link").where(F.col("source_table") == table)
-        return self.read(table)
+
+def unpacked(read: Callable[[str], DataFrame], table: str) -> DataFrame:
+    """One of the 18 tables, flat, given a function that reads the export's own tables."""
+    packed = _PACKED_INTO.get(table, table)
+    if table == "customer_address_entity":
+        return _elements(read(packed).withColumnRenamed("entity_id", "parent_id"), "parent_id", "addresses")
+    if table == "eav_attribute_option":
+        return _elements(read(packed), "attribute_id", "options")
+    if table == "eav_attribute_option_value":
+        return _elements(unpacked(read, "eav_attribute_option"), "option_id", "labels")
+    if packed == table:
+        return read(table)
+    rows = read(packed).where(F.col("source_table") == table)
+    return rows.withColumnRenamed(value_column(table), "value") if table in VALUE_TABLES else rows
 
 
 def _column_paths(kind: DataType, path: str) -> Iterator[str]:
@@ -186,11 +201,58 @@ class ShopTables(Shop):
     ):
         super().__init__(spark, settings)
         self.tables = tables
+        self.raw_build = tables.number if isinstance(tables, Build) else 0
+
+    def has(self, table: str) -> bool:
+        return table in self.tables
 
     def live(self, table: str) -> DataFrame:
         return self.tables[table].selectExpr(*RAW_TABLES[table].columns)
 
 
+class LiveShop(Shop):
+    """The 18 tables as the running shop has them: flat, with personal details, and under the shop's own names.
+
+    :param table_names: the shop's names for those tables that it does not call by their raw name.
+    :param column_names: by raw table, the shop's names for those columns that it does not call by their raw name.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        table_names: Mapping[str, str] | None = None,
+        column_names: Mapping[str, Mapping[str, str]] | None = None,
+        settings: ShopSettings | None = None,
+    ):
+        super().__init__(spark, settings)
+        self.table_names, self.column_names = table_names or {}, column_names or {}
+
+    def own_name(self, table: str) -> str:
+        return self.table_names.get(table, table)
+
+    def live(self, table: str) -> DataFrame:
+        columns, renamed = RAW_TABLES[table].columns, self.column_names.get(table, {})
+        return self._read(self.own_name(table), [renamed.get(column, column) for column in columns]).toDF(*columns)
+
+    @abstractmethod
+    def _read(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """Only these columns of one of the shop's tables. The first is its key."""
+
+
+class FlatFiles(LiveShop):
+    """A folder with a ``<name>.parquet`` for each live table. The other arguments are those of :class:`LiveShop`."""
+
+    def __init__(self, spark: SparkSession, folder: str, *names, **options):
+        super().__init__(spark, *names, **options)
+        self.folder = Folder(spark, folder)
+
+    def has(self, table: str) -> bool:
+        return self.folder.exists(f"{self.own_name(table)}.parquet")
+
+    def _read(self, name: str, columns: Sequence[str]) -> DataFrame:
+        return self.spark.read.parquet(self.folder / f"{name}.parquet").select(*columns)
+
+
 Source = str | Shop
 Export = str | ParquetExport
 
