@@ -6,6 +6,7 @@ import pytest
 
 from tillhouse.jobs import jobs_in
 from tillhouse.plans import staging, star
+from tillhouse.plans.publication import publish_star
 from tillhouse.quality import catalogue, orders
 from tillhouse.reports import categories, customers, products, revenue
 
@@ -50,3 +51,21 @@ def test_a_category_is_cut_to_its_top_products_before_the_shuffle(spread_spark,
 def test_a_window_without_hot_groups_costs_one_shuffle_and_no_join(spark, small, plan_of):
     plan = plan_of(orders.double_submitted_orders(spark, small))
     assert (len(re.findall(r"\) Exchange", plan)), "Join" in plan) == (1, False)
+
+
+@pytest.mark.parametrize("job", [publish_star, star.fact_orders, star.fact_order_items], ids=lambda job: job.__name__)
+def test_no_step_of_a_job_samples_above_a_join(spread_spark, small, plan_of, monkeypatch, job):
+    sampled, frame = [], type(spread_spark.range(0))
+    sample = frame.sample
+    monkeypatch.setattr(frame, "sample", lambda rows, share, seed: sampled.append(rows) or sample(rows, share, seed))
+    job(spread_spark, small)
+    assert sampled and not any("Join" in plan_of(rows) for rows in sampled)
+
+
+def test_the_order_fact_shuffles_orders_twice(spread_spark, small, plan_of):
+    shuffled = re.findall(r"\) Exchange\n(.*)", plan_of(star.fact_orders(spread_spark, small)))
+    assert sum("grand_total" in columns for columns in shuffled) == 2
+
+
+def test_category_sales_does_not_multiply_its_rows_to_count_distinct_values(spread_spark, small, plan_of):
+    assert "Expand" not in plan_of(categories.category_sales(spread_spark, small))

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.tables import literal_table, table_counts
+from tillhouse.operators.tables import id_sum, literal_table, stack, table_counts
 from tillhouse.plans.extraction import OnViolation, extract, raw_layer
 from tillhouse.plans.staging import rebuild_staging, staging_layer
 from tillhouse.plans.star import STAR_TABLES, rebuild_star, star_layer
@@ -87,6 +87,13 @@ class Warehouse:
         return listing
 
 
+def refresh_with_control_totals(warehouse: Warehouse, source: Source) -> DataFrame:
+    """Refresh in warn mode, and give every stored table's row count and id sum, to compare two sources by."""
+    warehouse.refresh(source)
+    totals = {layer.name: table_counts(layer.current(), id_sum) for layer in warehouse.layers}
+    return stack(rows.select(F.lit(name).alias("layer"), "*") for name, rows in totals.items())
+
+
 def refresh_warehouse(
     spark: SparkSession,
     source: Source,

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions import flags
 from tillhouse.functions.text import equals_ignoring_case
 from tillhouse.operators.attributes import with_attributes
-from tillhouse.operators.joins import attach, lookup, within_range
+from tillhouse.operators.joins import attach, lookup, rows_of_keys
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.operators.tables import project, table_counts
 from tillhouse.plans.extraction import extract, raw_layer
 from tillhouse.schema import RAW_TABLES
+from tillhouse.scratch import materialize
 from tillhouse.session import side_by_side
 from tillhouse.sources.layer import Build, Layer
 from tillhouse.sources.shop import Shop, ShopTables, Source, open_shop
@@ -65,12 +66,27 @@ def stg_customer_address(spark: SparkSession, source: Source) -> DataFrame:
     return addresses.withColumnsRenamed({"entity_id": "source_address_id", "parent_id": "source_customer_id"})
 
 
-def enrich_orders(orders: DataFrame, customers: DataFrame, shipping: DataFrame) -> DataFrame:
-    """Turn raw orders into staged ones, given staged or keyed customers and the shipping addresses."""
-    orders = orders.withColumnsRenamed(
-        {"entity_id": "source_order_id", "customer_id": "source_customer_id", "status": "order_status"}
+def enrich_orders(
+    orders: DataFrame, customers: DataFrame, shipping: DataFrame, links: DataFrame | None = None
+) -> DataFrame:
+    """Turn raw orders into staged ones, given staged or keyed customers and the shipping addresses.
+
+    :param links: if the customers are not stored, the subaccount links; they show cheaply who has many rows.
+    """
+    buyers = project(customers, customer_id="source_customer_id", account_type="account_type")
+    return finish_orders(lookup(orders, buyers, "customer_id", spread_by="entity_id", matches_like=links), shipping)
+
+
+def finish_orders(bought: DataFrame, shipping: DataFrame, *carried: str) -> DataFrame:
+    """Stage raw orders that already have their buyer's ``account_type``. The ``carried`` columns come last."""
+    bought = bought.withColumnsRenamed(
+        {
+            "entity_id": "source_order_id",
+            "customer_id": "source_customer_id",
+            "account_type": "placed_by_account_type",
+            "status": "order_status",
+        }
     )
-    buyers = project(customers, source_customer_id="source_customer_id", placed_by_account_type="account_type")
     places = project(
         shipping,
         source_order_id="parent_id",
@@ -78,7 +94,6 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, shipping: DataFrame)
         shipping_city="city",
         shipping_postcode="postcode",
     )
-    bought = lookup(orders, buyers, "source_customer_id", spread_by="source_order_id")
     return attach(bought, places, "source_order_id").select(
         "source_order_id",
         "source_customer_id",
@@ -97,22 +112,22 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, shipping: DataFrame)
         "shipping_city",
         "shipping_postcode",
         flags.financials_check(F.col("subtotal"), F.col("grand_total")).alias("financials_check"),
+        *carried,
     )
 
 
-def enrich_some_orders(orders: DataFrame, customers: DataFrame, shipping: DataFrame) -> DataFrame:
-    """Like :func:`enrich_orders`, but a small batch picks out its addresses so that the rest stay unshuffled."""
-    order_ids = project(orders, parent_id="entity_id")
-    shipping = within_range(shipping, "parent_id", order_ids)
-    if fits_broadcast(order_ids) and not fits_broadcast(shipping):
-        shipping = shipping.join(order_ids, "parent_id", "left_semi")
-    return enrich_orders(orders, customers, shipping)
+def addresses_of(orders: DataFrame, shipping: DataFrame) -> DataFrame:
+    """The shipping addresses that a batch of raw orders needs, so that all the others stay unshuffled."""
+    if fits_broadcast(shipping):
+        return shipping
+    return materialize(rows_of_keys(shipping, "parent_id", orders.select("entity_id").distinct()), "addresses")
 
 
 def stg_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders with the buyer's present account type, the place of delivery and a verdict on the amounts."""
     shop = open_shop(spark, source)
-    return enrich_orders(shop.raw("sales_order"), stg_customers(spark, shop), shipping_addresses(shop))
+    links = shop.raw("customer_subaccount")
+    return enrich_orders(shop.raw("sales_order"), stg_customers(spark, shop), shipping_addresses(shop), links)
 
 
 def stg_order_items(spark: SparkSession, source: Source) -> DataFrame:
@@ -204,7 +219,7 @@ def rebuild_staging(raw: Shop, staging: Layer, run_id: str | None = None) -> Bui
                 draft.write("stg_orders", enrich_orders(raw.raw("sales_order"), stored, shipping_addresses(raw)))
 
         side_by_side(spark, store, [name for name in STAGING_TABLES if name != "stg_orders"])
-        draft.notes["run_id"] = run_id
+        draft.notes.update(run_id=run_id, raw_builds={"stg_orders": raw.raw_build})
     return draft
 
 
@@ -217,12 +232,11 @@ def run_staging(
 ) -> DataFrame:
     """Rebuild the staging layer from the stored raw layer, and count each table's rows and entities.
 
-    With a ``source`` the raw tables are first reloaded from it; with ``None`` they are only read.
+    A raw layer at ``raw_location`` is only ever read. If there is none, the ``source`` is first extracted, in
+    warn mode, to scratch space.
     """
-    raw, settings = raw_layer(spark, raw_location, prefix), None
-    if source is not None:
-        shop = open_shop(spark, source)
-        extract(shop, raw, "skip", RAW_INPUTS)
-        settings = shop.settings
-    staged = rebuild_staging(ShopTables(spark, raw.current(), settings), staging_layer(spark, target, prefix))
+    raw, shop = raw_layer(spark, raw_location, prefix).current(), None if source is None else open_shop(spark, source)
+    if shop is not None and not raw:
+        raw = extract(shop, raw_layer(spark, None), "warn", RAW_INPUTS)
+    staged = rebuild_staging(ShopTables(spark, raw, shop and shop.settings), staging_layer(spark, target, prefix))
     return table_counts(staged, lambda table: [F.count_distinct(table.columns[0]).alias("entity_count")])

@@ -5,18 +5,18 @@ together and are always replaced together. An id without a dimension row, such a
 product's, gets a null key.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import confirm_id
+from tillhouse.operators.joins import confirm_id, lookup
 from tillhouse.operators.keys import swap_id_for_key, with_parent_key
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.tables import table_counts
 from tillhouse.plans import staging
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary_tables
 from tillhouse.session import side_by_side, together
 from tillhouse.sources.layer import Build, Layer
 from tillhouse.sources.shop import Shop, Source, open_shop
@@ -106,9 +106,26 @@ _KEYED_TABLES = {
 STAR_TABLES = (*DIMENSIONS, *_KEYED_TABLES)
 
 
-def order_facts(orders: DataFrame, customers: DataFrame, shipping: DataFrame) -> DataFrame:
-    """The fact rows of any raw orders, given the keyed customers and the shipping addresses."""
-    return key_orders(staging.enrich_some_orders(orders, customers, shipping), customers)
+def buyer_summary(customers: DataFrame) -> DataFrame:
+    """Keyed customers reduced to one row each. A customer's keys are consecutive, so the two ends tell them all."""
+    return customers.groupBy(F.col(CUSTOMERS.natural_id).alias("customer_id")).agg(
+        F.any_value("account_type").alias("account_type"),
+        F.min(CUSTOMERS.key).alias("first_key"),
+        F.max(CUSTOMERS.key).alias("last_key"),
+    )
+
+
+def order_facts(orders: DataFrame, buyers: DataFrame, shipping: DataFrame) -> DataFrame:
+    """The fact rows of any raw orders, given the :func:`buyer_summary` and the shipping addresses.
+
+    Staging repeats an order for each row of its customer, and keying does so again. Here customers are joined
+    once, and the rows are only repeated after the last shuffle.
+    """
+    bought = lookup(orders, buyers, "customer_id", spread_by="entity_id", unique=True)
+    staged = staging.finish_orders(bought, shipping, "first_key", "last_key")
+    each_key = F.explode_outer(F.sequence("first_key", "last_key"))
+    columns = [CUSTOMERS.key if name == CUSTOMERS.natural_id else name for name in staged.columns[:-2]]
+    return staged.withColumn("staged_as", each_key).withColumn(CUSTOMERS.key, each_key).select(*columns)
 
 
 def line_facts(shop: Shop, products: DataFrame) -> DataFrame:
@@ -140,7 +157,8 @@ def dim_categories(spark: SparkSession, source: Source) -> DataFrame:
 def fact_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The order fact, guest orders and orders with invalid amounts included."""
     shop = open_shop(spark, source)
-    return order_facts(shop.raw("sales_order"), keyed_buyers(spark, shop), staging.shipping_addresses(shop))
+    buyers = buyer_summary(keyed_buyers(spark, shop))
+    return order_facts(shop.raw("sales_order"), buyers, staging.shipping_addresses(shop))
 
 
 def fact_order_items(spark: SparkSession, source: Source) -> DataFrame:
@@ -162,41 +180,31 @@ def star_layer(spark: SparkSession, location: str | None, prefix: str = "") -> L
     return Layer(spark, location, "star", prefix)
 
 
-def _star_tables(
-    spark: SparkSession,
-    staged: Mapping[str, DataFrame],
-    store: Callable[[str, DataFrame], DataFrame],
-    after_dimensions: Callable[[], None] = lambda: None,
-) -> dict[str, DataFrame]:
-    def dimension(name: str) -> DataFrame:
-        return store(name, DIMENSIONS[name].build(staged[DIMENSIONS[name].staged]))
-
-    def keyed(name: str) -> DataFrame:
-        build, *inputs = _KEYED_TABLES[name]
-        return store(name, build(*((dimensions if table in DIMENSIONS else staged)[table] for table in inputs)))
+def rebuild_star(
+    staged: Build, star: Layer, run_id: str | None = None, after_dimensions: Callable[[], None] = lambda: None
+) -> Build:
+    """Replace the six reporting tables together. Facts take their keys from the dimensions just stored."""
+    with temporary_tables(star.spark), star.rebuild() as draft:
 
-    dimensions = side_by_side(spark, dimension, DIMENSIONS)
-    after_dimensions()
-    return dimensions | side_by_side(spark, keyed, _KEYED_TABLES)
+        def dimension(name: str) -> DataFrame:
+            return draft.write(name, DIMENSIONS[name].build(staged[DIMENSIONS[name].staged]))
 
+        def keyed(name: str) -> None:
+            build, *inputs = _KEYED_TABLES[name]
+            draft.write(name, build(*((dimensions if table in DIMENSIONS else staged)[table] for table in inputs)))
 
-def star_from_source(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The six reporting tables with one shared set of keys, computed without storing any layer."""
-    staged = side_by_side(spark, lambda name: staging.STAGING_TABLES[name](spark, source), staging.STAGING_TABLES)
-    return _star_tables(spark, staged, lambda name, rows: rows)
+        dimensions = side_by_side(star.spark, dimension, DIMENSIONS)
+        after_dimensions()
+        side_by_side(star.spark, keyed, _KEYED_TABLES)
+        raw_build = staged.notes.get("raw_builds", {}).get("stg_orders", 0)
+        draft.notes.update(run_id=run_id, raw_builds={"fact_orders": raw_build, "fact_order_items": raw_build})
+    return draft
 
 
-def rebuild_star(
-    staged: Mapping[str, DataFrame],
-    star: Layer,
-    run_id: str | None = None,
-    after_dimensions: Callable[[], None] = lambda: None,
-) -> Build:
-    """Replace the six reporting tables together. Facts take their keys from the dimensions just stored."""
-    with star.rebuild() as draft:
-        _star_tables(star.spark, staged, draft.write, after_dimensions)
-        draft.notes["run_id"] = run_id
-    return draft
+def star_from_source(spark: SparkSession, source: Source, location: str | None = None) -> Build:
+    """Store a source's staging tables and its star, by default in scratch space, without a raw copy."""
+    staged = staging.rebuild_staging(open_shop(spark, source), staging.staging_layer(spark, location))
+    return rebuild_star(staged, star_layer(spark, location))
 
 
 def run_star(
