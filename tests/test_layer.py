@@ -5,7 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import rows_of
-from tillhouse.scratch import materialize, shared_folder
+from tillhouse.plans.retention import purge
+from tillhouse.scratch import materialize, shared_folder, temporary_tables, workspace
+from tillhouse.session import together
 from tillhouse.sources.layer import JOURNAL, Layer
 
 
@@ -96,6 +98,25 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in table.inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    def is_stored(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    with workspace(spark) as space:
+        stored, result = space.store(spark.range(2), "step"), materialize(spark.range(2), "result")
+    with temporary_tables(spark):
+        (in_thread,) = together(spark, lambda: materialize(spark.range(2), "step"))
+    assert list(map(is_stored, [stored, result, in_thread])) == [False, True, False]
+
+
+def test_a_purge_removes_the_draft_of_a_stopped_job_and_keeps_files_in_use(spark, layer, location):
+    with Layer(spark, str(location), "test").amend() as draft:
+        draft.write("first", spark.range(1))
+    spark.range(9).write.parquet(f"{layer.folder.fresh('build').location}/first")
+    assert purge(layer) == layer.superseded() == []
+    assert (ids(layer, "first"), ids(layer, "second")) == ([0], [0, 1, 2])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077"])
 def test_a_cluster_without_a_checkpoint_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
