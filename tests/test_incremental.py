@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -6,13 +7,15 @@ from tests.small_shop import SMALL_SHOP
 from tests.support import assert_matches_sql, records, rows_of, stored, write_export
 from tillhouse.incremental import upsert
 from tillhouse.incremental.customers import merge_customers, merge_stable_customers, stable_layer
-from tillhouse.incremental.orders import merge_into_warehouse, merge_order_changes
+from tillhouse.incremental.orders import merge_into_warehouse, merge_order_changes, merge_raw_orders, order_journal
 from tillhouse.incremental.statements import after_order_changes
 from tillhouse.plain_sql import statement
-from tillhouse.plans.extraction import extract_sales_order
+from tillhouse.plans.extraction import extract, extract_sales_order, raw_layer
 from tillhouse.plans.refresh import Warehouse
+from tillhouse.plans.staging import rebuild_staging
+from tillhouse.plans.star import rebuild_star
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.shop import ParquetExport
+from tillhouse.sources.shop import ParquetExport, ShopTables
 
 
 def test_merged_layers_equal_a_refresh_from_the_changed_orders(spark, awkward, tmp_path):
@@ -43,6 +46,22 @@ def test_a_late_change_does_not_revive_a_deleted_order_until_the_table_is_reload
     assert merge("after_reload", (4, "update", 100, "old"))[100] == "old"
 
 
+def test_layers_agree_across_rebuilds_and_a_merge_that_stopped_half_way(spread_spark, tmp_path):
+    newer = [(10, "delete", 100, None), (11, "update", 101, "complete"), (7, "delete", 102, None)]
+    log = records("change_id operation entity_id status", *newer, (4, "update", 100, "old"), (5, "update", 101, "old"))
+    export = write_export(tmp_path / "export", **SMALL_SHOP, sales_order_change=log)
+    warehouse, changes = Warehouse(spread_spark), ParquetExport(spread_spark, export).order_changes()
+    warehouse.refresh(export, "skip")
+    merge_into_warehouse(warehouse, changes.where("change_id >= 10"))
+    rebuild_staging(ShopTables(spread_spark, warehouse.raw.current()), warehouse.staging)
+    merge_raw_orders(warehouse.raw, changes.where("change_id = 7"))
+    rebuild_star(warehouse.staging.current(), warehouse.star)
+    merge_into_warehouse(warehouse, changes.where("change_id < 7"))
+    tables = {**warehouse.staging.current(), **warehouse.star.current()}
+    for name in ("stg_orders", "fact_orders", "fact_order_items"):
+        assert_matches_sql(tables[name], after_order_changes(statement(name)), export)
+
+
 @pytest.fixture
 def layer(spark, tmp_path) -> Layer:
     return Layer(spark, str(tmp_path), "test")
@@ -64,6 +83,40 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, layer):
     assert rows_of(layer.current()["numbers"]) == Counter((row, row if row < 399 else -1) for row in range(402))
 
 
+def test_an_old_and_a_new_key_leave_the_files_between_them_unread(spread_spark, tmp_path):
+    layer = Layer(spread_spark, str(tmp_path), "test")
+    with layer.rebuild() as draft:
+        draft.write("numbers", spread_spark.range(4000, numPartitions=4).selectExpr("id", "id as value"))
+    # The data pages of the two middle files are corrupted on purpose, so that reading them would fail.
+    for file in layer.current().files("numbers")[1:3]:
+        path = Path(layer.folder / file)
+        path.with_name(f".{path.name}.crc").unlink()
+        path.write_bytes(b"PAR1" + b"\xff" * 996 + path.read_bytes()[1000:])
+    assert replace(layer, 3, 3999) == 2
+
+
+@pytest.mark.parametrize("appends", [True, False], ids=["appended", "merged"])
+def test_many_small_changes_leave_few_paths(spark, layer, appends):
+    for number in range(20):
+        row = spark.range(number, number + 1, numPartitions=1)
+        with layer.amend() as draft:
+            if appends:
+                upsert.append_rows(draft, "numbers", row)
+            else:
+                upsert.replace_rows(draft, "numbers", "id", row, row)
+        assert len(draft.paths("numbers")) <= upsert.SMALL_CHANGES
+    assert rows_of(layer.current()["numbers"]) == Counter(zip(range(20)))
+
+
+def test_the_journal_keeps_one_row_for_each_order(spark, awkward):
+    export, raw = ParquetExport(spark, awkward), raw_layer(spark, None)
+    extract(export, raw, "skip", ["sales_order"])
+    for up_to in (100, 200, 10**18):
+        merge_raw_orders(raw, export.order_changes().where(f"change_id < {up_to}"))
+    changed = export.order_changes().select("entity_id").distinct()
+    assert rows_of(order_journal(raw.current()), "entity_id") == rows_of(changed)
+
+
 def test_a_scattered_table_is_stored_back_in_key_ranges(spread_spark, tmp_path):
     layer, files = Layer(spread_spark, str(tmp_path), "test"), upsert.MANY_FILES + 1
     with layer.rebuild() as draft:

@@ -1,32 +1,45 @@
 """Applying the order change log to stored tables.
 
-A log row holds the whole order after a change, and of an order's rows the greatest ``change_id``
-decides. Each merged table has a journal of the changes applied to it, so a log may repeat rows, overlap
-an earlier log or bring an old change late without undoing a newer one.
+A log row holds the whole order after a change, and of an order's rows the greatest ``change_id`` decides.
+That decision is made in one place, the raw layer, whose journal has a row for each order that was ever changed.
+So a load may repeat rows, overlap an earlier one or bring an old change late without undoing a newer one.
+
+Staged orders and facts never see the log. Each notes which raw build it reflects, and catches up by deriving
+anew the orders that the journal has changed since. A rebuild in between, or a stop between two layers,
+therefore cannot make the layers disagree.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.upsert import replace_rows
-from tillhouse.operators.joins import keep_existing
-from tillhouse.operators.tables import latest_by, project
+from tillhouse.incremental.upsert import compact, replace_rows
+from tillhouse.operators.joins import rows_of_keys
+from tillhouse.operators.tables import latest_by, literal_table
 from tillhouse.plans import staging, star
 from tillhouse.plans.extraction import extract, raw_layer
 from tillhouse.plans.refresh import Warehouse
 from tillhouse.schema import RAW_TABLES
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary_tables
+from tillhouse.session import together
 from tillhouse.settings import ShopSettings
-from tillhouse.sources.layer import JOURNAL, Draft, Layer
-from tillhouse.sources.shop import Export, Shop, ShopTables, open_export
+from tillhouse.sources.layer import JOURNAL, Build, Draft, Layer
+from tillhouse.sources.shop import Export, ParquetExport, Shop, ShopTables, open_export
 
 # The operations of the change log.
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-# Maps the ids of changed orders and their surviving raw rows to the keys to remove and the rows to add.
-Replacements = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+ORDERS = "sales_order"
+# The tables that merges change, each with the key by which its rows are replaced.
+MERGE_KEYS = {
+    ORDERS: "entity_id",
+    "stg_orders": "source_order_id",
+    "fact_orders": "source_order_id",
+    "fact_order_items": "source_order_item_id",
+}
+_JOURNAL_SCHEMA = "entity_id bigint, last_change_id bigint, loads_applied int, raw_build bigint"
 
 
 def is_deletion() -> Column:
@@ -35,114 +48,169 @@ def is_deletion() -> Column:
 
 def surviving_orders(changes: DataFrame) -> DataFrame:
     """The raw orders that deciding changes leave in existence."""
-    return changes.where(~is_deletion()).select(*RAW_TABLES["sales_order"].columns)
+    return changes.where(~is_deletion()).select(*RAW_TABLES[ORDERS].columns)
+
+
+def order_journal(raw: Build) -> DataFrame:
+    """Per changed or deleted order: its deciding change, how many loads raised it, and the build that last did."""
+    name = ORDERS + JOURNAL
+    return raw[name] if name in raw else literal_table(raw.layer.spark, [], _JOURNAL_SCHEMA)
 
 
-def _merge(draft: Draft, table: str, key: str, changes: DataFrame, replacements: Replacements) -> None:
-    """Apply those of the changes that are new to ``table``."""
-    news, journal = latest_by(changes, "entity_id", "change_id"), table + JOURNAL
-    if journal in draft:
-        is_applied = F.expr("applied_order = entity_id and applied_change >= change_id")
-        news = news.join(draft[journal], is_applied, "left_anti")
-    news = materialize(news, "changes")
-    if not news.isEmpty():
-        replace_rows(draft, table, key, *replacements(news.select("entity_id"), surviving_orders(news)))
-        draft.append(journal, project(news, applied_order="entity_id", applied_change="change_id"))
+def merge_raw_orders(raw: Layer, changes: DataFrame) -> Build:
+    """Insert, update and delete raw orders by one load of changes. A load with nothing new stores nothing."""
+    with temporary_tables(raw.spark):
+        journal = order_journal(raw.current())
+        latest = materialize(latest_by(changes, "entity_id", "change_id"), "changes")
+        known = rows_of_keys(journal, "entity_id", latest.select("entity_id"))
+        news = latest.join(known, "entity_id", "left").where("last_change_id is null or change_id > last_change_id")
+        news = materialize(news, "news")
+        if news.isEmpty():
+            return raw.current()
+        with raw.amend() as draft:
+            ids, build = news.select("entity_id"), F.lit(draft.number).cast("long")
+            loads = F.coalesce("loads_applied", F.lit(0)) + 1
+            entries = news.select("entity_id", "change_id", loads, build).toDF(*journal.columns)
+            together(
+                raw.spark,
+                lambda: replace_rows(draft, ORDERS, "entity_id", ids, surviving_orders(news)),
+                lambda: replace_rows(draft, ORDERS + JOURNAL, "entity_id", ids, entries),
+            )
+    return draft
 
 
-def merge_raw_orders(raw: Draft, changes: DataFrame) -> None:
-    """Insert, update and delete rows of the raw ``sales_order``."""
-    _merge(raw, "sales_order", "entity_id", changes, lambda ids, orders: (ids, orders))
+def orders_with_last_change(raw: Build) -> DataFrame:
+    """The stored orders, each with its ``last_change_id`` and the number of loads that changed it."""
+    journal = order_journal(raw).drop("raw_build")
+    return raw[ORDERS].join(journal, "entity_id", "left").fillna({"loads_applied": 0})
 
 
-def merge_staged_orders(staged: Draft, changes: DataFrame, shop: Shop) -> None:
-    """Replace the rows of changed orders in ``stg_orders``."""
+class _Changed(NamedTuple):
+    """The ``ids`` of changed orders; and of those that survive, the raw ``orders`` and ``shipping`` addresses."""
 
-    def replacements(ids: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return ids, staging.enrich_some_orders(orders, staged["stg_customers"], staging.shipping_addresses(shop))
+    ids: DataFrame
+    orders: DataFrame
+    shipping: DataFrame
 
-    _merge(staged, "stg_orders", "source_order_id", changes, replacements)
+    def buyers_in(self, customers: DataFrame) -> DataFrame:
+        wanted = self.orders.select("customer_id").distinct()
+        return materialize(rows_of_keys(customers, "source_customer_id", wanted), "buyers")
 
 
-def merge_order_facts(facts: Draft, changes: DataFrame, shop: Shop) -> None:
-    """Replace the rows of changed orders in ``fact_orders``, with the keys of the stored ``dim_customers``."""
+def _staged_orders(draft: Draft, changed: _Changed, shop: Shop) -> tuple[DataFrame, DataFrame]:
+    customers = changed.buyers_in(draft["stg_customers"])
+    return changed.ids, staging.enrich_orders(changed.orders, customers, changed.shipping)
 
-    def replacements(ids: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return ids, star.order_facts(orders, facts["dim_customers"], staging.shipping_addresses(shop))
 
-    _merge(facts, "fact_orders", "source_order_id", changes, replacements)
+def _order_facts(draft: Draft, changed: _Changed, shop: Shop) -> tuple[DataFrame, DataFrame]:
+    buyers = star.buyer_summary(changed.buyers_in(draft["dim_customers"]))
+    return changed.ids, star.order_facts(changed.orders, buyers, changed.shipping)
 
 
-def merge_line_facts(facts: Draft, changes: DataFrame, shop: Shop) -> None:
-    """Replace the lines of changed orders in ``fact_order_items``: they can gain or lose their order."""
-    line_id = "source_order_item_id"
+def _line_facts(draft: Draft, changed: _Changed, shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """Lines are replaced by their own id, because those of a missing order do not show the order's."""
+    lines = rows_of_keys(staging.stg_order_items(shop.spark, shop), "source_order_id", changed.ids)
+    lines = materialize(lines, "changed-lines")
+    staged = staging.enrich_orders(changed.orders, changed.buyers_in(draft["dim_customers"]), changed.shipping)
+    order_ids = materialize(staged.select("source_order_id"), "order-ids")
+    return lines.select("source_order_item_id"), star.key_order_items(lines, draft["dim_products"], order_ids)
 
-    def replacements(ids: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-        lines = keep_existing(staging.stg_order_items(shop.spark, shop), ids, "source_order_id", spread_by=line_id)
-        lines = materialize(lines, "changed-lines")
-        staged = staging.enrich_some_orders(orders, facts["dim_customers"], staging.shipping_addresses(shop))
-        return lines.select(line_id), star.key_order_items(lines, facts["dim_products"], staged)
 
-    _merge(facts, "fact_order_items", line_id, changes, replacements)
+# For each table that follows the raw orders: the keys to remove and the rows to add.
+_REPLACEMENTS = {"stg_orders": _staged_orders, "fact_orders": _order_facts, "fact_order_items": _line_facts}
+
+
+def catch_up(layer: Layer, tables: Sequence[str], raw: Build, shop: Shop) -> None:
+    """Bring some tables of a layer, in one step, to the orders of a raw build. No dimension key changes.
+
+    :param shop: where the addresses and lines are, which the change log does not cover.
+    """
+    reflected = layer.current().notes.get("raw_builds", {})
+    since = min(reflected.get(table, 0) for table in tables)
+    if since >= raw.number:
+        return
+    with temporary_tables(layer.spark), layer.amend() as draft:
+        ids = materialize(order_journal(raw).where(F.col("raw_build") > since).select("entity_id"), "changed-ids")
+        orders = materialize(rows_of_keys(raw[ORDERS], "entity_id", ids), "changed-orders")
+        changed = _Changed(ids, orders, staging.addresses_of(orders, staging.shipping_addresses(shop)))
+        for table in tables:
+            replace_rows(draft, table, MERGE_KEYS[table], *_REPLACEMENTS[table](draft, changed, shop))
+        draft.notes["raw_builds"] = reflected | dict.fromkeys(tables, raw.number)
 
 
 def merge_into_warehouse(warehouse: Warehouse, changes: DataFrame, settings: ShopSettings | None = None) -> None:
     """Bring all three layers to where a full refresh from the changed orders would, keeping all keys.
 
-    Each layer changes in one step, and a merge that stopped between two layers can be started again.
+    Each layer changes in one step. If a merge stops between two layers, the next merge, of any load, finishes it.
     """
-    shop = ShopTables(warehouse.spark, warehouse.raw.current(), settings)
-    with warehouse.raw.amend() as raw:
-        merge_raw_orders(raw, changes)
-    with warehouse.staging.amend() as staged:
-        merge_staged_orders(staged, changes, shop)
-    with warehouse.star.amend() as facts:
-        merge_order_facts(facts, changes, shop)
-        merge_line_facts(facts, changes, shop)
+    raw = merge_raw_orders(warehouse.raw, changes)
+    shop = ShopTables(warehouse.spark, raw, settings)
+    catch_up(warehouse.staging, ["stg_orders"], raw, shop)
+    catch_up(warehouse.star, ["fact_orders", "fact_order_items"], raw, shop)
+
+
+def prepare_for_merges(*layers: Layer) -> None:
+    """Store the tables that merges change in the order of their keys, so that even the first merge is cheap."""
+    for layer in layers:
+        for table in MERGE_KEYS.keys() & layer.current().keys():
+            compact(layer, table, MERGE_KEYS[table])
+
+
+def _merge_log(export: ParquetExport, raw: Layer) -> Build:
+    if ORDERS not in raw.current():
+        extract(export, raw, "skip", [ORDERS])
+    return merge_raw_orders(raw, export.order_changes())
 
 
 def merge_order_changes(spark: SparkSession, source: Export, target: str | None = None, prefix: str = "") -> DataFrame:
     """Merge an export's change log into the raw orders at ``target``, first extracting them if absent."""
-    export, raw = open_export(spark, source), raw_layer(spark, target, prefix)
-    if "sales_order" not in raw.current():
-        extract(export, raw, "skip", ["sales_order"])
-    with raw.amend() as draft:
-        merge_raw_orders(draft, export.order_changes())
-    return raw.current()["sales_order"]
-
-
-def _store_if_absent(layer: Layer, **tables: Callable[[Draft], DataFrame]) -> None:
-    with layer.amend() as draft:
-        for name, build in tables.items():
-            if name not in draft:
-                draft.write(name, build(draft))
-
-
-def merge_fact_orders(spark: SparkSession, source: Export, target: str | None = None, prefix: str = "") -> DataFrame:
-    """Merge an export's change log into the order fact at ``target``, first building the fact if absent."""
-    export, facts = open_export(spark, source), star.star_layer(spark, target, prefix)
-    orders, shipping = export.raw("sales_order"), staging.shipping_addresses(export)
-    _store_if_absent(
-        facts,
+    return _merge_log(open_export(spark, source), raw_layer(spark, target, prefix))[ORDERS]
+
+
+def _merge_fact(
+    export: ParquetExport, raw: Layer, facts: Layer, fact: str, **tables: Callable[[Draft], DataFrame]
+) -> DataFrame:
+    """Store those of the ``tables`` that are absent, merge the log into the raw orders, and let the fact follow."""
+    if fact not in facts.current():
+        with facts.amend() as draft:
+            for name, build in tables.items():
+                if name not in draft:
+                    draft.write(name, build(draft))
+        compact(facts, fact, MERGE_KEYS[fact])
+    catch_up(facts, [fact], _merge_log(export, raw), export)
+    return facts.current()[fact]
+
+
+def merge_fact_orders(
+    spark: SparkSession, source: Export, target: str | None = None, prefix: str = "", raw_location: str | None = None
+) -> DataFrame:
+    """Merge an export's change log into the order fact at ``target``, first building the fact if absent.
+
+    The raw orders and their journal are kept at ``raw_location``, by default beside the fact.
+    """
+    export = open_export(spark, source)
+    orders, shipping = export.raw(ORDERS), staging.shipping_addresses(export)
+    return _merge_fact(
+        export,
+        raw_layer(spark, raw_location or target, prefix),
+        star.star_layer(spark, target, prefix),
+        "fact_orders",
         dim_customers=lambda draft: star.dim_customers(spark, export),
-        fact_orders=lambda draft: star.order_facts(orders, draft["dim_customers"], shipping),
+        fact_orders=lambda draft: star.order_facts(orders, star.buyer_summary(draft["dim_customers"]), shipping),
     )
-    with facts.amend() as draft:
-        merge_order_facts(draft, export.order_changes(), export)
-    return facts.current()["fact_orders"]
 
 
 def merge_fact_order_items(
-    spark: SparkSession, source: Export, target: str | None = None, prefix: str = ""
+    spark: SparkSession, source: Export, target: str | None = None, prefix: str = "", raw_location: str | None = None
 ) -> DataFrame:
-    """Merge an export's change log into the line fact at ``target``, first building the fact if absent."""
-    export, facts = open_export(spark, source), star.star_layer(spark, target, prefix)
-    _store_if_absent(
-        facts,
+    """Like :func:`merge_fact_orders` for the line fact: lines can gain or lose their order, or repeat with it."""
+    export = open_export(spark, source)
+    return _merge_fact(
+        export,
+        raw_layer(spark, raw_location or target, prefix),
+        star.star_layer(spark, target, prefix),
+        "fact_order_items",
         dim_customers=lambda draft: star.dim_customers(spark, export),
         dim_products=lambda draft: star.dim_products(spark, export),
         fact_order_items=lambda draft: star.line_facts(export, draft["dim_products"]),
     )
-    with facts.amend() as draft:
-        merge_line_facts(draft, export.order_changes(), export)
-    return facts.current()["fact_order_items"]

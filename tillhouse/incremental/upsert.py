@@ -1,14 +1,36 @@
 """Changing some rows of a stored table at the cost of the files that hold them."""
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import lookup, within_range
+from tillhouse.operators.joins import lookup, rows_of_keys
 from tillhouse.operators.ordering import in_ranges
-from tillhouse.sources.layer import Draft, Layer
+from tillhouse.operators.skew import stored_bytes
+from tillhouse.sources.layer import Draft, Layer, file_in_layer
 
 MANY_FILES = 64
+# Once this many changes in a row have each left less than this many bytes, the next one gathers them up.
+SMALL_CHANGES = 8
+SMALL_CHANGE_BYTES = 64 << 20
+
+
+def _split_off_small_changes(draft: Draft, name: str) -> tuple[list[str], list[str]]:
+    """A table's paths as those to leave alone and those that are due to be gathered."""
+    paths = draft.paths(name)
+    changes = [list(same) for _, same in groupby(paths, lambda path: path.split("/")[0])][-SMALL_CHANGES:]
+    sizes = (stored_bytes(draft.read(name, change)) for change in reversed(changes))
+    if len(changes) < SMALL_CHANGES or any(size >= SMALL_CHANGE_BYTES for size in sizes):
+        return paths, []
+    due = sum(map(len, changes))
+    return paths[:-due], paths[-due:]
+
+
+def append_rows(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a table, which need not exist yet. Its paths grow with its size, not with the number of appends."""
+    kept, due = _split_off_small_changes(draft, name)
+    return draft.revise(name, kept, draft.read(name, due).unionByName(rows).hint("rebalance") if due else rows)
 
 
 def rewrite_files(
@@ -19,20 +41,21 @@ def rewrite_files(
     Other files are kept as they are. When the keys turn out to be scattered over many files, the rows are
     stored back in ranges of the key, so that later changes, which mostly concern recent ids, touch few.
     """
-    keys = keys.toDF(key)
-    located = within_range(draft[name].select(key, "_metadata.file_name"), key, keys)
-    hits = lookup(located, keys, key, "left_semi", unique=True)
-    # One row per touched file: no more than the listing that Spark keeps for any scan of the table.
-    touched_names = {hit.file_name for hit in hits.select("file_name").distinct().collect()}
-    touched, untouched = [], []
-    for file in draft.files(name):
-        (touched if file.rpartition("/")[2] in touched_names else untouched).append(file)
-    rows = rewrite(draft.read(name, touched))
-    return draft.revise(name, untouched, in_ranges(rows, [key]) if len(touched) > MANY_FILES else rows)
+    hits = rows_of_keys(draft[name].select(key, "_metadata.file_path"), key, keys)
+    touched = {file_in_layer(hit.file_path) for hit in hits.select("file_path").distinct().collect()}
+    opened = touched | {file.rpartition("/")[0] for file in touched}
+    paths, due = _split_off_small_changes(draft, name)
+    kept = []
+    for path in paths:
+        kept += sorted(set(draft.files(name, [path])) - touched) if path in opened else [path]
+    rows = rewrite(draft.read(name, sorted(touched.union(draft.files(name, due)))))
+    return draft.revise(name, kept, in_key_order(rows, key) if due or len(touched) > MANY_FILES else rows)
 
 
 def replace_rows(draft: Draft, name: str, key: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """Remove all rows of the distinct ``keys`` from a stored table and add ``rows``."""
+    """Remove all rows of the distinct ``keys`` from a table, which need not exist yet, and add ``rows``."""
+    if name not in draft:
+        return draft.append(name, rows)
 
     def replaced(earlier: DataFrame) -> DataFrame:
         kept = lookup(earlier, keys.toDF(key), key, "left_anti", unique=True)
@@ -41,7 +64,11 @@ def replace_rows(draft: Draft, name: str, key: str, keys: DataFrame, rows: DataF
     return rewrite_files(draft, name, key, keys, replaced)
 
 
+def in_key_order(rows: DataFrame, key: str) -> DataFrame:
+    return in_ranges(rows, [key]).sortWithinPartitions(key)
+
+
 def compact(layer: Layer, name: str, key: str) -> None:
-    """Rewrite a table that many merges or appends have left in small files, in ranges of ``key``."""
+    """Rewrite a whole table in the order of ``key``, so that merges find a key in one file."""
     with layer.amend() as draft:
-        draft.revise(name, [], in_ranges(draft[name], [key]))
+        draft.revise(name, [], in_key_order(draft[name], key))
