@@ -1,6 +1,9 @@
 """The streaming jobs are stopped, crashed and restarted, and must still end with the batch result."""
 
 import random
+import shutil
+from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +14,7 @@ from tests.support import assert_matches_sql
 from tillhouse.plain_sql import statement
 from tillhouse.plans.staging import shipping_addresses
 from tillhouse.plans.star import keyed_buyers
+from tillhouse.session import together
 from tillhouse.sources.layer import Draft, Layer
 from tillhouse.sources.shop import ParquetExport
 from tillhouse.streaming import changes, orders
@@ -25,14 +29,21 @@ JOBS = [
     (changes.keep_latest_states, ["sales_order_change"], "latest_order_state", "stream_latest_order_state"),
     (changes.keep_hourly_counts, ["sales_order_change"], "hourly_order_changes", "stream_hourly_order_changes"),
 ]
+REPLAYS = {
+    orders.stream_fact_orders: ["sales_order"],
+    orders.stream_daily_order_totals: ["sales_order"],
+    orders.stream_lines_with_orders: ["sales_order_item", "sales_order"],
+    changes.stream_latest_order_state: ["sales_order_change"],
+    changes.stream_hourly_order_changes: ["sales_order_change"],
+}
 
 
-def deliver(export: str, table: str, landing: Path, delivery: int) -> None:
+def deliver(export: str, table: str, landing: Path, delivery: int, deliveries: int = DELIVERIES) -> None:
     """Land one part of a table's rows, which are dealt out at random."""
     rows = pq.read_table(f"{export}/{table}.parquet")
     shuffled = random.Random(0).sample(range(len(rows)), len(rows))
     landing.mkdir(exist_ok=True)
-    pq.write_table(rows.take(shuffled[delivery::DELIVERIES]), landing / f"{delivery}.parquet")
+    pq.write_table(rows.take(shuffled[delivery::deliveries]), landing / f"{delivery}.parquet")
 
 
 @pytest.mark.parametrize(("job", "inputs", "table", "expected"), JOBS, ids=[job[2] for job in JOBS])
@@ -60,9 +71,9 @@ def test_no_row_is_lost_or_repeated_across_crashes(spark, awkward, tmp_path, mon
     assert_matches_sql(run(2)[table], statement(expected), awkward)
 
 
-def batch_sizes(export: ParquetExport, table: str) -> list[int]:
+def batch_sizes(export: ParquetExport, table: str, **limits) -> list[int]:
     sizes, target = [], Layer(export.spark, None, "sizes")
-    stream = replay(export, table, target)
+    stream = replay(export, table, target, **limits)
     drain(write_batches(stream, target, lambda draft, batch: sizes.append(batch.count())), target)
     return sizes
 
@@ -71,10 +82,28 @@ def test_a_replay_cuts_a_single_file_into_batches(spark, small):
     assert batch_sizes(ParquetExport(spark, small), "sales_order") == [2, 2, 2]
 
 
-def test_a_replay_streams_a_table_of_many_files_in_place(spark, small, tmp_path):
-    for delivery in range(DELIVERIES):
-        deliver(small, "sales_order_address", tmp_path / "sales_order_address.parquet", delivery)
-    assert sorted(batch_sizes(ParquetExport(spark, str(tmp_path)), "sales_order_address")) == [2, 2, 3]
+def test_a_replay_of_many_files_keeps_its_batches_within_their_bytes(spark, small, tmp_path):
+    for delivery in range(7):
+        deliver(small, "sales_order_address", tmp_path / "sales_order_address.parquet", delivery, 7)
+    export = ParquetExport(spark, str(tmp_path))
+    sizes = batch_sizes(export, "sales_order_address")
+    assert sum(sizes) == 7 and max(sizes) <= 3
+    assert batch_sizes(export, "sales_order_address", batch_bytes=1) == [1] * 7
+
+
+def test_a_file_added_between_replays_counts_once_however_many_there_were(spark, awkward, tmp_path):
+    def replay_twice(job, inputs: list[str], files: int) -> None:
+        export = tmp_path / f"{job.__name__}-{files}"
+        shutil.copytree(awkward, export, ignore=lambda *_: [f"{name}.parquet" for name in inputs])
+        for deliveries in (range(files), [files]):
+            for name, delivery in product(inputs, deliveries):
+                deliver(awkward, name, export / f"{name}.parquet", delivery, files + 1)
+            result = job(spark, str(export), str(export / "stored"))
+        assert_matches_sql(result, statement(job.__name__), awkward)
+
+    cases = [(job, inputs, 1 + number % 2) for number, (job, inputs) in enumerate(REPLAYS.items())]
+    cases += [(orders.stream_daily_order_totals, ["sales_order"], files) for files in (1, 3)]
+    together(spark, *(partial(replay_twice, *case) for case in cases))
 
 
 def test_a_stopped_replay_continues_with_its_next_batch(spark, small, tmp_path, monkeypatch):

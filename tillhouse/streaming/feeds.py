@@ -4,29 +4,41 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.skew import stored_bytes
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.shop import EXPORT_SCHEMAS, ParquetExport
+from tillhouse.streaming.sink import start
 
-REPLAY_BATCHES = 3
+BATCH_BYTES = 32 << 30
+# Even a small backfill goes in several batches, so that a stop does not lose all of its progress.
+MIN_REPLAY_BATCHES = 3
+# By default Spark ignores a file that is dated a week before the newest, as a copied one may well be.
+_ANY_AGE = "36500d"
 
 
-def arriving(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``folder``, read with the declared schema of an export's ``table``."""
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(EXPORT_SCHEMAS[table]).options(**options).parquet(folder)
+def arriving(spark: SparkSession, table: str, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in ``folder``, read with the declared schema of an export's ``table``.
+
+    A batch takes as many whole files as fit into ``batch_bytes``, and at least one.
+    """
+    reader = spark.readStream.schema(EXPORT_SCHEMAS[table])
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(folder)
 
 
-def replay(export: ParquetExport, table: str, target: Layer, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of an exported table as a stream of about ``batches`` batches.
+def replay(export: ParquetExport, table: str, target: Layer, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """All rows of an exported table as a stream, whatever the number and size of its files.
 
-    A table of many files is streamed from where it lies. One with too few is cut into pieces, once, inside
-    the ``target`` of the stream, so that a restart finds the files that its checkpoint names.
+    The files are first cut into pieces inside the ``target``. That is a stream too, whose checkpoint records the
+    files it has cut, so a later replay feeds exactly those that were added since.
     """
-    rows, folder = export.read(table), export.location(table)
-    pieces = Layer(export.spark, target.folder.location, f"replayed_{table}")
-    if not pieces.current() and len(rows.inputFiles()) < max(batches, 2):
-        with pieces.rebuild() as draft:
-            draft.write(table, rows, maxRecordsPerFile=math.ceil(rows.count() / batches))
-    if cut := pieces.current():
-        rows, (folder,) = cut[table], cut.locations(table)
-    return arriving(export.spark, table, folder, math.ceil(len(rows.inputFiles()) / batches))
+    spark, feed = export.spark, target.folder / f"replayed_{table}"
+    # A table can be a single file, which Spark streams only if it is named by a pattern.
+    files = arriving(spark, table, export.location(f"{{{table}}}"), batch_bytes)
+    cutter = files.writeStream.format("parquet").options(
+        path=f"{feed}/pieces",
+        checkpointLocation=f"{feed}/checkpoint",
+        maxRecordsPerFile=math.ceil(export.read(table).count() / MIN_REPLAY_BATCHES),
+    )
+    start(cutter.trigger(availableNow=True), spark).awaitTermination()
+    size = stored_bytes(spark.read.schema(EXPORT_SCHEMAS[table]).parquet(f"{feed}/pieces"))
+    return arriving(spark, table, f"{feed}/pieces", min(batch_bytes, size // MIN_REPLAY_BATCHES + 1))

@@ -6,13 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import money_total
 from tillhouse.functions.times import day_of
-from tillhouse.operators.id_sets import missing_ids
-from tillhouse.operators.joins import keep_existing, lookup, within_range
+from tillhouse.incremental.upsert import append_rows, replace_rows
+from tillhouse.operators.id_sets import without_parent
+from tillhouse.operators.joins import lookup, near_keys
 from tillhouse.operators.tables import project
-from tillhouse.plans.staging import shipping_addresses
-from tillhouse.plans.star import keyed_buyers, order_facts
+from tillhouse.plans.staging import addresses_of, shipping_addresses
+from tillhouse.plans.star import buyer_summary, keyed_buyers, order_facts
 from tillhouse.reports.measures import is_valid_order
 from tillhouse.schema import RAW_TABLES
+from tillhouse.scratch import materialize
 from tillhouse.session import together
 from tillhouse.sources.layer import Draft, Layer
 from tillhouse.sources.shop import Export, open_export
@@ -25,10 +27,12 @@ DAILY_STATE_PARTITIONS = 4
 
 def append_order_facts(orders: DataFrame, customers: DataFrame, shipping: DataFrame, target: Layer) -> DataStreamWriter:
     """Append the fact rows of arriving orders to ``fact_orders``, given fixed keyed customers and addresses."""
-    typed = RAW_TABLES["sales_order"].conform(orders)
-    return write_batches(
-        typed, target, lambda draft, batch: draft.append("fact_orders", order_facts(batch, customers, shipping))
-    )
+    buyers = materialize(buyer_summary(customers), "buyers")
+
+    def append(draft: Draft, batch: DataFrame) -> None:
+        append_rows(draft, "fact_orders", order_facts(batch, buyers, addresses_of(batch, shipping)))
+
+    return write_batches(RAW_TABLES["sales_order"].conform(orders), target, append)
 
 
 def stream_fact_orders(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:
@@ -96,22 +100,23 @@ def match_lines_with_orders(lines: DataFrame, orders: DataFrame, target: Layer)
 
 def _match_batch(draft: Draft, batch: DataFrame) -> None:
     line_id, order_id, product_id, *measures = _LINE
-    new_headers, lines = batch.where("not is_line").select(*_HEADER), batch.where("is_line").select(*_LINE)
-    headers = new_headers
+    new_headers, new_lines = batch.where("not is_line").select(*_HEADER), batch.where("is_line").select(*_LINE)
+    headers, lines = new_headers, new_lines
     if "order_headers" in draft:
-        # Waiting lines can only match new orders, so earlier orders are read for the new lines alone.
-        headers = headers.unionByName(within_range(draft["order_headers"], order_id, lines))
-        lines = lines.unionByName(draft["waiting_lines"])
+        # Earlier orders can only match new lines, and waiting lines only new orders.
+        headers = headers.unionByName(near_keys(draft["order_headers"], order_id, new_lines))
+        lines = lines.unionByName(near_keys(draft["waiting_lines"], order_id, new_headers))
 
     def store_matched() -> None:
         matched = lookup(lines, headers, order_id, "inner", spread_by=line_id, unique=True)
-        draft.append("matched_lines", matched.select(line_id, order_id, product_id, *headers.columns[1:], *measures))
+        columns = [line_id, order_id, product_id, *headers.columns[1:], *measures]
+        append_rows(draft, "matched_lines", matched.select(*columns))
 
     def store_waiting() -> None:
-        awaited = draft.write("awaited_orders", missing_ids(lines, order_id, headers.select(order_id)))
-        draft.write("waiting_lines", keep_existing(lines, awaited, order_id, spread_by=line_id))
+        waiting = without_parent(new_lines, order_id, headers.select(order_id), spread_by=line_id)
+        replace_rows(draft, "waiting_lines", order_id, new_headers.select(order_id), waiting)
 
-    together(draft.layer.spark, store_matched, store_waiting, lambda: draft.append("order_headers", new_headers))
+    together(draft.layer.spark, store_matched, store_waiting, lambda: append_rows(draft, "order_headers", new_headers))
 
 
 def stream_lines_with_orders(spark: SparkSession, source: Export, location: str | None = None) -> DataFrame:

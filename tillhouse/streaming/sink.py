@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse.scratch import temporary_tables
 from tillhouse.sources.layer import Build, Draft, Layer
 
 _STATE_STORE = {
@@ -32,9 +33,13 @@ def write_batches(
             # Stateful steps only store their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with target.amend() as draft:
-            apply(draft, batch)
-            draft.notes["batch_id"] = batch_id
+        # A batch is read several times, and an endless stream must not leave its scratch tables behind.
+        try:
+            with temporary_tables(target.spark), target.amend() as draft:
+                apply(draft, batch.persist())
+                draft.notes["batch_id"] = batch_id
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", target.folder / "checkpoint")
     return writer.outputMode(output_mode).foreachBatch(commit)
