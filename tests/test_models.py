@@ -1,19 +1,21 @@
 """The models are tested on data that they did not learn from, against simple baselines."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import chain, pairwise
 
 import numpy as np
 import pytest
 
 from tests.awkward_shop import awkward_tables
 from tests.small_shop import PRODUCT_DECIMAL, values
-from tests.support import assert_matches_sql, duck, records, rows_of, sample_folder, write_export
+from tests.support import assert_matches_sql, duck, records, rows_of, sample_folder, stored, write_export
 from tillhouse.models import TRAINING_ENDS
 from tillhouse.models.cancellations import order_cancellation_risk
 from tillhouse.models.costs import estimate_missing_line_cost
 from tillhouse.models.demand import product_demand_forecast
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.recommendations import DISCOUNT, SMOOTHING, product_recommendations, recommend
 from tillhouse.models.segments import MEASURES, customer_segments
 from tillhouse.plain_sql import statement
 
@@ -75,6 +77,26 @@ def test_every_buyer_gets_ten_ranked_new_products_or_all_there_are(spread_spark,
         assert scores == sorted(filter(math.isfinite, scores), reverse=True)
 
 
+def test_offers_are_the_best_over_all_rules_however_shallow_the_start(spread_spark):
+    dice, offers = random.Random(0), 3
+    sizes = [60, *(dice.randint(1, 6) for _ in range(400))]
+    histories = [list(dict.fromkeys(int(dice.paretovariate(0.6)) % 90 for _ in range(size))) for size in sizes]
+    buyers = Counter(chain(*histories))
+    meetings = Counter(pair for owned in histories for pair in chain(pairwise(owned), pairwise(owned[::-1])))
+
+    def best(owned: list[int]) -> list[int]:
+        def score(new: int) -> float:
+            rules = (max(meetings[old, new] - DISCOUNT, 0) / (2 * buyers[old] + SMOOTHING) for old in owned)
+            return round(buyers[new] / buyers.total() + sum(rules), 12)
+
+        return sorted(set(buyers) - set(owned), key=lambda new: (-score(new), new))[:offers]
+
+    rows = [(customer, one, at, at) for customer, owned in enumerate(histories) for at, one in enumerate(owned)]
+    found = recommend(stored(spread_spark, "customer_id product_id bought_at line_id", rows), offers, depth=5)
+    expected = [(customer, *offer) for customer, owned in enumerate(histories) for offer in enumerate(best(owned), 1)]
+    assert rows_of(found.drop("score")) == Counter(expected)
+
+
 def test_offers_are_bought_more_often_than_the_best_sellers(spark, sample):
     early, later = purchases(sample, "<"), purchases(sample, ">=")
     buyers = Counter(product for _, product in early)
@@ -149,6 +171,18 @@ def test_risk_does_not_depend_on_what_became_of_a_scored_order(spark, awkward, t
     assert with_outcomes == pytest.approx(without)
 
 
+def test_every_customer_group_has_a_risk_of_its_own(spark, tmp_path):
+    early = [(order, order % 2, ["canceled", "complete"][order % 2], "2024-01-01") for order in range(200)]
+    late = [(1000 + customer, customer, None, "2024-08-01") for customer in (0, 1)]
+    export = write_export(
+        tmp_path,
+        customer_entity=records("entity_id group_id", (0, 1), (1, 1 + 2**32)),
+        sales_order=records("entity_id customer_id status created_at", *early, *late),
+    )
+    risks = dict(order_cancellation_risk(spark, export).drop("is_canceled").collect())
+    assert risks[1000] > 0.9 and risks[1001] < 0.1
+
+
 def test_a_single_month_of_demand_is_forecast_to_continue(spark, small):
     (forecast,) = product_demand_forecast(spark, small).collect()
     assert (forecast.slope, forecast.forecast_units, str(forecast.forecast_month)) == (0.0, 3.0, "2024-04-01")

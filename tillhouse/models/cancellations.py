@@ -16,14 +16,13 @@ from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Source, open_shop
 
 CANCELED = "canceled"
-# Amounts beyond this are typing errors, and would otherwise pull a linear model towards them.
-PLAUSIBLE_AMOUNT = 1e6
-GROUP_BUCKETS = 16
+# A group's cancellation rate is drawn towards the shop's by this many imagined orders.
+PRIOR_ORDERS = 50
 
 # What the model knows of an order. Sizes are logarithms in steps of a half, with missing and negative
 # ones as zero. Traits are small whole numbers, listed with how many values they take.
 _SIZES = {
-    name: f"floor(2 * log1p(least(greatest(double({amount}), 0), {PLAUSIBLE_AMOUNT}))) / 2"
+    name: f"floor(2 * log1p(greatest(double({amount}), 0))) / 2"
     for name, amount in {"value": "subtotal", "quantity": "total_qty_ordered", "discount": "-discount_amount"}.items()
 }
 _TRAITS = {
@@ -31,11 +30,10 @@ _TRAITS = {
     "has_coupon": ("int((trim(coupon_code) != '') is true)", 2),
     "pays_shipping": ("int(shipping_amount > 0)", 2),
     "time_of_day": ("hour(created_at) div 6", 4),
-    "buyer_group": (f"pmod(group_id, {GROUP_BUCKETS})", GROUP_BUCKETS),
 }
 PROFILE = {**_SIZES, **{name: trait for name, (trait, _) in _TRAITS.items()}}
 _INDICATORS = [f"if({name} = {value}, 1d, 0d)" for name, (_, count) in _TRAITS.items() for value in range(count)]
-_INPUTS = [*_SIZES, *_INDICATORS]
+_INPUTS = [*_SIZES, *_INDICATORS, "coalesce(group_effect, 0d)"]
 
 
 def order_cancellation_risk(spark: SparkSession, source: Source, training_ends: date = TRAINING_ENDS) -> DataFrame:
@@ -52,17 +50,26 @@ def order_cancellation_risk(spark: SparkSession, source: Source, training_ends:
         lookup(orders.where(period), groups, "customer_id", spread_by="entity_id", unique=True).withColumns(profile)
         for period in (is_early, ~is_early)
     )
-    return project(late, source_order_id="entity_id", is_canceled="is_canceled", risk=F.expr(learn_risk(early)))
+    # Orders with the same profile and outcome become one weighted example, so the orders are read once and the
+    # cost of the iterations does not grow with them.
+    examples = count_by(early, *PROFILE, "group_id", F.col("is_canceled").cast("double").alias("label"))
+    examples = materialize(examples, "examples")
+    effects = materialize(group_effects(examples), "groups")
+    risk = learn_risk(lookup(examples, effects, "group_id", unique=True))
+    scored = lookup(late, effects, "group_id", spread_by="entity_id", unique=True)
+    return project(scored, source_order_id="entity_id", is_canceled="is_canceled", risk=F.expr(risk))
 
 
-def learn_risk(orders: DataFrame) -> str:
-    """Fit the model, and return it as an SQL expression over the columns of :data:`PROFILE`.
+def group_effects(examples: DataFrame) -> DataFrame:
+    """For every customer group, however many there are, how its log odds of canceling differ from the shop's."""
+    canceled, orders = F.sum(F.col("label") * F.col("row_count")), F.sum("row_count")
+    rate = examples.agg((canceled + 1) / (orders + 2)).first()[0] or 0.5
+    odds = (canceled + PRIOR_ORDERS * rate) / (orders - canceled + PRIOR_ORDERS * (1 - rate))
+    return examples.groupBy("group_id").agg(F.log(odds * (1 - rate) / rate).alias("group_effect"))
 
-    Orders with the same profile and outcome become one weighted example, so the orders are read once
-    and the cost of the iterations does not grow with them.
-    """
-    examples = count_by(orders, *PROFILE, F.col("is_canceled").cast("double").alias("label"))
-    examples = materialize(examples, "examples")
+
+def learn_risk(examples: DataFrame) -> str:
+    """Fit the model, and return it as an SQL expression over ``group_effect`` and the columns of :data:`PROFILE`."""
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         # With only one outcome, or no orders at all, there is nothing to tell apart.

@@ -2,8 +2,12 @@
 
 A product's score for a customer is its share of all purchases plus the confidence of every rule that
 leads to it from something the customer owns. Rules come from consecutive purchases, so learning them is
-linear in the history, and no step compares all customers with all products. The offers are nevertheless
-the exact best under this score: a product that no rule leads to can only win by popularity.
+linear in the history, and no step compares all customers with all products.
+
+A best seller has a rule to nearly every product, too many to follow for each of its buyers. So rules are followed
+strongest first, to some depth, and the confidence left below that depth bounds what any product can still gain.
+Where that cannot lift an unseen product into a customer's offers, the weaker rules are looked up for the few
+products in contention. The other customers go deeper. The offers are thus the exact best over all rules.
 """
 
 from datetime import date
@@ -16,15 +20,17 @@ from tillhouse.functions.times import is_before
 from tillhouse.models import TRAINING_ENDS
 from tillhouse.operators.joins import keep_existing, lookup
 from tillhouse.operators.ordering import SlicedWindow, number_rows
-from tillhouse.operators.tables import count_by, project
+from tillhouse.operators.tables import count_by, project, stack
 from tillhouse.reports.measures import with_order
 from tillhouse.scratch import materialize
 from tillhouse.sources.shop import Shop, Source, open_shop
 
-# A rule must have been seen more than once. The confidences of a product's rules add up to less than 1,
-# so it has fewer than 1 / MIN_CONFIDENCE of them.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.01
+FIRST_DEPTH = 32
+DEEPENING = 8
+# Taken off the meetings of every pair of products, because a single meeting is nearly always chance.
+DISCOUNT = 0.99
+# Scores that differ by less than this may be ties that were added up in another order.
+ROUNDING_MARGIN = 1e-9
 # Unseen neighbours added to every product, so that a rare product's few pairings do not make strong rules.
 SMOOTHING = 10
 
@@ -42,31 +48,89 @@ def first_purchases(shop: Shop, training_ends: date) -> DataFrame:
     )
 
 
-def recommend(purchases: DataFrame, offers: int) -> DataFrame:
-    """The best ``offers`` products that each customer in :func:`first_purchases` has not bought yet."""
+def recommend(purchases: DataFrame, offers: int, depth: int = FIRST_DEPTH) -> DataFrame:
+    """The best ``offers`` products that each customer in :func:`first_purchases` has not bought yet.
+
+    The ``depth`` to start from affects only the speed.
+    """
     history = materialize(_in_sequence(materialize(purchases, "purchases")), "history")
     buyers = count_by(history, "product_id", name="buyers")
     popularity = number_rows(buyers, [F.desc("buyers"), "product_id"], "popular_rank")
     popularity = popularity.withColumn("share", ratio("buyers", F.lit(history.count())))
     rules = materialize(_learn_rules(history, popularity), "rules")
 
-    by_rule = lookup(history, rules, "product_id", "inner", spread_by="customer_id")
+    settled, depth = [], max(depth, offers)
+    while not settled or not history.isEmpty():
+        cut_short = rules.where(F.col("strength_rank") == depth + 1).selectExpr("product_id", "confidence as left")
+        unfinished = lookup(history, cut_short, "product_id", "inner", spread_by="customer_id", unique=True)
+        unfinished = materialize(unfinished.select("customer_id", "product_id", "left"), "unfinished")
+        contenders = _contenders(_partial_scores(history, rules, popularity, depth), unfinished, offers)
+        settled.append(_completed(contenders.where("is_settled"), unfinished, rules, depth))
+        open_customers = contenders.where("not is_settled").select("customer_id").distinct()
+        history = materialize(keep_existing(history, open_customers, "customer_id", spread_by="product_id"), "history")
+        depth *= DEEPENING
+
+    # Rounding hides the order in which doubles were added, so equal scores tie the same way on every run.
+    best = _best(stack(settled).withColumn("score", F.rint(F.col("score") * 1e12) / 1e12), offers)
+    return project(
+        best, source_customer_id="customer_id", offer_rank="offer_rank", source_product_id="product_id", score="score"
+    )
+
+
+def _best(scores: DataFrame, offers: int) -> DataFrame:
+    """Spark applies a limit on a row number in every task before the shuffle, so a huge customer is safe."""
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return scores.withColumn("offer_rank", F.row_number().over(best_first)).where(F.col("offer_rank") <= offers)
+
+
+def _partial_scores(history: DataFrame, rules: DataFrame, popularity: DataFrame, depth: int) -> DataFrame:
+    """The ``score`` so far of the new products that are popular or that a rule within the depth leads to.
+
+    ``popular_share`` is set for the popular ones; no product without a row has a greater share than any of them.
+    """
+    followed = rules.where(F.col("strength_rank") <= depth)
+    by_rule = lookup(history, followed, "product_id", "inner", spread_by="customer_id")
+    popular = _popular(history, popularity, depth).withColumn("popular_share", F.col("share"))
     evidence = (
         by_rule.selectExpr("customer_id", "suggested_id as product_id", "share", "confidence")
-        .unionByName(_popular(history, popularity, offers), allowMissingColumns=True)
+        .unionByName(popular, allowMissingColumns=True)
         .unionByName(history.selectExpr("customer_id", "product_id", "true as is_owned"), allowMissingColumns=True)
     )
-    # Rounding hides the order in which doubles were added, so equal scores tie the same way on every run.
-    score = F.rint((F.max("share") + F.coalesce(F.sum("confidence"), F.lit(0.0))) * 1e12) / 1e12
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        evidence.groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
-        .where("owned = 0")
-        .withColumn("offer_rank", F.row_number().over(best_first))
-        .where(F.col("offer_rank") <= offers)
-        .selectExpr("customer_id as source_customer_id", "offer_rank", "product_id as source_product_id", "score")
+    scores = evidence.groupBy("customer_id", "product_id").agg(
+        (F.max("share") + F.coalesce(F.sum("confidence"), F.lit(0.0))).alias("score"),
+        F.max("popular_share").alias("popular_share"),
+        F.count("is_owned").alias("owned"),
     )
+    return materialize(scores.where("owned = 0").drop("owned"), "scores")
+
+
+def _contenders(scores: DataFrame, unfinished: DataFrame, offers: int) -> DataFrame:
+    """The scored products that could end up among the offers, and whether no unscored one could: ``is_settled``."""
+    last_offers = _best(scores, offers).where(F.col("offer_rank") == offers).selectExpr("customer_id", "score as bar")
+    facts = last_offers.unionByName(scores, allowMissingColumns=True).unionByName(unfinished, allowMissingColumns=True)
+    bounds = facts.groupBy("customer_id").agg(
+        F.coalesce(F.max("bar"), F.lit(0.0)).alias("bar"),
+        F.min("popular_share").alias("unseen_share"),
+        F.sum("left").alias("left"),
+    )
+    gain = F.coalesce("left", F.lit(0.0)) + ROUNDING_MARGIN
+    bounded = lookup(scores, materialize(bounds, "bounds"), "customer_id", spread_by="product_id", unique=True)
+    is_settled = F.isnull("left") | (F.col("unseen_share") + gain < F.col("bar"))
+    contenders = bounded.where(F.col("score") + F.when(is_settled, gain).otherwise(0) >= F.col("bar"))
+    return materialize(contenders.select("customer_id", "product_id", "score", is_settled.alias("is_settled")), "best")
+
+
+def _completed(contenders: DataFrame, unfinished: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+    """Add to each contender's score the rules below the depth that lead to it."""
+    wanted = project(contenders, customer_id="customer_id", suggested_id="product_id")
+    asked = lookup(wanted, unfinished, "customer_id", "inner", spread_by="suggested_id")
+    weak = rules.where(F.col("strength_rank") > depth)
+    # The same two best sellers are asked about for very many customers, so the pair is a key that can be hot.
+    asked, weak = (rows.withColumn("pair", F.concat_ws(" ", "product_id", "suggested_id")) for rows in (asked, weak))
+    found = lookup(asked, weak.select("pair", "confidence"), "pair", "inner", spread_by="customer_id", unique=True)
+    gains = project(found, customer_id="customer_id", product_id="suggested_id", score="confidence")
+    scores = contenders.drop("is_settled").unionByName(gains)
+    return scores.groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"))
 
 
 def _in_sequence(purchases: DataFrame) -> DataFrame:
@@ -83,21 +147,22 @@ def _learn_rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     neighbours = project(steps, product_id="previous_id", suggested_id="product_id").unionByName(
         project(steps, product_id="product_id", suggested_id="previous_id")
     )
-    pairs = count_by(neighbours, "product_id", "suggested_id", name="meetings").where(F.col("meetings") >= MIN_SUPPORT)
+    pairs = materialize(count_by(neighbours, "product_id", "suggested_id", name="meetings"), "pairs")
+    window = SlicedWindow(["product_id"], ["weakness", "suggested_id"])
+    ranked = window.slice(pairs.withColumn("weakness", -F.col("meetings")))
+    ranked = window.running_totals(ranked, {"strength_rank": F.lit(1)})
     buyers = popularity.select("product_id", "buyers")
-    rules = (
-        lookup(pairs, buyers, "product_id", spread_by="suggested_id", unique=True, keys_like=neighbours)
-        .selectExpr("product_id", "suggested_id", f"meetings / (2 * buyers + {SMOOTHING}) as confidence")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    rules = lookup(ranked, buyers, "product_id", spread_by="suggested_id", unique=True, keys_like=pairs)
+    confidence = (F.col("meetings") - DISCOUNT) / (2 * F.col("buyers") + SMOOTHING)
+    rules = rules.select("product_id", "suggested_id", "strength_rank", confidence.alias("confidence"))
     shares = project(popularity, suggested_id="product_id", share="share")
-    return lookup(rules, shares, "suggested_id", spread_by="product_id", unique=True, keys_like=neighbours)
+    return lookup(rules, shares, "suggested_id", spread_by="product_id", unique=True, keys_like=pairs)
 
 
-def _popular(history: DataFrame, popularity: DataFrame, offers: int) -> DataFrame:
-    """For a customer who owns ``n`` products the ``offers + n`` most popular, of which enough must be new."""
-    # The first purchase brings the ranks up to offers + 1, and every further purchase one more.
-    last = F.col("place") + offers
+def _popular(history: DataFrame, popularity: DataFrame, depth: int) -> DataFrame:
+    """For a customer who owns ``n`` products the ``depth + n`` most popular, of which ``depth`` must be new."""
+    # The first purchase brings the ranks up to depth + 1, and every further purchase one more.
+    last = F.col("place") + depth
     ranks = F.sequence(F.when(F.col("place") == 1, 1).otherwise(last), last)
     wanted = history.select("customer_id", F.explode(ranks).alias("popular_rank"))
     popular = lookup(wanted, popularity, "popular_rank", "inner", spread_by="customer_id", unique=True)
