@@ -96,3 +96,12 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch, walk):
     found = walk(stored(spark, "node parent", chain(0, 3000)))
     assert found.select(found.columns[1]).distinct().count() == 1
     assert len(passes) < 30
+
+
+def test_a_chain_of_diamonds_takes_few_passes(spark, monkeypatch):
+    passes, materialize = [], hierarchy.materialize
+    monkeypatch.setattr(hierarchy, "materialize", lambda rows, label: passes.append(label) or materialize(rows, label))
+    links = [(top + low, top + high) for top in range(0, 3000, 3) for low, high in [(1, 0), (2, 0), (3, 1), (3, 2)]]
+    found = hierarchy.find_tops(stored(spark, "node parent", links))
+    assert rows_of(found) == Counter((node, 0, 2 * (node // 3) + (node % 3 > 0)) for node in range(1, 3001))
+    assert len(passes) < 30

@@ -1,7 +1,8 @@
-"""Whole jobs on a shop in which one customer, order and product hold most rows: no shuffle may pile up."""
+"""Whole jobs on a shop in which one key holds most rows of a table: no shuffle may pile up."""
 
 from collections.abc import Callable
 from contextlib import suppress
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -9,11 +10,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import ArrayIndexOutOfBoundsException
 from pyspark.sql import DataFrame
 
-from tillhouse.incremental.history import customer_group_history
+from tests.support import sample_folder
+from tillhouse.incremental.history import customer_group_history, order_status_history
+from tillhouse.incremental.orders import merge_order_changes
 from tillhouse.models.costs import estimate_missing_line_cost
 from tillhouse.plans import star
 from tillhouse.quality import grain, orders
-from tillhouse.reports import categories, products
+from tillhouse.reports import accounts, categories, products
 from tillhouse.sources.shop import EXPORT_SCHEMAS, ParquetExport
 
 PARTITIONS = 8
@@ -23,6 +26,22 @@ HOT_VALUES = {
     "sales_order": ("entity_id", {"customer_id": 11, "subtotal": 11}),
     "sales_order_item": ("item_id", {"order_id": 101, "product_id": 17}),
 }
+# Kept apart from the above, because an order with most lines and most addresses would have a huge result.
+OTHER_HOT_VALUES = {
+    "sales_order_address": ("entity_id", {"parent_id": 101}),
+    "sales_order_change": ("change_id", {"entity_id": 101}),
+    "customer_subaccount": ("entity_id", {"parent_customer_id": 11}),
+    "catalog_product_link": ("link_id", {"category_id": 3}),
+}
+OTHER_JOBS = (
+    star.fact_orders,
+    star.dim_customers,
+    star.bridge_product_category,
+    categories.category_sales,
+    accounts.account_top_masters,
+    order_status_history,
+    merge_order_changes,
+)
 JOBS = (
     star.fact_orders,
     star.fact_order_items,
@@ -36,17 +55,25 @@ JOBS = (
 )
 
 
-@pytest.fixture(scope="module")
-def lopsided(sample, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("lopsided")
+def with_hot_values(sample: str, folder: Path, values: dict) -> str:
     for table in EXPORT_SCHEMAS:
-        key, hot = HOT_VALUES.get(table, (None, {}))
+        key, hot = values.get(table, (None, {}))
         changes = ", ".join(f"if({key} % 4 > 0, {value}, {column}) as {column}" for column, value in hot.items())
         columns = f"* replace ({changes})" if hot else "*"
         duckdb.execute(f"copy (select {columns} from '{sample}/{table}.parquet') to '{folder}/{table}.parquet'")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def lopsided(sample, tmp_path_factory) -> str:
+    return with_hot_values(sample, tmp_path_factory.mktemp("lopsided"), HOT_VALUES)
+
+
+@pytest.fixture(scope="module")
+def otherwise_lopsided(tmp_path_factory) -> str:
+    return with_hot_values(sample_folder("sf0.1"), tmp_path_factory.mktemp("lopsided"), OTHER_HOT_VALUES)
+
+
 @pytest.fixture(scope="module")
 def session(spark):
     session = spark.newSession()
@@ -85,3 +112,8 @@ def test_a_plain_join_does_pile_up(session, lopsided):
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_no_partition_gets_the_hot_key(session, lopsided, job):
     assert worst_share(session, lambda: job(session, lopsided)) < MOST_PER_PARTITION
+
+
+@pytest.mark.parametrize("job", OTHER_JOBS, ids=lambda job: job.__name__)
+def test_no_partition_gets_the_hot_category_master_or_order(session, otherwise_lopsided, job):
+    assert worst_share(session, lambda: job(session, otherwise_lopsided)) < MOST_PER_PARTITION

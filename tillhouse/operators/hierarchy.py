@@ -14,16 +14,20 @@ from tillhouse.operators.tables import project, stack
 from tillhouse.scratch import materialize
 
 BROADCAST_JUMPS = 3
+# Collapsing is repeated for as long as it leaves at most this share of the forks.
+WORTH_COLLAPSING = 0.9
+PASSES_PER_TABLE = 8
 
 
 def find_roots(links: DataFrame, step: Column | None = None) -> DataFrame:
     """Climb single-parent links to the first id that has no link: ``node``, ``root``, ``hops``, ``path``.
 
     A node whose walk never ends gets no row. ``path`` strings together the non-null text ``step`` of each
-    link from the root down, and is null without one.
+    link from the root down, and is null without one. A link is one hop unless it has ``hops`` of its own.
     """
     path = F.lit(None).cast("string") if step is None else step
-    walks = project(links, node="node", above="parent", hops=F.lit(1), path=path, arrived=F.lit(False))
+    hops = "hops" if "hops" in links.columns else F.lit(1)
+    walks = project(links, node="node", above="parent", links=F.lit(1), hops=hops, path=path, arrived=F.lit(False))
     walks, reach = materialize(walks, "walks"), 1
     while True:
         # Jumps through a broadcast table need no shuffle, so a pass can then afford several.
@@ -36,17 +40,18 @@ def find_roots(links: DataFrame, step: Column | None = None) -> DataFrame:
         # All walks shorter than the reach have arrived. A longer one would pass a node of every smaller
         # depth, so if the greatest of those depths is absent, whatever still climbs is in a cycle.
         arrived = walks.where("arrived")
-        if arrived.where(F.col("hops") == reach - 1).isEmpty():
+        if arrived.where(F.col("links") == reach - 1).isEmpty():
             return project(arrived, node="node", root="above", hops="hops", path="path")
 
 
 def _jump(climbing: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each walk by the walk of the node that it has got to."""
-    onward = walks.toDF("above", "next_above", "next_hops", "next_path", "next_arrived")
+    """Extend each walk by the walk of the node that it has got to. Only an endless walk's hops can overflow."""
+    onward = walks.toDF("above", "next_above", "next_links", "next_hops", "next_path", "next_arrived")
     return lookup(climbing, onward, "above", spread_by="node", unique=True).selectExpr(
         "node",
         "coalesce(next_above, above) as above",
-        "hops + coalesce(next_hops, 0) as hops",
+        "links + coalesce(next_links, 0) as links",
+        "coalesce(try_add(hops, next_hops), hops) as hops",
         "coalesce(next_path, '') || path as path",
         "coalesce(next_arrived, true) as arrived",
     )
@@ -72,59 +77,75 @@ def find_tops(links: DataFrame) -> DataFrame:
     """Every parentless id reached over distinct links: ``node``, ``top`` and the fewest ``hops``.
 
     Nodes may have several parents, and one that reaches no top gets a single row of nulls. Runs of
-    single-parent nodes are first collapsed into one step. Only the forks are then searched, with one
-    pass for each fork along a way: doubling there could pair every node of a mesh with every other.
+    single-parent nodes are collapsed into one step. A fork whose ways then all end at the same node is no
+    fork any more, so collapsing is repeated. Only the forks that remain are searched, with one pass for each
+    along a way: doubling there could pair every node of a mesh with every other.
     """
-    links = materialize(links, "links")
-    nodes = links.groupBy("node").agg(F.min("parent").alias("parent"), (F.count("*") > 1).alias("forks"))
-    nodes = materialize(nodes, "nodes")
-    steps = _collapsed_steps(links, nodes)
-    from_forks = _search_forks(steps.where("forks"))
-    from_runs = steps.where("not forks")
-    tops = stack(
-        [
-            from_forks,
-            project(from_runs.where("not goes_on"), node="node", top="stop", hops="hops"),
-            _continued(from_runs.where("goes_on"), from_forks),
-        ]
-    )
-    return attach(nodes.select("node"), tops, "node")
+    steps = materialize(project(links, node="node", parent="parent", hops=F.lit(1)), "links")
+    nodes = all_nodes = _nodes_of(steps)
+    forks = nodes.where("forks").count()
+    while True:
+        steps = _collapsed(steps, nodes)
+        nodes = _nodes_of(steps)
+        forks_before, forks = forks, nodes.where("forks").count()
+        if forks >= WORTH_COLLAPSING * forks_before:
+            break
+
+    steps = flag_existing(steps, all_nodes.select("node"), "parent", "goes_on", spread_by="node", unique=True)
+    steps = materialize(steps, "steps")
+    # Only the nodes that others step to need to be searched. The rest take their tops from those.
+    stops = steps.where("goes_on").select("parent").distinct()
+    from_stops = _search(materialize(keep_existing(steps, stops, "node", spread_by="parent"), "stops"))
+    tops = _nearest(_arrivals(steps).unionByName(_continued(steps, from_stops)))
+    return attach(all_nodes.select("node"), materialize(tops, "tops"), "node")
+
+
+def _nodes_of(steps: DataFrame) -> DataFrame:
+    """Each node once: whether it ``forks``, and if it does not, its one step."""
+    measures = F.min("parent").alias("parent"), F.min("hops").alias("hops"), (F.count("*") > 1).alias("forks")
+    return materialize(steps.groupBy("node").agg(*measures), "nodes")
 
 
-def _collapsed_steps(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """From every node to the next fork or top above it, by each of its parents."""
+def _collapsed(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """From every node to each next fork or top above it, by the shortest way."""
     runs = find_roots(nodes.where("not forks"))
-    fork_links = keep_existing(links, nodes.where("forks").select("node"), "node", spread_by="parent")
-    above = runs.withColumnRenamed("node", "parent")
-    from_forks = project(
-        lookup(fork_links, above, "parent", spread_by="node", unique=True),
-        node="node",
-        stop=F.coalesce("root", "parent"),
-        hops=F.coalesce("hops", F.lit(0)) + 1,
-        forks=F.lit(True),
+    fork_steps = keep_existing(steps, nodes.where("forks").select("node"), "node", spread_by="parent")
+    above = project(runs, parent="node", root="root", more_hops="hops")
+    from_forks = (
+        lookup(fork_steps, above, "parent", spread_by="node", unique=True, keys_like=steps)
+        .groupBy("node", F.coalesce("root", "parent").alias("parent"))
+        .agg(F.min(F.col("hops") + F.coalesce("more_hops", F.lit(0))).alias("hops"))
     )
-    steps = from_forks.unionByName(project(runs, node="node", stop="root", hops="hops", forks=F.lit(False)))
-    steps = flag_existing(steps, nodes.select("node"), "stop", "goes_on", spread_by="node", unique=True)
-    return materialize(steps, "steps")
+    from_runs = project(runs, node="node", parent="root", hops="hops")
+    return materialize(from_forks.where("node != parent").unionByName(from_runs), "steps")
+
+
+def _arrivals(steps: DataFrame) -> DataFrame:
+    return project(steps.where("not goes_on"), node="node", top="parent", hops="hops")
 
 
 def _continued(steps: DataFrame, tops: DataFrame) -> DataFrame:
-    onward = project(tops, stop="node", top="top", more_hops="hops")
-    joined = lookup(steps, onward, "stop", "inner", spread_by="node")
+    onward = project(tops, parent="node", top="top", more_hops="hops")
+    joined = lookup(steps.where("goes_on"), onward, "parent", "inner", spread_by="node")
     return project(joined, node="node", top="top", hops=F.col("hops") + F.col("more_hops"))
 
 
-def _search_forks(steps: DataFrame) -> DataFrame:
-    """Pass tops down from fork to fork for as long as some fork learns of a new or nearer one."""
-    offers = project(steps.where("not goes_on"), node="node", top="stop", hops="hops", is_news=F.lit(True))
-    while True:
-        best = offers.groupBy("node", "top").agg(F.min(F.struct("hops", "is_news")).alias("best"))
-        best = materialize(best.select("node", "top", "best.*"), "tops")
-        news = best.where("is_news")
-        if news.isEmpty():
-            return best.drop("is_news")
-        passed_down = _continued(steps.where("goes_on"), news).withColumn("is_news", F.lit(True))
-        offers = best.withColumn("is_news", F.lit(False)).unionByName(passed_down)
+def _nearest(tops: DataFrame) -> DataFrame:
+    return tops.groupBy("node", "top").agg(F.min("hops").alias("hops"))
+
+
+def _search(steps: DataFrame) -> DataFrame:
+    """Pass tops down for as long as some node learns of a new or nearer one. A pass writes only what it learned."""
+    news = _arrivals(steps)
+    learned = [news]
+    while not news.isEmpty():
+        if len(learned) > PASSES_PER_TABLE:
+            learned = [materialize(_nearest(stack(learned)), "tops")]
+        known = stack(learned).toDF("known_node", "known_top", "known_hops")
+        is_no_better = F.expr("node = known_node and top = known_top and hops >= known_hops")
+        news = materialize(_nearest(_continued(steps, news)).join(known, is_no_better, "left_anti"), "tops")
+        learned.append(news)
+    return stack(learned)
 
 
 def find_components(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import month_of
 from tillhouse.operators.hierarchy import find_ancestors, find_roots
+from tillhouse.operators.id_sets import count_distinct_ids
 from tillhouse.operators.joins import keep_existing, lookup
 from tillhouse.operators.tables import count_by, project
 from tillhouse.plans.staging import stg_categories
@@ -22,6 +23,7 @@ from tillhouse.reports.measures import (
     with_order,
 )
 from tillhouse.scratch import materialize
+from tillhouse.session import together
 from tillhouse.sources.shop import Shop, Source, open_shop
 
 
@@ -36,12 +38,20 @@ def category_sales(spark: SparkSession, source: Source) -> DataFrame:
     shop = open_shop(spark, source)
     lines = sold_lines(shop).where(F.isnotnull("product_id"))
     dated = with_order(lines, shop.raw("sales_order"), "left", month=month_of("created_at"))
-    members = materialize(category_members(shop), "members")
-    in_categories = lookup(dated, members, "product_id", "inner", spread_by="item_id", keys_like=lines)
-    return in_categories.groupBy(F.col("category_id").alias("source_category_id"), "month").agg(
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("product_id").alias("products_sold"),
-        *sales_totals(),
+    dated, members = together(
+        spark,
+        lambda: materialize(dated.select("order_id", "product_id", "month", "units", "cost_total"), "lines"),
+        lambda: materialize(category_members(shop), "members"),
+    )
+    # Only orders can repeat across a category's products. Everything else is summed before the fan-out.
+    per_product = dated.groupBy("product_id", "month").agg(F.lit(1).alias("products_sold"), *sales_totals())
+    sales = lookup(members, per_product, "product_id", "inner", spread_by="category_id", unique=True)
+    bought = lookup(dated.drop("units", "cost_total"), members, "product_id", "inner", spread_by="order_id")
+    orders = count_distinct_ids(bought, "order_id", "category_id", "month", name="order_count")
+    return (
+        sales.unionByName(orders, allowMissingColumns=True)
+        .groupBy(F.col("category_id").alias("source_category_id"), "month")
+        .agg(F.sum("order_count").alias("order_count"), F.sum("products_sold").alias("products_sold"), *sales_totals())
     )
 
 
