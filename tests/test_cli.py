@@ -3,7 +3,8 @@ import json
 from tests.small_shop import SMALL_SHOP
 from tests.support import records, write_export, write_table
 from tillhouse.cli import main
-from tillhouse.plans.publication import published_layer
+from tillhouse.plans.publication import Publication
+from tillhouse.plans.star import star_from_source
 from tillhouse.sources.layer import Layer
 
 
@@ -24,7 +25,7 @@ def test_layer_by_layer_from_export_to_publication(spark, tmp_path, capsys):
     assert run(f"check {warehouse}") == 0
     assert run(f"merge --changes {export}/sales_order_change.parquet {raw} {warehouse}") == 0
     assert run(f"publish {warehouse} --target {tmp_path}/out") == 0
-    published = published_layer(spark, f"{tmp_path}/out").current()
+    published = Publication(spark, f"{tmp_path}/out").current()
     assert published["fact_orders"].count() == 5
     assert published["dim_products"].where("supplier_id = 1000").count() == 1
 
@@ -37,6 +38,21 @@ def test_layer_by_layer_from_export_to_publication(spark, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 6
 
 
+def test_a_merged_warehouse_is_compared_with_an_earlier_one(spark, tmp_path):
+    deletion = records("change_id operation entity_id", (1, "delete", 101))
+    export = write_export(tmp_path / "export", **SMALL_SHOP, sales_order_change=deletion)
+    places = f"--raw {tmp_path}/later --warehouse {tmp_path}/later"
+    star_from_source(spark, export, f"{tmp_path}/earlier")
+    assert run(f"refresh --source {export} {places} --on-violation skip") == 0
+    assert run(f"compact {places}") == 0
+    assert run(f"merge --changes {export}/sales_order_change.parquet {places}") == 0
+    assert run(f"compare --earlier {tmp_path}/earlier --warehouse {tmp_path}/later --output {tmp_path}/changes") == 0
+    assert sorted(spark.read.parquet(f"{tmp_path}/changes").collect()) == [
+        ("fact_order_items", 3, "changed", 1, 1, "source_order_id"),
+        ("fact_orders", 101, "removed", 1, 0, None),
+    ]
+
+
 def test_a_broken_source_fails_the_refresh(spark, awkward, tmp_path, caplog):
     assert run(f"refresh --source {awkward} --raw {tmp_path} --warehouse {tmp_path}") == 1
     assert "sales_order.status too_long" in caplog.text

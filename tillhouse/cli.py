@@ -9,7 +9,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental.orders import merge_into_warehouse
+from tillhouse.incremental.orders import merge_into_warehouse, prepare_for_merges
 from tillhouse.jobs import jobs_in
 from tillhouse.models import cancellations, costs, demand, recommendations, segments
 from tillhouse.operators.tables import table_counts
@@ -19,12 +19,14 @@ from tillhouse.plans.refresh import Warehouse
 from tillhouse.plans.staging import rebuild_staging
 from tillhouse.plans.star import rebuild_star
 from tillhouse.quality import catalogue, constraints, grain, orders, privacy, spot_checks
-from tillhouse.reports import accounts, categories, customers, estimates, fulfilment, products, revenue
+from tillhouse.quality.builds import compare_builds
+from tillhouse.reports import accounts, categories, customers, estimates, fulfilment, margins, products, revenue
+from tillhouse.schema import RAW_TABLES
 from tillhouse.session import start_session
 from tillhouse.settings import ShopSettings
 from tillhouse.sources.jdbc import DEFAULT_CONNECTIONS, Database, DatabaseShop
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.shop import EXPORT_SCHEMAS, ParquetExport, Shop, ShopTables, typed_changes
+from tillhouse.sources.shop import EXPORT_SCHEMAS, FlatFiles, ParquetExport, Shop, ShopTables, typed_changes
 from tillhouse.streaming.changes import keep_hourly_counts, keep_latest_states
 from tillhouse.streaming.feeds import arriving
 from tillhouse.streaming.orders import keep_daily_totals, match_lines_with_orders
@@ -33,7 +35,7 @@ from tillhouse.streaming.sink import drain
 log = logging.getLogger(__name__)
 
 REPORTS = jobs_in(
-    *(accounts, categories, customers, estimates, fulfilment, products, revenue),
+    *(accounts, categories, customers, estimates, fulfilment, margins, products, revenue),
     *(catalogue, constraints, grain, orders, privacy, spot_checks, steps),
     *(cancellations, costs, demand, recommendations, segments),
 )
@@ -61,8 +63,8 @@ class Commands:
         return _lacks_rows(self.warehouse.refresh(self._source(), self.options.on_violation, self.options.run_id))
 
     def extract(self) -> None:
-        """Rebuild and validate the raw layer."""
-        _show(table_counts(extract(self._source(), self.warehouse.raw, self.options.on_violation)))
+        """Rebuild and validate the raw layer, or only some of its tables."""
+        _show(table_counts(extract(self._source(), self.warehouse.raw, self.options.on_violation, self.options.table)))
 
     def stage(self) -> None:
         """Rebuild the staging layer from the raw layer."""
@@ -82,6 +84,10 @@ class Commands:
         merge_into_warehouse(self.warehouse, typed_changes(changes), self.settings)
         _show(self.warehouse.check())
 
+    def compact(self) -> None:
+        """Store the order tables in the order of their ids, which makes later merges cheap."""
+        prepare_for_merges(*self.warehouse.layers)
+
     def stream(self) -> None:
         """Run a streaming job over the files that have landed since its last run."""
         job, *tables = STREAMS[self.options.name]
@@ -96,32 +102,44 @@ class Commands:
         if target.startswith("jdbc:"):
             _show(publication.publish_to_database(self.spark, star, self._database(target), prefix))
             return
-        published = publication.publish(star, publication.published_layer(self.spark, target, prefix))
+        published = publication.Publication(self.spark, target, prefix).replace(star)
         if self.options.schema:
-            publication.register_views(published, self.options.schema)
-        _show(table_counts(published))
+            published.register_views(self.options.schema)
+        _show(table_counts(published.current()))
+
+    def compare(self) -> None:
+        """List the orders and lines that differ between an earlier warehouse's star and this one's."""
+        self._deliver(compare_builds(self.spark, self.options.earlier, self.options.warehouse, self.options.prefix))
 
     def report(self) -> None:
         """Run a report, audit or model on the live shop or on the raw layer."""
-        result = REPORTS[self.options.name](self.spark, self._source() if self.options.source else self._stored_shop())
-        if self.options.output:
-            result.write.parquet(self.options.output)
-        else:
-            _show(result)
+        shop = self._source() if self.options.source else self._stored_shop()
+        self._deliver(REPORTS[self.options.name](self.spark, shop))
 
     def superseded(self) -> None:
         """List the folders of replaced and unfinished builds, which can be deleted."""
-        for layer in self.warehouse.layers:
+        spark, options = self.spark, self.options
+        streams = [Layer(spark, options.warehouse, name, options.prefix) for name in STREAMS]
+        published = [publication.Publication(spark, options.published, options.prefix)] if options.published else []
+        for layer in (*self.warehouse.layers, *streams, *published):
             for folder in layer.superseded():
                 print(folder)
 
+    def _deliver(self, result: DataFrame) -> None:
+        if self.options.output:
+            result.write.parquet(self.options.output)
+        else:
+            _show(result)
+
     def _database(self, url: str) -> Database:
         return Database(url, self.config.get("jdbc", {}), self.config.get("connections", DEFAULT_CONNECTIONS))
 
     def _source(self) -> Shop:
-        source = self.options.source
+        source, names = self.options.source, (self.config.get("tables"), self.config.get("columns"))
         if source.startswith("jdbc:"):
-            return DatabaseShop(self.spark, self._database(source), self.config.get("tables"), self.settings)
+            return DatabaseShop(self.spark, self._database(source), *names, self.settings)
+        if self.config.get("flat_files"):
+            return FlatFiles(self.spark, source, *names, self.settings)
         return ParquetExport(self.spark, source, self.settings)
 
     def _stored_shop(self) -> Shop:
@@ -142,6 +160,9 @@ _OPTIONS = {
     "raw": {"required": True, "help": "location of the raw layer"},
     "warehouse": {"required": True, "help": "location of the staging and star layers"},
     "target": {"required": True, "help": "folder or JDBC address to publish to"},
+    "published": {"help": "folder that the star is published to"},
+    "earlier": {"required": True, "help": "location of the warehouse to compare with"},
+    "table": {"action": "append", "choices": RAW_TABLES, "metavar": "NAME", "help": "only this table; may be repeated"},
     "changes": {"required": True, "help": "Parquet file or folder with the change log"},
     "landing": {"required": True, "help": "folder with a subfolder of arriving Parquet files for each table"},
     "state-partitions": {"type": int, "help": "number of state stores; fixed by a stream's first run"},
@@ -150,19 +171,21 @@ _OPTIONS = {
     "schema": {"help": "catalog schema in which to point views at the published folder"},
     "output": {"help": "new folder to write the result to, instead of showing it"},
     "prefix": {"default": "", "help": "prefix of all table names"},
-    "config": {"help": "JSON file with any of: shop, jdbc, connections, tables"},
+    "config": {"help": "JSON file with any of: shop, jdbc, connections, tables, columns, flat_files"},
 }
 _COMMAND_OPTIONS = {
     Commands.refresh: ["source", "raw", "warehouse", "on-violation", "run-id"],
-    Commands.extract: ["source", "raw", "on-violation"],
+    Commands.extract: ["source", "raw", "on-violation", "table"],
     Commands.stage: ["raw", "warehouse"],
     Commands.star: ["warehouse"],
     Commands.check: ["warehouse"],
     Commands.merge: ["changes", "raw", "warehouse"],
+    Commands.compact: ["raw", "warehouse"],
     Commands.stream: ["landing", "warehouse", "state-partitions"],
     Commands.publish: ["warehouse", "target", "schema"],
+    Commands.compare: ["earlier", "warehouse", "output"],
     Commands.report: ["output"],
-    Commands.superseded: ["raw", "warehouse"],
+    Commands.superseded: ["raw", "warehouse", "published"],
 }
 
 
