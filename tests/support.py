@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -18,15 +19,28 @@ from tillhouse.scratch import scratch_location
 from tillhouse.sources.shop import EXPORT_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_PERSONAL_COLUMNS = {
+    "customer_entity": "firstname string, lastname string, email string, dob date",
+    "sales_order": "customer_note string",
+}
 
 
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@cache
+def live_schema(table: str) -> pa.Schema:
+    """An export table's declared columns and its personal ones."""
+    columns = ", ".join(filter(None, [EXPORT_SCHEMAS[table], _PERSONAL_COLUMNS.get(table)]))
+    columns = columns.replace("postcode string", "postcode string, street string").replace("timestamp_ntz", "timestamp")
+    row_type = f"struct({columns.replace('array<struct<', 'struct(').replace('>>', ')[]')})"
+    return duckdb.connect().sql(f"select live.* from (select null::{row_type} as live)").arrow().schema
+
+
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows with the full schema of a live table. Omitted columns are null; numbers and times may be text."""
-    schema = pq.read_schema(f"{sample_folder('sf0.001')}/{table}.parquet")
+    schema = live_schema(table)
 
     def converted(name: str, value):
         kind = schema.field(name).type
