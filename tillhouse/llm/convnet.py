@@ -31,6 +31,8 @@ class Training:
 
     :param peaks: pooling keeps each filter's maximum and the next greatest responses, so many in all. That tells
         one stray word from several.
+    :param runner_up_decay: draws the runners-up's weights to 0, so that one strong word is enough unless clean
+        training documents hold such words too.
     :param max_embeddings: words are hashed into 2**32 buckets, and only so many of those that several training
         documents use get a vector. This bounds the model; every other word is the zero vector.
     :param steps: the least number of gradient steps, for samples on which ``epochs`` would be too few.
@@ -40,6 +42,7 @@ class Training:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 4
     peaks: int = 3
+    runner_up_decay: float = 0.02
     max_embeddings: int = 1 << 19
     epochs: int = 2
     steps: int = 300
@@ -212,6 +215,7 @@ class ConvNet:
             vectors[: offsets[-1], :2] -= own_share[label_at[:, None], rows[: offsets[-1]]]
             dense, places, by_vector = self.gradients(vectors, offsets, labels[batch])
             dense["filters"] *= taps
+            dense["weights"][:, 1:] += training.runner_up_decay * self.weights[:, 1:]
             for name, gradient in dense.items():
                 means[name] = 0.9 * means.get(name, 0) + 0.1 * gradient
                 squares[name] = 0.99 * squares.get(name, 0) + 0.01 * gradient**2
