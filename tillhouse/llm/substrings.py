@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, eight_byte_view, offsets_of, owners_of, portions, ranges, runs, scramble
-from tillhouse.llm.rows import KeyedRows, quoted, unused_name
+from tillhouse.llm.arrays import GOLDEN, eight_byte_view, owners_of, portions, ranges, runs, scramble
+from tillhouse.llm.rows import KeyedRows, unused_name
 from tillhouse.llm.suffix_sort import sort_suffixes
 from tillhouse.llm.tasks import Columns, column_function, map_batches, map_groups, use_all_cores
 from tillhouse.llm.texts import Texts
@@ -70,14 +70,16 @@ def _cut_documents(documents: DataFrame, window: int, id_column: str, text_colum
     search = _WindowSearch(window, anchor=max(window // 3, 1))
     texts = keyed.select(text=text_column).selectExpr("row", "0L as base", "1L as copies", "binary(text) as text")
     with workspace(spark) as space:
-        votes = search.votes(use_all_cores(texts), ["row"], space)
-        votes = votes.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "vote")).alias("votes"))
-        spans = map_batches(votes, search.covered_spans, "row long, edges array<long>")
-        spans = materialize(spans, "spans")
-    joined, found = keyed.with_results(spans)
-    name = unused_name(joined, "_cut")
-    arguments = F.struct(quoted(text_column).cast("binary").alias("text"), F.col(found).edges.alias("edges"))
-    return joined.withColumn(name, column_function(spark, _cut_spans, _CUT_SCHEMA)(arguments)).drop(found), name
+        votes = search.votes(texts, ["row"], space)
+    votes = votes.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "vote")).alias("votes"))
+    spans = map_batches(votes, search.covered_spans, "row long, edges array<long>")
+
+    # The texts travel apart from their other columns, exactly as they do to have segments cut out of them.
+    # Spark then shuffles them once and reads that shuffle twice.
+    others = replace(keyed, rows=keyed.rows.withColumn(text_column, F.lit(None)))
+    joined, found = others.with_results(texts.select("row", "text").join(spans, "row", "left"))
+    name, cut_spans = unused_name(joined, "_cut"), column_function(spark, _cut_spans, _CUT_SCHEMA)
+    return joined.withColumns({text_column: F.col(found).text.cast("string"), name: cut_spans(found)}).drop(found), name
 
 
 def _piece_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -114,11 +116,11 @@ class _WindowSearch:
         Every run that goes to the sort gets +1, and the windows that the sort leaves alone get -1. Those occur
         only once, so no result has to be carried back to the many copies of a segment.
         """
-        candidates = space.store(self._candidates(texts, space), "candidates")
+        candidates = materialize(self._candidates(use_all_cores(texts), space), "candidates")
         run = F.struct("anchor", "crowded", "start", "windows")
-        wanted = candidates.groupBy(*key).agg(F.collect_list(run).alias("runs"))
+        wanted = candidates.groupBy("row", "base", "copies").agg(F.collect_list(run).alias("runs"))
         cut = map_batches(
-            texts.join(wanted, key),
+            texts.select(*key, "text").join(wanted, key),
             self._cut_segments,
             "anchor long, crowded boolean, text binary, copies long, row long, base long",
         )
@@ -127,7 +129,7 @@ class _WindowSearch:
         )
         votes = [candidates.select("row", "start", "windows", F.lit(1).alias("vote"))]
         if not candidates.where("crowded").isEmpty():
-            segments = space.store(segments, "segments")
+            segments = materialize(segments, "segments")
             crowded = segments.where("crowded").select(*texts.columns)
             votes.append(
                 crowded.selectExpr("row", "base as start", f"length(text) - {self.window - 1} as windows", "-1 as vote")
@@ -138,7 +140,7 @@ class _WindowSearch:
 
     def _candidates(self, texts: DataFrame, space: Workspace) -> DataFrame:
         """The runs whose anchor occurs at more than one place, and whether its bucket is ``crowded``."""
-        schema = "row long, base long, start long, windows long, anchor long, places long"
+        schema = "row long, base long, copies long, start long, windows long, anchor long, places long"
         anchored = space.store(map_batches(texts, self._anchor_runs, schema), "runs")
         is_crowded = (F.sum("windows") > WINDOWS_PER_BUCKET) & F.lit(self.anchor < self.window)
         buckets = anchored.groupBy("anchor").agg(F.sum("places").alias("places"), is_crowded.alias("crowded"))
@@ -175,6 +177,7 @@ class _WindowSearch:
         yield {
             "row": row,
             "base": base,
+            "copies": copies,
             "start": base + starts[firsts],
             "windows": np.add.reduceat(windows, firsts),
             "anchor": anchors[firsts],
