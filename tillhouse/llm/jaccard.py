@@ -86,7 +86,7 @@ def _link_documents(texts: DataFrame, threshold: float, width: int) -> DataFrame
         described = space.store(describe_sets(texts, width), "sets")
         classes = described.where("size > 0").groupBy("digest", "size")
         classes = space.store(classes.agg(F.min("row").alias("node"), F.count("*").alias("copies")), "classes")
-        counter = ShingleCounter.for_sets(described, width)
+        counter = ShingleCounter.for_sets(texts, described, width)
         tiles = space.store(_tiles(_open_sets(texts, classes, counter, bar, space), bar), "tiles")
         candidates = _tiles_to_compare(tiles, bar, space)
         reports = map_batches(candidates, partial(_verify_tiles, bar=bar), REPORT_SCHEMA, TILE_BATCH_BYTES)

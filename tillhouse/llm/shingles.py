@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, begins_run, offsets_of, owners_of, ranges, scramble, sort_lists, to_lists
-from tillhouse.llm.tasks import Columns, map_batches, map_buckets, parcels
+from tillhouse.llm.tasks import Columns, map_batches, map_buckets, map_partitions, parcels
 from tillhouse.llm.texts import Texts
 
 TEXT_BATCH_BYTES = 4 << 20
@@ -82,6 +82,12 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(texts, partial(_describe_sets, width=width), schema, TEXT_BATCH_BYTES)
 
 
+def _most_held(counts: DataFrame) -> pd.Series:
+    totals = counts.groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    top = totals.orderBy(F.desc("holders"), "shingle").limit(MAX_COMMON).toArrow()
+    return pd.Series(top["holders"].to_numpy(), index=top["shingle"].to_numpy())
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (scramble(keys.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
 
@@ -100,13 +106,21 @@ class ShingleCounter:
     common: Broadcast
 
     @classmethod
-    def for_sets(cls, described: DataFrame, width: int) -> "ShingleCounter":
-        entries = described.agg(F.sum("size")).first()[0] or 0
-        counts = described.select(F.inline("common")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
-        top = counts.orderBy(F.desc("holders"), "shingle").limit(MAX_COMMON).toArrow()
-        common = pd.Series(top["holders"].to_numpy(), index=top["shingle"].to_numpy())
-        context = described.sparkSession.sparkContext
-        return cls(width, max(context.defaultParallelism, entries // ENTRIES_PER_BUCKET), context.broadcast(common))
+    def for_sets(cls, texts: DataFrame, described: DataFrame, width: int) -> "ShingleCounter":
+        context, entries = texts.sparkSession.sparkContext, described.agg(F.sum("size")).first()[0] or 0
+        nominees = context.broadcast(_most_held(described.select(F.inline("common"))).index)
+
+        def count_nominees(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            holders = np.zeros(len(nominees.value), np.int64)
+            for batch in batches:
+                listed = nominees.value.get_indexer(shingle_sets(batch["text"], width)[0])
+                holders += np.bincount(listed[listed >= 0], minlength=len(holders))
+            yield {"shingle": nominees.value.to_numpy()[holders > 0], "holders": holders[holders > 0]}
+
+        # Counted only where it was nominated, a widespread shingle would pass for rare and fill many prefixes.
+        counts = map_partitions(texts.select("text"), count_nominees, "shingle long, holders long", TEXT_BATCH_BYTES)
+        buckets = max(context.defaultParallelism, entries // ENTRIES_PER_BUCKET)
+        return cls(width, buckets, context.broadcast(_most_held(counts)))
 
     def shared_tokens(self, texts: DataFrame) -> DataFrame:
         """Parcels of ``row`` and ``token`` for every shared shingle of every text, by the bucket of the row."""
