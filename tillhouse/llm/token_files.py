@@ -19,7 +19,7 @@ from tillhouse.llm.arrays import from_lists, offsets_of, to_lists
 from tillhouse.llm.rows import quoted
 from tillhouse.llm.tasks import Columns, map_partitions
 from tillhouse.llm.tokenizing import TEXT_BATCH_BYTES, LibraryEncoder
-from tillhouse.operators.ordering import SlicedWindow
+from tillhouse.operators.ordering import SlicedWindow, in_ranges
 from tillhouse.operators.tables import project
 
 
@@ -109,7 +109,7 @@ def write_token_files(
     """Encode every whole text with the ``tokenizers`` library, append ``end_id``, and write a new data set.
 
     A null or empty text is the end id alone. Every row is written: null ids come first, and rows with equal
-    ids follow each other in the order of their texts. Other columns are ignored. An empty table gives an empty
+    ids, however many, in an order that their texts fix. Other columns are ignored. An empty table gives an empty
     data set, and an existing one is never replaced. ``shards`` is written last, so a data set without it is
     unfinished. The texts are shuffled once, and the ids never.
     """
@@ -131,7 +131,8 @@ def write_token_files(
             }
 
     texts = project(documents, doc_id=quoted(id_column), text=quoted(text_column))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.expr("left(text, 16)"), F.xxhash64("text")]
+    ordered = in_ranges(texts, order).sortWithinPartitions(*order)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"shard int, doc_id {id_type}, start_in_shard long, end_in_shard long, ids array<int>"
     sharded = ordered.withColumn("shard", F.spark_partition_id())
