@@ -151,12 +151,13 @@ class ConvNet:
         return dense, places, (by_peak[..., None] * self.filters[:, None]).reshape(len(places), -1)
 
     @classmethod
-    def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> "ConvNet":
+    def fit(cls, texts: pa.ChunkedArray, labels: np.ndarray, training: Training = Training()) -> "ConvNet":
         """Train on texts labelled 0 or 1. Without examples of both, every text scores the smoothed base rate."""
         random = np.random.default_rng(training.seed)
         documents = [
             own
-            for buckets, counts in map(_hashed_words, bounded(texts, TEXT_BATCH_BYTES))
+            for chunk in texts.chunks
+            for buckets, counts in map(_hashed_words, bounded(chunk, TEXT_BATCH_BYTES))
             for own in np.split(buckets, offsets_of(counts)[1:-1])
         ]
         network, taps = cls._untrained(_used_buckets(documents, training.max_embeddings), training, random)

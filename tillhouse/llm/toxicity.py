@@ -59,10 +59,10 @@ def fit_toxicity(
                 draws.append(draw)
                 room -= length
         wanted = spark.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
-        rows = sample.join(F.broadcast(wanted), "draw").select("draw", "label", "text").toArrow().sort_by("draw")
+        rows = sample.join(F.broadcast(wanted), "draw").orderBy("draw").select("label", "text").toArrow()
         total, toxic = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     classes = rows["label"].to_numpy()
-    network = ConvNet.fit(rows["text"].combine_chunks(), classes, training)
+    network = ConvNet.fit(rows["text"], classes, training)
     if not 0 < classes.sum() < len(classes):
         return network
     # The sample favours the rarer class, so the odds are put back to those of all labels.
