@@ -32,6 +32,7 @@ from tillhouse.scratch import Workspace, materialize, workspace
 WINDOWS_AT_ONCE = 1 << 16
 WINDOWS_PER_RUN = 1024
 WINDOWS_PER_BUCKET = 8 << 20
+BYTES_PER_BUCKET = 48 << 20
 
 _CUT_SCHEMA = "struct<kept binary, spans array<struct<start long, end long>>, text string>"
 
@@ -142,7 +143,8 @@ class _WindowSearch:
         """The runs whose anchor occurs at more than one place, and whether its bucket is ``crowded``."""
         schema = "row long, base long, copies long, start long, windows long, anchor long, places long"
         anchored = space.store(map_batches(texts, self._anchor_runs, schema), "runs")
-        is_crowded = (F.sum("windows") > WINDOWS_PER_BUCKET) & F.lit(self.anchor < self.window)
+        is_large = (F.sum("windows") > WINDOWS_PER_BUCKET) | (F.count("*") * self.window > BYTES_PER_BUCKET)
+        is_crowded = is_large & F.lit(self.anchor < self.window)
         buckets = anchored.groupBy("anchor").agg(F.sum("places").alias("places"), is_crowded.alias("crowded"))
         shared = buckets.where("places > 1").drop("places")
         return lookup(anchored.drop("places"), shared, "anchor", "inner", spread_by="row", unique=True)
