@@ -21,6 +21,7 @@ DEFAULT_THRESHOLD = 0.3
 # Thresholds are multiples of one step in this many.
 THRESHOLD_STEPS = 50
 MIN_LABELS_PER_CLASS = 10
+LANGUAGES_TO_BROADCAST = 100_000
 
 
 def _smallest_shingles(texts: pa.Array) -> np.ndarray:
@@ -139,6 +140,9 @@ class ToxicityFilter:
 
     def _with_threshold(self, rows: DataFrame, language_column: str, name: str) -> DataFrame:
         key = unused_name(rows, "_language")
-        keyed = rows.withColumn(key, quoted(language_column))
-        joined = lookup(keyed, self.thresholds.toDF(key, name), key, unique=True)
+        keyed, thresholds = rows.withColumn(key, quoted(language_column)), self.thresholds.toDF(key, name)
+        if thresholds.count() <= LANGUAGES_TO_BROADCAST:
+            joined = keyed.join(F.broadcast(thresholds), key, "left")
+        else:
+            joined = lookup(keyed, thresholds, key, unique=True)
         return joined.drop(key).withColumn(name, F.coalesce(name, F.lit(DEFAULT_THRESHOLD)))
