@@ -6,6 +6,14 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options for tables whose completeness is known otherwise. On a mounted folder Hadoop would put a checksum
+# file beside each file, although Parquet pages carry their own, and start several processes to set permissions.
+NO_SIDE_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 # Every folder that this process has made up and not yet removed, by location.
 _made_in_this_run: dict[str, "OwnFolder"] = {}
 # The names that Parquet writers give to the levels between a list and its elements.

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.files import Folder, OwnFolder
+from tillhouse.files import NO_SIDE_FILES, Folder, OwnFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,7 +45,7 @@ def scratch_location(spark: SparkSession, label: str) -> str:
 
 
 def _written(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
+    rows.write.options(**NO_SIDE_FILES).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
