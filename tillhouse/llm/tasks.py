@@ -60,7 +60,7 @@ def ship_package(spark: SparkSession) -> None:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small to give every core a file split. A larger one is left as it is."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, stored_bytes(rows)
-    if len(rows.inputFiles()) != 1 or not 2 * WORTH_A_TASK_BYTES <= size <= 16 * WORTH_A_TASK_BYTES * cores:
+    if not 2 * WORTH_A_TASK_BYTES <= size <= 16 * WORTH_A_TASK_BYTES * cores or len(rows.inputFiles()) != 1:
         return rows
     return rows.repartition(min(cores, size // WORTH_A_TASK_BYTES))
 
@@ -150,7 +150,8 @@ def column_function(
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (_typed(function(piece), kind) for piece in _all_bounded(columns, max_bytes))
 
-    return F.arrow_udf(_named_after(function, run), returns)
+    # Otherwise Spark copies the call into any filter on its result, and runs it twice in two workers.
+    return F.arrow_udf(_named_after(function, run), returns).asNondeterministic()
 
 
 def parcels(bucket: np.ndarray, **columns: np.ndarray) -> Columns:
