@@ -5,9 +5,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, assert_own_columns_survive, prose, table, with_clashing_columns
-from tillhouse.llm import toxicity
-from tillhouse.llm.convnet import ConvNet, Training, sigmoid
-from tillhouse.llm.toxicity import ToxicityFilter, calibrate_thresholds, fit_toxicity
+from tillhouse.llm.convnet import ConvNet, sigmoid
+from tillhouse.llm.toxicity import ToxicityFilter, calibrate_thresholds, training_sample
+from tillhouse.scratch import workspace
 
 DOCUMENTS, LABELS = "doc_id long, text string, lang string", "doc_id long, toxic int"
 # Made up for the test; they stand in for insults.
@@ -54,6 +54,12 @@ def test_odd_rows_and_clashing_columns_pass_the_filter(spark, fitted):
     assert sorted((row[:3] for row in rows), key=str) == sorted(clean, key=str)
 
 
+def test_filtering_scores_each_text_once_and_shuffles_none(spread_spark, fitted, capsys):
+    fitted.keep_clean(table(spread_spark, DOCUMENTS, TRAINING_ROWS)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan
+
+
 def test_each_language_gets_the_cheapest_threshold_nearest_the_default(spark):
     def language(name: str | None, clean: float, toxic: float, count: int) -> list[tuple]:
         return [(name, clean, 0), (name, toxic, 1)] * count
@@ -70,15 +76,14 @@ def test_without_toxic_examples_everything_stays(spark, rows, labels):
     assert ToxicityFilter(documents, table(spark, LABELS, labels)).keep_clean(documents).count() == len(rows)
 
 
-def test_the_sample_is_bounded_in_rows_and_bytes_and_counts_copies_once(spark, monkeypatch):
-    samples, fit = [], ConvNet.fit
-    monkeypatch.setattr(toxicity.ConvNet, "fit", lambda texts, *rest: samples.append(texts) or fit(texts, *rest))
-    rows = [(seed, text if seed % 2 else text_of(0, True), None) for seed, text, _ in TRAINING_ROWS]
-    documents, labels = table(spark, DOCUMENTS, rows), table(spark, LABELS, [(at, 1 - at % 2) for at in range(400)])
-    fit_toxicity(documents, labels, sample_rows=40, training=Training(steps=1))
-    fit_toxicity(documents, labels, sample_bytes=5000, training=Training(steps=1))
-    assert len(samples[0]) == 21
-    assert 4000 < sum(len(text.encode()) for text in samples[1].to_pylist()) <= 5000
+def test_the_sample_is_bounded_in_rows_and_bytes_and_counts_copies_once(spark):
+    rows = [(seed, text if seed % 2 else text_of(0, True), 1 - seed % 2) for seed, text, _ in TRAINING_ROWS]
+    labelled = table(spark, "id long, text string, label int", rows)
+    texts, labels = labelled.drop("label"), labelled.drop("text")
+    with workspace(spark) as space:
+        assert training_sample(texts, labels, 40, 10**9, space).count() == 21
+        sample = training_sample(texts, labels, 10**4, 5000, space).collect()
+    assert 4000 < sum(len(row.text.encode()) for row in sample) <= 5000
 
 
 def test_gradients_match_finite_differences():

@@ -6,7 +6,8 @@ hardly ever find the few words that matter in a long text. Two channels of the e
 each word's and each word beginning's evidence for the label, as counted in the training documents.
 """
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -81,6 +82,15 @@ class ConvNet:
     weights: np.ndarray
     bias: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        content = io.BytesIO()
+        np.savez(content, **asdict(self))
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "ConvNet":
+        return cls(**np.load(io.BytesIO(content)))
+
     @cached_property
     def _bucket_index(self) -> pd.Index:
         return pd.Index(self.buckets)
@@ -151,13 +161,12 @@ class ConvNet:
         return dense, places, (by_peak[..., None] * self.filters[:, None]).reshape(len(places), -1)
 
     @classmethod
-    def fit(cls, texts: pa.ChunkedArray, labels: np.ndarray, training: Training = Training()) -> "ConvNet":
+    def fit(cls, texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> "ConvNet":
         """Train on texts labelled 0 or 1. Without examples of both, every text scores the smoothed base rate."""
         random = np.random.default_rng(training.seed)
         documents = [
             own
-            for chunk in texts.chunks
-            for buckets, counts in map(_hashed_words, bounded(chunk, TEXT_BATCH_BYTES))
+            for buckets, counts in map(_hashed_words, bounded(texts, TEXT_BATCH_BYTES))
             for own in np.split(buckets, offsets_of(counts)[1:-1])
         ]
         network, taps = cls._untrained(_used_buckets(documents, training.max_embeddings), training, random)

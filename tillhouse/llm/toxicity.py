@@ -1,6 +1,6 @@
 """Toxicity scores from a convolutional classifier, and rejection thresholds calibrated for each language."""
 
-from dataclasses import replace
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,10 @@ from tillhouse.llm.convnet import TEXT_BATCH_BYTES, ConvNet, Training
 from tillhouse.llm.labelled import binary_labels, labelled_sample
 from tillhouse.llm.rows import quoted, unused_name
 from tillhouse.llm.shingles import shingle_sets
-from tillhouse.llm.tasks import column_function, use_all_cores
+from tillhouse.llm.tasks import Columns, column_function, map_groups, use_all_cores
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import project
-from tillhouse.scratch import materialize, workspace
+from tillhouse.scratch import Workspace, materialize, workspace
 
 DEFAULT_THRESHOLD = 0.3
 # Thresholds are multiples of one step in this many.
@@ -29,6 +29,25 @@ def _smallest_shingles(texts: pa.Array) -> np.ndarray:
     return np.where(sizes > 0, np.append(shingles, 0)[offsets_of(sizes)[:-1]], 0)
 
 
+def training_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, space: Workspace) -> DataFrame:
+    """At most ``max_rows`` whole documents, up to half of them of each class, with at most ``max_bytes`` of text.
+
+    Near copies count once, or their rare words would pass for evidence.
+    """
+    spark = texts.sparkSession
+    likeness = column_function(spark, _smallest_shingles, "long")("text")
+    drawn = labelled_sample(texts, labels, [0, 1], max_rows // 2).withColumn("likeness", likeness)
+    drawn, size = space.store(drawn, "sample"), F.coalesce(F.octet_length("text"), F.lit(0))
+    offers = drawn.groupBy("likeness", "label").agg(F.min("draw"), F.min_by(size, "draw")).collect()
+    draws, room = [], max_bytes
+    for draw, length in sorted(offer[2:] for offer in offers):
+        if length <= room:
+            draws.append(draw)
+            room -= length
+    wanted = spark.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
+    return drawn.join(F.broadcast(wanted), "draw").select("draw", "label", "text")
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -41,33 +60,26 @@ def fit_toxicity(
 ) -> ConvNet:
     """Train the classifier on a bounded sample of the labelled documents. Only their texts are its input.
 
-    The sample has at most ``sample_rows`` whole documents, up to half of them of each class, and at most
-    ``sample_bytes`` of text. Near copies in it count once, or their rare words would pass for evidence.
-    Null labels are ignored. Without examples of both classes, all texts get the same score.
+    See :func:`training_sample` for the two bounds. Null labels are ignored. Without examples of both classes, all
+    texts get the same score. A task does the training, so that only the network comes back and no text.
     """
-    spark = documents.sparkSession
-    texts = project(documents, id=quoted(id_column), text=quoted(text_column))
-    with workspace(spark) as space:
+    texts = project(documents, id=quoted(id_column), text=F.make_valid_utf8(quoted(text_column)))
+    with workspace(documents.sparkSession) as space:
         known = space.store(binary_labels(labels, id_column, label_column), "labels")
-        sample = labelled_sample(texts, known, [0, 1], sample_rows // 2).withColumn("text", F.make_valid_utf8("text"))
-        sample = sample.withColumn("likeness", column_function(spark, _smallest_shingles, "long")("text"))
-        sample = space.store(sample, "sample")
-        size = F.coalesce(F.octet_length("text"), F.lit(0))
-        offers = sample.groupBy("likeness", "label").agg(F.min("draw"), F.min_by(size, "draw")).collect()
-        draws, room = [], sample_bytes
-        for draw, length in sorted(offer[2:] for offer in offers):
-            if length <= room:
-                draws.append(draw)
-                room -= length
-        wanted = spark.createDataFrame(pa.table({"draw": pa.array(draws, pa.int64())}))
-        rows = sample.join(F.broadcast(wanted), "draw").orderBy("draw").select("label", "text").toArrow()
         total, toxic = known.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    classes = rows["label"].to_numpy()
-    network = ConvNet.fit(rows["text"], classes, training)
-    if not 0 < classes.sum() < len(classes):
-        return network
-    # The sample favours the rarer class, so the odds are put back to those of all labels.
-    return replace(network, bias=network.bias + np.log(toxic / (total - toxic) * (1 / classes.mean() - 1)))
+
+        def train(sample: pa.RecordBatch) -> Iterator[Columns]:
+            sample = sample.sort_by("draw")
+            classes = sample["label"].to_numpy()
+            network = ConvNet.fit(sample["text"], classes, training)
+            if 0 < classes.sum() < len(classes):
+                # The sample favours the rarer class, so the odds are put back to those of all labels.
+                network.bias += np.log(toxic / (total - toxic) * (1 / classes.mean() - 1))
+            yield {"network": [network.to_bytes()]}
+
+        sample = training_sample(texts, known, sample_rows, sample_bytes, space).withColumn("all", F.lit(0))
+        trained = map_groups(sample, ["all"], train, "network binary").collect()
+    return ConvNet.from_bytes(trained[0].network) if trained else ConvNet.fit(pa.array([]), np.zeros(0), training)
 
 
 def score_toxicity(documents: DataFrame, network: ConvNet, text_column: str = "text", name: str = "score") -> DataFrame:
