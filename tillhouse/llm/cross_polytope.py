@@ -1,7 +1,7 @@
 """Cross-polytope hashing with multiprobe, as in Andoni, Indyk, Laarhoven, Razenshteyn and Schmidt, "Practical
 and Optimal LSH for Angular Distance" (2015).
 
-A hash rotates a vector and names its largest coordinate, with the sign. The rotation is three rounds of random
+A hash rotates a vector and names its largest coordinate, with the sign. The rotation is three passes of random
 sign flips and a fast Hadamard transform. A table's bucket is several such hashes; its further probes swap in the
 coordinates that came closest to being the largest.
 """
@@ -14,7 +14,7 @@ import numpy as np
 
 from tillhouse.llm.arrays import GOLDEN, scramble
 
-ROUNDS = 3
+ROTATION_PASSES = 3
 SMALLEST_ROTATION = 32
 RUNNERS_UP = 3
 CALIBRATION_PAIRS = 2000
@@ -45,7 +45,7 @@ def probes_home(keys: np.ndarray, other_keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashTables:
-    """``signs`` has the shape (round, coordinate, table, hash)."""
+    """``signs`` has the shape (pass, coordinate, table, hash)."""
 
     signs: np.ndarray
     probes: int
@@ -95,7 +95,7 @@ class HashPlan:
         hashes = max(2, math.ceil(math.log(32 * self.vectors + 1, 2 * size)))
 
         def signs(tables: int) -> np.ndarray:
-            return random.choice(np.float32([-1, 1]), (ROUNDS, size, tables, hashes))
+            return random.choice(np.float32([-1, 1]), (ROTATION_PASSES, size, tables, hashes))
 
         trial = HashTables(signs(1), min(self.probes, (1 + RUNNERS_UP) ** hashes))
         first, across = random.normal(size=(2, CALIBRATION_PAIRS, size))

@@ -7,7 +7,7 @@ to domain ``k``. Projected gradient descent finds the non-negative rates that mi
     sum over k of (expected tokens of k - target of k)**2 / natural tokens of k.
 
 The gradient for a document is its posterior times the vector of relative shortfalls, so a step is one aggregation
-that brings a number per domain to the driver. Posteriors sum to 1, which makes 1 a safe step size.
+that returns a single number for each domain. Posteriors sum to 1, which makes 1 a safe step size.
 """
 
 import math
