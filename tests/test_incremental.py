@@ -7,8 +7,15 @@ from tests.small_shop import SMALL_SHOP
 from tests.support import assert_matches_sql, records, rows_of, stored, write_export
 from tillhouse.incremental import upsert
 from tillhouse.incremental.customers import merge_customers, merge_stable_customers, stable_layer
-from tillhouse.incremental.orders import merge_into_warehouse, merge_order_changes, merge_raw_orders, order_journal
+from tillhouse.incremental.orders import (
+    merge_fact_orders,
+    merge_into_warehouse,
+    merge_order_changes,
+    merge_raw_orders,
+    order_journal,
+)
 from tillhouse.incremental.statements import after_order_changes
+from tillhouse.operators.joins import KEY_RANGES, key_ranges
 from tillhouse.plain_sql import statement
 from tillhouse.plans.extraction import extract, extract_sales_order, raw_layer
 from tillhouse.plans.refresh import Warehouse
@@ -62,6 +69,15 @@ def test_layers_agree_across_rebuilds_and_a_merge_that_stopped_half_way(spread_s
         assert_matches_sql(tables[name], after_order_changes(statement(name)), export)
 
 
+def test_a_fact_that_was_built_from_another_raw_layer_still_follows_the_log(spark, tmp_path):
+    deletion = records("change_id operation entity_id", (1, "delete", 100))
+    export = write_export(tmp_path / "export", **SMALL_SHOP, sales_order_change=deletion)
+    warehouse = Warehouse(spark, None, str(tmp_path))
+    extract(ParquetExport(spark, export), warehouse.raw, "skip", ["customer_group"])
+    warehouse.refresh(export, "skip")
+    assert merge_fact_orders(spark, export, str(tmp_path)).count() == 5
+
+
 @pytest.fixture
 def layer(spark, tmp_path) -> Layer:
     return Layer(spark, str(tmp_path), "test")
@@ -83,6 +99,22 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, layer):
     assert rows_of(layer.current()["numbers"]) == Counter((row, row if row < 399 else -1) for row in range(402))
 
 
+@pytest.mark.parametrize(
+    ("keys", "expected"),
+    [
+        ([None], []),
+        ([-(2**63), 5, 2**63 - 1], [(-(2**63),) * 2, (5, 5), (2**63 - 1,) * 2]),
+        (
+            [10**9 * far + 100 * near for far in range(KEY_RANGES) for near in range(99)],
+            [(10**9 * far, 10**9 * far + 9800) for far in range(KEY_RANGES)],
+        ),
+    ],
+    ids=["none", "few", "many"],
+)
+def test_key_ranges_cover_a_batch_and_skip_its_widest_gaps(spark, keys, expected):
+    assert key_ranges(stored(spark, "id", zip(keys)), "id") == expected
+
+
 def test_an_old_and_a_new_key_leave_the_files_between_them_unread(spread_spark, tmp_path):
     layer = Layer(spread_spark, str(tmp_path), "test")
     with layer.rebuild() as draft:

@@ -126,7 +126,8 @@ def catch_up(layer: Layer, tables: Sequence[str], raw: Build, shop: Shop) -> Non
     :param shop: where the addresses and lines are, which the change log does not cover.
     """
     reflected = layer.current().notes.get("raw_builds", {})
-    since = min(reflected.get(table, 0) for table in tables)
+    # Of a table that was built from anything else, every order in the journal may be out of date.
+    since = min(mark[1] if mark and mark[0] == raw.mark[0] else 0 for mark in map(reflected.get, tables))
     if since >= raw.number:
         return
     with temporary_tables(layer.spark), layer.amend() as draft:
@@ -135,7 +136,7 @@ def catch_up(layer: Layer, tables: Sequence[str], raw: Build, shop: Shop) -> Non
         changed = _Changed(ids, orders, staging.addresses_of(orders, staging.shipping_addresses(shop)))
         for table in tables:
             replace_rows(draft, table, MERGE_KEYS[table], *_REPLACEMENTS[table](draft, changed, shop))
-        draft.notes["raw_builds"] = reflected | dict.fromkeys(tables, raw.number)
+        draft.notes["raw_builds"] = reflected | dict.fromkeys(tables, raw.mark)
 
 
 def merge_into_warehouse(warehouse: Warehouse, changes: DataFrame, settings: ShopSettings | None = None) -> None:

@@ -196,7 +196,7 @@ def rebuild_star(
         dimensions = side_by_side(star.spark, dimension, DIMENSIONS)
         after_dimensions()
         side_by_side(star.spark, keyed, _KEYED_TABLES)
-        raw_build = staged.notes.get("raw_builds", {}).get("stg_orders", 0)
+        raw_build = staged.notes.get("raw_builds", {}).get("stg_orders")
         draft.notes.update(run_id=run_id, raw_builds={"fact_orders": raw_build, "fact_order_items": raw_build})
     return draft
 

@@ -58,6 +58,11 @@ class Build(Mapping[str, DataFrame]):
             raise KeyError(f"{self.layer.folder.location} holds no table {name}")
         return self.read(name, self._tables[name]["paths"])
 
+    @property
+    def mark(self) -> list:
+        """Names this build among all others: the first build that it descends from, and its own number."""
+        return [self.notes.get("origin"), self.number]
+
     def paths(self, name: str) -> list[str]:
         """Where a table lies in the layer: one folder, or after changes several folders and files, oldest first."""
         return list(self._tables[name]["paths"]) if name in self else []
@@ -86,6 +91,7 @@ class Draft(Build):
     def __init__(self, layer: "Layer", number: int, tables: dict, notes: dict):
         super().__init__(layer, number, tables, notes)
         self.folder = layer.folder.fresh("build")
+        self.notes.setdefault("origin", self.folder.name)
 
     def write(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Make ``rows`` the table's whole content, and read it back. ``options`` go to the Parquet writer."""

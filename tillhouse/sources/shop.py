@@ -85,8 +85,8 @@ def typed_changes(log: DataFrame) -> DataFrame:
 class Shop(ABC):
     """A place that holds the shop's tables. Jobs ask it for tables by their raw name."""
 
-    # The number of the raw build that the tables come from, if they come from one.
-    raw_build = 0
+    # The mark of the raw build that the tables come from, if they come from one.
+    raw_build: list | None = None
 
     def __init__(self, spark: SparkSession, settings: ShopSettings | None = None):
         self.spark = spark
@@ -201,7 +201,7 @@ class ShopTables(Shop):
     ):
         super().__init__(spark, settings)
         self.tables = tables
-        self.raw_build = tables.number if isinstance(tables, Build) else 0
+        self.raw_build = tables.mark if isinstance(tables, Build) else None
 
     def has(self, table: str) -> bool:
         return table in self.tables
