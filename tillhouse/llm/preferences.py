@@ -12,6 +12,7 @@ from tillhouse.llm.rows import quoted
 from tillhouse.llm.tasks import column_function
 from tillhouse.llm.tokenizing import LibraryEncoder
 from tillhouse.operators.ordering import SlicedWindow
+from tillhouse.operators.skew import hot_keys
 from tillhouse.operators.tables import project, stack
 
 SIDES = ("chosen", "rejected")
@@ -67,7 +68,12 @@ def format_preferences(
     text is empty, and a null role is the template's ``missing_role``. Rows without an id belong to no pair and are
     left out. Other columns are ignored.
     """
-    parts = _aligned_parts(_numbered_turns(chosen, rejected, template, id_column), turns_per_part)
+    rows = _both_sides(chosen, rejected, template, id_column)
+    # One shuffle serves every step for ordinary pairs. Only huge ones are spread out anew for each.
+    hot = hot_keys(rows, F.col("pair_id"))
+    ordinary, huge = (rows.where(hot.include(F.col("pair_id")) == is_huge) for is_huge in (False, True))
+    numbered = [_numbered(ordinary.repartition("pair_id"), ordinary), *([_numbered(huge, huge)] if hot else [])]
+    parts = stack(_aligned_parts(turns, turns_per_part) for turns in numbered)
     rest = {side: F.slice(side, F.col("shared_turns") + 1, F.size(side)) for side in SIDES}
     turns = {"prompt": F.slice("chosen", 1, F.col("shared_turns")), **rest}
     rendered = parts.withColumns({name: template.segments(section) for name, section in turns.items()})
@@ -83,8 +89,8 @@ def format_preferences(
     )
 
 
-def _numbered_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, id_column: str) -> DataFrame:
-    turns = stack(
+def _both_sides(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate, id_column: str) -> DataFrame:
+    return stack(
         project(
             table,
             pair_id=quoted(id_column),
@@ -96,8 +102,11 @@ def _numbered_turns(chosen: DataFrame, rejected: DataFrame, template: ChatTempla
         )
         for side, table in zip(SIDES, (chosen, rejected))
     ).where("pair_id is not null")
+
+
+def _numbered(turns: DataFrame, keys_like: DataFrame) -> DataFrame:
     window = SlicedWindow(["pair_id", "side"], ["unnumbered", "turn", "role", "text"])
-    return window.running_totals(window.slice(turns.distinct(), keys_like=turns), {"position": F.lit(1)})
+    return window.running_totals(window.slice(turns.distinct(), keys_like), {"position": F.lit(1)})
 
 
 def _aligned_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
