@@ -101,7 +101,7 @@ def _open_sets(
     headers = map_batches(
         classes.select("node", "size", "copies"),
         partial(_deal_classes, buckets=counter.buckets),
-        "bucket long, node binary, size binary, copies binary",
+        "bucket int, node binary, size binary, copies binary",
     )
     both = counter.shared_tokens(texts.drop("id")).unionByName(headers, allowMissingColumns=True)
     schema = "family long, node long, size long, copies long, tokens array<long>"

@@ -124,8 +124,9 @@ class ShingleCounter:
 
     def shared_tokens(self, texts: DataFrame) -> DataFrame:
         """Parcels of ``row`` and ``token`` for every shared shingle of every text, by the bucket of the row."""
-        entries = map_batches(texts, self._deal_shingles, "bucket long, row binary, shingle binary", TEXT_BATCH_BYTES)
-        return map_buckets(entries, self._number_shared_shingles, "bucket long, row binary, token binary")
+        entries = map_batches(texts, self._deal_shingles, "bucket int, row binary, shingle binary", TEXT_BATCH_BYTES)
+        one_per_task = entries.repartitionById(self.buckets, "bucket")
+        return map_buckets(one_per_task, self._number_shared_shingles, "bucket int, row binary, token binary")
 
     def _deal_shingles(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         shingles, sizes = shingle_sets(batch["text"], self.width)

@@ -163,7 +163,7 @@ def parcels(bucket: np.ndarray, **columns: np.ndarray) -> Columns:
         name: pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, pa.py_buffer(values[order])])
         for name, values in columns.items()
     }
-    return {"bucket": bucket[order[starts]].astype(np.int64), **packed}
+    return {"bucket": bucket[order[starts]], **packed}
 
 
 def map_buckets(packed: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
