@@ -4,6 +4,7 @@ All texts in these tests are made up: random syllables, with planted copies, pas
 """
 
 import random
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
@@ -90,3 +91,20 @@ def removed_bytes(texts: Sequence[str | None], window: int) -> list[np.ndarray]:
             if uses[content[at : at + window]] > 1:
                 mask[at : at + window] = True
     return masks
+
+
+def removed_words(texts: Sequence[str | None], window: int) -> list[np.ndarray]:
+    """For each text, which of its bytes lie in a run of words that repeated windows of words cover."""
+    contents = [(text or "").encode() for text in texts]
+    windows = [
+        [tuple(words[at : at + window]) for at in range(len(words) - window + 1)]
+        for words in map(bytes.split, contents)
+    ]
+    uses = Counter(one for own in windows for one in own)
+    masks = [np.zeros(len(content), bool) for content in contents]
+    for content, own, mask in zip(contents, windows, masks):
+        words = list(re.finditer(rb"\S+", content))
+        covered = {at + step for at, one in enumerate(own) if uses[one] > 1 for step in range(window)}
+        for at in covered:
+            mask[words[at].start() : words[at + 1].start() if at + 1 in covered else words[at].end()] = True
+    return masks

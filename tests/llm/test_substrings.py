@@ -12,6 +12,7 @@ from tests.llm.support import (
     mutated,
     prose,
     removed_bytes,
+    removed_words,
     table,
     with_clashing_columns,
 )
@@ -36,9 +37,23 @@ def corpus(window: int) -> list[str | None]:
     ]
 
 
-def assert_equals_brute_force(spark, texts: list, window: int) -> None:
-    found = find_repeated_passages(table(spark, DOCUMENTS, enumerate(texts)), window).orderBy("doc_id").collect()
-    for row, text, mask in zip(found, texts, removed_bytes(texts, window), strict=True):
+def corpus_of_words(words: int) -> list[str | None]:
+    short = prose(8, 3 * words, "abcdefghijklmnopqrstuvwxyz").split()
+    exact, almost, split = short[:words], short[words : 2 * words - 1], short[2 * words :]
+    return [
+        *corpus(400),
+        *[f"< {' '.join(exact)} >", "\n\t".join(exact), f"( {' '.join(almost)} )", f"[ {' '.join(almost)} ]"],
+        *[" ".join(split[: words // 2]), None, " ", " ".join(split[words // 2 :]), " ".join(split)],
+        *["Y " * (words + 1), "Z " * words, "AB C " * (words // 2), "A BC " * (words // 2)],
+    ]
+
+
+def assert_equals_brute_force(spark, texts: list, window: int, words: int | None = None) -> None:
+    documents, masks = table(spark, DOCUMENTS, enumerate(texts)), removed_bytes(texts, window)
+    if words:
+        masks = list(map(np.logical_or, masks, removed_words(texts, words)))
+    found = find_repeated_passages(documents, window, words=words).collect()
+    for row, text, mask in zip(sorted(found), texts, masks, strict=True):
         edges = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2)
         assert [list(span) for span in row.removed_spans] == edges.tolist(), row.doc_id
         assert row.kept_bytes == np.frombuffer((text or "").encode(), np.uint8)[~mask].tobytes()
@@ -54,6 +69,22 @@ def test_the_result_is_the_same_when_buckets_are_crowded(spread_spark, monkeypat
     assert_equals_brute_force(spread_spark, corpus(60), 60)
 
 
+@pytest.mark.parametrize("words", [50, 2])
+def test_removed_words_equal_brute_force(spark, words):
+    assert_equals_brute_force(spark, corpus_of_words(words), 400, words)
+
+
+def test_removed_words_are_the_same_when_buckets_hold_too_many_bytes(spread_spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BYTES_PER_BUCKET", 1000)
+    assert_equals_brute_force(spread_spark, corpus_of_words(12), 400, 12)
+
+
+@pytest.mark.parametrize("sizes", [{"window": 0}, {"words": 0}])
+def test_an_empty_window_is_refused(spark, sizes):
+    with pytest.raises(ValueError):
+        find_repeated_passages(table(spark, DOCUMENTS, []), **sizes)
+
+
 def test_a_passage_that_thousands_of_documents_share(spark):
     passage = prose(1, 110)
     assert_equals_brute_force(spark, [f"{prose(seed, 70)}{passage}{seed}" for seed in range(2, 2500)], 400)

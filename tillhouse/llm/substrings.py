@@ -1,6 +1,6 @@
 """Exact removal of repeated passages with a distributed, depth-limited suffix sort.
 
-A *window* is the first bytes of a suffix, as many as a passage needs to count as repeated. Sorting suffixes
+A *window* is the first bytes or words of a suffix, as many as a passage needs to count as repeated. Sorting suffixes
 through that depth puts equal windows next to each other. To spread that sort over a cluster without
 shuffling a record for every byte of the corpus:
 
@@ -8,7 +8,7 @@ shuffling a record for every byte of the corpus:
    anchor, and so do long runs of neighbouring windows, which travel together as one segment of text.
 2. An anchor that occurs at one place only cannot be in a repeated window, so its text stays where it is.
 3. Equal segments are counted before the shuffle, so that a passage is sorted once however often it occurs.
-4. Each bucket is radix-sorted on the bytes themselves. Hashes only choose where that happens.
+4. Each bucket is radix-sorted on the bytes or words themselves. Hashes only choose where that happens.
 5. A bucket too large for a task goes through the same steps again with the whole window as the anchor.
 """
 
@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, eight_byte_view, owners_of, portions, ranges, runs, scramble
+from tillhouse.llm.arrays import owners_of, portions, ranges, runs
 from tillhouse.llm.rows import KeyedRows, unused_name
 from tillhouse.llm.suffix_sort import sort_suffixes
 from tillhouse.llm.tasks import Columns, column_function, map_batches, map_groups, use_all_cores
-from tillhouse.llm.texts import Texts
+from tillhouse.llm.units import ByteUnits, Units, WordUnits
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import stack
 from tillhouse.scratch import Workspace, materialize, workspace
@@ -38,10 +38,17 @@ _CUT_SCHEMA = "struct<kept binary, spans array<struct<start long, end long>>, te
 
 
 def find_repeated_passages(
-    documents: DataFrame, window: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    window: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int | None = None,
 ) -> DataFrame:
     """Find every UTF-8 byte covered by a string of ``window`` bytes that also starts anywhere else.
 
+    With ``words``, so many whole words that occur again in the same order are found too, however few bytes they
+    have and whatever white space parts them. The white space between two such words goes with them.
+
     The other occurrence may be in the same document and may overlap, but no match crosses documents. All
     occurrences are judged on the input and all are removed. Every row is a document of its own, so repeated
     rows repeat each other whatever their ids. A null text counts as empty. Every row comes back with these
@@ -51,47 +58,58 @@ def find_repeated_passages(
     - ``kept_bytes``: the remaining bytes, concatenated.
     - ``kept_text``: the characters of which no byte was removed; null for a null text.
     """
-    cut, name = _cut_documents(documents, window, id_column, text_column)
+    cut, name = _cut_documents(documents, window, words, id_column, text_column)
     fields = {"removed_spans": "spans", "kept_bytes": "kept", "kept_text": "text"}
     return cut.withColumns({column: F.col(name)[field] for column, field in fields.items()}).drop(name)
 
 
 def remove_repeated_passages(
-    documents: DataFrame, window: int = 400, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    window: int = 400,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    words: int | None = None,
 ) -> DataFrame:
     """The same rows and columns, each text replaced by its ``kept_text`` of :func:`find_repeated_passages`."""
-    cut, name = _cut_documents(documents, window, id_column, text_column)
+    cut, name = _cut_documents(documents, window, words, id_column, text_column)
     return cut.withColumn(text_column, F.col(name).text).drop(name)
 
 
-def _cut_documents(documents: DataFrame, window: int, id_column: str, text_column: str) -> tuple[DataFrame, str]:
-    if window < 1:
-        raise ValueError("A window needs at least one byte.")
+def _cut_documents(
+    documents: DataFrame, window: int, words: int | None, id_column: str, text_column: str
+) -> tuple[DataFrame, str]:
+    if window < 1 or (words is not None and words < 1):
+        raise ValueError("A window needs at least one byte or word.")
     spark, keyed = documents.sparkSession, KeyedRows.of(documents, id_column)
-    search = _WindowSearch(window, anchor=max(window // 3, 1))
     texts = keyed.select(text=text_column).selectExpr("row", "0L as base", "1L as copies", "binary(text) as text")
-    with workspace(spark) as space:
-        votes = search.votes(texts, ["row"], space)
-    votes = votes.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "vote")).alias("votes"))
-    spans = map_batches(votes, search.covered_spans, "row long, edges array<long>")
+    marked = texts.select("row", "text").join(_repeated_spans(texts, ByteUnits, window), "row", "left")
+    if words is None:
+        marked = marked.withColumn("word_edges", F.lit(None).cast("array<long>"))
+    else:
+        marked = marked.join(_repeated_spans(texts, WordUnits, words).toDF("row", "word_edges"), "row", "left")
 
     # The texts travel apart from their other columns, exactly as they do to have segments cut out of them.
     # Spark then shuffles them once and reads that shuffle twice.
     others = replace(keyed, rows=keyed.rows.withColumn(text_column, F.lit(None)))
-    joined, found = others.with_results(texts.select("row", "text").join(spans, "row", "left"))
+    joined, found = others.with_results(marked)
     name, cut_spans = unused_name(joined, "_cut"), column_function(spark, _cut_spans, _CUT_SCHEMA)
     return joined.withColumns({text_column: F.col(found).text.cast("string"), name: cut_spans(found)}).drop(found), name
 
 
-def _piece_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each place where as many start, built by doubling the length."""
-    covered = min(length, 8)
-    hashes = scramble((eight_byte_view(data) << np.uint64(64 - 8 * covered)) + GOLDEN)
-    while covered < length:
-        step = min(covered, length - covered)
-        hashes = hashes[:-step] * np.uint64(int(GOLDEN) * (2 * covered + 1) % 2**64) + hashes[step:]
-        covered += step
-    return hashes[: len(data) - length + 1]
+def _repeated_spans(texts: DataFrame, units: type[Units], window: int) -> DataFrame:
+    """Each ``row`` that has repeated windows, with the ``edges`` of what they cover, counted in ``units``."""
+    search = _WindowSearch(units, window, anchor=max(window // 3, 1))
+    with workspace(texts.sparkSession) as space:
+        votes = search.votes(texts, ["row"], space)
+    votes = votes.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "vote")).alias("votes"))
+    return map_batches(votes, search.covered_spans, "row long, edges array<long>")
+
+
+def _edges_of_union(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Start, end, start... of the maximal runs that one or more spans cover."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = starts[1:] > ends[:-1]
+    return np.stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]], axis=1).ravel()
 
 
 def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -108,6 +126,7 @@ def _leftmost_minima(hashes: np.ndarray, span: int) -> np.ndarray:
 class _WindowSearch:
     """Finds the repeated windows of texts that have a ``row``, a ``base`` offset in it and a number of ``copies``."""
 
+    units: type[Units]
     window: int
     anchor: int
 
@@ -123,40 +142,38 @@ class _WindowSearch:
         cut = map_batches(
             texts.select(*key, "text").join(wanted, key),
             self._cut_segments,
-            "anchor long, crowded boolean, text binary, copies long, row long, base long",
+            "anchor long, crowded boolean, text binary, windows long, copies long, row long, base long",
         )
-        segments = cut.groupBy("anchor", "crowded", "text").agg(
+        segments = cut.groupBy("anchor", "crowded", "text", "windows").agg(
             F.sum("copies").alias("copies"), F.first("row").alias("row"), F.first("base").alias("base")
         )
         votes = [candidates.select("row", "start", "windows", F.lit(1).alias("vote"))]
         if not candidates.where("crowded").isEmpty():
             segments = materialize(segments, "segments")
-            crowded = segments.where("crowded").select(*texts.columns)
-            votes.append(
-                crowded.selectExpr("row", "base as start", f"length(text) - {self.window - 1} as windows", "-1 as vote")
-            )
-            votes.append(replace(self, anchor=self.window).votes(crowded, ["row", "base"], space))
+            crowded, finer = segments.where("crowded"), replace(self, anchor=self.window)
+            votes.append(crowded.selectExpr("row", "base as start", "windows", "-1 as vote"))
+            votes.append(finer.votes(crowded.select(*texts.columns), ["row", "base"], space))
         schema = "row long, start long, windows long, vote int"
         return stack([*votes, map_groups(segments.where("not crowded"), ["anchor"], self._sort_buckets, schema)])
 
     def _candidates(self, texts: DataFrame, space: Workspace) -> DataFrame:
         """The runs whose anchor occurs at more than one place, and whether its bucket is ``crowded``."""
-        schema = "row long, base long, copies long, start long, windows long, anchor long, places long"
+        schema = "row long, base long, copies long, start long, windows long, bytes long, anchor long, places long"
         anchored = space.store(map_batches(texts, self._anchor_runs, schema), "runs")
-        is_large = (F.sum("windows") > WINDOWS_PER_BUCKET) | (F.count("*") * self.window > BYTES_PER_BUCKET)
+        is_large = (F.sum("windows") > WINDOWS_PER_BUCKET) | (F.sum("bytes") > BYTES_PER_BUCKET)
         is_crowded = is_large & F.lit(self.anchor < self.window)
         buckets = anchored.groupBy("anchor").agg(F.sum("places").alias("places"), is_crowded.alias("crowded"))
         shared = buckets.where("places > 1").drop("places")
         return lookup(anchored.drop("places"), shared, "anchor", "inner", spread_by="row", unique=True)
 
     def _anchor_runs(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        texts = Texts.of(batch["text"])
-        counts = np.maximum(texts.lengths - self.window + 1, 0)
+        texts = self.units(batch["text"])
+        counts, total = np.maximum(texts.counts - self.window + 1, 0), texts.offsets[-1]
         if not counts.any():
             return
         anchors, places = [], []
-        for first in range(0, len(texts.data) - self.window + 1, WINDOWS_AT_ONCE):
-            hashes = _piece_hashes(texts.data[first : first + WINDOWS_AT_ONCE + self.window - 1], self.anchor)
+        for first in range(0, total - self.window + 1, WINDOWS_AT_ONCE):
+            hashes = texts.piece_hashes(slice(first, first + WINDOWS_AT_ONCE + self.window - 1), self.anchor)
             chosen = _leftmost_minima(hashes, self.window - self.anchor + 1)
             changes, _ = runs(chosen)
             anchors.append(hashes[chosen[changes]].view(np.int64))
@@ -169,34 +186,41 @@ class _WindowSearch:
         # without changing; such stretches are joined into runs of bounded length.
         starts = np.union1d(changes, texts.offsets[:-1][counts > 0])
         owners = np.searchsorted(texts.offsets, starts, "right") - 1
-        ends = np.minimum(np.append(starts[1:], len(texts.data)), (texts.offsets[:-1] + counts)[owners])
+        ends = np.minimum(np.append(starts[1:], total), (texts.offsets[:-1] + counts)[owners])
         anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
         owners, anchors, windows, starts = (
             column[starts < ends] for column in (owners, anchors, ends - starts, starts - texts.offsets[owners])
         )
         firsts, stretches = runs(owners, anchors, starts // WINDOWS_PER_RUN)
-        row, base, copies = (batch[name].to_numpy()[owners[firsts]] for name in ("row", "base", "copies"))
+        owners, starts, windows = owners[firsts], starts[firsts], np.add.reduceat(windows, firsts)
+        first_bytes, end_bytes = self._segment_bytes(texts, texts.offsets[owners] + starts, windows)
+        row, base, copies = (batch[name].to_numpy()[owners] for name in ("row", "base", "copies"))
         yield {
             "row": row,
             "base": base,
             "copies": copies,
-            "start": base + starts[firsts],
-            "windows": np.add.reduceat(windows, firsts),
+            "start": base + starts,
+            "windows": windows,
+            "bytes": end_bytes - first_bytes,
             "anchor": anchors[firsts],
             "places": stretches * copies,
         }
 
+    def _segment_bytes(self, texts: Units, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return texts.in_bytes(starts, starts + windows + self.window - 1)
+
     def _cut_segments(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        texts, wanted = Texts.of(batch["text"]), batch["runs"].flatten()
+        units, wanted = self.units(batch["text"]), batch["runs"].flatten()
         owners = owners_of(batch["runs"].value_lengths().to_numpy())
-        starts = (texts.offsets[:-1] - batch["base"].to_numpy())[owners] + wanted.field("start").to_numpy()
-        ends = starts + wanted.field("windows").to_numpy() + self.window - 1
-        content = texts.data.tobytes()
+        starts = (units.offsets[:-1] - batch["base"].to_numpy())[owners] + wanted.field("start").to_numpy()
+        starts, ends = self._segment_bytes(units, starts, wanted.field("windows").to_numpy())
+        content = units.texts.data.tobytes()
         for portion in portions(ends - starts, 8 << 20):
             yield {
                 "anchor": wanted.field("anchor")[portion],
                 "crowded": wanted.field("crowded")[portion],
                 "text": [content[start:end] for start, end in zip(starts[portion].tolist(), ends[portion].tolist())],
+                "windows": wanted.field("windows")[portion],
                 "copies": batch["copies"].take(owners[portion]),
                 "row": batch["row"].take(owners[portion]),
                 "base": wanted.field("start")[portion],
@@ -204,10 +228,10 @@ class _WindowSearch:
 
     def _sort_buckets(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         firsts, segments = runs(batch["anchor"].to_numpy())
-        sizes = np.add.reduceat(Texts.of(batch["text"]).lengths - self.window + 1, firsts)
+        sizes = np.add.reduceat(batch["windows"].to_numpy(), firsts)
         for portion in portions(sizes, WINDOWS_AT_ONCE):
             rows = batch.slice(firsts[portion.start], segments[portion].sum())
-            texts = Texts.of(rows["text"])
+            texts = self.units(rows["text"])
             is_single = self._single_windows(texts, rows["anchor"].to_numpy())
             starts, ends = np.flatnonzero(np.diff(is_single, prepend=False, append=False)).reshape(-1, 2).T
             owners = np.searchsorted(texts.offsets + np.arange(len(rows) + 1), starts, "right") - 1
@@ -220,26 +244,28 @@ class _WindowSearch:
                 "vote": np.full(len(owners), -1),
             }
 
-    def _single_windows(self, segments: Texts, anchors: np.ndarray) -> np.ndarray:
-        """A flag for each byte, and a false one after each segment: whether a window without equal starts there."""
-        counts = segments.lengths - self.window + 1
-        is_single = np.zeros(len(segments.data) + len(counts), bool)
-        for starts in self._by_leading_digit(segments, counts):
+    def _single_windows(self, segments: Units, anchors: np.ndarray) -> np.ndarray:
+        """A flag for each unit, and a false one after each segment: whether a window without equal starts there."""
+        symbols = segments.symbols()
+        data, width = symbols.view(np.uint8), symbols.itemsize
+        is_single = np.zeros(len(symbols) + len(anchors), bool)
+        for starts in self._by_leading_digit(segments, data[::width]):
             buckets = anchors[np.searchsorted(segments.offsets, starts, "right") - 1]
-            ordered, opens_group = sort_suffixes(segments.data, starts, buckets, self.window)
-            alone = np.sort(ordered[opens_group & np.append(opens_group[1:], True)])
+            ordered, opens_group = sort_suffixes(data, starts * width, buckets, self.window * width)
+            alone = np.sort(ordered[opens_group & np.append(opens_group[1:], True)]) // width
             is_single[alone + np.searchsorted(segments.offsets, alone, "right") - 1] = True
         return is_single
 
-    def _by_leading_digit(self, segments: Texts, counts: np.ndarray) -> Iterator[np.ndarray]:
+    def _by_leading_digit(self, segments: Units, digits: np.ndarray) -> Iterator[np.ndarray]:
         """The starts of all windows. Those of a large bucket come first byte by first byte, to bound memory."""
+        counts = segments.counts - self.window + 1
         if counts.sum() <= 4 * WINDOWS_AT_ONCE:
             yield ranges(segments.offsets[:-1], counts)
             return
-        stretches = np.stack([counts, segments.lengths - counts], axis=1).ravel()
+        stretches = np.stack([counts, segments.counts - counts], axis=1).ravel()
         is_start = np.repeat(np.tile([True, False], len(counts)), stretches)
-        for digit in set(segments.data[is_start].tobytes()):
-            yield np.flatnonzero(is_start & (segments.data == digit))
+        for digit in set(digits[is_start].tobytes()):
+            yield np.flatnonzero(is_start & (digits == digit))
 
     def covered_spans(self, batch: pa.RecordBatch) -> Iterator[Columns]:
         """Add up each row's votes and list the ``edges`` of what its repeated windows cover: start, end, start..."""
@@ -251,17 +277,23 @@ class _WindowSearch:
         repeated = np.flatnonzero(np.cumsum(np.bincount(numbers, np.append(vote, -vote))) > 0)
         starts, ends = places[repeated], places[repeated + 1] + self.window - 1
         if len(starts):
-            gaps = starts[1:] > ends[:-1]
-            spans = np.stack([starts[np.append(True, gaps)], ends[np.append(gaps, True)]], axis=1)
-            owners, edges = np.divmod(spans.ravel(), stride)
+            owners, edges = np.divmod(_edges_of_union(starts, ends), stride)
             firsts, _ = runs(owners)
             yield {"row": batch["row"].take(owners[firsts]), "edges": np.split(edges, firsts[1:])}
 
 
+def _with_word_spans(content: bytes, edges: list[int], word_edges: list[int]) -> list[int]:
+    """The edges, in bytes, of what spans of bytes and spans of words cover together."""
+    starts, ends = WordUnits(pa.array([content])).in_bytes(*np.reshape(word_edges, (-1, 2)).T)
+    return _edges_of_union(np.array([*edges[::2], *starts]), np.array([*edges[1::2], *ends])).tolist()
+
+
 def _cut_spans(rows: pa.StructArray) -> list[dict]:
     results = []
-    for text, edges in zip(rows.field("text").to_pylist(), rows.field("edges").to_pylist()):
+    for text, edges, word_edges in zip(*(rows.field(name).to_pylist() for name in ("text", "edges", "word_edges"))):
         content, edges = text or b"", edges or []
+        if word_edges:
+            edges = _with_word_spans(content, edges, word_edges)
         pieces = [content[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(content)])]
         results.append(
             {
