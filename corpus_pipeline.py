@@ -15,6 +15,9 @@ from tillhouse.llm.substrings import remove_repeated_passages
 from tillhouse.llm.tokenizing import tokenizer_path
 from tillhouse.scratch import materialize
 
+# The threshold of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022), counted in words.
+PASSAGE_WORDS = 50
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold."""
@@ -27,8 +30,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts and update ``n_chars``. Every document stays, even if emptied."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    """Cut repeated passages of 400 bytes or of 50 words, and update ``n_chars``. An emptied document stays."""
+    cut = remove_repeated_passages(docs, words=PASSAGE_WORDS)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
