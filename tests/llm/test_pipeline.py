@@ -14,11 +14,13 @@ from tillhouse.session import together
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 PASSAGE = prose(9000, 120)
+SHORT_WORDS = prose(9001, 51, "abcdefghijklmnop")
 TEXTS = {
     **{seed: text_of(seed, seed % 6 == 0) for seed in range(300)},
     **{seed: prose(seed, 80, "ch qu xa yo".split()) for seed in range(300, 330)},
     **{400: prose(400, 300), 401: prose(400, 300), 402: mutated(prose(400, 300), 0, 2)},
     **{seed: f"{prose(seed, 100)} {seed}{PASSAGE}" for seed in (410, 411)},
+    **{seed: f"{prose(seed, 100)} {seed} {SHORT_WORDS}" for seed in (420, 421)},
 }
 
 
@@ -45,7 +47,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, folder, mon
     assert clean == rows(expected)
     del expected[401], expected[402]
     assert distinct == rows(expected)
-    assert cut == rows({at: text.removesuffix(PASSAGE) for at, text in expected.items()})
+    assert len(SHORT_WORDS) < 400
+    assert cut == rows({at: text.removesuffix(PASSAGE).removesuffix(SHORT_WORDS) for at, text in expected.items()})
     assert set(mixed) < set(cut) and all(mixed[row] > 1 for row in cut if 300 <= row[0] < 330)
     tokenizer = Tokenizer.from_file(tokenizer_path(TOKENIZER))
     assert sorted(encoded.select("doc_id", "token_ids").collect()) == [
