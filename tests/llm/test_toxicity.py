@@ -54,6 +54,13 @@ def test_odd_rows_and_clashing_columns_pass_the_filter(spark, fitted):
     assert sorted((row[:3] for row in rows), key=str) == sorted(clean, key=str)
 
 
+def test_filtering_and_verdicts_agree(spark, fitted):
+    verdicts, thresholds = fitted.verdicts().collect(), dict(fitted.thresholds.collect())
+    assert thresholds and thresholds.items() <= {(row.language, row.threshold) for row in verdicts}
+    kept = {row.doc_id for row in fitted.keep_clean(table(spark, DOCUMENTS, TRAINING_ROWS)).collect()}
+    assert kept == {row[0] for row in TRAINING_ROWS} - {row.id for row in verdicts if row.rejected}
+
+
 def test_filtering_scores_each_text_once_and_shuffles_none(spread_spark, fitted, capsys):
     fitted.keep_clean(table(spread_spark, DOCUMENTS, TRAINING_ROWS)).explain()
     plan = capsys.readouterr().out

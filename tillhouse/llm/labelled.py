@@ -7,6 +7,8 @@ from tillhouse.llm.rows import quoted
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.tables import project, stack
 
+SIEVE_BITS = 1 << 22
+
 
 def known_labels(labels: DataFrame, id_column: str, label_column: str) -> DataFrame:
     """``id`` and ``label``, once for each id. Rows with a null are left out; of several labels the greatest counts."""
@@ -19,6 +21,20 @@ def binary_labels(labels: DataFrame, id_column: str, label_column: str) -> DataF
     return known_labels(labels, id_column, label_column).withColumn("label", F.expr("int(boolean(label))"))
 
 
+def possibly_labelled(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every row whose ``id`` has a label, and a few others, without shuffling any text.
+
+    The labelled ids are hashed into a bitmap of ``SIEVE_BITS``, so the broadcast has a fixed bound. The more
+    labels there are, the more other rows pass too.
+    """
+    id_type = texts.select("id").union(labels.select("id")).schema["id"].dataType
+    place = F.pmod(F.hash(F.col("id").cast(id_type)), F.lit(SIEVE_BITS))
+    address = {"block": F.shiftright(place, 6), "bit": place % 64}
+    sieve = labels.withColumns(address).groupBy("block").agg(F.expr("bit_or(shiftleft(1L, bit)) as bits"))
+    sieved = texts.withColumns(address).join(F.broadcast(sieve), "block").where("bit_get(bits, bit) = 1")
+    return sieved.select(*texts.columns)
+
+
 def labelled_sample(texts: DataFrame, labels: DataFrame, classes: list, rows_per_class: int) -> DataFrame:
     """``id``, ``label`` and ``text`` of at most ``rows_per_class`` documents of each class, chosen by a hash.
 

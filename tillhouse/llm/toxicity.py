@@ -1,6 +1,7 @@
 """Toxicity scores from a convolutional classifier, and rejection thresholds calibrated for each language."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.convnet import TEXT_BATCH_BYTES, ConvNet, Training
-from tillhouse.llm.labelled import binary_labels, labelled_sample
+from tillhouse.llm.labelled import binary_labels, labelled_sample, possibly_labelled
 from tillhouse.llm.rows import quoted, unused_name
 from tillhouse.llm.shingles import shingle_sets
 from tillhouse.llm.tasks import Columns, column_function, map_groups, use_all_cores
@@ -112,6 +113,16 @@ def calibrate_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD)
     return costs.where(F.col("labels") >= MIN_LABELS_PER_CLASS).groupBy("language").agg(best.alias("threshold"))
 
 
+def _with_threshold(rows: DataFrame, thresholds: DataFrame, language_column: str, name: str) -> DataFrame:
+    key = unused_name(rows, "_language")
+    keyed, thresholds = rows.withColumn(key, quoted(language_column)), thresholds.toDF(key, name)
+    if thresholds.count() <= LANGUAGES_TO_BROADCAST:
+        joined = keyed.join(F.broadcast(thresholds), key, "left")
+    else:
+        joined = lookup(keyed, thresholds, key, unique=True)
+    return joined.drop(key).withColumn(name, F.coalesce(name, F.lit(DEFAULT_THRESHOLD)))
+
+
 class ToxicityFilter:
     """A classifier fitted on some documents, with a threshold for each of their languages.
 
@@ -134,27 +145,28 @@ class ToxicityFilter:
             documents, labels, id_column=id_column, text_column=text_column, label_column=label_column, **sampling
         )
         texts = project(documents, id=quoted(id_column), language=quoted(language_column), text=quoted(text_column))
-        self._scores = materialize(score_toxicity(texts, self.network).drop("text"), "toxicity")
-        labelled = lookup(self._scores, binary_labels(labels, id_column, label_column), "id", "inner", unique=True)
-        self.thresholds = materialize(calibrate_thresholds(labelled), "thresholds")
+        self._texts, self._labels = texts, binary_labels(labels, id_column, label_column)
+
+    @cached_property
+    def thresholds(self) -> DataFrame:
+        """The ``threshold`` of each ``language``. To find them, little more than the labelled texts is scored."""
+        return self._calibrated(self._scores_of(possibly_labelled(use_all_cores(self._texts), self._labels)))
 
     def verdicts(self) -> DataFrame:
         """``id``, ``language``, ``score``, ``threshold`` and ``rejected`` of the documents it was fitted on."""
-        judged = self._with_threshold(self._scores, "language", "threshold")
+        scores = self._scores_of(self._texts)
+        judged = _with_threshold(scores, self._calibrated(scores), "language", "threshold")
         return judged.withColumn("rejected", F.col("score") >= F.col("threshold"))
 
     def keep_clean(self, documents: DataFrame) -> DataFrame:
         """The rows, of any documents, that score below their language's threshold. Their columns are unchanged."""
         score, threshold = unused_name(documents, "_score"), unused_name(documents, "_threshold")
         scored = score_toxicity(documents, self.network, self._text, score)
-        judged = self._with_threshold(scored, self._language, threshold)
+        judged = _with_threshold(scored, self.thresholds, self._language, threshold)
         return judged.where(F.col(score) < F.col(threshold)).drop(score, threshold)
 
-    def _with_threshold(self, rows: DataFrame, language_column: str, name: str) -> DataFrame:
-        key = unused_name(rows, "_language")
-        keyed, thresholds = rows.withColumn(key, quoted(language_column)), self.thresholds.toDF(key, name)
-        if thresholds.count() <= LANGUAGES_TO_BROADCAST:
-            joined = keyed.join(F.broadcast(thresholds), key, "left")
-        else:
-            joined = lookup(keyed, thresholds, key, unique=True)
-        return joined.drop(key).withColumn(name, F.coalesce(name, F.lit(DEFAULT_THRESHOLD)))
+    def _scores_of(self, texts: DataFrame) -> DataFrame:
+        return materialize(score_toxicity(texts, self.network).drop("text"), "toxicity")
+
+    def _calibrated(self, scores: DataFrame) -> DataFrame:
+        return materialize(calibrate_thresholds(lookup(scores, self._labels, "id", "inner", unique=True)), "thresholds")
