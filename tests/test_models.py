@@ -11,13 +11,14 @@ import pytest
 from tests.awkward_shop import awkward_tables
 from tests.small_shop import PRODUCT_DECIMAL, values
 from tests.support import assert_matches_sql, duck, records, rows_of, sample_folder, stored, write_export
-from tillhouse.models import TRAINING_ENDS
+from tillhouse.models import TRAINING_ENDS, recommendations
 from tillhouse.models.cancellations import order_cancellation_risk
 from tillhouse.models.costs import estimate_missing_line_cost
 from tillhouse.models.demand import product_demand_forecast
 from tillhouse.models.recommendations import DISCOUNT, SMOOTHING, product_recommendations, recommend
 from tillhouse.models.segments import MEASURES, customer_segments
 from tillhouse.plain_sql import statement
+from tillhouse.scratch import materialize
 
 
 @pytest.fixture(params=["sample", "awkward", "small", "empty"])
@@ -97,6 +98,26 @@ def test_offers_are_the_best_over_all_rules_however_shallow_the_start(spread_spa
     assert rows_of(found.drop("score")) == Counter(expected)
 
 
+def test_candidates_are_never_broadcast_and_few_are_stored(spark, monkeypatch, capsys):
+    dice, customers, offers, scored = random.Random(0), 300, 3, []
+
+    def store(rows, label: str):
+        table = materialize(rows, label)
+        if label == "scores":
+            rows.explain()
+            scored.append(table.count())
+        return table
+
+    monkeypatch.setattr(recommendations, "materialize", store)
+    histories = [{int(dice.paretovariate(0.4)) % 200 for _ in range(4)} for _ in range(customers)]
+    rows = [(customer, one, at, at) for customer, owned in enumerate(histories) for at, one in enumerate(owned)]
+    found = recommend(stored(spark, "customer_id product_id bought_at line_id", rows), offers)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert found.count() == customers * offers
+    assert 0 < sum(scored) < customers * recommendations.FIRST_DEPTH / 2
+
+
 def test_offers_are_bought_more_often_than_the_best_sellers(spark, sample):
     early, later = purchases(sample, "<"), purchases(sample, ">=")
     buyers = Counter(product for _, product in early)

@@ -11,6 +11,7 @@ products in contention. The other customers go deeper. The offers are thus the e
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tillhouse.functions.times import is_before
 from tillhouse.models import TRAINING_ENDS
 from tillhouse.operators.joins import keep_existing, lookup
 from tillhouse.operators.ordering import SlicedWindow, number_rows
+from tillhouse.operators.skew import shuffle_partitions
 from tillhouse.operators.tables import count_by, project, stack
 from tillhouse.reports.measures import with_order
 from tillhouse.scratch import materialize
@@ -33,6 +35,13 @@ DISCOUNT = 0.99
 ROUNDING_MARGIN = 1e-9
 # Unseen neighbours added to every product, so that a rare product's few pairings do not make strong rules.
 SMOOTHING = 10
+# The purchases that one task scores. Customers with many are split over tasks, but never more than this many of them.
+PURCHASES_PER_TASK = 25_000
+SPLIT_CUSTOMERS = 1024
+
+# These tables take a few bytes a row on disk and are multiplied by the depth once read, so a side that looks small
+# enough to be broadcast can hold more rows than any one machine.
+_lookup = partial(lookup, broadcast=False)
 
 
 def first_purchases(shop: Shop, training_ends: date) -> DataFrame:
@@ -62,12 +71,14 @@ def recommend(purchases: DataFrame, offers: int, depth: int = FIRST_DEPTH) -> Da
     settled, depth = [], max(depth, offers)
     while not settled or not history.isEmpty():
         cut_short = rules.where(F.col("strength_rank") == depth + 1).selectExpr("product_id", "confidence as left")
-        unfinished = lookup(history, cut_short, "product_id", "inner", spread_by="customer_id", unique=True)
+        unfinished = _lookup(history, cut_short, "product_id", "inner", spread_by="customer_id", unique=True)
         unfinished = materialize(unfinished.select("customer_id", "product_id", "left"), "unfinished")
-        contenders = _contenders(_partial_scores(history, rules, popularity, depth), unfinished, offers)
+        scores = _within_reach(_partial_scores(history, rules, popularity, unfinished, depth), offers)
+        contenders = _contenders(materialize(scores, "scores"), unfinished, offers)
         settled.append(_completed(contenders.where("is_settled"), unfinished, rules, depth))
         open_customers = contenders.where("not is_settled").select("customer_id").distinct()
-        history = materialize(keep_existing(history, open_customers, "customer_id", spread_by="product_id"), "history")
+        history = _lookup(history, open_customers, "customer_id", "left_semi", spread_by="product_id", unique=True)
+        history = materialize(history, "history")
         depth *= DEEPENING
 
     # Rounding hides the order in which doubles were added, so equal scores tie the same way on every run.
@@ -83,25 +94,54 @@ def _best(scores: DataFrame, offers: int) -> DataFrame:
     return scores.withColumn("offer_rank", F.row_number().over(best_first)).where(F.col("offer_rank") <= offers)
 
 
-def _partial_scores(history: DataFrame, rules: DataFrame, popularity: DataFrame, depth: int) -> DataFrame:
+def _partial_scores(
+    history: DataFrame, rules: DataFrame, popularity: DataFrame, unfinished: DataFrame, depth: int
+) -> DataFrame:
     """The ``score`` so far of the new products that are popular or that a rule within the depth leads to.
 
     ``popular_share`` is set for the popular ones; no product without a row has a greater share than any of them.
+    Owned products have neither, only the confidence that is ``left`` below the depth.
     """
     followed = rules.where(F.col("strength_rank") <= depth)
-    by_rule = lookup(history, followed, "product_id", "inner", spread_by="customer_id")
+    by_rule = _lookup(history, followed, "product_id", "inner", spread_by="customer_id")
     popular = _popular(history, popularity, depth).withColumn("popular_share", F.col("share"))
     evidence = (
         by_rule.selectExpr("customer_id", "suggested_id as product_id", "share", "confidence")
         .unionByName(popular, allowMissingColumns=True)
         .unionByName(history.selectExpr("customer_id", "product_id", "true as is_owned"), allowMissingColumns=True)
+        .unionByName(unfinished, allowMissingColumns=True)
     )
-    scores = evidence.groupBy("customer_id", "product_id").agg(
-        (F.max("share") + F.coalesce(F.sum("confidence"), F.lit(0.0))).alias("score"),
-        F.max("popular_share").alias("popular_share"),
-        F.count("is_owned").alias("owned"),
+    is_new = F.count("is_owned") == 0
+    return _in_parts(evidence, history, depth).groupBy("customer_id", "part", "product_id").agg(
+        F.when(is_new, F.max("share") + F.coalesce(F.sum("confidence"), F.lit(0.0))).alias("score"),
+        F.when(is_new, F.max("popular_share")).alias("popular_share"),
+        F.sum("left").alias("left"),
     )
-    return materialize(scores.where("owned = 0").drop("owned"), "scores")
+
+
+def _in_parts(evidence: DataFrame, history: DataFrame, depth: int) -> DataFrame:
+    """Partition by customer and ``part``. A customer with a long history has a part per product, any other just one."""
+    purchases = history.count()
+    longest = max(purchases // SPLIT_CUSTOMERS, PURCHASES_PER_TASK // depth)
+    split = [row.customer_id for row in history.where(F.col("place") == longest + 1).collect()]
+    parted = evidence.withColumn("part", F.when(F.col("customer_id").isin(split), F.col("product_id")))
+    tasks = max(shuffle_partitions(history.sparkSession), purchases // PURCHASES_PER_TASK)
+    return parted.repartition(tasks, "customer_id", "part")
+
+
+def _within_reach(scores: DataFrame, offers: int) -> DataFrame:
+    """Drop, in the task that scored them, the products that the remaining rules cannot lift into the offers.
+
+    The least popular of the popular ones stays, as it bounds the unscored products. So does a part of one product.
+    """
+    part = Window.partitionBy("customer_id", "part").orderBy(F.desc("score"))
+    part = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bar = F.nth_value("score", max(offers, 1))
+    bounds = {"bar": bar, "gain": F.sum("left"), "unseen_share": F.min("popular_share")}
+    bounded = scores.withColumns({name: bound.over(part) for name, bound in bounds.items()})
+    reach = F.col("score") + F.coalesce("gain", F.lit(0.0)) + 2 * ROUNDING_MARGIN
+    kept = bounded.where((reach >= F.coalesce("bar", F.lit(0.0))) | (F.col("popular_share") == F.col("unseen_share")))
+    return kept.select("customer_id", "product_id", "score", "popular_share")
 
 
 def _contenders(scores: DataFrame, unfinished: DataFrame, offers: int) -> DataFrame:
@@ -114,7 +154,7 @@ def _contenders(scores: DataFrame, unfinished: DataFrame, offers: int) -> DataFr
         F.sum("left").alias("left"),
     )
     gain = F.coalesce("left", F.lit(0.0)) + ROUNDING_MARGIN
-    bounded = lookup(scores, materialize(bounds, "bounds"), "customer_id", spread_by="product_id", unique=True)
+    bounded = _lookup(scores, materialize(bounds, "bounds"), "customer_id", spread_by="product_id", unique=True)
     is_settled = F.isnull("left") | (F.col("unseen_share") + gain < F.col("bar"))
     contenders = bounded.where(F.col("score") + F.when(is_settled, gain).otherwise(0) >= F.col("bar"))
     return materialize(contenders.select("customer_id", "product_id", "score", is_settled.alias("is_settled")), "best")
@@ -123,11 +163,12 @@ def _contenders(scores: DataFrame, unfinished: DataFrame, offers: int) -> DataFr
 def _completed(contenders: DataFrame, unfinished: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
     """Add to each contender's score the rules below the depth that lead to it."""
     wanted = project(contenders, customer_id="customer_id", suggested_id="product_id")
-    asked = lookup(wanted, unfinished, "customer_id", "inner", spread_by="suggested_id")
+    asked = _lookup(wanted, unfinished, "customer_id", "inner", spread_by="suggested_id")
     weak = rules.where(F.col("strength_rank") > depth)
     # The same two best sellers are asked about for very many customers, so the pair is a key that can be hot.
     asked, weak = (rows.withColumn("pair", F.concat_ws(" ", "product_id", "suggested_id")) for rows in (asked, weak))
-    found = lookup(asked, weak.select("pair", "confidence"), "pair", "inner", spread_by="customer_id", unique=True)
+    asked, weak = asked.select("pair", "customer_id"), weak.select("pair", "suggested_id", "confidence")
+    found = _lookup(asked, weak, "pair", "inner", spread_by="customer_id", unique=True)
     gains = project(found, customer_id="customer_id", product_id="suggested_id", score="confidence")
     scores = contenders.drop("is_settled").unionByName(gains)
     return scores.groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"))
@@ -152,11 +193,11 @@ def _learn_rules(history: DataFrame, popularity: DataFrame) -> DataFrame:
     ranked = window.slice(pairs.withColumn("weakness", -F.col("meetings")))
     ranked = window.running_totals(ranked, {"strength_rank": F.lit(1)})
     buyers = popularity.select("product_id", "buyers")
-    rules = lookup(ranked, buyers, "product_id", spread_by="suggested_id", unique=True, keys_like=pairs)
+    rules = _lookup(ranked, buyers, "product_id", spread_by="suggested_id", unique=True, keys_like=pairs)
     confidence = (F.col("meetings") - DISCOUNT) / (2 * F.col("buyers") + SMOOTHING)
     rules = rules.select("product_id", "suggested_id", "strength_rank", confidence.alias("confidence"))
     shares = project(popularity, suggested_id="product_id", share="share")
-    return lookup(rules, shares, "suggested_id", spread_by="product_id", unique=True, keys_like=pairs)
+    return _lookup(rules, shares, "suggested_id", spread_by="product_id", unique=True, keys_like=pairs)
 
 
 def _popular(history: DataFrame, popularity: DataFrame, depth: int) -> DataFrame:
@@ -165,7 +206,7 @@ def _popular(history: DataFrame, popularity: DataFrame, depth: int) -> DataFrame
     last = F.col("place") + depth
     ranks = F.sequence(F.when(F.col("place") == 1, 1).otherwise(last), last)
     wanted = history.select("customer_id", F.explode(ranks).alias("popular_rank"))
-    popular = lookup(wanted, popularity, "popular_rank", "inner", spread_by="customer_id", unique=True)
+    popular = _lookup(wanted, popularity, "popular_rank", "inner", spread_by="customer_id", unique=True)
     return popular.select("customer_id", "product_id", "share")
 
 

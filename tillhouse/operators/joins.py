@@ -32,6 +32,7 @@ def lookup(
     unique: bool = False,
     keys_like: DataFrame | None = None,
     matches_like: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """The rows of ``rows.join(table, on, how)``, where many ``rows`` may share a key.
 
@@ -41,14 +42,17 @@ def lookup(
     :param unique: ``table`` is known to hold each key once, which saves sampling it.
     :param keys_like: a cheaper frame with the same spread of keys, sampled in place of ``rows``.
     :param matches_like: the same for ``table``.
+    :param broadcast: whether Spark may broadcast a side. It judges by the size of the files, which says little
+        about rows that compress very well or are multiplied after the scan.
     """
-    if fits_broadcast(table):
+    if broadcast and fits_broadcast(table):
         return rows.join(table, on, how)
     if how in ("left_semi", "left_anti") and not unique:
         table, unique = table.select(on).distinct(), True
     hot_in_rows = hot_keys(rows if keys_like is None else keys_like, F.col(on))
     matches = table if matches_like is None else matches_like
     hot_in_table = HotKeys() if unique else _hot_matches(matches, on).without(hot_in_rows)
+    table = table if broadcast else table.hint("merge")
     return _salted_join(rows, table, on, how, hot_in_rows, hot_in_table, [spread_by] if spread_by else [])
 
 
