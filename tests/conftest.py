@@ -42,6 +42,14 @@ def spread_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def tight_spark(spark):
+    """A session that broadcasts a few hundred rows, but not a table of many thousands."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     return sample_folder("sf0.01")

@@ -74,6 +74,26 @@ def test_confirm_id_repeats_per_parent_row_and_nulls_orphans(spread_spark):
     assert rows_of(confirmed) == Counter([(1, 7), (1, 7), (2, None)])
 
 
+def test_confirm_id_leaves_rows_in_place_when_few_parents_are_missing_or_repeated(tight_spark, capsys):
+    ids = [*range(-10, 20_000), None, 7, 2**63 - 1]
+    parents = Counter([*range(-5, 20_000), 7, 7, 64, None, None])
+    rows = stored(tight_spark, "id parent", enumerate(ids))
+    confirmed = confirm_id(rows, stored(tight_spark, "parent", zip(parents.elements())), "parent", spread_by="id")
+    confirmed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    del parents[None]
+    expected = {(row, one if parents[one] else None): parents[one] or 1 for row, one in enumerate(ids)}
+    assert rows_of(confirmed) == Counter(expected)
+
+
+def test_a_parent_with_very_many_rows_is_not_broadcast_for_compressing_well(tight_spark, capsys):
+    parents = stored(tight_spark, "parent", zip([*range(20_000), *[7] * 20_000]))
+    confirmed = confirm_id(stored(tight_spark, "id parent", [(1, 7), (2, 8)]), parents, "parent", spread_by="id")
+    confirmed.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(confirmed) == Counter({(1, 7): 20_001, (2, 8): 1})
+
+
 def test_a_repeated_entity_is_one_parent_but_several_keys(spread_spark):
     dimension = stored(spread_spark, "key id parent", [(1, 10, None), (2, 10, 99), (3, 20, 10), (4, 30, 30)])
     linked = with_parent_key(dimension, "id", "parent", "key")

@@ -9,31 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import skew
+from tillhouse.operators.bitmaps import bitmaps, missing_ids
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import materialize
 
 
-def _bitmaps(rows: DataFrame, column: str, *within: str) -> DataFrame:
-    """Per block of 64 ids, the ``bits`` of the ids that occur and the number of ``rows``."""
-    bits = F.expr(f"bit_or(shiftleft(1L, int({column} & 63)))")
-    blocks = rows.groupBy(*within, F.shiftright(column, 6).alias("block"))
-    return blocks.agg(bits.alias("bits"), F.count("*").alias("rows"))
-
-
-def missing_ids(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
-    """The distinct non-null values of ``column`` that the one-column frame ``known`` lacks."""
-    wanted = _bitmaps(rows.where(F.isnotnull(column)), column)
-    present = _bitmaps(known.toDF(column), column).select("block", F.col("bits").alias("present"))
-    return (
-        wanted.join(present, "block", "left")
-        .selectExpr("block", "bits & ~coalesce(present, 0) as absent")
-        .where("absent != 0")
-        .selectExpr("block", "absent", "explode(sequence(0, 63)) as place")
-        .where("bit_get(absent, place) = 1")
-        .selectExpr(f"shiftleft(block, 6) + place as {column}")
-    )
-
-
 def without_parent(rows: DataFrame, column: str, parent_ids: DataFrame, *, spread_by: str) -> DataFrame:
     """The rows whose ``column`` is neither null nor among the one-column frame ``parent_ids``."""
     if skew.fits_broadcast(parent_ids):
@@ -46,13 +26,13 @@ def without_parent(rows: DataFrame, column: str, parent_ids: DataFrame, *, sprea
 
 def count_distinct_ids(rows: DataFrame, column: str, *within: str, name: str) -> DataFrame:
     """Per group, the exact number of distinct non-null ids."""
-    blocks = _bitmaps(rows, column, *within).groupBy(*within)
+    blocks = bitmaps(rows, column, *within).groupBy(*within)
     return blocks.agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).alias(name))
 
 
 def count_repeats(rows: DataFrame, column: str, *within: str) -> DataFrame:
     """Per group, the number of ``null_ids`` and of ``repeats``: rows whose id an earlier row already has."""
-    return _bitmaps(rows, column, *within).groupBy(*within).agg(
+    return bitmaps(rows, column, *within).groupBy(*within).agg(
         F.expr("sum(if(block is null, rows, 0)) as null_ids"),
         F.expr("sum(if(block is null, 0, rows - bit_count(bits))) as repeats"),
     )

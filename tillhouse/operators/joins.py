@@ -12,7 +12,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import HotKeys, fits_broadcast, hot_keys
+from tillhouse.operators.bitmaps import missing_ids
+from tillhouse.operators.skew import HotKeys, fits_broadcast, hot_keys, ids_fit_broadcast
+from tillhouse.scratch import materialize
 
 KEY_RANGES = 64
 
@@ -20,6 +22,7 @@ _BLOCK_SHIFTS = (6, 9, 12, 15, 18, 21, 24, 28, 32, 40, 48, 63)
 _BLOCKS_FETCHED = 4096
 _SALT = "_salt"
 _MATCHED = "_matched"
+_EXCEPTION = "_exception"
 
 
 def lookup(
@@ -152,10 +155,35 @@ def rows_of_keys(table: DataFrame, on: str, keys: DataFrame) -> DataFrame:
     return lookup(near_keys(table, on, keys), keys, on, "left_semi", unique=True).select(*table.columns)
 
 
+def lookup_by_exception(
+    rows: DataFrame, table: DataFrame, on: str, usual: str | bool, *, spread_by: str, same_ids: DataFrame | None = None
+) -> DataFrame:
+    """The rows of a left join to a stored table of integer ids and one value, which for most ids is the ``usual``.
+
+    Of a large table only the exceptions are joined: the ids that it lacks, repeats or gives another value. While
+    those can be broadcast, ``rows`` is not shuffled.
+
+    :param same_ids: a cheaper frame that holds every id of ``rows``, read in its place to find the lacking ones.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on)
+    (value,), ids = table.drop(on).columns, rows if same_ids is None else same_ids
+    # An id weighs exactly 1 only if it has a single row, with the usual value.
+    weights = table.groupBy(on).agg(F.sum(F.when(F.col(value) == usual, 1).otherwise(2)).alias("_weight"))
+    unusual = materialize(weights.where("_weight > 1").select(on), "unusual-ids")
+    listed = lookup(table, unusual, on, "left_semi", unique=True, broadcast=ids_fit_broadcast(unusual))
+    lacking = missing_ids(ids, on, table.select(on))
+    exceptions = materialize(listed.unionByName(lacking, allowMissingColumns=True), "exceptions")
+    marked = exceptions.withColumn(_EXCEPTION, F.lit(True))
+    joined = lookup(rows, marked, on, spread_by=spread_by, keys_like=ids, broadcast=ids_fit_broadcast(exceptions))
+    found = F.when(F.col(_EXCEPTION), F.col(value)).when(F.isnotnull(on), usual)
+    return joined.withColumn(value, found).drop(_EXCEPTION)
+
+
 def confirm_id(
-    rows: DataFrame, parents: DataFrame, on: str, *, spread_by: str, keys_like: DataFrame | None = None
+    rows: DataFrame, parents: DataFrame, on: str, *, spread_by: str, same_ids: DataFrame | None = None
 ) -> DataFrame:
     """Repeat each row for every parent row with its id, and null the id of a row that has no parent."""
     present = parents.select(on, F.lit(True).alias("_confirmed"))
-    joined = lookup(rows, present, on, spread_by=spread_by, keys_like=keys_like)
+    joined = lookup_by_exception(rows, present, on, True, spread_by=spread_by, same_ids=same_ids)
     return joined.withColumn(on, F.when(F.col("_confirmed"), F.col(on))).select(*rows.columns)

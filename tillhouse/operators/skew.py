@@ -45,6 +45,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(estimate)) <= _broadcast_limit(rows.sparkSession)
 
 
+def ids_fit_broadcast(rows: DataFrame) -> bool:
+    """Whether a stored table's ids, at eight bytes each, are within that limit, however well its files compress."""
+    return 8 * rows.count() <= _broadcast_limit(rows.sparkSession)
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The size of all files behind ``rows``. Unlike Spark's estimate, it is not multiplied by joins."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()

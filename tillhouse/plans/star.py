@@ -86,7 +86,7 @@ def key_order_items(lines: DataFrame, products: DataFrame, orders: DataFrame) ->
     """Staged lines with product keys, once per staged row of their order. A missing order's id is null."""
     line_id = "source_order_item_id"
     keyed = swap_id_for_key(lines, products, PRODUCTS.natural_id, PRODUCTS.key, spread_by=line_id)
-    return confirm_id(keyed, orders, "source_order_id", spread_by=line_id, keys_like=lines)
+    return confirm_id(keyed, orders, "source_order_id", spread_by=line_id, same_ids=lines)
 
 
 def key_memberships(links: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
