@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide whether a job still works on a very large shop."""
 
 import re
+from collections import Counter
 
 import pytest
 
+from tests.support import records, rows_of, stored, write_export
 from tillhouse.jobs import jobs_in
 from tillhouse.plans import staging, star
 from tillhouse.plans.publication import publish_star
 from tillhouse.quality import catalogue, orders
 from tillhouse.reports import categories, customers, products, revenue
+from tillhouse.sources.shop import ParquetExport
 
 PLANNED_JOBS = jobs_in(staging, star, catalogue, orders, customers, products, revenue)
 
@@ -67,5 +70,17 @@ def test_the_order_fact_shuffles_orders_twice(spread_spark, small, plan_of):
     assert sum("grand_total" in columns for columns in shuffled) == 2
 
 
+def test_staged_orders_are_not_shuffled_by_customer_when_most_buyers_stand_alone(tight_spark, tmp_path, plan_of):
+    placed = records("entity_id customer_id", (1, 1), (2, 2), (3, 3), (4, 4), (4, 4), (5, -1), (6, None))
+    shop = ParquetExport(tight_spark, write_export(tmp_path, sales_order=placed))
+    customers = stored(tight_spark, "source_customer_id", zip([*range(20_000), 3])).selectExpr(
+        "*", "case source_customer_id when 1 then 'Master' when 2 then null else 'Standalone' end as account_type"
+    )
+    staged = staging.enrich_orders(shop.raw("sales_order"), customers, staging.shipping_addresses(shop))
+    assert "hashpartitioning(customer_id" not in plan_of(staged)
+    expected = [(1, "Master"), (2, None), (5, None), (6, None), *[(3, "Standalone"), (4, "Standalone")] * 2]
+    assert rows_of(staged, "source_order_id", "placed_by_account_type") == Counter(expected)
+
+
 def test_category_sales_does_not_multiply_its_rows_to_count_distinct_values(spread_spark, small, plan_of):
     assert "Expand" not in plan_of(categories.category_sales(spread_spark, small))

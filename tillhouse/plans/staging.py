@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import flags
 from tillhouse.functions.text import equals_ignoring_case
 from tillhouse.operators.attributes import with_attributes
-from tillhouse.operators.joins import attach, lookup, rows_of_keys
+from tillhouse.operators.joins import attach, lookup, lookup_by_exception, rows_of_keys
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.operators.tables import project, table_counts
 from tillhouse.plans.extraction import extract, raw_layer
@@ -74,7 +74,11 @@ def enrich_orders(
     :param links: if the customers are not stored, the subaccount links; they show cheaply who has many rows.
     """
     buyers = project(customers, customer_id="source_customer_id", account_type="account_type")
-    return finish_orders(lookup(orders, buyers, "customer_id", spread_by="entity_id", matches_like=links), shipping)
+    if links is None:
+        bought = lookup_by_exception(orders, buyers, "customer_id", flags.STANDALONE, spread_by="entity_id")
+    else:
+        bought = lookup(orders, buyers, "customer_id", spread_by="entity_id", matches_like=links)
+    return finish_orders(bought, shipping)
 
 
 def finish_orders(bought: DataFrame, shipping: DataFrame, *carried: str) -> DataFrame:
