@@ -1,10 +1,11 @@
 """What a refresh did to the facts, found by comparing two stored builds of the star."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import rows_of_keys
 from tillhouse.operators.keys import swap_id_for_key
+from tillhouse.operators.skew import hot_keys
 from tillhouse.operators.tables import project, stack
 from tillhouse.plans.star import DIMENSIONS, star_layer
 from tillhouse.scratch import materialize
@@ -29,12 +30,27 @@ def _with_source_ids(build: Build, fact: str) -> DataFrame:
     return swap_id_for_key(rows, build[name], key, natural_id, spread_by=rows.columns[0]).toDF(*rows.columns)
 
 
+def _suspect_versions(earlier: Build, later: Build, fact: str) -> DataFrame:
+    """The distinct rows of all ids that may differ, each with how often it occurs ``before`` and ``after``.
+
+    An id's rows meet in one task, which drops them if the builds agree. Those of a hot id are spread and all kept.
+    """
+    source_id, *_ = columns = later[fact].columns
+    before = _with_source_ids(earlier, fact).selectExpr("*", "false as is_later")
+    both = before.union(_with_source_ids(later, fact).selectExpr("*", "true"))
+    was_hot, is_hot = (hot_keys(build[fact], F.col(source_id)).include(F.col(source_id)) for build in (earlier, later))
+    parted = both.withColumn("part", F.when(was_hot | is_hot, F.hash(*columns))).repartition(source_id, "part")
+    versions = parted.groupBy(*columns, "part").agg(
+        F.expr("count_if(not is_later) as before"), F.expr("count_if(is_later) as after")
+    )
+    differs = F.bool_or(F.col("before") != F.col("after")).over(Window.partitionBy(source_id, "part"))
+    return versions.withColumn("differs", differs).where("differs or part is not null").drop("differs", "part")
+
+
 def _differences(earlier: Build, later: Build, fact: str) -> DataFrame:
     source_id, *compared = columns = later[fact].columns
-    before = _with_source_ids(earlier, fact).selectExpr("*", "1 as before", "0 as after")
-    both = before.union(_with_source_ids(later, fact).selectExpr("*", "0", "1"))
     totals = [F.sum(side).alias(side) for side in ("before", "after")]
-    versions = materialize(both.groupBy(*columns).agg(*totals), "versions")
+    versions = materialize(_suspect_versions(earlier, later, fact), "versions")
     differing = materialize(versions.where("before != after").select(source_id).distinct(), "differing")
 
     # Each differing row is taken apart into its values. The id is among them, and so carries the row counts.
