@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from tillhouse.incremental.orders import (
     order_journal,
 )
 from tillhouse.incremental.statements import after_order_changes
-from tillhouse.operators.joins import KEY_RANGES, key_ranges
+from tillhouse.operators.joins import KEY_RANGES, key_ranges, near_keys
 from tillhouse.plain_sql import statement
 from tillhouse.plans.extraction import extract, extract_sales_order, raw_layer
 from tillhouse.plans.refresh import Warehouse
@@ -115,6 +116,15 @@ def test_key_ranges_cover_a_batch_and_skip_its_widest_gaps(spark, keys, expected
     assert key_ranges(stored(spark, "id", zip(keys)), "id") == expected
 
 
+def test_a_scattered_batch_costs_each_row_few_comparisons(spread_spark, capsys):
+    batch = stored(spread_spark, "id", zip([*range(0, 100_000, 200), 10**9]))
+    near = near_keys(stored(spread_spark, "id", zip([-1, 0, 99_800, 500_000, 10**9])), "id", batch)
+    near.explain("formatted")
+    (condition,) = re.findall("Condition : .*", capsys.readouterr().out)
+    assert condition.count(">=") == 2
+    assert rows_of(near) == Counter(zip([0, 99_800, 10**9]))
+
+
 def test_an_old_and_a_new_key_leave_the_files_between_them_unread(spread_spark, tmp_path):
     layer = Layer(spread_spark, str(tmp_path), "test")
     with layer.rebuild() as draft:

@@ -9,7 +9,8 @@ anew the orders that the journal has changed since. A rebuild in between, or a s
 therefore cannot make the layers disagree.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tillhouse.plans.extraction import extract, raw_layer
 from tillhouse.plans.refresh import Warehouse
 from tillhouse.schema import RAW_TABLES
 from tillhouse.scratch import materialize, temporary_tables
-from tillhouse.session import together
+from tillhouse.session import side_by_side, together
 from tillhouse.settings import ShopSettings
 from tillhouse.sources.layer import JOURNAL, Build, Draft, Layer
 from tillhouse.sources.shop import Export, ParquetExport, Shop, ShopTables, open_export
@@ -120,23 +121,37 @@ def _line_facts(draft: Draft, changed: _Changed, shop: Shop) -> tuple[DataFrame,
 _REPLACEMENTS = {"stg_orders": _staged_orders, "fact_orders": _order_facts, "fact_order_items": _line_facts}
 
 
+def _changed_since(raw: Build, shop: Shop, since: int) -> _Changed:
+    ids = materialize(order_journal(raw).where(F.col("raw_build") > since).select("entity_id"), "changed-ids")
+    orders = materialize(rows_of_keys(raw[ORDERS], "entity_id", ids), "changed-orders")
+    return _Changed(ids, orders, staging.addresses_of(orders, staging.shipping_addresses(shop)))
+
+
+def _follow(draft: Draft, changed: _Changed, shop: Shop, table: str) -> None:
+    replace_rows(draft, table, MERGE_KEYS[table], *_REPLACEMENTS[table](draft, changed, shop))
+
+
+def _catch_up_layers(followers: Mapping[Layer, Sequence[str]], raw: Build, shop: Shop) -> None:
+    """Layers that are equally far behind share one search for the changed orders and their addresses."""
+    changed_since = cache(partial(_changed_since, raw, shop))
+    with temporary_tables(shop.spark):
+        for layer, tables in followers.items():
+            reflected = layer.current().notes.get("raw_builds", {})
+            # Of a table that was built from anything else, every order in the journal may be out of date.
+            since = min(mark[1] if mark and mark[0] == raw.mark[0] else 0 for mark in map(reflected.get, tables))
+            if since >= raw.number:
+                continue
+            with layer.amend() as draft:
+                side_by_side(layer.spark, partial(_follow, draft, changed_since(since), shop), tables)
+                draft.notes["raw_builds"] = reflected | dict.fromkeys(tables, raw.mark)
+
+
 def catch_up(layer: Layer, tables: Sequence[str], raw: Build, shop: Shop) -> None:
     """Bring some tables of a layer, in one step, to the orders of a raw build. No dimension key changes.
 
     :param shop: where the addresses and lines are, which the change log does not cover.
     """
-    reflected = layer.current().notes.get("raw_builds", {})
-    # Of a table that was built from anything else, every order in the journal may be out of date.
-    since = min(mark[1] if mark and mark[0] == raw.mark[0] else 0 for mark in map(reflected.get, tables))
-    if since >= raw.number:
-        return
-    with temporary_tables(layer.spark), layer.amend() as draft:
-        ids = materialize(order_journal(raw).where(F.col("raw_build") > since).select("entity_id"), "changed-ids")
-        orders = materialize(rows_of_keys(raw[ORDERS], "entity_id", ids), "changed-orders")
-        changed = _Changed(ids, orders, staging.addresses_of(orders, staging.shipping_addresses(shop)))
-        for table in tables:
-            replace_rows(draft, table, MERGE_KEYS[table], *_REPLACEMENTS[table](draft, changed, shop))
-        draft.notes["raw_builds"] = reflected | dict.fromkeys(tables, raw.mark)
+    _catch_up_layers({layer: tables}, raw, shop)
 
 
 def merge_into_warehouse(warehouse: Warehouse, changes: DataFrame, settings: ShopSettings | None = None) -> None:
@@ -145,9 +160,8 @@ def merge_into_warehouse(warehouse: Warehouse, changes: DataFrame, settings: Sho
     Each layer changes in one step. If a merge stops between two layers, the next merge, of any load, finishes it.
     """
     raw = merge_raw_orders(warehouse.raw, changes)
-    shop = ShopTables(warehouse.spark, raw, settings)
-    catch_up(warehouse.staging, ["stg_orders"], raw, shop)
-    catch_up(warehouse.star, ["fact_orders", "fact_order_items"], raw, shop)
+    followers = {warehouse.staging: ["stg_orders"], warehouse.star: ["fact_orders", "fact_order_items"]}
+    _catch_up_layers(followers, raw, ShopTables(warehouse.spark, raw, settings))
 
 
 def prepare_for_merges(*layers: Layer) -> None:

@@ -118,6 +118,19 @@ def key_ranges(batch: DataFrame, on: str) -> list[tuple[int, int]]:
     return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise([0, *cuts, len(spans)]) if spans]
 
 
+def _without_narrow_gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join ranges across gaps so narrow that all of them together would at most double what is read.
+
+    Every row that is read is tested against every range, which costs more than such a gap saves.
+    """
+    covered, joined = sum(high - low + 1 for low, high in ranges), ranges[:1]
+    for low, high in ranges[1:]:
+        if (low - joined[-1][1]) * KEY_RANGES <= covered:
+            low = joined.pop()[0]
+        joined.append((low, high))
+    return joined
+
+
 def near_keys(table: DataFrame, on: str, batch: DataFrame) -> DataFrame:
     """Narrow a large table to the :func:`key_ranges` of a batch that it is about to be joined with.
 
@@ -125,7 +138,7 @@ def near_keys(table: DataFrame, on: str, batch: DataFrame) -> DataFrame:
     """
     if fits_broadcast(table):
         return table
-    conditions = [f"{on} >= {low} and {on} <= {high}" for low, high in key_ranges(batch, on)]
+    conditions = [f"{on} >= {low} and {on} <= {high}" for low, high in _without_narrow_gaps(key_ranges(batch, on))]
     return table.where(" or ".join(conditions) or "false")
 
 
