@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import encode_documents
 from tillhouse.llm.jaccard import drop_near_duplicates
-from tillhouse.llm.queries import TOKENIZER, mixture_of, read_table, toxicity_filter
+from tillhouse.llm.queries import PASSAGE_WORDS, TOKENIZER, mixture_of, read_table, toxicity_filter
 from tillhouse.llm.substrings import remove_repeated_passages
 from tillhouse.llm.tokenizing import tokenizer_path
 from tillhouse.scratch import materialize
 
-# The threshold of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022), counted in words.
-PASSAGE_WORDS = 50
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold."""

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.support import components, removed_bytes, shingles
+from tests.llm.support import DOCUMENTS, components, removed_bytes, removed_words, shingles, table
 from tests.support import rows_of, sample_folder
 from tillhouse.llm import queries
 from tillhouse.llm.tokenizing import tokenizer_path
@@ -39,14 +39,34 @@ def test_near_duplicate_documents(spark, folder, texts):
 
 
 def test_repeated_passages(spark, folder, texts):
-    def row(doc_id: int, mask: np.ndarray) -> tuple:
-        kept = np.frombuffer(texts[doc_id].encode(), np.uint8)[~mask]
-        return doc_id, len(mask), mask.sum(), (np.diff(mask, prepend=False) & mask).sum(), sha256(kept)
+    def row(doc_id: int, mask: np.ndarray, word_mask: np.ndarray) -> tuple:
+        content, either = np.frombuffer(texts[doc_id].encode(), np.uint8), mask | word_mask
+        by_bytes = mask.sum(), (np.diff(mask, prepend=False) & mask).sum(), sha256(content[~mask])
+        return doc_id, len(mask), *by_bytes, either.sum(), content[~either].tobytes().decode(errors="ignore")
 
-    expected = map(row, texts, removed_bytes(list(texts.values()), 400))
+    expected = map(row, texts, removed_bytes(list(texts.values()), 400), removed_words(list(texts.values()), 50))
     assert rows_of(queries.repeated_passages(spark, folder)) == Counter(expected)
 
 
+def test_a_repeated_passage_of_short_words_leaves_the_text_but_not_the_byte_counts(spark, tmp_path):
+    # Made up for the test: 51 words in 193 bytes, 49 words in 185 bytes, and one word of 400 bytes.
+    short, too_few = (" ".join(f"{letter}{at}" for at in range(words)) for letter, words in (("a", 51), ("b", 49)))
+    long = "".join(f"{at:04}" for at in range(100))
+    texts = [f"x {short} y", f"<{long}> {short}", f"[{long}]", too_few, too_few, "", None]
+    table(spark, DOCUMENTS, enumerate(texts), path=str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert [tuple(row) for row in found.orderBy("doc_id").collect()] == [
+        (0, 197, 0, 0, sha256(texts[0].encode()), 193, "x  y"),
+        (1, 596, 400, 1, sha256(f"<> {short}".encode()), 593, "<> "),
+        (2, 402, 400, 1, sha256(b"[]"), 400, "[]"),
+        (3, 185, 0, 0, sha256(too_few.encode()), 0, too_few),
+        (4, 185, 0, 0, sha256(too_few.encode()), 0, too_few),
+        (5, 0, 0, 0, sha256(b""), 0, ""),
+        (6, 0, 0, 0, sha256(b""), 0, None),
+    ]
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_removed_with_words", "text"]
+
+
 def test_round_trips_and_token_files(spark, folder, texts):
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.TOKENIZER))
     ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.values()]

@@ -108,6 +108,11 @@ def test_the_texts_are_shuffled_once(spread_spark, capsys):
     assert re.search(r"ReusedExchange \[row#\d+L, text#\d+\]", capsys.readouterr().out)
 
 
+def test_each_search_shuffles_its_segments_once(spread_spark, capsys):
+    remove_repeated_passages(table(spread_spark, DOCUMENTS, enumerate([prose(1, 200)] * 2)), words=50).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(anchor#") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert find_repeated_passages(table(spark, DOCUMENTS, [])).collect() == []
 

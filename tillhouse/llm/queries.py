@@ -1,7 +1,7 @@
 """Each operator applied, with production settings, to a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) for some
-of them, and ``embeddings`` (vec_id, embedding). Large outputs are reported as digests.
+of them, and ``embeddings`` (vec_id, embedding). Large outputs, other than cleaned texts, are reported as digests.
 """
 
 import hashlib
@@ -32,6 +32,9 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 DECISION_THRESHOLD = 0.3
 
+# The threshold of Lee et al., "Deduplicating Training Data Makes Language Models Better" (2022), counted in words.
+PASSAGE_WORDS = 50
+
 # The wanted mixture: good text of each language, and a little poor text of any.
 LOW_QUALITY = "low_quality"
 TARGET_WEIGHTS = {"en": 0.50, "de": 0.16, "fr": 0.16, "es": 0.15, LOW_QUALITY: 0.03}
@@ -84,15 +87,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(model.score(measured), held_out)
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What removing every repeated passage of 400 bytes or more does to each document."""
+    """What removing every repeated passage of 400 bytes or more does to each document.
+
+    Fifty short words take fewer bytes than that. The last two columns therefore tell how many bytes go, and which
+    ``text`` is left, when every repeated passage of 50 words or more is removed as well.
+    """
     return project(
-        find_repeated_passages(read_table(spark, folder, "documents")),
+        find_repeated_passages(read_table(spark, folder, "documents"), words=PASSAGE_WORDS, report_window=True),
         doc_id="doc_id",
         n_bytes=F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
-        n_removed=F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)"),
-        n_spans=F.size("removed_spans").cast("long"),
-        kept_sha256=F.sha2("kept_bytes", 256),
+        n_removed=_bytes_in("window_spans"),
+        n_spans=F.size("window_spans").cast("long"),
+        kept_sha256=F.sha2("window_kept_bytes", 256),
+        n_removed_with_words=_bytes_in("removed_spans"),
+        text="kept_text",
     )
 
 

@@ -7,13 +7,14 @@ shuffling a record for every byte of the corpus:
 1. A window's bucket is its *anchor*, the piece of it with the smallest hash. Equal windows have the same
    anchor, and so do long runs of neighbouring windows, which travel together as one segment of text.
 2. An anchor that occurs at one place only cannot be in a repeated window, so its text stays where it is.
-3. Equal segments are counted before the shuffle, so that a passage is sorted once however often it occurs.
+3. Equal segments are counted before the sort, so that a passage is sorted once however often it occurs.
 4. Each bucket is radix-sorted on the bytes or words themselves. Hashes only choose where that happens.
 5. A bucket too large for a task goes through the same steps again with the whole window as the anchor.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ WINDOWS_PER_RUN = 1024
 WINDOWS_PER_BUCKET = 8 << 20
 BYTES_PER_BUCKET = 48 << 20
 
-_CUT_SCHEMA = "struct<kept binary, spans array<struct<start long, end long>>, text string>"
+_SPANS = "array<struct<start long, end long>>"
+_CUT_SCHEMA = f"struct<kept binary, spans {_SPANS}, text string, window_kept binary, window_spans {_SPANS}>"
 
 
 def find_repeated_passages(
@@ -43,6 +45,7 @@ def find_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     words: int | None = None,
+    report_window: bool = False,
 ) -> DataFrame:
     """Find every UTF-8 byte covered by a string of ``window`` bytes that also starts anywhere else.
 
@@ -57,9 +60,13 @@ def find_repeated_passages(
     - ``removed_spans``: the maximal removed runs as byte offsets ``start`` and ``end`` (exclusive), in order.
     - ``kept_bytes``: the remaining bytes, concatenated.
     - ``kept_text``: the characters of which no byte was removed; null for a null text.
+    - ``window_spans`` and ``window_kept_bytes``, only with ``report_window``: what the first two would be without
+      ``words``. They take no further search.
     """
-    cut, name = _cut_documents(documents, window, words, id_column, text_column)
+    cut, name = _cut_documents(documents, window, words, id_column, text_column, report_window)
     fields = {"removed_spans": "spans", "kept_bytes": "kept", "kept_text": "text"}
+    if report_window:
+        fields |= {"window_spans": "window_spans", "window_kept_bytes": "window_kept"}
     return cut.withColumns({column: F.col(name)[field] for column, field in fields.items()}).drop(name)
 
 
@@ -76,7 +83,7 @@ def remove_repeated_passages(
 
 
 def _cut_documents(
-    documents: DataFrame, window: int, words: int | None, id_column: str, text_column: str
+    documents: DataFrame, window: int, words: int | None, id_column: str, text_column: str, report_window: bool = False
 ) -> tuple[DataFrame, str]:
     if window < 1 or (words is not None and words < 1):
         raise ValueError("A window needs at least one byte or word.")
@@ -92,7 +99,8 @@ def _cut_documents(
     # Spark then shuffles them once and reads that shuffle twice.
     others = replace(keyed, rows=keyed.rows.withColumn(text_column, F.lit(None)))
     joined, found = others.with_results(marked)
-    name, cut_spans = unused_name(joined, "_cut"), column_function(spark, _cut_spans, _CUT_SCHEMA)
+    name = unused_name(joined, "_cut")
+    cut_spans = column_function(spark, partial(_cut_spans, report_window=report_window), _CUT_SCHEMA)
     return joined.withColumns({text_column: F.col(found).text.cast("string"), name: cut_spans(found)}).drop(found), name
 
 
@@ -144,11 +152,15 @@ class _WindowSearch:
             self._cut_segments,
             "anchor long, crowded boolean, text binary, windows long, copies long, row long, base long",
         )
+        any_crowded = not candidates.where("crowded").isEmpty()
+        if self.anchor < self.window and not any_crowded:
+            # Every bucket fits a task with all its copies, so one shuffle serves both the count and the sort.
+            cut = cut.repartition("anchor")
         segments = cut.groupBy("anchor", "crowded", "text", "windows").agg(
             F.sum("copies").alias("copies"), F.first("row").alias("row"), F.first("base").alias("base")
         )
         votes = [candidates.select("row", "start", "windows", F.lit(1).alias("vote"))]
-        if not candidates.where("crowded").isEmpty():
+        if any_crowded:
             segments = materialize(segments, "segments")
             crowded, finer = segments.where("crowded"), replace(self, anchor=self.window)
             votes.append(crowded.selectExpr("row", "base as start", "windows", "-1 as vote"))
@@ -288,18 +300,28 @@ def _with_word_spans(content: bytes, edges: list[int], word_edges: list[int]) ->
     return _edges_of_union(np.array([*edges[::2], *starts]), np.array([*edges[1::2], *ends])).tolist()
 
 
-def _cut_spans(rows: pa.StructArray) -> list[dict]:
+def _cut_at(content: bytes, edges: list[int]) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """The pieces that stay and the spans that go."""
+    pieces = [content[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(content)])]
+    return pieces, list(zip(edges[::2], edges[1::2]))
+
+
+def _cut_spans(rows: pa.StructArray, report_window: bool) -> list[dict]:
     results = []
     for text, edges, word_edges in zip(*(rows.field(name).to_pylist() for name in ("text", "edges", "word_edges"))):
-        content, edges = text or b"", edges or []
+        content, edges, by_window = text or b"", edges or [], {}
+        if report_window:
+            pieces, spans = _cut_at(content, edges)
+            by_window = {"window_kept": b"".join(pieces), "window_spans": spans}
         if word_edges:
             edges = _with_word_spans(content, edges, word_edges)
-        pieces = [content[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(content)])]
+        pieces, spans = _cut_at(content, edges)
         results.append(
             {
                 "kept": b"".join(pieces),
-                "spans": list(zip(edges[::2], edges[1::2])),
+                "spans": spans,
                 "text": None if text is None else "".join(piece.decode(errors="ignore") for piece in pieces),
+                **by_window,
             }
         )
     return results
